@@ -1,9 +1,12 @@
 """Folding of place names into join keys."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ALREADY_FOLDED = r"^[A-ZÑ0-9]++(?: [A-ZÑ0-9]++)*+\z"
+_WORD = f"[{string.ascii_uppercase}Ñ{string.digits}]++"
+_ALREADY_FOLDED = rf"^{_WORD}(?: {_WORD})*+\z"
 _EDGE_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
 
 # A private-use character that holds the place of Ñ while accents are taken apart.

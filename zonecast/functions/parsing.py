@@ -12,6 +12,8 @@ MISSING_MARKERS = (
 # Casts alone are too lenient: they take "7d" and "inf" for numbers and "2024" for a date.
 _NUMBER = r"^[ \t]*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+[ \t]*+\z"
 _DATE = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
+# Hours and weights are nearly always one of these, and a set lookup is cheaper than the pattern.
+_SMALL_NUMBERS = tuple(str(value) for value in range(24))
 
 
 def unless_missing(text: str) -> Column:
@@ -20,20 +22,21 @@ def unless_missing(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} NOT IN ({markers}) THEN {text} END")
 
 
-def _as_double(text: str) -> str:
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS DOUBLE) END"
-
-
 def number(text: str) -> Column:
     """A finite decimal number with optional sign, exponent and surrounding spaces or tabs."""
-    value = _as_double(text)
-    could_overflow = f"octet_length({text}) >= length('1e309')"
-    return F.expr(f"if({could_overflow} AND abs({value}) = double('inf'), NULL, {value})")
+    value = f"try_cast({text} AS DOUBLE)"
+    return F.expr(
+        f"CASE WHEN {text} IN {_SMALL_NUMBERS} THEN try_cast({text} AS INT)"
+        f" WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
+    )
 
 
 def whole_number(text: str) -> Column:
     """A number truncated toward zero, or null if it does not fit in 32 bits."""
-    return F.expr(f"try_cast({_as_double(text)} AS INT)")
+    return F.expr(
+        f"CASE WHEN {text} IN {_SMALL_NUMBERS} THEN try_cast({text} AS INT)"
+        f" WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast(try_cast({text} AS DOUBLE) AS INT) END"
+    )
 
 
 def iso_date(text: str) -> Column:

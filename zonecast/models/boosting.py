@@ -9,7 +9,7 @@ tree would take thousands of jobs, so the work overlaps in two ways:
 * Each pass starts a new crop and deepens every unfinished one by a level.
 
 Leaf values are always fitted on all rows, in tree order, against predictions that include every
-earlier tree. 300 trees of six levels take 66 passes.
+earlier tree. At a learning rate of 0.07, 300 trees of six levels take 36 passes.
 
 Blocks live in an RDD because they carry state from pass to pass, as MLlib's own trees do. A lost
 executor's blocks are rebuilt from the latest checkpoint.
@@ -32,11 +32,14 @@ from pyspark.sql import functions as F
 from zonecast.models.trees import Bins, Forest, TreeModel, TreeSettings, encode, histograms, poisson_step
 from zonecast.sources.workspace import shared_folder, ship_package
 
-TREES_PER_CROP = 5
-BLOCK_ROWS = 2**16
+BLOCK_ROWS = 2**17
 
-_BLOCKS_PER_TASK = 64
-_PASSES_PER_CHECKPOINT = 20
+# A crop's trees all search the same residuals, so their learning rates together stay below one.
+_STEP_PER_CROP = 0.7
+_MAX_TREES_PER_CROP = 10
+_MIN_BLOCKS = 8
+_BLOCKS_PER_TASK = 32
+_PASSES_PER_CHECKPOINT = 10
 _REDUCE_FAN_IN = 32
 # Predictions are summed in whole multiples of this. Such sums are exact in any order, so the model
 # does not depend on partitioning or on retried tasks.
@@ -61,7 +64,6 @@ def fit_poisson_trees(
     features: Sequence[str],
     categorical: Sequence[str],
     settings: TreeSettings,
-    trees_per_crop: int = TREES_PER_CROP,
     block_rows: int = BLOCK_ROWS,
 ) -> TreeModel:
     """Fit on all rows of a non-empty table without nulls, which is read twice. Negative labels count as 0."""
@@ -76,7 +78,7 @@ def fit_poisson_trees(
     bins = Bins(value_counts, [name in categorical for name in features], settings.max_bins)
     start = math.log(max(labels @ counts, _GRAIN) / counts.sum())
     blocks = _blocks(table, features, bins, start, int(counts.sum()), block_rows)
-    return TreeModel(bins.cuts, start, _boost(blocks, bins, settings, trees_per_crop), log_link=True)
+    return TreeModel(bins.cuts, start, _boost(blocks, bins, settings), log_link=True)
 
 
 def prediction(spark: SparkSession, model: TreeModel, features: Sequence[str]) -> Column:
@@ -111,10 +113,9 @@ def _blocks(
     table: DataFrame, features: Sequence[str], bins: Bins, start: float, rows: int, block_rows: int
 ) -> RDD:
     """Deal the rows by hash into blocks of even size, so that no zone makes a task heavier."""
-    needed = math.ceil(rows / block_rows)
+    count = max(math.ceil(rows / block_rows), min(_MIN_BLOCKS, math.ceil(_MIN_BLOCKS * rows / block_rows)))
     cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(4 * rows / block_rows)), math.ceil(needed / _BLOCKS_PER_TASK))
-    count = tasks * math.ceil(needed / tasks)
+    tasks = max(min(cores, count), math.ceil(count / _BLOCKS_PER_TASK))
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         block = _Block(
@@ -134,7 +135,8 @@ def _blocks(
     return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _boost(blocks: RDD, bins: Bins, settings: TreeSettings, trees_per_crop: int) -> Forest:
+def _boost(blocks: RDD, bins: Bins, settings: TreeSettings) -> Forest:
+    trees_per_crop = min(max(round(_STEP_PER_CROP / settings.learning_rate), 1), _MAX_TREES_PER_CROP)
     random = np.random.default_rng(settings.seed)
     waiting = deque(
         _Crop(Forest(min(trees_per_crop, settings.trees - first)), random.integers(2**32, dtype=np.uint32) | 1)
@@ -149,7 +151,8 @@ def _boost(blocks: RDD, bins: Bins, settings: TreeSettings, trees_per_crop: int)
                 growing.append(waiting.popleft())
             ripe = growing.popleft().forest if len(growing[0].forest.features) == settings.depth else None
             measure = partial(_measure, growing=list(growing), ripe=ripe, bins=bins)
-            sums = cached[-1].map(measure).treeReduce(_add, reduce_depth)
+            totals = cached[-1].map(measure).treeReduce(_add, reduce_depth)
+            sums = [array.astype(float, copy=False) for array in totals]
             while len(cached) > 1:
                 cached.pop(0).unpersist()
 
@@ -169,11 +172,11 @@ def _boost(blocks: RDD, bins: Bins, settings: TreeSettings, trees_per_crop: int)
 
 
 def _advance(block: _Block, forest: Forest) -> _Block:
-    return block._replace(scores=block.scores + forest.total(block.codes))
+    return block._replace(scores=block.scores + forest.total(forest.leaves(block.codes)))
 
 
 def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    return [a + b for a, b in zip(left, right)]
+    return [np.add(a, b, dtype=float) for a, b in zip(left, right)]
 
 
 def _measure(block: _Block, growing: list[_Crop], ripe: Forest | None, bins: Bins) -> list[np.ndarray]:
@@ -186,27 +189,31 @@ def _measure(block: _Block, growing: list[_Crop], ripe: Forest | None, bins: Bin
         nodes = forest.descend(block.codes, trees)
         node_count = forest.size << len(forest.features)
         sums.append(histograms(block.codes, nodes, node_count, residuals, predicted, bins))
-    return sums + _leaf_sums(block, predicted, ripe) if ripe else sums
+    if ripe:
+        sums.extend(_leaf_sums(block, predicted, ripe))
+    return [array.astype(np.float32) for array in sums]
 
 
 def _leaf_sums(block: _Block, predicted: np.ndarray, forest: Forest) -> list[np.ndarray]:
     """Observed and predicted totals per leaf, and the predicted total that two trees' leaves share."""
     width = 1 << len(forest.features)
-    leaves = [forest.descend(block.codes, np.array(tree)) - tree * width for tree in range(forest.size)]
-    shared = np.zeros((forest.size, forest.size, width, width))
-    for earlier, later in combinations(range(forest.size), 2):
-        cells = leaves[earlier] * width + leaves[later]
-        shared[earlier, later] = np.bincount(cells, predicted, width * width).reshape(width, width)
-    totals = (np.array([np.bincount(leaf, values, width) for leaf in leaves]) for values in (block.labels, predicted))
-    return [*totals, shared]
+    leaves = forest.leaves(block.codes).astype(np.min_scalar_type(width * width))
+    observed = [np.bincount(leaf, block.labels, width) for leaf in leaves]
+    expected = [np.bincount(leaf, predicted, width) for leaf in leaves]
+    shared = [
+        np.bincount(earlier * width + later, predicted, width * width).reshape(width, width)
+        for earlier, later in combinations(leaves, 2)
+    ]
+    return [np.array(sums) for sums in (observed, expected, shared)]
 
 
-def _leaf_values(observed: np.ndarray, predicted: np.ndarray, shared: np.ndarray, rate: float) -> np.ndarray:
+def _leaf_values(observed: np.ndarray, expected: np.ndarray, shared: np.ndarray, rate: float) -> np.ndarray:
     """Fit a crop's leaves tree by tree, carrying each tree's step into the totals of the later ones."""
-    values = np.zeros_like(predicted)
-    for tree, base in enumerate(predicted):
-        current = base.copy()
+    overlaps = dict(zip(combinations(range(len(expected)), 2), shared))
+    values = np.zeros_like(expected)
+    for tree, before in enumerate(expected):
+        current = before.copy()
         for earlier in range(tree):
-            current *= np.exp(values[earlier]) @ shared[earlier, tree] / np.maximum(base, _GRAIN)
+            current *= np.exp(values[earlier]) @ overlaps[earlier, tree] / np.maximum(before, _GRAIN)
         values[tree] = rate * poisson_step(observed[tree], current)
     return values.ravel()

@@ -39,9 +39,11 @@ from zonecast.operators.ranking import with_group_position
 from zonecast.sources.workspace import materialize, ship_package
 
 DAILY_SETTINGS = TreeSettings(trees=400, learning_rate=0.05, max_leaves=31, min_leaf_rows=20)
-SERIES_PER_POOL = 16
+SERIES_PER_POOL = 32
 
 _SMALLEST_RATE = 1e-6
+# In a pool with more rows than this, each tree looks for its splits in a fresh random draw of them.
+_SPLIT_SEARCH_ROWS = 2**13
 
 
 @dataclass(frozen=True)
@@ -178,22 +180,25 @@ def _boost(
     quantile: float | None,
     settings: TreeSettings,
 ) -> TreeModel:
-    """Gradient boosting (Friedman, 2001) with Poisson loss, or pinball loss at ``quantile``."""
+    """Gradient boosting (Friedman, 2001 and 2002) with Poisson loss, or pinball loss at ``quantile``.
+
+    Leaf values are always fitted on all rows.
+    """
     bins = Bins([np.unique(column, return_counts=True) for column in values.T], categorical, settings.max_bins)
     codes = encode(bins.cuts, values)
     poisson = quantile is None
     start = np.log(max(labels.mean(), _SMALLEST_RATE)) if poisson else np.quantile(labels, quantile)
     scores = np.full(len(labels), start)
     width = 1 << settings.depth
+    random = np.random.default_rng(settings.seed)
     trees = [Forest(1) for _ in range(settings.trees)]
     for tree in trees:
         weights = np.exp(scores) if poisson else None
         errors = labels - (weights if poisson else scores)
         residuals = errors if poisson else quantile * (errors > 0) - (1 - quantile) * (errors < 0)
-        nodes = np.zeros(len(labels), dtype=np.intp)
-        for level in range(settings.depth):
-            tree.deepen(histograms(codes, nodes, 1 << level, residuals, weights, bins), bins, settings)
-            nodes = tree.descend(codes, nodes, level)
+        drawn = np.flatnonzero(random.random(len(labels)) * len(labels) < _SPLIT_SEARCH_ROWS)
+        _grow(tree, codes.take(drawn, axis=1), residuals[drawn], weights[drawn] if poisson else None, bins, settings)
+        nodes = tree.descend(codes, np.array(0))
         if poisson:
             steps = poisson_step(np.bincount(nodes, labels, width), np.bincount(nodes, weights, width))
         else:
@@ -203,6 +208,20 @@ def _boost(
     return TreeModel(bins.cuts, float(start), Forest.join(trees), log_link=poisson)
 
 
+def _grow(
+    tree: Forest,
+    codes: np.ndarray,
+    residuals: np.ndarray,
+    weights: np.ndarray | None,
+    bins: Bins,
+    settings: TreeSettings,
+) -> None:
+    nodes = np.zeros(len(residuals), dtype=np.intp)
+    for level in range(settings.depth):
+        tree.deepen(histograms(codes, nodes, 1 << level, residuals, weights, bins), bins, settings)
+        nodes = tree.descend(codes, nodes, level)
+
+
 def _leaf_quantiles(leaves: np.ndarray, errors: np.ndarray, width: int, quantile: float) -> np.ndarray:
     """The quantile of the errors in each leaf, which is the step that minimises the pinball loss."""
     grouped = errors[np.argsort(leaves.astype(np.uint16), kind="stable")]

@@ -11,6 +11,7 @@ from zonecast.models.daily import DAILY_SETTINGS, Target, fit_daily_models
 from zonecast.models.trees import TreeSettings
 from zonecast.operators.evaluation import DAILY_ERROR_PLACES, baseline_comparison
 from zonecast.operators.features import HISTORY_FEATURES
+from zonecast.sources.workspace import spread
 
 BASELINE = "seasonal_naive"
 ENSEMBLE = "ensemble"
@@ -36,7 +37,7 @@ def member_predictions(features: DataFrame, settings: TreeSettings = DAILY_SETTI
 
     factor = f"coalesce(try_divide({usual(*UNIT, 'if(is_holiday = 1, -1, dow)')}, {usual(*UNIT)}), 1)"
     fitted = "exponential_smoothing double, autoregression double"
-    profiled = features.withColumn("day_factor", F.expr(factor))
+    profiled = spread(features, *UNIT).withColumn("day_factor", F.expr(factor))
     return (
         profiled.groupBy(*UNIT)
         .applyInPandas(_fit_series, f"{profiled.schema.toDDL()}, {fitted}")

@@ -8,6 +8,8 @@ of node ``i`` are ``2i`` and ``2i + 1``; a node that does not split sends all it
 import io
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
+from operator import iand
 
 import numpy as np
 
@@ -16,7 +18,8 @@ MAX_BINS = 256
 SMOOTHING = 1.0
 
 _MIN_GAIN = 1e-9
-_CELLS_PER_STEP = 2**16
+_CELLS_PER_STEP = 2**14
+_ROWS_WORTH_MASKS = 2**11
 
 
 class NoTrainingRows(ValueError):
@@ -37,6 +40,8 @@ class TreeSettings:
     def __post_init__(self):
         if self.trees < 1 or self.max_leaves < 2 or not 2 <= self.max_bins <= MAX_BINS:
             raise ValueError(f"need at least 1 tree, 2 leaves and 2 to {MAX_BINS} bins")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("the learning rate must be above 0 and at most 1")
 
     @property
     def depth(self) -> int:
@@ -95,15 +100,40 @@ class Forest:
             nodes = 2 * nodes + goes_right.take(nodes * MAX_BINS + code, mode="wrap")
         return nodes
 
-    def total(self, codes: np.ndarray) -> np.ndarray:
+    def leaves(self, codes: np.ndarray) -> np.ndarray:
+        """Every row's leaf in every fully grown tree, as ``[tree, row]``, counted within the tree."""
+        width, rows = 1 << len(self.features), codes.shape[1]
+        if width > 64 or rows < _ROWS_WORTH_MASKS:
+            return self.descend(codes, np.arange(self.size)[:, None]) % width
+        leaves = np.empty((self.size, rows), dtype=np.uint8)
+        step = max(1, _CELLS_PER_STEP // self.size)
+        for first in range(0, rows, step):
+            part = slice(first, first + step)
+            allowed = (mask.take(code, axis=0) for mask, code in zip(self._masks, codes[:, part]))
+            leaves[:, part] = np.bitwise_count(reduce(iand, allowed) - 1).T
+        return leaves
+
+    @cached_property
+    def _masks(self) -> np.ndarray:
+        """``[feature, bin, tree]``: one bit for each leaf that a row in that bin can reach.
+
+        A row's masks share exactly one bit, which is found far quicker than by descending the
+        tree (Lucchese et al., 2015).
+        """
+        width, trees = 1 << len(self.features), np.arange(self.size)
+        used = max(features.max() for features in self.features) + 1
+        masks = np.full((used, MAX_BINS, self.size), 2**width - 1, dtype=np.uint64)
+        for level, (features, goes_right) in enumerate(zip(self.features, self.goes_right)):
+            half = width >> (level + 1)
+            for node in range(1 << level):
+                own = slice(node, None, 1 << level)
+                left = np.uint64((2**half - 1) << (2 * half * node))
+                masks[features[own], :, trees] &= ~np.where(goes_right[own], left, left << half)
+        return masks
+
+    def total(self, leaves: np.ndarray) -> np.ndarray:
         """The sum of each row's leaf values over all trees."""
-        total = np.zeros(codes.shape[1])
-        step = max(1, _CELLS_PER_STEP // max(1, len(total)))
-        for first in range(0, self.size, step):
-            roots = np.arange(first, min(first + step, self.size))[:, None]
-            for values in self.leaf_values.take(self.descend(codes, roots), mode="wrap"):
-                total += values
-        return total
+        return sum(values.take(leaf) for values, leaf in zip(self.leaf_values.reshape(self.size, -1), leaves))
 
     def deepen(self, sums: np.ndarray, bins: Bins, settings: TreeSettings) -> None:
         """Add a level, splitting each deepest node where its ``histograms`` gain the most."""
@@ -189,7 +219,7 @@ class TreeModel:
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         """Predictions for ``values[row, feature]``."""
-        scores = self.start + self.forest.total(encode(self.cuts, values))
+        scores = self.start + self.forest.total(self.forest.leaves(encode(self.cuts, values)))
         return np.exp(scores) if self.log_link else scores
 
     def to_bytes(self) -> bytes:

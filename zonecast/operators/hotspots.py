@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.geometry import CITY_LATITUDE, KM_PER_DEGREE_LATITUDE, km_per_degree_longitude
 from zonecast.operators.cleaning import located
 from zonecast.operators.proximity import grid_cell, reaching
-from zonecast.sources.workspace import materialize, ship_package
+from zonecast.sources.workspace import materialize, ship_package, spread
 
 RADIUS_KM = 0.1
 MIN_ROWS = 5
@@ -17,12 +17,14 @@ MIN_ZONE_PCT = 2
 
 LOCATION = ["zone_name", "lat", "lon"]
 
+_REACHED = ["reached_x", "reached_y"]
 
-def location_tally(incidents: DataFrame) -> DataFrame:
-    """Rows and counts per location and category. A much-repeated address shrinks to a few rows."""
+
+def location_tally(incidents: DataFrame, *by: str) -> DataFrame:
+    """Rows and counts per location and ``by`` columns. A much-repeated address shrinks to one row."""
     return (
         located(incidents)
-        .groupBy(*LOCATION, "category")
+        .groupBy(*LOCATION, *by)
         .agg(F.expr("count(*) AS incident_rows"), F.expr("sum(qty) AS n"))
     )
 
@@ -42,30 +44,30 @@ def hotspot_clusters(
     """
     if radius_km <= 0 or min_zone_pct <= 0:
         raise ValueError("radius_km and min_zone_pct must be positive")
-    locations = tallies.groupBy(*LOCATION).agg(F.expr("sum(incident_rows) AS weight"))
+    locations = materialize(tallies.groupBy(*LOCATION).agg(F.expr("sum(incident_rows) AS weight")))
     thresholds = locations.groupBy("zone_name").agg(
         F.expr(f"greatest({min_rows}, ceil(sum(weight) * {min_zone_pct}D / 100)) AS needed")
     )
-    points = materialize(
-        locations.join(thresholds, "zone_name").selectExpr(
-            "*",
-            f"lon * {km_per_degree_longitude(latitude)!r}D AS x",
-            f"lat * {KM_PER_DEGREE_LATITUDE!r}D AS y",
-        )
+    points = locations.selectExpr(
+        "*",
+        f"lon * {km_per_degree_longitude(latitude)!r}D AS x",
+        f"lat * {KM_PER_DEGREE_LATITUDE!r}D AS y",
     )
     place = [*LOCATION, "x", "y"]
-    cores = reaching(points.select(*place, "needed"), points, radius_km).withColumn("weight", F.lit(1))
-    links = reaching(points.selectExpr(*place, "1L AS needed"), cores, radius_km, per_cell=True)
-    links = links.join(cores.selectExpr(*LOCATION, "'core' AS role"), LOCATION, "left")
+    probes = points.join(thresholds, "zone_name").select(*place, "needed")
+    cores = reaching(probes, points, radius_km).withColumn("is_core", F.lit(True))
+    marked = materialize(points.join(cores.drop("x", "y"), LOCATION, "left"))
 
-    numbers = _number_core_cells(links.where("role = 'core'"), radius_km)
+    probes = marked.selectExpr(*place, "is_core", "1L AS needed")
+    links = reaching(probes, marked.where("is_core").drop("is_core"), radius_km, per_cell=True)
     members = (
-        links.join(numbers, ["zone_name", "reached"])
-        .groupBy(*LOCATION, F.expr("coalesce(role, 'border') AS role"))
+        links.join(_number_core_cells(links.where("is_core"), radius_km), ["zone_name", *_REACHED])
+        .groupBy(*LOCATION)
         .agg(F.expr("min(cluster_no) AS cluster_no"))
     )
-    return points.join(members, LOCATION, "left").selectExpr(
-        *LOCATION, "weight AS incident_rows", "coalesce(role, 'noise') AS role", "cluster_no"
+    role = "CASE WHEN is_core THEN 'core' WHEN cluster_no IS NULL THEN 'noise' ELSE 'border' END"
+    return marked.join(members, LOCATION, "left").selectExpr(
+        *LOCATION, "weight AS incident_rows", f"{role} AS role", "cluster_no"
     )
 
 
@@ -77,17 +79,12 @@ def _number_core_cells(core_links: DataFrame, radius_km: float) -> DataFrame:
     rows, which at 2% allows at most 1,250 such cells.
     """
     ship_package(core_links.sparkSession)
-    edges = (
-        core_links.groupBy("zone_name", grid_cell(radius_km).alias("home"), "reached")
-        .agg(F.expr("min(struct(lat, lon)) AS smallest"))
-        .selectExpr(
-            "zone_name", "home.*", "reached.east AS to_east", "reached.north AS to_north", "smallest.*"
-        )
-    )
+    home = grid_cell(radius_km, "home")
+    edges = core_links.groupBy("zone_name", *home, *_REACHED).agg(F.expr("min(struct(lat, lon)) AS smallest"))
     return (
-        edges.groupBy("zone_name")
-        .applyInPandas(_label_components, "zone_name string, east bigint, north bigint, cluster_no int")
-        .selectExpr("zone_name", "struct(east, north) AS reached", "cluster_no")
+        spread(edges.select("*", "smallest.*").drop("smallest"), "zone_name")
+        .groupBy("zone_name")
+        .applyInPandas(_label_components, "zone_name string, reached_x bigint, reached_y bigint, cluster_no int")
     )
 
 
@@ -95,7 +92,7 @@ def _label_components(edges: pd.DataFrame) -> pd.DataFrame:
     """Number the components of one zone's cell graph in order of their smallest core."""
     neighbours = defaultdict(list)
     for edge in edges.sort_values(["lat", "lon"]).itertuples():
-        neighbours[edge.east, edge.north].append((edge.to_east, edge.to_north))
+        neighbours[edge.home_x, edge.home_y].append((edge.reached_x, edge.reached_y))
     labels, clusters = {}, 0
     for start in list(neighbours):
         if start in labels:
@@ -109,7 +106,7 @@ def _label_components(edges: pd.DataFrame) -> pd.DataFrame:
                 pending.extend(neighbours[cell])
     zone = edges["zone_name"].iloc[0]
     rows = [(zone, *cell, number) for cell, number in labels.items()]
-    return pd.DataFrame(rows, columns=["zone_name", "east", "north", "cluster_no"])
+    return pd.DataFrame(rows, columns=["zone_name", *_REACHED, "cluster_no"])
 
 
 def hotspot_layer(clusters: DataFrame, tallies: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """What each zone and district looked like over the last twelve months.
 
-``tally`` reduces the incidents to a few rows per zone in one pass; the rest start from its result.
+``tally`` reduces the incidents to a few rows per zone in one pass; the rest start from its result
+and sum it further, so its keys need not be unique.
 """
 
 from pyspark.sql import DataFrame
@@ -29,11 +30,13 @@ _SUMS = ["n", *(f"{flag}_n" for flag in _FLAGS), *_BAND_SUMS]
 _BAND_COUNTS = f"array({', '.join(f'sum({name})' for name in _BAND_SUMS)}) AS band_counts"
 
 
-def tally(incidents: DataFrame, span: DateSpan, days: int = PROFILE_DAYS) -> DataFrame:
+def tally(
+    incidents: DataFrame, span: DateSpan, days: int = PROFILE_DAYS, zone: str = "zone_name"
+) -> DataFrame:
     """Sum recent incidents by zone, district and category: overall, per flag and per band."""
     return (
         last_days(incidents, span, days)
-        .groupBy("zone_name", "district", "category")
+        .groupBy(zone, "district", "category")
         .agg(
             F.expr("count(*) AS incident_rows"),
             F.expr("sum(qty) AS n"),
@@ -113,8 +116,8 @@ def category_shares(tallies: DataFrame) -> DataFrame:
     return (
         _by_category(_per_unit(tallies), UNIT)
         .where("category IS NOT NULL")
-        .select(*UNIT, "category", "n", rounded_ratio("n", "total", 4).alias("share"))
-        .withColumn("category_rank", F.expr(rank))
+        .selectExpr(*UNIT, "category", "n", "total AS total_12m")
+        .withColumns({"share": rounded_ratio("n", "total_12m", 4), "category_rank": F.expr(rank)})
     )
 
 
@@ -139,10 +142,10 @@ def band_distribution(tallies: DataFrame) -> DataFrame:
     )
 
 
-def category_volume(zone_profiles: DataFrame) -> DataFrame:
-    """Rank categories by the citywide volume that the profiles' rounded shares imply."""
+def category_volume(shares: DataFrame) -> DataFrame:
+    """Rank categories by the citywide volume that the zones' rounded shares imply."""
     volumes = (
-        zone_profiles.selectExpr("total_12m", "inline(category_share)")
+        shares.where("level = 'zone'")
         .groupBy("category")
         .agg(F.expr("sum(bigint(rint(coalesce(share, 0) * 1e4)) * total_12m) AS ten_thousandths"))
     )

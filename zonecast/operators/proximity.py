@@ -1,4 +1,4 @@
-"""Exact "is there enough weight within this radius?" answers, without listing pairs of points.
+"""Exact answers to "is there enough weight within this radius?", without listing pairs of points.
 
 Points are summarised by grid cell: a weight and a bounding box. Seen from a probe, a box lies
 inside the circle, outside it, or on its rim. The boxes inside give a lower bound and those on the
@@ -23,24 +23,25 @@ _CELL_SIDE = 0.7
 _REACH = 2
 _MAX_DEPTH = 10
 # Once no rim cell holds more points than this, they are checked one by one.
-_FEW_POINTS = 32
+_FEW_POINTS = 64
 
 _NEAREST = [f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)" for axis in "xy"]
 _FARTHEST = [f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in "xy"]
 
 
-def grid_cell(radius: float, depth: int = 0) -> Column:
-    """The cell that holds a point. Scaling by a power of two is exact, so the depths nest."""
-    east, north = (f"floor({axis} / {radius * _CELL_SIDE!r}D * {4**depth})" for axis in "xy")
-    return F.expr(f"struct({east} AS east, {north} AS north)")
+def grid_cell(radius: float, name: str, depth: int = 0) -> list[Column]:
+    """The cell that holds a point, as ``name``_x and _y. Scaling by 4 is exact, so depths nest."""
+    side = f"{radius * _CELL_SIDE!r}D"
+    return [F.expr(f"floor({axis} / {side} * {4**depth}) AS {name}_{axis}") for axis in "xy"]
 
 
 def _within(offsets: Sequence[str], radius: float) -> Column:
-    return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets) + f" <= {radius * radius!r}D")
+    squared = " + ".join(f"{offset} * {offset}" for offset in offsets)
+    return F.expr(f"{squared} <= {radius * radius!r}D")
 
 
-def _boxes(points: DataFrame, *keys: Column | str) -> DataFrame:
-    return points.groupBy("zone_name", *keys).agg(
+def _boxes(points: DataFrame, cells: Sequence[Column]) -> DataFrame:
+    return points.groupBy("zone_name", *cells).agg(
         F.expr("sum(weight) AS box_weight"),
         F.expr("count(*) AS box_points"),
         *(F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy"),
@@ -48,8 +49,8 @@ def _boxes(points: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _weigh(candidates: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
-    """Per probe that can still succeed: the weight it still needs and the rim cells that may hold it."""
-    return materialize(
+    """Per probe that can still succeed: the weight that it lacks and the cells that may hold it."""
+    weighed = (
         candidates.where(_within(_NEAREST, radius))
         .withColumn("inside", _within(_FARTHEST, radius))
         .groupBy(*keys)
@@ -57,27 +58,31 @@ def _weigh(candidates: DataFrame, keys: Sequence[str], radius: float) -> DataFra
             F.expr("max(needed) - sum(if(inside, box_weight, 0)) AS needed"),
             F.expr("sum(if(inside, 0, box_weight)) AS rim_weight"),
             F.expr("max(if(inside, 0, box_points)) AS fullest"),
-            F.expr("collect_list(cell) FILTER (WHERE NOT inside) AS rim"),
+            F.expr("collect_list(struct(cell_x, cell_y)) FILTER (WHERE NOT inside) AS rim"),
         )
         .where("rim_weight >= needed")
     )
+    return materialize(weighed.withColumn("rim", F.expr("if(needed > 0, rim, NULL)")))
 
 
 def reaching(probes: DataFrame, points: DataFrame, radius: float, per_cell: bool = False) -> DataFrame:
     """The probes that have at least their ``needed`` weight of points within ``radius``.
 
     Probes are distinct rows with ``zone_name``, ``x``, ``y`` and a positive ``needed``. With
-    ``per_cell`` the question is asked of each coarse cell on its own, and ``reached`` names the cell.
+    ``per_cell`` the question is asked of each coarse cell on its own, and ``reached_x`` and
+    ``reached_y`` name that cell.
     """
-    keys = [column for column in probes.columns if column != "needed"] + (["reached"] if per_cell else [])
-    around = f"explode(sequence(-{_REACH}, {_REACH}))"
-    surroundings = (
-        _boxes(points, grid_cell(radius).alias("cell"))
-        .selectExpr("*", "cell AS reached", f"{around} AS step_east")
-        .selectExpr("*", f"{around} AS step_north")
-        .selectExpr("*", "struct(cell.east + step_east AS east, cell.north + step_north AS north) AS home")
-    )
-    candidates = probes.withColumn("home", grid_cell(radius)).join(surroundings, ["zone_name", "home"])
+    keys = [column for column in probes.columns if column != "needed"]
+    keys += ["reached_x", "reached_y"] if per_cell else []
+    surroundings = _boxes(points, grid_cell(radius, "cell"))
+    for axis in "xy":
+        surroundings = surroundings.selectExpr(
+            "*",
+            f"cell_{axis} AS reached_{axis}",
+            f"explode(sequence(cell_{axis} - {_REACH}, cell_{axis} + {_REACH})) AS from_{axis}",
+        )
+    origin = ["zone_name", "from_x", "from_y"]
+    candidates = probes.select("*", *grid_cell(radius, "from")).join(surroundings, origin)
 
     settled = []
     for depth in range(_MAX_DEPTH + 2):
@@ -87,9 +92,9 @@ def reaching(probes: DataFrame, points: DataFrame, radius: float, per_cell: bool
         fullest = unsettled.selectExpr("max(fullest)").first()[0]
         if fullest is None:
             break
-        cells = [grid_cell(radius, depth).alias("parent"), grid_cell(radius, depth + 1).alias("cell")]
+        cells = grid_cell(radius, "from", depth) + grid_cell(radius, "cell", depth + 1)
         if fullest <= _FEW_POINTS or depth == _MAX_DEPTH:
-            cells.append(F.expr("struct(x, y) AS point"))
-        rims = unsettled.selectExpr(*keys, "needed", "explode(rim) AS parent")
-        candidates = rims.join(_boxes(points, *cells), ["zone_name", "parent"])
+            cells += [F.expr("x AS point_x"), F.expr("y AS point_y")]
+        rims = unsettled.selectExpr(*keys, "needed", "inline(rim) AS (from_x, from_y)")
+        candidates = rims.join(_boxes(points, cells), origin)
     return reduce(DataFrame.unionByName, settled)

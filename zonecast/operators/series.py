@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.calendar import BANDS, SLOTS_PER_WEEK, date_literal
 from zonecast.functions.units import LEVELS, SLOT, UNIT, each_unit
 from zonecast.operators.span import DateSpan
+from zonecast.sources.workspace import spread
 
 
 def trim_partial_week(table: DataFrame, span: DateSpan) -> DataFrame:
@@ -56,7 +57,7 @@ def fill_gaps(counts: DataFrame, keys: Sequence[str], step: str, length: int) ->
     """
     series = f"(PARTITION BY {', '.join(keys)} ORDER BY own_step)"
     return (
-        counts.selectExpr(*keys, f"int({step}) AS own_step", "n")
+        spread(counts.selectExpr(*keys, f"int({step}) AS own_step", "n"), *keys)
         .selectExpr(
             "*",
             f"if(row_number() OVER {series} = 1, 0, own_step) AS first_step",

@@ -77,6 +77,11 @@ def scale_by_category(slots: DataFrame, shares: DataFrame, categories: DataFrame
     return _apply_share(slots.join(mix, UNIT))
 
 
+def real_categories(scaled: DataFrame) -> DataFrame:
+    """Scaled slots without the unscaled copy."""
+    return scaled.where(f"category != '{ALL_CATEGORIES}'")
+
+
 def slot_snapshot(
     slots: DataFrame,
     shares: DataFrame,

@@ -1,13 +1,13 @@
 """The standard analyses of one city's input tables, wired together and derived on first use."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.functions.units import LEVELS, UNIT
 from zonecast.operators import boundaries, cleaning, features, profiles, risk, series, views
 from zonecast.operators.span import DateSpan
+from zonecast.plans.concurrency import once, together
 from zonecast.sources import geojson
 from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import materialize
@@ -17,7 +17,8 @@ class City:
     """Everything that follows from the tables in ``data_dir`` without fitting a model.
 
     Raw reports are never cached: each scan reads only its own columns and aggregates at once.
-    Aggregates that several steps read are materialized.
+    Coarse sums are taken by raw spelling, so that names are folded and joined to their aliases on
+    the small result. Aggregates that several steps read are materialized.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -28,42 +29,42 @@ class City:
         """One of the input tables."""
         return read_table(self.spark, self.data_dir, name)
 
-    @cached_property
+    @once
     def reports(self) -> DataFrame:
         """The raw reports."""
         return self.table("incident_reports")
 
-    @cached_property
+    @once
     def aliases(self) -> DataFrame:
         """The corrections of zone names."""
         return self.table("zone_aliases")
 
-    @cached_property
+    @once
     def holidays(self) -> DataFrame:
         """The holiday calendar."""
         return self.table("holidays")
 
-    @cached_property
+    @once
     def incidents(self) -> DataFrame:
         """The clean incidents."""
         return cleaning.clean_incidents(self.reports, self.aliases)
 
-    @cached_property
+    @once
     def usable_reports(self) -> DataFrame:
-        """The same rows before zone names are resolved, which is cheaper where zones do not matter."""
-        return cleaning.filter_valid(cleaning.coerce_types(self.reports))
+        """The same rows before their ``raw_zone`` is resolved to a name."""
+        return cleaning.add_time_slots(cleaning.filter_valid(cleaning.coerce_types(self.reports)))
 
-    @cached_property
+    @once
     def span(self) -> DateSpan:
         """The dates that the clean incidents cover."""
         return DateSpan.of(self.usable_reports)
 
-    @cached_property
-    def counts(self) -> DataFrame:
-        """The incidents of complete weeks as counts ``n``, for steps that sum them their own way."""
-        return series.trim_partial_week(self.incidents, self.span).withColumnRenamed("qty", "n")
+    def counts(self, *keys: str) -> DataFrame:
+        """Counts over the complete weeks by ``zone_name`` and ``keys``, one row per spelling."""
+        complete = series.trim_partial_week(self.usable_reports, self.span)
+        return cleaning.apply_aliases(series.total_by(complete, "raw_zone", *keys), self.aliases)
 
-    @cached_property
+    @once
     def slot_counts(self) -> DataFrame:
         """Counts per complete week and slot."""
         return materialize(series.weekly_slot_counts(self.incidents, self.span))
@@ -72,59 +73,69 @@ class City:
         """Gap-free daily series for the units of the given levels."""
         return series.densify_daily(series.unit_daily_totals(self.incidents, levels), self.span)
 
-    @cached_property
+    @once
     def daily_lags(self) -> DataFrame:
         """Every daily series with its lags, trailing means and split."""
         return features.daily_lags(self.daily_series(), self.span)
 
-    @cached_property
+    @once
     def tallies(self) -> DataFrame:
         """The sums over the last twelve months that all profiles start from."""
-        return materialize(profiles.tally(self.incidents, self.span))
+        by_spelling = profiles.tally(self.usable_reports, self.span, zone="raw_zone")
+        return materialize(cleaning.apply_aliases(by_spelling, self.aliases))
 
-    @cached_property
+    @once
     def zone_profiles(self) -> DataFrame:
         """One profile per zone."""
         return profiles.zone_profile(self.tallies)
 
-    @cached_property
+    @once
+    def shares(self) -> DataFrame:
+        """The category shares of every zone and district."""
+        return materialize(profiles.category_shares(self.tallies))
+
+    @once
     def zone_layer(self) -> DataFrame:
         """The current zone map."""
         return boundaries.zone_layer(geojson.zone_features(self.table("zone_boundary_files")))
 
-    @cached_property
+    @once
     def district_layer(self) -> DataFrame:
         """The current district map."""
         return boundaries.district_layer(geojson.district_features(self.table("district_boundary_files")))
 
-    @cached_property
+    @once
     def areas(self) -> DataFrame:
         """The area of every unit on either map."""
         return materialize(views.both_levels(self.zone_layer, self.district_layer, "area_km2"))
 
-    @cached_property
+    @once
     def baseline(self) -> DataFrame:
         """Next week's historical-mean forecast for every zone slot."""
-        return risk.historical_mean(self.counts, self.span)
+        return risk.historical_mean(self.counts("dow", "band"), self.span)
 
-    @cached_property
+    @once
     def zone_slots(self) -> DataFrame:
         """The baseline forecast, ranked."""
         return risk.risk_index(self.baseline)
 
-    @cached_property
+    @once
     def district_slots(self) -> DataFrame:
         """The baseline forecast summed to districts, ranked."""
-        return risk.district_rollup(self.zone_slots, profiles.modal_district(self.tallies))
+        zones, tallies = together(self.spark, lambda: self.zone_slots, lambda: self.tallies)
+        return risk.district_rollup(zones, profiles.modal_district(tallies))
 
-    @cached_property
+    @once
     def unit_slots(self) -> DataFrame:
         """The ranked baseline forecast of both levels, with areas."""
-        slots = views.both_levels(self.zone_slots, self.district_slots, "dow", "band", "expected", "risk_index")
-        return slots.join(self.areas, UNIT, "left")
+        districts, areas = together(self.spark, lambda: self.district_slots, lambda: self.areas)
+        slots = views.both_levels(self.zone_slots, districts, "dow", "band", "expected", "risk_index")
+        return slots.join(areas, UNIT, "left")
 
-    @cached_property
+    @once
     def category_slots(self) -> DataFrame:
         """The unit slots split by category."""
-        shares = profiles.category_shares(self.tallies)
-        return views.scale_by_category(self.unit_slots, shares, profiles.category_volume(self.zone_profiles))
+        slots, categories = together(
+            self.spark, lambda: self.unit_slots, lambda: profiles.category_volume(self.shares)
+        )
+        return views.scale_by_category(slots, self.shares, categories)

@@ -5,7 +5,6 @@ that forecast. Test errors use true lags and so measure one step ahead; ``backte
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from zonecast.operators.evaluation import DAILY_ERROR_PLACES, SLOT_ERROR_PLACES
 from zonecast.operators.forecasting import HORIZON_DAYS, forecast_origins, future_days
 from zonecast.operators.series import last_days
 from zonecast.operators.span import DateSpan
-from zonecast.plans.concurrency import together
+from zonecast.plans.concurrency import once, together
 from zonecast.sources.workspace import materialize
 
 
@@ -34,7 +33,7 @@ class SlotForecaster:
         self.zone_codes = features.encode_zones(slot_counts)
         self.features = materialize(features.slot_features(slot_counts, self.zone_codes, span))
 
-    @cached_property
+    @once
     def model(self) -> SlotModel:
         """The model, fitted on the train weeks."""
         return fit_slot_model(self.features, self.settings)
@@ -82,12 +81,12 @@ class DailyForecaster:
         self.targets = targets
         self.features = materialize(features.daily_features(self.series, holidays, span))
 
-    @cached_property
+    @once
     def models(self) -> DailyModels:
         """The fitted models."""
         return fit_daily_models(self.features, self.targets, self.settings)
 
-    @cached_property
+    @once
     def offsets(self) -> DataFrame:
         """Each series' conformal offset, from its own calibration days."""
         calibration = self.models.predict(self.features.where("split = 'calibration'"))

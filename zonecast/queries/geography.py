@@ -81,11 +81,11 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hotspots inside each zone by density clustering."""
-    return hotspots.hotspot_clusters(materialize(hotspots.location_tally(City(spark, data_dir).incidents)))
+    return hotspots.hotspot_clusters(hotspots.location_tally(City(spark, data_dir).incidents))
 
 
 def hotspot_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the hotspots as map points, with their size, share and main category."""
-    tallies = materialize(hotspots.location_tally(City(spark, data_dir).incidents))
+    tallies = materialize(hotspots.location_tally(City(spark, data_dir).incidents, "category"))
     layer = hotspots.hotspot_layer(materialize(hotspots.hotspot_clusters(tallies)), tallies)
     return datasets.HOTSPOT_LAYER.stage(layer).drop("geometry")

@@ -19,7 +19,7 @@ def district_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and rank the categories of every zone and district."""
-    return profiles.category_shares(City(spark, data_dir).tallies)
+    return profiles.category_shares(City(spark, data_dir).tallies).drop("total_12m")
 
 
 def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +40,4 @@ def modal_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the categories by citywide volume."""
-    return profiles.category_volume(City(spark, data_dir).zone_profiles)
+    return profiles.category_volume(profiles.category_shares(City(spark, data_dir).tallies))

@@ -116,6 +116,6 @@ def export_slot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_category_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the slots as spreadsheet-ready CSV, one export per level and category."""
     city, folder = City(spark, data_dir), new_folder(spark, "category_csv")
-    slots = city.category_slots.where(f"category != '{views.ALL_CATEGORIES}'")
+    slots = views.real_categories(city.category_slots)
     spreadsheets.write_slot_csv(slots, city.span.forecast_week, folder, by_category=True)
     return spreadsheets.read_slot_csv(spark, folder, by_category=True)

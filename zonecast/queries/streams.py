@@ -24,8 +24,7 @@ def _backfill(spark: SparkSession, data_dir: str, table: str, order: str, job: C
     root = new_folder(spark, "stream")
     inbox, output = f"{root}/inbox", f"{root}/output"
     for _ in replay(read_table(spark, data_dir, table), order, inbox, WAVES):
-        for running in job(read_inbox(spark, inbox, INPUT_SCHEMAS[table]), folder=output):
-            running.awaitTermination()
+        jobs.wait_for(job(read_inbox(spark, inbox, INPUT_SCHEMAS[table]), folder=output))
     return output
 
 

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The text fields of a report, as the source names them.
 REPORT_FIELDS = (
@@ -34,3 +35,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables from a data folder."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_lookup(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
+    """A hand-kept table from Parquet or from a headed ``.csv`` file; empty without a path."""
+    if path and path.endswith(".csv"):
+        text = spark.read.csv(path, header=True, escape='"')
+        return text.select(*(text[field.name].cast(field.dataType) for field in StructType.fromDDL(schema)))
+    return spark.read.schema(schema).parquet(*([path] if path else []))

@@ -41,6 +41,16 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Partition a table by ``keys`` ahead of a step that multiplies its rows or its work.
+
+    Left alone, Spark merges partitions by their size before that step and so runs it in too few tasks.
+    """
+    spark = table.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return table.repartition(int(partitions or spark.sparkContext.defaultParallelism), *keys)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also where executors lack an installation."""
     context = spark.sparkContext

@@ -24,6 +24,16 @@ from zonecast.sources import datasets
 from zonecast.sources.store import Snapshot, Store, Update
 
 
+def wait_for(running: list[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            continue
+    finally:
+        for query in running:
+            query.stop()
+
+
 def _writer(stream: DataFrame, progress: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", progress)
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
