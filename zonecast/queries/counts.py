@@ -21,7 +21,7 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incidents per zone and complete week."""
-    return series.zone_weekly_totals(City(spark, data_dir).counts)
+    return series.zone_weekly_totals(City(spark, data_dir).counts("week_start"))
 
 
 def densify_slots(spark: SparkSession, data_dir: str) -> DataFrame:
