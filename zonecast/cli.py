@@ -17,7 +17,7 @@ from zonecast.session import build_session
 from zonecast.sources import datasets, tables
 from zonecast.sources.store import Store
 from zonecast.streaming import jobs
-from zonecast.streaming.inbox import read_inbox
+from zonecast.streaming.inbox import read_file_inbox, read_inbox
 
 _REPORT_STREAMS = {
     "incidents": jobs.clean_reports,
@@ -86,10 +86,9 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a table current from the Parquet files that arrive in an inbox."""
+    """Keep a table current as Parquet reports, or CSV files for 'quality', arrive in an inbox."""
     if args.table == "quality":
-        files = read_inbox(spark, args.inbox, tables.REPORT_FILE_SCHEMA)
-        running = jobs.csv_quality(files, args.output, args.interval)
+        running = jobs.csv_quality(read_file_inbox(spark, args.inbox), args.output, args.interval)
     else:
         reports = read_inbox(spark, args.inbox, tables.REPORT_SCHEMA)
         aliases = tables.read_lookup(spark, args.aliases, tables.ALIAS_SCHEMA)

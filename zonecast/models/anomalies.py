@@ -43,7 +43,7 @@ def zone_week_anomalies(counts: DataFrame, span: DateSpan, threshold: float = AN
     totals = materialize(zone_weekly_totals(cells.where("signal = 'time_of_day'")))
     raw = _volume_surprise(totals, span).join(_mix_surprise(cells.where("n > 0")), _ZONE_WEEK, "left")
     alerted = alerts.replay_scores(totals, span).select(
-        "zone_name", F.expr("as_of_week AS week_start"), (alerts.direction() != "steady").alias("alerted")
+        "zone_name", F.expr("as_of_week AS week_start"), (alerts.RULES.direction() != "steady").alias("alerted")
     )
     strengths = {"volume": "abs(volume_z)"} | {name: f"greatest({name}_z, 0D)" for name in SIGNALS[1:]}
     squares = " + ".join(f"pow({strength}, 2)" for strength in strengths.values())
@@ -67,7 +67,7 @@ def _volume_surprise(totals: DataFrame, span: DateSpan) -> DataFrame:
     A holiday week that is quiet everywhere is thereby no anomaly. The square roots give counting
     noise the same size in large and small zones (Anscombe, 1948).
     """
-    steps = alerts.week_steps(totals.sparkSession, span.observed_weeks)
+    steps = F.broadcast(alerts.week_steps(totals.sparkSession, span.observed_weeks))
     city = totals.groupBy("week_start").agg(F.expr("sum(greatest(n, 0)) AS city_n")).join(steps, "week_start")
     frame = f"ROWS BETWEEN {CONTEXT_WEEKS} PRECEDING AND {CONTEXT_WEEKS} FOLLOWING"
 

@@ -6,12 +6,13 @@ their models, which lets a quiet zone borrow its peers' evidence; the city is a
 Every model is fitted by its own task and stays on the cluster as a row of a table.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -36,11 +37,12 @@ from zonecast.operators.features import (
     WARMUP_DAYS,
 )
 from zonecast.operators.ranking import with_group_position
-from zonecast.sources.workspace import materialize, ship_package
+from zonecast.sources.workspace import broadcast_if_small, materialize, ship_package
 
 DAILY_SETTINGS = TreeSettings(trees=400, learning_rate=0.05, max_leaves=31, min_leaf_rows=20)
 SERIES_PER_POOL = 32
 
+_TASKS_PER_CORE = 4
 _SMALLEST_RATE = 1e-6
 # In a pool with more rows than this, each tree looks for its splits in a fresh random draw of them.
 _SPLIT_SEARCH_ROWS = 2**13
@@ -112,13 +114,12 @@ class DailyModels:
         def score_pool(days: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
             if days.empty:
                 return pd.DataFrame(columns=schema.names)
-            return score(days, dict(zip(fitted["output"], map(TreeModel.from_bytes, fitted["trees"]))))
+            models = dict(zip(fitted["output"], map(TreeModel.from_bytes, fitted["trees"])))
+            return score(days, models)[schema.names]
 
-        days, fitted = (
-            table.repartitionById(self.pool_count, "pool").groupBy("pool")
-            for table in (rows.join(self.pools, UNIT), self.fitted)
-        )
-        return days.cogroup(fitted).applyInPandas(lambda a, b: score_pool(a, b)[schema.names], schema)
+        days = _deal(rows.join(self.pools, UNIT), "pool", self.pool_count)
+        fitted = _deal(self.fitted, "pool", self.pool_count)
+        return days.cogroup(fitted).applyInPandas(score_pool, schema)
 
 
 def fit_daily_models(
@@ -143,15 +144,20 @@ def fit_daily_models(
         return pd.DataFrame({"pool": [pool], "output": [target.output], "trees": [model.to_bytes()]})
 
     tasks = f"explode(sequence(pool * {len(targets)}, (pool + 1) * {len(targets)} - 1)) AS task"
-    fitted = (
+    copies = (
         features.where("split != 'test'")
         .join(pools, UNIT)
         .selectExpr("unit", "event_date", "split", "n", *inputs, tasks)
-        .repartitionById(pool_count * len(targets), "task")
-        .groupBy("task")
-        .applyInPandas(fit, "pool int, output string, trees binary")
     )
-    return DailyModels(pools, materialize(fitted), pool_count, inputs, [target.output for target in targets])
+    groups = _deal(copies, "task", pool_count * len(targets))
+    fitted = materialize(groups.applyInPandas(fit, "pool int, output string, trees binary"))
+    return DailyModels(pools, fitted, pool_count, inputs, [target.output for target in targets])
+
+
+def _deal(table: DataFrame, number: str, groups: int) -> GroupedData:
+    """Deal numbered groups out to tasks in turn. Hashing would let some tasks get several."""
+    tasks = min(groups, _TASKS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism)
+    return table.repartitionById(tasks, number).groupBy(number)
 
 
 def _pools(features: DataFrame, targets: Sequence[Target], size: int) -> tuple[DataFrame, int]:
@@ -167,10 +173,11 @@ def _pools(features: DataFrame, targets: Sequence[Target], size: int) -> tuple[D
         )
     cases, pool_count = [], 0
     for level, series in levels:
-        pools = -(-series // size)
-        cases.append(F.when(F.col("level") == level, F.expr(f"{pool_count} + position * {pools} DIV population")))
+        pools = math.ceil(series / size)
+        pool = F.expr(f"int({pool_count} + position * {pools} DIV population)")
+        cases.append(F.when(F.col("level") == level, pool))
         pool_count += pools
-    return materialize(ranked.select(*UNIT, F.coalesce(*cases).cast("int").alias("pool"))), pool_count
+    return broadcast_if_small(ranked.select(*UNIT, F.coalesce(*cases).alias("pool"))), pool_count
 
 
 def _boost(

@@ -1,4 +1,4 @@
-"""Change alerts: a zone's latest four weeks against what its previous twelve imply.
+"""Change alerts: a zone's recent weeks against what the reference weeks before them imply.
 
 Weeks are *observed* weeks. One in which the whole city reported nothing is an outage, and is
 skipped instead of being read as a fall everywhere. ``counts`` is any table with ``zone_name``,
@@ -6,6 +6,7 @@ skipped instead of being read as a fall everywhere. ``counts`` is any table with
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
@@ -18,61 +19,79 @@ from zonecast.operators.ranking import first_rows, with_group_position
 from zonecast.operators.series import fill_gaps
 from zonecast.operators.span import DateSpan
 
-RECENT_WEEKS = 4
-REFERENCE_WEEKS = 12
-COMPARED_WEEKS = RECENT_WEEKS + REFERENCE_WEEKS
-# Below this expected count a score is mostly noise.
-MIN_EXPECTED = 20
-Z_THRESHOLD = 2
-TOP_ALERTS = 6
-
 SCORE_COLUMNS = ["observed", "expected", "change_pct", "z"]
 
-_BUSY_ENOUGH = f"reference_total * {RECENT_WEEKS} >= {MIN_EXPECTED * REFERENCE_WEEKS}"
 
+@dataclass(frozen=True)
+class AlertRules:
+    """Which weeks are compared, and what counts as a change.
 
-def _excess(total: str) -> str:
-    """How far a four-week total lies above the expectation, times REFERENCE_WEEKS to stay whole."""
-    return f"({total} * {REFERENCE_WEEKS} - reference_total * {RECENT_WEEKS})"
+    The expectation is the reference total scaled to the length of the recent period. Below
+    ``min_expected`` a score is mostly noise, so none is given.
+    """
 
+    recent_weeks: int = 4
+    reference_weeks: int = 12
+    min_expected: int = 20
+    z_threshold: float = 2
+
+    def __post_init__(self):
+        if min(self.recent_weeks, self.reference_weeks, self.min_expected, self.z_threshold) <= 0:
+            raise ValueError("all alert rules must be positive")
+
+    @property
+    def weeks(self) -> int:
+        """The length of both periods together."""
+        return self.recent_weeks + self.reference_weeks
+
+    def compared_weeks(self, span: DateSpan) -> tuple[date, ...]:
+        """The Mondays of both periods, oldest first."""
+        return span.observed_weeks[-self.weeks :]
+
+    def score(self, totals: DataFrame) -> DataFrame:
+        """Score the rows whose ``reference_total`` is large enough against their ``observed``."""
+        busy = f"{self._expectation} >= {self.min_expected * self.reference_weeks}"
+        change = rounded_ratio(f"100 * {self._excess('observed')}", self._expectation, 1)
+        expected = rounded_ratio(self._expectation, str(self.reference_weeks), 1)
+        return totals.where(busy).withColumns(
+            {"expected": expected, "change_pct": change, "z": self.z("observed")}
+        )
 
-def _z(total: str) -> Column:
-    """The Poisson score (total - e) / sqrt(e), where e is the reference total scaled to 4 weeks."""
-    spread = f"sqrt(reference_total * {RECENT_WEEKS * REFERENCE_WEEKS})"
-    return rounded_ratio(_excess(total), spread, 2)
+    def z(self, total: str) -> Column:
+        """The Poisson score of a total: its excess over the expectation e, divided by the root of e."""
+        spread = f"sqrt({self._expectation} * {self.reference_weeks})"
+        return rounded_ratio(self._excess(total), spread, 2)
 
+    def direction(self, z: str = "z") -> Column:
+        """'rising', 'falling' or 'steady', decided on the rounded score."""
+        return F.expr(
+            f"CASE WHEN {z} >= {self.z_threshold} THEN 'rising'"
+            f" WHEN {z} <= -{self.z_threshold} THEN 'falling' ELSE 'steady' END"
+        )
 
-def _score(totals: DataFrame) -> DataFrame:
-    scaled_reference = f"reference_total * {RECENT_WEEKS}"
-    return totals.where(_BUSY_ENOUGH).withColumns(
-        {
-            "expected": rounded_ratio(scaled_reference, str(REFERENCE_WEEKS), 1),
-            "change_pct": rounded_ratio(f"100 * {_excess('observed')}", scaled_reference, 1),
-            "z": _z("observed"),
-        }
-    )
+    # These two are multiplied by the number of reference weeks, which keeps them whole and exact.
+    @property
+    def _expectation(self) -> str:
+        return f"reference_total * {self.recent_weeks}"
 
+    def _excess(self, total: str) -> str:
+        return f"({total} * {self.reference_weeks} - {self._expectation})"
 
-def direction(z: str = "z") -> Column:
-    """'rising', 'falling' or 'steady', decided on the rounded score."""
-    return F.expr(
-        f"CASE WHEN {z} >= {Z_THRESHOLD} THEN 'rising'"
-        f" WHEN {z} <= -{Z_THRESHOLD} THEN 'falling' ELSE 'steady' END"
-    )
+
+RULES = AlertRules()
+TOP_ALERTS = 6
 
 
 def week_steps(spark: SparkSession, weeks: Sequence[date]) -> DataFrame:
-    """Number weeks from 0 as ``step``. The calendar bounds the table, so it is broadcast."""
-    table = pa.table(
-        {"week_start": pa.array(weeks, pa.date32()), "step": pa.array(range(len(weeks)), pa.int32())}
-    )
-    return F.broadcast(spark.createDataFrame(table))
+    """Number weeks from 0 as ``step``. The calendar bounds the table, so it is safe to broadcast."""
+    columns = [pa.array(weeks, pa.date32()), pa.array(range(len(weeks)), pa.int32())]
+    return spark.createDataFrame(pa.table(columns, ["week_start", "step"]))
 
 
-def alert_windows(spark: SparkSession, span: DateSpan) -> DataFrame:
+def alert_windows(spark: SparkSession, span: DateSpan, rules: AlertRules = RULES) -> DataFrame:
     """The first and last Monday of the 'recent' and the 'reference' period."""
-    weeks = span.observed_weeks[-COMPARED_WEEKS:]
-    period = f"if(step >= {len(weeks) - RECENT_WEEKS}, 'recent', 'reference') AS period"
+    weeks = rules.compared_weeks(span)
+    period = f"if(step >= {len(weeks) - rules.recent_weeks}, 'recent', 'reference') AS period"
     return (
         week_steps(spark, weeks)
         .groupBy(F.expr(period))
@@ -84,19 +103,18 @@ def alert_windows(spark: SparkSession, span: DateSpan) -> DataFrame:
     )
 
 
-def _compared_weeks(
-    counts: DataFrame, span: DateSpan, keys: Sequence[str] = ("zone_name",)
+def _compare(
+    counts: DataFrame, span: DateSpan, rules: AlertRules, keys: Sequence[str] = ("zone_name",)
 ) -> DataFrame:
-    """One row per key seen in the compared weeks, with its series and the totals of both periods."""
-    weeks = span.observed_weeks[-COMPARED_WEEKS:]
-    recent = f"week_start >= {date_literal(min(weeks[-RECENT_WEEKS:], default=None))}"
-    series = ", ".join(f"sum(if(week_start = {date_literal(week)}, n, 0))" for week in weeks)
-    first, last = min(weeks, default=None), max(weeks, default=None)
+    """One row per key seen in the compared weeks, with its series and both periods' totals."""
+    weeks = [date_literal(week) for week in rules.compared_weeks(span) or [None]]
+    recent = f"week_start >= {weeks[-rules.recent_weeks :][0]}"
+    series = ", ".join(f"sum(if(week_start = {week}, n, 0))" for week in weeks)
     return (
-        counts.where(f"week_start BETWEEN {date_literal(first)} AND {date_literal(last)}")
+        counts.where(f"week_start BETWEEN {weeks[0]} AND {weeks[-1]}")
         .groupBy(*keys)
         .agg(
-            F.expr(f"CAST(array({series}) AS ARRAY<BIGINT>) AS series"),
+            F.expr(f"array({series}) AS series"),
             F.expr(f"sum(if({recent}, n, 0)) AS observed"),
             F.expr(f"sum(if({recent}, 0, n)) AS reference_total"),
             F.expr(f"bool_or({recent}) AS reporting"),
@@ -105,92 +123,97 @@ def _compared_weeks(
     )
 
 
-def zone_week_series(counts: DataFrame, span: DateSpan) -> DataFrame:
+def zone_week_series(counts: DataFrame, span: DateSpan, rules: AlertRules = RULES) -> DataFrame:
     """Each zone's counts in the compared weeks, oldest first, with a 0-1 ``shape`` for sparklines."""
     height = "greatest(array_max(series) - array_min(series), 1)"
-    return _compared_weeks(counts, span).selectExpr(
-        "zone_name", "series", f"transform(series, n -> (n - array_min(series)) / {height}) AS shape"
-    )
+    shape = f"transform(series, n -> (n - array_min(series)) / {height}) AS shape"
+    return _compare(counts, span, rules).selectExpr("zone_name", "series", shape)
 
 
 def poisson_change_scores(
-    counts: DataFrame, span: DateSpan, include_silent: bool = False
+    counts: DataFrame, span: DateSpan, rules: AlertRules = RULES, include_silent: bool = False
 ) -> DataFrame:
     """Score every busy zone. Zones with no recent rows at all are left out unless asked for."""
-    totals = _compared_weeks(counts, span)
-    scored = _score(totals if include_silent else totals.where("reporting"))
+    totals = _compare(counts, span, rules)
+    scored = rules.score(totals if include_silent else totals.where("reporting"))
     return scored.select("zone_name", *SCORE_COLUMNS, "series")
 
 
-def silent_zones(counts: DataFrame, span: DateSpan) -> DataFrame:
+def silent_zones(counts: DataFrame, span: DateSpan, rules: AlertRules = RULES) -> DataFrame:
     """Busy zones that stopped reporting altogether."""
-    silent = _compared_weeks(counts, span).where("NOT reporting")
-    return _score(silent).select("zone_name", "last_week", "expected", "z")
+    silent = _compare(counts, span, rules).where("NOT reporting")
+    return rules.score(silent).select("zone_name", "last_week", "expected", "z")
 
 
-def _alerts_only(scores: DataFrame) -> DataFrame:
-    return scores.withColumn("direction", direction()).where("direction != 'steady'")
+def _alerts_only(scores: DataFrame, rules: AlertRules) -> DataFrame:
+    return scores.withColumn("direction", rules.direction()).where("direction != 'steady'")
 
 
 def _most_extreme_first() -> list[Column]:
     return [F.expr("-abs(z)"), F.asc("zone_name")]
 
 
-def top_alerts(scores: DataFrame, count: int = TOP_ALERTS) -> DataFrame:
+def top_alerts(scores: DataFrame, rules: AlertRules = RULES, count: int = TOP_ALERTS) -> DataFrame:
     """The most significant rises and falls, up to ``count`` each way."""
-    top = first_rows(_alerts_only(scores), ["direction"], _most_extreme_first(), count, "alert_rank")
+    alerts = _alerts_only(scores, rules)
+    top = first_rows(alerts, ["direction"], _most_extreme_first(), count, "alert_rank")
     return top.select("direction", "alert_rank", *scores.columns)
 
 
-def category_change_alerts(counts: DataFrame, span: DateSpan) -> DataFrame:
+def category_change_alerts(
+    counts: DataFrame, span: DateSpan, rules: AlertRules = RULES
+) -> DataFrame:
     """Score each zone and category, to show which kind of incident drives a change."""
-    named = counts.where("category IS NOT NULL")
-    totals = _compared_weeks(named, span, ["zone_name", "category"]).where("reporting")
-    return _score(totals).select("zone_name", "category", *SCORE_COLUMNS, direction().alias("direction"))
+    keys = ["zone_name", "category"]
+    totals = _compare(counts.where("category IS NOT NULL"), span, rules, keys).where("reporting")
+    return rules.score(totals).select(*keys, *SCORE_COLUMNS, rules.direction().alias("direction"))
 
 
-def replay_scores(zone_weeks: DataFrame, span: DateSpan) -> DataFrame:
-    """The scores that every past week would have given, in one sliding pass over each zone.
+def replay_scores(zone_weeks: DataFrame, span: DateSpan, rules: AlertRules = RULES) -> DataFrame:
+    """The scores that every past week would have given, from one row per zone and week.
 
-    ``later_z`` scores the four weeks after ``as_of_week`` against the same expectation. It is null
-    until those weeks have all been observed.
+    ``later_z`` scores the period after ``as_of_week`` against the same expectation. It is null
+    until that period has been observed in full.
     """
-    weeks = len(span.observed_weeks)
-    steps = week_steps(zone_weeks.sparkSession, span.observed_weeks)
+    weeks, recent = len(span.observed_weeks), rules.recent_weeks
+    steps = F.broadcast(week_steps(zone_weeks.sparkSession, span.observed_weeks))
 
-    def over(first: int, last: int) -> str:
-        frame = f"ROWS BETWEEN {first} FOLLOWING AND {last} FOLLOWING"
-        return f"OVER (PARTITION BY zone_name ORDER BY step {frame})"
+    def over(frame: str) -> str:
+        return f"OVER (PARTITION BY zone_name ORDER BY step ROWS BETWEEN {frame})"
 
-    totals = fill_gaps(zone_weeks.join(steps, "week_start"), ["zone_name"], "step", weeks).selectExpr(
+    before = over(f"{rules.weeks - 1} PRECEDING AND {recent} PRECEDING")
+    during = over(f"{recent - 1} PRECEDING AND CURRENT ROW")
+    after = over(f"1 FOLLOWING AND {recent} FOLLOWING")
+    dense = fill_gaps(zone_weeks.join(steps, "week_start"), ["zone_name"], "step", weeks)
+    totals = dense.selectExpr(
         "zone_name",
         "step",
-        f"sum(n) {over(1 - COMPARED_WEEKS, -RECENT_WEEKS)} AS reference_total",
-        f"sum(n) {over(1 - RECENT_WEEKS, 0)} AS observed",
-        f"bool_or(reported) {over(1 - RECENT_WEEKS, 0)} AS reporting",
-        f"sum(n) {over(1, RECENT_WEEKS)} AS later_total",
+        f"sum(n) {before} AS reference_total",
+        f"sum(n) {during} AS observed",
+        f"bool_or(reported) {during} AS reporting",
+        f"CASE WHEN step < {weeks - recent} THEN sum(n) {after} END AS later_total",
     )
-    later_z = _z(f"if(step < {weeks - RECENT_WEEKS}, later_total, NULL)")
     return (
-        _score(totals.where(f"reporting AND step >= {COMPARED_WEEKS - 1}"))
+        rules.score(totals.where(f"reporting AND step >= {rules.weeks - 1}"))
+        .withColumn("later_z", rules.z("later_total"))
         .join(steps, "step")
-        .select(F.expr("week_start AS as_of_week"), "zone_name", *SCORE_COLUMNS, later_z.alias("later_z"))
+        .selectExpr("week_start AS as_of_week", "zone_name", *SCORE_COLUMNS, "later_z")
     )
 
 
-def alert_history(replayed: DataFrame) -> DataFrame:
+def alert_history(replayed: DataFrame, rules: AlertRules = RULES) -> DataFrame:
     """Every alert of every past week, ranked within its week and direction without a cap."""
-    alerts = _alerts_only(replayed.drop("later_z"))
+    alerts = _alerts_only(replayed.drop("later_z"), rules)
     ranked = with_group_position(alerts, ["as_of_week", "direction"], _most_extreme_first())
     return ranked.selectExpr(
         "as_of_week", "zone_name", "direction", "int(position + 1) AS alert_rank", *SCORE_COLUMNS
     )
 
 
-def alert_backtest(replayed: DataFrame) -> DataFrame:
-    """Precision and recall of past alerts against the four weeks that followed each."""
+def alert_backtest(replayed: DataFrame, rules: AlertRules = RULES) -> DataFrame:
+    """Precision and recall of past alerts against the period that followed each."""
     cases = replayed.where("later_z IS NOT NULL").select(
-        direction("z").alias("said"), direction("later_z").alias("happened")
+        rules.direction("z").alias("said"), rules.direction("later_z").alias("happened")
     )
     outcomes = ", ".join(
         f"struct('{way}' AS direction, count(*) AS cases, count_if(said = '{way}') AS alerts,"

@@ -10,6 +10,7 @@ from zonecast.functions.units import SLOT, UNIT
 from zonecast.operators.ranking import with_position
 from zonecast.operators.series import densify_slots
 from zonecast.operators.span import WEEK, DateSpan
+from zonecast.sources.workspace import broadcast_if_small
 
 WARMUP_WEEKS = 8
 TEST_WEEKS = 26
@@ -30,7 +31,7 @@ HISTORY_FEATURES = [f"lag_{days}" for days in DAILY_LAGS] + [f"roll_{days}" for
 def encode_zones(table: DataFrame) -> DataFrame:
     """Number a table's zones from 0 in name order, as ``zone_code``."""
     zones = with_position(table.select("zone_name").distinct(), ["zone_name"])
-    return zones.selectExpr("zone_name", "int(position) AS zone_code")
+    return broadcast_if_small(zones.selectExpr("zone_name", "int(position) AS zone_code"))
 
 
 def trend_index(day: str, first: date | None, step_days: int = 1) -> Column:

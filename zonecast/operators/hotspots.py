@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.geometry import CITY_LATITUDE, KM_PER_DEGREE_LATITUDE, km_per_degree_longitude
 from zonecast.operators.cleaning import located
 from zonecast.operators.proximity import grid_cell, reaching
-from zonecast.sources.workspace import materialize, ship_package, spread
+from zonecast.sources.workspace import broadcast_if_small, materialize, ship_package, spread
 
 RADIUS_KM = 0.1
 MIN_ROWS = 5
@@ -54,14 +54,15 @@ def hotspot_clusters(
         f"lat * {KM_PER_DEGREE_LATITUDE!r}D AS y",
     )
     place = [*LOCATION, "x", "y"]
-    probes = points.join(thresholds, "zone_name").select(*place, "needed")
+    probes = points.join(broadcast_if_small(thresholds), "zone_name").select(*place, "needed")
     cores = reaching(probes, points, radius_km).withColumn("is_core", F.lit(True))
     marked = materialize(points.join(cores.drop("x", "y"), LOCATION, "left"))
 
     probes = marked.selectExpr(*place, "is_core", "1L AS needed")
     links = reaching(probes, marked.where("is_core").drop("is_core"), radius_km, per_cell=True)
+    numbers = broadcast_if_small(_number_core_cells(links.where("is_core"), radius_km))
     members = (
-        links.join(_number_core_cells(links.where("is_core"), radius_km), ["zone_name", *_REACHED])
+        links.join(numbers, ["zone_name", *_REACHED])
         .groupBy(*LOCATION)
         .agg(F.expr("min(cluster_no) AS cluster_no"))
     )

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.sources.workspace import materialize
+from zonecast.sources.workspace import broadcast_if_small, materialize
 
 # monotonically_increasing_id keeps the row's number within its partition in the low 33 bits.
 _PARTITION_STRIDE = 2**33
@@ -46,7 +46,7 @@ def with_group_position(
         F.expr("min(position) AS group_start"), F.expr("count(*) AS population")
     )
     return (
-        numbered.join(extents, list(group))
+        numbered.join(broadcast_if_small(extents), list(group))
         .withColumn("position", F.expr("position - group_start"))
         .drop("group_start")
     )

@@ -15,6 +15,9 @@ from zonecast.functions.units import LEVELS, SLOT, UNIT, each_unit
 from zonecast.operators.span import DateSpan
 from zonecast.sources.workspace import spread
 
+# The date on which a weekly slot count falls.
+SLOT_DATE = "date_add(week_start, dow)"
+
 
 def trim_partial_week(table: DataFrame, span: DateSpan) -> DataFrame:
     """Drop the unfinished last week, whose low counts would look like a fall."""

@@ -13,6 +13,7 @@ from zonecast.functions.calendar import BANDS, DAYS, SHORT_DAY_NAMES, slot_label
 from zonecast.functions.rounding import half_up
 from zonecast.functions.units import UNIT, display_order, district_unit, unit_label, zone_unit
 from zonecast.operators.ranking import first_rows, with_group_position
+from zonecast.sources.workspace import broadcast_if_small
 
 # The category that stands for "no filter".
 ALL_CATEGORIES = "Todos"
@@ -121,7 +122,7 @@ def p95_cap(scaled: DataFrame, percent: int = CAP_PERCENT) -> DataFrame:
 
 def capped_intensity(scaled: DataFrame, mapped: DataFrame) -> DataFrame:
     """The 0-1 shade of every mapped unit in every view; a unit without a forecast shows 0."""
-    caps = p95_cap(scaled).selectExpr(*VIEW, "cap_per_km2 AS cap")
+    caps = broadcast_if_small(p95_cap(scaled).selectExpr(*VIEW, "cap_per_km2 AS cap"))
     shown = scaled.join(mapped, UNIT, "left_semi").select(*VIEW, "unit", map_value()).join(caps, VIEW)
     blank = mapped.join(scaled, UNIT, "left_anti").selectExpr(*UNIT, "0D AS map_value")
     return shown.unionByName(blank.join(caps, "level")).selectExpr(

@@ -1,10 +1,12 @@
 """The standard analyses of one city's input tables, wired together and derived on first use."""
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zonecast.functions.units import LEVELS, UNIT
+from zonecast.functions.units import LEVELS, SLOT, UNIT
 from zonecast.operators import boundaries, cleaning, features, profiles, risk, series, views
 from zonecast.operators.span import DateSpan
 from zonecast.plans.concurrency import once, together
@@ -24,6 +26,8 @@ class City:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._span = None
+        self._measuring = threading.Lock()
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables."""
@@ -54,24 +58,38 @@ class City:
         """The same rows before their ``raw_zone`` is resolved to a name."""
         return cleaning.add_time_slots(cleaning.filter_valid(cleaning.coerce_types(self.reports)))
 
-    @once
+    @property
     def span(self) -> DateSpan:
         """The dates that the clean incidents cover."""
-        return DateSpan.of(self.usable_reports)
-
-    def counts(self, *keys: str) -> DataFrame:
-        """Counts over the complete weeks by ``zone_name`` and ``keys``, one row per spelling."""
-        complete = series.trim_partial_week(self.usable_reports, self.span)
-        return cleaning.apply_aliases(series.total_by(complete, "raw_zone", *keys), self.aliases)
+        return self._measure_span(self.usable_reports)
+
+    def _measure_span(self, table: DataFrame, day: str = "event_date") -> DateSpan:
+        """Measure the span once. An aggregate that keeps the dates spares a scan of the reports."""
+        with self._measuring:
+            self._span = self._span or DateSpan.of(table, day)
+        return self._span
+
+    def weekly_counts(self, *keys: str) -> DataFrame:
+        """Counts by ``zone_name``, complete week and ``keys``, with one row per spelling."""
+        totals = materialize(
+            self.usable_reports.groupBy("raw_zone", "week_start", *keys).agg(
+                F.expr("sum(qty) AS n"), F.expr("array(min(event_date), max(event_date)) AS ends")
+            )
+        )
+        span = self._measure_span(totals.selectExpr("explode(ends) AS event_date"))
+        return cleaning.apply_aliases(series.trim_partial_week(totals, span), self.aliases)
 
     @once
     def slot_counts(self) -> DataFrame:
         """Counts per complete week and slot."""
-        return materialize(series.weekly_slot_counts(self.incidents, self.span))
+        totals = materialize(series.total_by(self.incidents, "week_start", *SLOT))
+        return series.trim_partial_week(totals, self._measure_span(totals, series.SLOT_DATE))
 
     def daily_series(self, levels: Sequence[str] = LEVELS) -> DataFrame:
         """Gap-free daily series for the units of the given levels."""
-        return series.densify_daily(series.unit_daily_totals(self.incidents, levels), self.span)
+        rows = self.incidents if "zone" in levels else self.usable_reports
+        totals = materialize(series.unit_daily_totals(rows, levels))
+        return series.densify_daily(totals, self._measure_span(totals))
 
     @once
     def daily_lags(self) -> DataFrame:
@@ -112,7 +130,9 @@ class City:
     @once
     def baseline(self) -> DataFrame:
         """Next week's historical-mean forecast for every zone slot."""
-        return risk.historical_mean(self.counts("dow", "band"), self.span)
+        complete = series.trim_partial_week(self.usable_reports, self.span)
+        by_spelling = series.total_by(complete, "raw_zone", "dow", "band")
+        return risk.historical_mean(cleaning.apply_aliases(by_spelling, self.aliases), self.span)
 
     @once
     def zone_slots(self) -> DataFrame:

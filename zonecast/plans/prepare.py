@@ -89,9 +89,16 @@ def dataset_summary(
     incidents: DataFrame, quality: DataFrame, unmatched: DataFrame, span: DateSpan
 ) -> DataFrame:
     """One row: the date range, the number of zones, the quality counters and the unmatched names."""
-    names = {
-        side: unmatched.where(F.col("side") == side).selectExpr("sort_array(collect_list(zone_name))").scalar()
-        for side in ("only_in_incidents", "only_in_geometry")
-    }
-    zones = incidents.selectExpr("count(DISTINCT zone_name)").scalar()
-    return with_date_range(quality, span).withColumns({"zones": zones, **names})
+    summary = with_date_range(quality, span)
+    zones = incidents.selectExpr("count(DISTINCT zone_name) AS zones")
+    return (
+        summary.unionByName(zones, allowMissingColumns=True)
+        .unionByName(unmatched, allowMissingColumns=True)
+        .selectExpr(
+            *(f"max({name}) AS {name}" for name in (*summary.columns, "zones")),
+            *(
+                f"sort_array(collect_list(zone_name) FILTER (WHERE side = '{side}')) AS {side}"
+                for side in ("only_in_incidents", "only_in_geometry")
+            ),
+        )
+    )

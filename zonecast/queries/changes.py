@@ -18,36 +18,36 @@ def alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_week_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each zone its last sixteen weekly counts, with a 0-1 shape for sparklines."""
     city = City(spark, data_dir)
-    return alerts.zone_week_series(city.counts("week_start"), city.span)
+    return alerts.zone_week_series(city.weekly_counts(), city.span)
 
 
 def poisson_change_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how far each zone's last four weeks depart from its previous twelve."""
     city = City(spark, data_dir)
-    return alerts.poisson_change_scores(city.counts("week_start"), city.span)
+    return alerts.poisson_change_scores(city.weekly_counts(), city.span)
 
 
 def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the zones that rose or fell most significantly, up to six each way."""
     city = City(spark, data_dir)
     with Store(spark, new_folder(spark, "alerts")).update() as update:
-        return publish_alerts(update, city.counts("week_start"), city.span)
+        return publish_alerts(update, city.weekly_counts(), city.span)
 
 
 def silent_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find busy zones that stopped reporting, which the regular alerts never show."""
     city = City(spark, data_dir)
-    return alerts.silent_zones(city.counts("week_start"), city.span)
+    return alerts.silent_zones(city.weekly_counts(), city.span)
 
 
 def category_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score changes per zone and category."""
     city = City(spark, data_dir)
-    return alerts.category_change_alerts(city.counts("week_start", "category"), city.span)
+    return alerts.category_change_alerts(city.weekly_counts("category"), city.span)
 
 
 def _replayed(city: City) -> DataFrame:
-    return alerts.replay_scores(series.zone_weekly_totals(city.counts("week_start")), city.span)
+    return alerts.replay_scores(series.zone_weekly_totals(city.weekly_counts()), city.span)
 
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +63,4 @@ def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_week_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual every zone-week is in volume, category mix and time of day."""
     city = City(spark, data_dir)
-    return anomalies.zone_week_anomalies(city.counts("week_start", "category", "band"), city.span)
+    return anomalies.zone_week_anomalies(city.weekly_counts("category", "band"), city.span)

@@ -10,8 +10,7 @@ from zonecast.sources import datasets
 
 def weekly_slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the counts per complete week, zone, weekday and band."""
-    city = City(spark, data_dir)
-    return datasets.SLOT_COUNTS.stage(series.weekly_slot_counts(city.incidents, city.span))
+    return datasets.SLOT_COUNTS.stage(City(spark, data_dir).slot_counts)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +20,13 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incidents per zone and complete week."""
-    return series.zone_weekly_totals(City(spark, data_dir).counts("week_start"))
+    return series.zone_weekly_totals(City(spark, data_dir).weekly_counts())
 
 
 def densify_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the full panel of weeks and slots, with explicit zeros."""
     city = City(spark, data_dir)
-    counts = series.weekly_slot_counts(city.incidents, city.span)
-    return series.densify_slots(counts, city.span.first_week, city.span.weeks)
+    return series.densify_slots(city.slot_counts, city.span.first_week, city.span.weeks)
 
 
 def densify_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The streaming jobs, backfilled from the stored tables.
 
 Rows reach an inbox in a few waves, in order of arrival. After each wave the job is started again
-from its saved progress, works off what is new and stops.
+from its saved progress, works off what is new while the next wave arrives, and stops.
 """
 
 from collections.abc import Callable
@@ -23,8 +23,11 @@ def _backfill(spark: SparkSession, data_dir: str, table: str, order: str, job: C
     """Run a job over a whole input table, and return its output folder."""
     root = new_folder(spark, "stream")
     inbox, output = f"{root}/inbox", f"{root}/output"
+    running = []
     for _ in replay(read_table(spark, data_dir, table), order, inbox, WAVES):
-        jobs.wait_for(job(read_inbox(spark, inbox, INPUT_SCHEMAS[table]), folder=output))
+        jobs.wait_for(running)
+        running = job(read_inbox(spark, inbox, INPUT_SCHEMAS[table]), folder=output)
+    jobs.wait_for(running)
     return output
 
 

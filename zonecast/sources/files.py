@@ -18,6 +18,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def uri(self, path: str) -> str:
+        """A path with its file system spelled out."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def read(self, path: str) -> bytes:
         """The content of a file."""
         stream = self._system.open(self._path(path))

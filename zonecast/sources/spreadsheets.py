@@ -69,7 +69,8 @@ def write_slot_csv(slots: DataFrame, week: date | None, folder: str, by_category
     )
     first, *others = (HEADERS[column] for column in _columns(by_category))
     (
-        cells.sortWithinPartitions("export", "unit", "dow", "band")
+        cells.hint("rebalance", "export")
+        .sortWithinPartitions("export", "unit", "dow", "band")
         .select("export", *_columns(by_category))
         .toDF("export", _BYTE_ORDER_MARK + first, *others)
         .write.partitionBy("export")

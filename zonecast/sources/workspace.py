@@ -2,15 +2,20 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.sources.files import Files
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _ARCHIVE = "zonecast-modules.zip"
+_SHIPPING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +46,17 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize the smaller side of a join, measure it, and mark it for broadcast if it fits.
+
+    Spark cannot estimate the size of an aggregate, so it would shuffle the large side before
+    finding out. A table that does not fit is left to an ordinary shuffle join.
+    """
+    stored = materialize(table)
+    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Partition a table by ``keys`` ahead of a step that multiplies its rows or its work.
 
@@ -54,8 +70,15 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also where executors lack an installation."""
     context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            path = f"{new_folder(spark, 'package')}/{_ARCHIVE}"
+            files = Files(spark, path)
+            files.create(path, _zipped_modules())
+            context.addPyFile(files.uri(path))
+
+
+def _zipped_modules() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         pending = [("zonecast", resources.files("zonecast"))]
@@ -65,6 +88,4 @@ def ship_package(spark: SparkSession) -> None:
                 pending.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = f"{new_folder(spark, 'package')}/{_ARCHIVE}"
-    Files(spark, path).create(path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()

@@ -1,4 +1,4 @@
-"""An inbox: a folder into which Parquet files arrive, read as a stream."""
+"""An inbox: a folder into which files arrive, read as a stream."""
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -6,6 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.sources.deliveries import as_text
+
 # A backlog is worked off in batches of about this size, so a stop loses little work.
 MAX_BATCH_BYTES = 2**36
 
@@ -13,10 +15,17 @@ MAX_BATCH_BYTES = 2**36
 def read_inbox(
     spark: SparkSession, folder: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The rows of every file that has arrived or will arrive in a folder."""
+    """The rows of every Parquet file that has arrived or will arrive in a folder."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
 
 
+def read_file_inbox(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Every text file that arrives under a folder, as one row. Spark passes over files of 0 bytes."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes}
+    return as_text(spark.readStream.load(folder, "binaryFile", schema, **options))
+
+
 def split_at(table: DataFrame, column: str, cuts: Sequence[Column]) -> Iterator[DataFrame]:
     """Divide a table into consecutive slices of a never-null column; each cut starts a new slice."""
     for start, end in pairwise([None, *cuts, None]):

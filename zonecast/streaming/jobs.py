@@ -112,7 +112,7 @@ def weekly_slot_counts(
 
     def merge(update: Update, counts: DataFrame) -> None:
         add_counts(update, datasets.RUNNING_SLOT_COUNTS, counts, keys)
-        _extend_span(update, counts, "date_add(week_start, dow)")
+        _extend_span(update, counts, series.SLOT_DATE)
 
     incidents = cleaning.clean_incidents(reports, aliases)
     return _maintain(incidents, folder, interval, lambda batch: series.total_by(batch, *keys), merge)
@@ -139,10 +139,10 @@ def change_alerts(
     def merge(update: Update, days: DataFrame) -> None:
         add_counts(update, weekly, days.drop("event_date"), ["zone_name", "week_start"])
         span = _extend_span(update, days)
-        weeks = span.observed_weeks[-alerts.COMPARED_WEEKS :]
+        weeks = alerts.RULES.compared_weeks(span)
         compared = update.read(weekly, weekly.parts_of(alerts.week_steps(update.spark, weeks)))
         scores = alerts.poisson_change_scores(compared, span).withColumns(
-            {"as_of_week": F.expr(date_literal(max(weeks, default=None))), "direction": alerts.direction()}
+            {"as_of_week": F.expr(date_literal(max(weeks, default=None))), "direction": alerts.RULES.direction()}
         )
         update.replace(datasets.CHANGE_SCORES, scores)
 
