@@ -12,10 +12,10 @@ SLOTS_PER_WEEK = DAYS * BANDS
 
 LOCAL_TIME_ZONE = "America/Argentina/Buenos_Aires"
 
-# Weekday names as reports and exports show them, Monday first.
+# The labels that reports and exports show: weekdays from Monday, and bands from midnight.
 DAY_NAMES = ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo")
-SHORT_DAY_NAMES = tuple(name[:3].upper() for name in DAY_NAMES)
-BAND_NAMES = tuple(f"{hour:02}-{hour + BAND_HOURS:02}" for hour in range(0, 24, BAND_HOURS))
+SHORT_DAY_NAMES = ("LUN", "MAR", "MIÉ", "JUE", "VIE", "SÁB", "DOM")
+BAND_NAMES = ("00-04", "04-08", "08-12", "12-16", "16-20", "20-24")
 
 
 def date_literal(day: date | None) -> str:

@@ -47,6 +47,8 @@ _GRAIN = 2.0**-16
 
 
 class _Block(NamedTuple):
+    """Some rows: their binned features, labels, hashes and log predictions so far."""
+
     codes: np.ndarray
     labels: np.ndarray
     keys: np.ndarray
@@ -54,6 +56,8 @@ class _Block(NamedTuple):
 
 
 class _Crop(NamedTuple):
+    """Trees that grow together. The odd ``salt`` decides which of them each row serves."""
+
     forest: Forest
     salt: np.uint32
 
@@ -66,7 +70,10 @@ def fit_poisson_trees(
     settings: TreeSettings,
     block_rows: int = BLOCK_ROWS,
 ) -> TreeModel:
-    """Fit on all rows of a non-empty table without nulls, which is read twice. Negative labels count as 0."""
+    """Fit on all rows of a non-empty table without nulls. Negative labels count as 0.
+
+    The table is read twice: once for the bins, and once to build the blocks.
+    """
     shared_folder(rows.sparkSession)
     ship_package(rows.sparkSession)
     table = rows.selectExpr(
@@ -113,7 +120,8 @@ def _blocks(
     table: DataFrame, features: Sequence[str], bins: Bins, start: float, rows: int, block_rows: int
 ) -> RDD:
     """Deal the rows by hash into blocks of even size, so that no zone makes a task heavier."""
-    count = max(math.ceil(rows / block_rows), min(_MIN_BLOCKS, math.ceil(_MIN_BLOCKS * rows / block_rows)))
+    full_blocks = rows / block_rows
+    count = math.ceil(max(full_blocks, _MIN_BLOCKS * min(full_blocks, 1)))
     cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, count), math.ceil(count / _BLOCKS_PER_TASK))
 
@@ -135,21 +143,24 @@ def _blocks(
     return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _boost(blocks: RDD, bins: Bins, settings: TreeSettings) -> Forest:
-    trees_per_crop = min(max(round(_STEP_PER_CROP / settings.learning_rate), 1), _MAX_TREES_PER_CROP)
+def _crops(settings: TreeSettings) -> Iterator[_Crop]:
+    size = min(max(round(_STEP_PER_CROP / settings.learning_rate), 1), _MAX_TREES_PER_CROP)
     random = np.random.default_rng(settings.seed)
-    waiting = deque(
-        _Crop(Forest(min(trees_per_crop, settings.trees - first)), random.integers(2**32, dtype=np.uint32) | 1)
-        for first in range(0, settings.trees, trees_per_crop)
-    )
-    growing, finished = deque(), []
+    for first in range(0, settings.trees, size):
+        salt = random.integers(2**32, dtype=np.uint32) | 1
+        yield _Crop(Forest(min(size, settings.trees - first)), salt)
+
+
+def _boost(blocks: RDD, bins: Bins, settings: TreeSettings) -> Forest:
+    waiting, growing, finished = deque(_crops(settings)), deque(), []
     reduce_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REDUCE_FAN_IN)))
     cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
         while waiting or growing:
             if waiting:
                 growing.append(waiting.popleft())
-            ripe = growing.popleft().forest if len(growing[0].forest.features) == settings.depth else None
+            fully_grown = len(growing[0].forest.features) == settings.depth
+            ripe = growing.popleft().forest if fully_grown else None
             measure = partial(_measure, growing=list(growing), ripe=ripe, bins=bins)
             totals = cached[-1].map(measure).treeReduce(_add, reduce_depth)
             sums = [array.astype(float, copy=False) for array in totals]

@@ -9,6 +9,7 @@ Every model is fitted by its own task and stays on the cluster as a row of a tab
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
@@ -44,8 +45,7 @@ SERIES_PER_POOL = 32
 
 _TASKS_PER_CORE = 4
 _SMALLEST_RATE = 1e-6
-# In a pool with more rows than this, each tree looks for its splits in a fresh random draw of them.
-_SPLIT_SEARCH_ROWS = 2**13
+_ROWS_PER_SHARE = 2**12
 
 
 @dataclass(frozen=True)
@@ -164,20 +164,21 @@ def _pools(features: DataFrame, targets: Sequence[Target], size: int) -> tuple[D
     """Cut each level's series, ordered by training volume, into even pools of at most ``size``."""
     common = set.intersection(*(set(target.splits) for target in targets))
     volumes = features.where(F.col("split").isin(common)).groupBy(*UNIT).agg(F.expr("sum(n) AS volume"))
-    ranked = with_group_position(volumes, ["level"], ["volume", "unit"])
-    levels = sorted(ranked.select("level", "population").distinct().collect())
+    levels = sorted(volumes.groupBy("level").count().collect(), reverse=True)
     if not levels:
         raise NoTrainingRows(
             f"A daily model has no training rows: the point model needs more than {WARMUP_DAYS + TEST_DAYS}"
             f" days of incidents, and the bounds {CALIBRATION_DAYS} more."
         )
+    if any(series > size for _, series in levels):
+        volumes = with_group_position(volumes, ["level"], ["volume", "unit"])
     cases, pool_count = [], 0
     for level, series in levels:
         pools = math.ceil(series / size)
-        pool = F.expr(f"int({pool_count} + position * {pools} DIV population)")
-        cases.append(F.when(F.col("level") == level, pool))
+        within = f"position * {pools} DIV population" if pools > 1 else "0"
+        cases.append(F.when(F.col("level") == level, F.expr(f"int({pool_count} + {within})")))
         pool_count += pools
-    return broadcast_if_small(ranked.select(*UNIT, F.coalesce(*cases).alias("pool"))), pool_count
+    return broadcast_if_small(volumes.select(*UNIT, F.coalesce(*cases).alias("pool"))), pool_count
 
 
 def _boost(
@@ -189,7 +190,8 @@ def _boost(
 ) -> TreeModel:
     """Gradient boosting (Friedman, 2001 and 2002) with Poisson loss, or pinball loss at ``quantile``.
 
-    Leaf values are always fitted on all rows.
+    A large pool's rows are dealt into seeded random shares, and the trees search them for splits
+    in turn. Leaf values are always fitted on all rows.
     """
     bins = Bins([np.unique(column, return_counts=True) for column in values.T], categorical, settings.max_bins)
     codes = encode(bins.cuts, values)
@@ -197,14 +199,15 @@ def _boost(
     start = np.log(max(labels.mean(), _SMALLEST_RATE)) if poisson else np.quantile(labels, quantile)
     scores = np.full(len(labels), start)
     width = 1 << settings.depth
-    random = np.random.default_rng(settings.seed)
+    shuffled = np.random.default_rng(settings.seed).permutation(len(labels))
+    shares = np.array_split(shuffled, math.ceil(len(labels) / _ROWS_PER_SHARE))
     trees = [Forest(1) for _ in range(settings.trees)]
-    for tree in trees:
+    for tree, share in zip(trees, cycle(shares)):
         weights = np.exp(scores) if poisson else None
         errors = labels - (weights if poisson else scores)
         residuals = errors if poisson else quantile * (errors > 0) - (1 - quantile) * (errors < 0)
-        drawn = np.flatnonzero(random.random(len(labels)) * len(labels) < _SPLIT_SEARCH_ROWS)
-        _grow(tree, codes.take(drawn, axis=1), residuals[drawn], weights[drawn] if poisson else None, bins, settings)
+        share_weights = weights[share] if poisson else None
+        _grow(tree, codes.take(share, axis=1), residuals[share], share_weights, bins, settings)
         nodes = tree.descend(codes, np.array(0))
         if poisson:
             steps = poisson_step(np.bincount(nodes, labels, width), np.bincount(nodes, weights, width))

@@ -137,23 +137,16 @@ class Forest:
 
     def deepen(self, sums: np.ndarray, bins: Bins, settings: TreeSettings) -> None:
         """Add a level, splitting each deepest node where its ``histograms`` gain the most."""
-        nodes = np.arange(sums.shape[1])
-        place = np.tile(np.arange(sums.shape[2]), (len(nodes), 1))
-        sums = sums.copy()
-        for feature in bins.categorical:
-            own = slice(bins.starts[feature], bins.starts[feature] + bins.sizes[feature])
-            order = np.argsort(sums[1, :, own] / (sums[2, :, own] + SMOOTHING), axis=1, kind="stable")
-            sums[:, :, own] = np.take_along_axis(sums[:, :, own], order[None], axis=2)
-            place[:, own] = np.argsort(order, axis=1) + own.start
-
+        sums, place = _in_split_order(sums, bins)
         whole = sums[:, :, : bins.sizes[0]].sum(axis=2, keepdims=True)
+        # Every feature's bins add up to the whole node, so this restarts the running sum.
         sums[:, :, bins.starts[1:]] -= whole
         left = sums.cumsum(axis=2)
         right = whole - left
         gains = _merit(left) + _merit(right) - _merit(whole)
         gains[np.minimum(left[0], right[0]) < max(settings.min_leaf_rows, 1)] = 0
         best = gains.argmax(axis=1)
-        splits = self._affordable(gains[nodes, best], settings.max_leaves)
+        splits = self._affordable(gains.max(axis=1), settings.max_leaves)
 
         features = bins.owner[best]
         node, flat_bin = np.nonzero(
@@ -177,8 +170,25 @@ class Forest:
         return (gains > _MIN_GAIN) & (ranks < (max_leaves - self.leaf_counts())[:, None]).ravel()
 
 
+def _in_split_order(sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each node's categories by mean residual, so that the best split is a cut (Fisher, 1958).
+
+    Returns the reordered histograms, and the place that each bin has in them.
+    """
+    sums = sums.copy()
+    place = np.tile(np.arange(sums.shape[2]), (sums.shape[1], 1))
+    for feature in bins.categorical:
+        own = slice(bins.starts[feature], bins.starts[feature] + bins.sizes[feature])
+        order = np.argsort(sums[1, :, own] / (sums[2, :, own] + SMOOTHING), axis=1, kind="stable")
+        sums[:, :, own] = np.take_along_axis(sums[:, :, own], order[None], axis=2)
+        place[:, own] = np.argsort(order, axis=1) + own.start
+    return sums, place
+
+
 def _merit(sums: np.ndarray) -> np.ndarray:
-    return sums[1] ** 2 / (sums[2] + SMOOTHING)
+    """How much one step for these rows would lower the loss, to second order."""
+    _, residuals, weights = sums
+    return residuals**2 / (np.maximum(weights, 0) + SMOOTHING)
 
 
 def histograms(
@@ -194,10 +204,12 @@ def histograms(
     Histograms of different blocks add up to those of their union.
     """
     sums = np.empty((3, node_count, len(bins.owner)))
+    summed = (None, residuals) if weights is None else (None, residuals, weights)
     for column, start, size in zip(codes, bins.starts, bins.sizes):
         cells = nodes * size + column
-        for kind, values in enumerate((None, residuals, weights)[: 2 if weights is None else 3]):
-            sums[kind, :, start : start + size] = np.bincount(cells, values, node_count * size).reshape(-1, size)
+        for totals, values in zip(sums, summed):
+            counted = np.bincount(cells, values, node_count * size)
+            totals[:, start : start + size] = counted.reshape(node_count, size)
     if weights is None:
         sums[2] = sums[0]
     return sums

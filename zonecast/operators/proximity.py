@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.sources.workspace import materialize
+from zonecast.sources.workspace import materialize, spread
 
 # A cell's side in radii. Its diagonal is just under one radius, so points in a cell are neighbours,
 # and a circle reaches at most two cells away.
@@ -74,7 +74,7 @@ def reaching(probes: DataFrame, points: DataFrame, radius: float, per_cell: bool
     """
     keys = [column for column in probes.columns if column != "needed"]
     keys += ["reached_x", "reached_y"] if per_cell else []
-    surroundings = _boxes(points, grid_cell(radius, "cell"))
+    surroundings = spread(_boxes(points, grid_cell(radius, "cell")), "zone_name", "cell_x", "cell_y")
     for axis in "xy":
         surroundings = surroundings.selectExpr(
             "*",

@@ -56,12 +56,12 @@ def risk_index(predictions: DataFrame) -> DataFrame:
     return _with_risk_index(predictions, ["pred", *SLOT]).withColumn("risk_tier", tier)
 
 
-def district_rollup(zone_slots: DataFrame, membership: DataFrame) -> DataFrame:
-    """Sum the zones' rounded ``expected`` to districts, and rank the district slots afresh.
+def district_sums(zone_slots: DataFrame, membership: DataFrame) -> DataFrame:
+    """Sum the zones' rounded ``expected`` to districts, exactly.
 
     Zones that ``membership`` gives no district form one district with a null key.
     """
-    sums = (
+    return (
         zone_slots.join(membership.select("zone_name", "district"), "zone_name", "left")
         .groupBy("district", "dow", "band", "week_start")
         .agg(
@@ -69,5 +69,14 @@ def district_rollup(zone_slots: DataFrame, membership: DataFrame) -> DataFrame:
             F.expr("sum(bigint(rint(expected * 100))) / 100 AS expected"),
         )
     )
+
+
+def district_risk_index(sums: DataFrame) -> DataFrame:
+    """Rank district slots afresh among themselves; the zones' indexes play no part."""
     order = ["expected", F.asc_nulls_last("district"), "dow", "band"]
     return _with_risk_index(sums, order).drop("slot_order")
+
+
+def district_rollup(zone_slots: DataFrame, membership: DataFrame) -> DataFrame:
+    """The districts' sums with their own risk index."""
+    return district_risk_index(district_sums(zone_slots, membership))

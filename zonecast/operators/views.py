@@ -1,7 +1,8 @@
 """The questions that a map or a shift planner asks of a weekly forecast.
 
 These work on *unit slots*: one row per level, unit, dow and band, with ``expected``,
-``risk_index`` and ``area_km2``. A *view* is one map: a level, a category, a weekday and a band.
+``area_km2`` and, where it is shown, ``risk_index``. A *view* is one map: a level, a category, a
+weekday and a band.
 """
 
 from collections.abc import Sequence

@@ -132,24 +132,39 @@ class City:
         """Next week's historical-mean forecast for every zone slot."""
         complete = series.trim_partial_week(self.usable_reports, self.span)
         by_spelling = series.total_by(complete, "raw_zone", "dow", "band")
-        return risk.historical_mean(cleaning.apply_aliases(by_spelling, self.aliases), self.span)
+        counts = cleaning.apply_aliases(by_spelling, self.aliases)
+        return materialize(risk.historical_mean(counts, self.span))
 
     @once
-    def zone_slots(self) -> DataFrame:
-        """The baseline forecast, ranked."""
+    def district_baseline(self) -> DataFrame:
+        """The baseline forecast summed to districts."""
+        zones, tallies = together(self.spark, lambda: self.baseline, lambda: self.tallies)
+        return risk.district_sums(zones, profiles.modal_district(tallies))
+
+    @once
+    def zone_risk(self) -> DataFrame:
+        """The zones' baseline forecast on the risk index."""
         return risk.risk_index(self.baseline)
 
     @once
-    def district_slots(self) -> DataFrame:
-        """The baseline forecast summed to districts, ranked."""
-        zones, tallies = together(self.spark, lambda: self.zone_slots, lambda: self.tallies)
-        return risk.district_rollup(zones, profiles.modal_district(tallies))
+    def district_risk(self) -> DataFrame:
+        """The districts' baseline forecast on its own risk index."""
+        return risk.district_risk_index(self.district_baseline)
 
     @once
     def unit_slots(self) -> DataFrame:
-        """The ranked baseline forecast of both levels, with areas."""
-        districts, areas = together(self.spark, lambda: self.district_slots, lambda: self.areas)
-        slots = views.both_levels(self.zone_slots, districts, "dow", "band", "expected", "risk_index")
+        """The baseline forecast of both levels with areas. It is not ranked, which spares two sorts."""
+        districts, areas = together(self.spark, lambda: self.district_baseline, lambda: self.areas)
+        slots = views.both_levels(self.baseline, districts, "dow", "band", "expected")
+        return materialize(slots.join(areas, UNIT, "left"))
+
+    @once
+    def ranked_unit_slots(self) -> DataFrame:
+        """The same slots with their risk index."""
+        zones, districts, areas = together(
+            self.spark, lambda: self.zone_risk, lambda: self.district_risk, lambda: self.areas
+        )
+        slots = views.both_levels(zones, districts, "dow", "band", "expected", "risk_index")
         return slots.join(areas, UNIT, "left")
 
     @once

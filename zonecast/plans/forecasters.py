@@ -64,7 +64,7 @@ class SlotForecaster:
 
 
 class DailyForecaster:
-    """The daily models for any number of gap-free series."""
+    """The daily models for any number of gap-free series, which are read several times."""
 
     def __init__(
         self,
@@ -74,12 +74,12 @@ class DailyForecaster:
         settings: TreeSettings = DAILY_SETTINGS,
         targets: Sequence[Target] = (POINT, *BOUNDS),
     ):
-        self.series = materialize(series)
+        self.series = series
         self.holidays = holidays
         self.span = span
         self.settings = settings
         self.targets = targets
-        self.features = materialize(features.daily_features(self.series, holidays, span))
+        self.features = materialize(features.daily_features(series, holidays, span))
 
     @once
     def models(self) -> DailyModels:

@@ -1,10 +1,8 @@
 """The preparation job: raw reports and boundary files in, analysis-ready datasets out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zonecast.functions.calendar import date_literal
-from zonecast.operators import boundaries, cleaning, profiles, series
+from zonecast.operators import audit, boundaries, cleaning, profiles, series
 from zonecast.operators.span import DateSpan
 from zonecast.plans.concurrency import together
 from zonecast.sources import datasets, geojson
@@ -36,8 +34,10 @@ def prepare_dataset(
             lambda: _write_maps(update, zone_files, district_files),
         )
         incidents = update.read(datasets.INCIDENTS)
-        unmatched = update.replace(datasets.UNMATCHED_NAMES, boundaries.reconcile_names(incidents, zones))
-        update.replace(datasets.METADATA, dataset_summary(incidents, quality, unmatched, span))
+        unmatched = boundaries.reconcile_names(incidents, zones)
+        unmatched = update.replace(datasets.UNMATCHED_NAMES, unmatched)
+        summary = audit.dataset_summary(incidents, quality, unmatched, span)
+        update.replace(datasets.METADATA, summary)
         update.notes = notes or {}
     return store
 
@@ -73,32 +73,3 @@ def _write_maps(update: Update, zone_files: DataFrame, district_files: DataFrame
     update.replace(datasets.BOUNDARY_PROBLEMS, boundaries.problems(features))
     update.replace(datasets.DISTRICT_LAYER, boundaries.district_layer(features))
     return update.replace(datasets.ZONE_LAYER, boundaries.zone_layer(features))
-
-
-def with_date_range(quality: DataFrame, span: DateSpan) -> DataFrame:
-    """Set the dates that the data covers beside its quality counters."""
-    return quality.selectExpr(
-        f"{date_literal(span.first_date)} AS date_min",
-        f"{date_literal(span.last_date)} AS date_max",
-        f"{date_literal(span.last_complete_week)} AS last_complete_week",
-        "*",
-    )
-
-
-def dataset_summary(
-    incidents: DataFrame, quality: DataFrame, unmatched: DataFrame, span: DateSpan
-) -> DataFrame:
-    """One row: the date range, the number of zones, the quality counters and the unmatched names."""
-    summary = with_date_range(quality, span)
-    zones = incidents.selectExpr("count(DISTINCT zone_name) AS zones")
-    return (
-        summary.unionByName(zones, allowMissingColumns=True)
-        .unionByName(unmatched, allowMissingColumns=True)
-        .selectExpr(
-            *(f"max({name}) AS {name}" for name in (*summary.columns, "zones")),
-            *(
-                f"sort_array(collect_list(zone_name) FILTER (WHERE side = '{side}')) AS {side}"
-                for side in ("only_in_incidents", "only_in_geometry")
-            ),
-        )
-    )

@@ -8,12 +8,11 @@ from zonecast.models import ensemble
 from zonecast.models.daily import BOUNDS, DAILY_SETTINGS, POINT, Target
 from zonecast.models.slots import SLOT_SETTINGS
 from zonecast.models.trees import TreeSettings
-from zonecast.operators import alerts, cleaning, features, forecasting, series
+from zonecast.operators import alerts, audit, cleaning, features, forecasting, series
 from zonecast.plans import forecasters
 from zonecast.plans.city import City
 from zonecast.plans.concurrency import together
 from zonecast.plans.forecasters import DailyForecaster, SlotForecaster
-from zonecast.plans.prepare import with_date_range
 from zonecast.sources import datasets
 from zonecast.sources.workspace import materialize
 
@@ -87,7 +86,7 @@ def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write how both models did against their baselines, with interval coverage and alert counts."""
     city = City(spark, data_dir)
     top_alerts = alerts.top_alerts(alerts.poisson_change_scores(city.slot_counts, city.span))
-    summary = with_date_range(cleaning.quality_report(city.reports), city.span)
+    summary = audit.with_date_range(cleaning.quality_report(city.reports), city.span)
     slot_metrics, city_metrics = together(spark, lambda: _slots(city).metrics(), lambda: _citywide(city).metrics())
     report = forecasters.metrics_report(slot_metrics, city_metrics, top_alerts, summary)
     return datasets.METRICS.stage(report).drop("data")

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.functions.units import SLOT, UNIT, zone_unit
 from zonecast.operators import profiles, records, sketches, views
 from zonecast.plans.city import City
+from zonecast.plans.concurrency import together
 from zonecast.sources import datasets, spreadsheets
-from zonecast.sources.workspace import materialize, new_folder
+from zonecast.sources.workspace import new_folder
 
 FRIDAY = 4
 NIGHT = 5
@@ -14,32 +15,34 @@ NIGHT = 5
 
 def risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every slot its expected count, a citywide 0-100 risk index and a tier."""
-    return City(spark, data_dir).zone_slots.drop("pred")
+    return City(spark, data_dir).zone_risk.drop("pred")
 
 
 def approx_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every slot its risk index within one point, without ranking exactly."""
-    return sketches.approx_risk_index(materialize(City(spark, data_dir).baseline))
+    return sketches.approx_risk_index(City(spark, data_dir).baseline)
 
 
 def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the zones' forecasts to districts, ranked on their own risk index."""
-    return City(spark, data_dir).district_slots.drop("week_start")
+    return City(spark, data_dir).district_risk.drop("week_start")
 
 
 def enrich_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one record per zone: profile, area and the weekly matrices of count and risk."""
     city = City(spark, data_dir)
-    return datasets.ZONES.stage(records.enrich_zones(city.zone_slots, city.zone_profiles, city.zone_layer))
+    slots, described = together(spark, lambda: city.zone_risk, lambda: city.zone_profiles)
+    return datasets.ZONES.stage(records.enrich_zones(slots, described, city.zone_layer))
 
 
 def enrich_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one record per district: member zones, profile, area and the weekly matrices."""
     city = City(spark, data_dir)
-    slots = city.district_slots
-    members = records.district_members(city.zone_slots, profiles.modal_district(city.tallies))
+    slots = city.district_risk
+    members = records.district_members(city.baseline, profiles.modal_district(city.tallies))
     described = profiles.district_profile(city.tallies)
-    return datasets.DISTRICTS.stage(records.enrich_districts(slots, members, described, city.district_layer))
+    enriched = records.enrich_districts(slots, members, described, city.district_layer)
+    return datasets.DISTRICTS.stage(enriched)
 
 
 def list_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +53,9 @@ def list_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_within_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each zone and district its weekly footprint, relative to its own busiest slot."""
     city = City(spark, data_dir)
-    districts = city.district_slots
-    return views.scale_within_unit(views.both_levels(city.zone_slots, districts, "dow", "band", "expected"))
+    districts = city.district_baseline
+    slots = views.both_levels(city.baseline, districts, "dow", "band", "expected")
+    return views.scale_within_unit(slots)
 
 
 def scale_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +75,7 @@ def slot_snapshot(
 ) -> DataFrame:
     """Show what every zone and district can expect at one moment, by default Friday night."""
     city = City(spark, data_dir)
-    slots, shares = city.unit_slots, profiles.category_shares(city.tallies)
+    slots, shares = city.ranked_unit_slots, profiles.category_shares(city.tallies)
     return views.slot_snapshot(slots, shares, city.areas, dow, band, category, per_km2)
 
 
@@ -93,14 +97,14 @@ def capped_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_slot_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each zone is expected to be busiest next week."""
-    peaks = views.peak_slots(City(spark, data_dir).zone_slots, ["zone_name"])
+    peaks = views.peak_slots(City(spark, data_dir).zone_risk, ["zone_name"])
     return peaks.select(*SLOT, "week_start", "expected", "risk_index")
 
 
 def top_peak_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten zones whose busiest slot is highest next week, with risk and density."""
     city = City(spark, data_dir)
-    top = views.top_peaks(city.zone_slots.select(*zone_unit(), "*"))
+    top = views.top_peaks(city.zone_risk.select(*zone_unit(), "*"))
     return views.with_density(top.join(city.zone_layer, "zone_name", "left")).select(
         "peak_rank", *SLOT, "expected", "risk_index", "expected_per_km2"
     )
@@ -109,7 +113,7 @@ def top_peak_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_slot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every zone and district slot as spreadsheet-ready CSV, one export per level."""
     city, folder = City(spark, data_dir), new_folder(spark, "slot_csv")
-    spreadsheets.write_slot_csv(city.unit_slots, city.span.forecast_week, folder)
+    spreadsheets.write_slot_csv(city.ranked_unit_slots, city.span.forecast_week, folder)
     return spreadsheets.read_slot_csv(spark, folder)
 
 

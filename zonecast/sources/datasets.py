@@ -156,8 +156,8 @@ METRICS = Dataset(
     f" data struct<date_min date, date_max date, {_QUALITY}>",
     "json",
 )
-SLOT_MODEL = Dataset("slot_model", "trees binary")
-DAILY_MODELS = Dataset("daily_models", "output string, trees binary")
+SLOT_MODEL = Dataset("slot_model", "inputs array<string>, trees binary")
+DAILY_MODELS = Dataset("daily_models", "pool int, output string, inputs array<string>, trees binary")
 ZONE_CODES = Dataset("zone_codes", "zone_name string, zone_code int, zone_group int")
 RUN = Dataset(
     "run",

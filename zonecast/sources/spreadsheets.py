@@ -27,7 +27,7 @@ HEADERS = {
 }
 
 _INDEX = Dataset("index", "export string, level string, category string, week_start date", "json")
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_BYTE_ORDER_MARK = chr(0xFEFF)
 _DIALECT = {
     "sep": ";",
     "escape": '"',
@@ -64,9 +64,10 @@ def write_slot_csv(slots: DataFrame, week: date | None, folder: str, by_category
             **slot_labels(),
             "expected": ratio_text(millionths, "1e6", 2),
             "expected_per_km2": ratio_text(millionths, "rint(area_km2 * 1e2) * 1e4", 3),
-            "risk_index": half_up("risk_index"),
         }
     )
+    if not by_category:
+        cells = cells.withColumn("risk_index", half_up("risk_index"))
     first, *others = (HEADERS[column] for column in _columns(by_category))
     (
         cells.hint("rebalance", "export")
