@@ -85,7 +85,9 @@ def span_of_days(days: int) -> DateSpan:
 
 def daily_series(spark: SparkSession, **counts) -> DataFrame:
     """A gap-free zone series for each keyword."""
-    records = [("zone", unit, day(index), int(n)) for unit, ns in counts.items() for index, n in enumerate(ns)]
+    records = [
+        ("zone", unit, day(index), int(n)) for unit, ns in counts.items() for index, n in enumerate(ns)
+    ]
     return frame(spark, "level string, unit string, event_date date, n bigint", records)
 
 
@@ -125,7 +127,9 @@ def messy_reports(count: int, days: int, seed: int = 0) -> list[dict]:
         when = day(random.integers(days))
         delay = timedelta(hours=int(random.integers(-5, 40 if random.random() < 0.9 else 4000)))
         arrival = datetime(when.year, when.month, when.day) + delay
-        zone = pick(["NORTE", "NORTE", "Ñandú", "sur  alto", "ex sur"], [None, "SD", "s/d", " ", "a;b ★", "None "])
+        zone = pick(
+            ["NORTE", "NORTE", "Ñandú", "sur  alto", "ex sur"], [None, "SD", "s/d", " ", "a;b ★", "None "]
+        )
         made.append(
             report(
                 report_id=number // 2,
@@ -171,7 +175,9 @@ def write_city(folder: Path, records: list[dict], reissues: list[dict]) -> str:
     contents = {
         "incident_reports": records,
         "incident_reissues": reissues,
-        "incident_csv_files": [(number, "same.csv", 2022 + number % 3, text) for number, text in enumerate(files)],
+        "incident_csv_files": [
+            (number, "same.csv", 2022 + number % 3, text) for number, text in enumerate(files)
+        ],
         "zone_boundary_files": [(1, "zones.geojson", ZONE_MAP), (2, "cut.geojson", ZONE_MAP[:200])],
         "district_boundary_files": [(1, "districts.geojson", DISTRICT_MAP)],
         "zone_aliases": [("EX SUR", "SUR ALTO"), ("NONE", "None")],

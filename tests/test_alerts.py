@@ -28,6 +28,14 @@ def test_thresholds_apply_to_the_rounded_score(spark):
     ]
 
 
+def test_other_rules_change_the_windows_and_thresholds(spark):
+    rules = alerts.AlertRules(recent_weeks=1, reference_weeks=2, min_expected=4, z_threshold=3)
+    counts = frame(spark, ZONE_WEEKS, [("A", week(number), n) for number, n in enumerate([99, 3, 5, 9])])
+    scores = alerts.poisson_change_scores(counts, span_of_days(28), rules)
+    assert rows(scores) == [("A", 9, 4, 125, 2.5, [3, 5, 9])]
+    assert rows(alerts.top_alerts(scores, rules)) == []
+
+
 def test_silence_differs_from_a_sum_of_zero(spark):
     counts = totals(spark, SILENT=(300, None), ZERO=(300, 0))
     assert rows(alerts.poisson_change_scores(counts, SIXTEEN_WEEKS), "zone_name", "z") == [("ZERO", -10)]
@@ -45,9 +53,14 @@ def test_windows_skip_empty_weeks_and_the_unfinished_one(spark):
 
 
 def test_a_lasting_rise_is_a_hit_in_the_backtest(spark):
-    counts = frame(spark, ZONE_WEEKS, [("A", week(number), 25 if number < 12 else 50) for number in range(20)])
+    counts = frame(
+        spark, ZONE_WEEKS, [("A", week(number), 25 if number < 12 else 50) for number in range(20)]
+    )
     replayed = alerts.replay_scores(counts, span_of_days(20 * 7))
-    assert rows(alerts.alert_backtest(replayed)) == [("falling", 1, 0, 0, 0, None, None), ("rising", 1, 1, 1, 1, 1, 1)]
+    assert rows(alerts.alert_backtest(replayed)) == [
+        ("falling", 1, 0, 0, 0, None, None),
+        ("rising", 1, 1, 1, 1, 1, 1),
+    ]
     assert rows(alerts.alert_history(replayed), "as_of_week", "z")[0] == (week(15), 10)
 
 
@@ -60,7 +73,10 @@ def test_planted_anomalies_are_found_and_explained(spark):
     rates[2, 40] *= [4, 0.4, 0.4, 0.4, 0.4, 0.4]
     rates[3, 50] = 0
     counts = np.random.default_rng(3).poisson(rates)
-    records = [(f"Z{z}", week(w), int(counts[z, w, c, b]), categories[c], int(b)) for z, w, c, b in np.argwhere(counts)]
+    records = [
+        (f"Z{z}", week(w), int(counts[z, w, c, b]), categories[c], int(b))
+        for z, w, c, b in np.argwhere(counts)
+    ]
     records += [("TYPO", week(5), 1, "Robo", 0), ("NEGATIVE", week(6), -2, "Robo", 0)]
     table = frame(spark, f"{ZONE_WEEKS}, category string, band int", records)
 

@@ -16,7 +16,9 @@ def zones(spark, *contents):
 
 def test_the_first_feature_chooses_the_name_property(spark):
     content = collection(
-        feature({"Nombre": "Río", "barrio": "x"}), feature({"barrio": "y", "Nombre": "sd"}), feature({"barrio": "z"})
+        feature({"Nombre": "Río", "barrio": "x"}), feature({"barrio": "y", "Nombre": "sd"}), feature(
+            {"barrio": "z"}
+        )
     )
     assert rows(zones(spark, content), "feature_no", "unit", "problem") == [
         (1, "RIO", None), (2, "SD", None), (3, None, "no_name"),
@@ -33,7 +35,15 @@ def test_bad_files_and_features_are_reported_and_stop_nothing(spark):
         feature({"name": "c"}, [1, 2], "Point"),
         feature({"name": "d"}),
     )
-    unreadable = [good[:-3], good + " junk", good + "}", f"[{good}]", '{"features": {}}', "", good.replace('"', "'")]
+    unreadable = [
+        good[:-3],
+        good + " junk",
+        good + "}",
+        f"[{good}]",
+        '{"features": {}}',
+        "",
+        good.replace('"', "'"),
+    ]
     features = zones(spark, mixed, collection(), collection(feature(None)), *unreadable)
     assert rows(boundaries.usable(features), "file_id", "feature_no", "unit") == [(1, 6, "D")]
     assert rows(boundaries.problems(features), "file_id", "feature_no", "problem") == [
@@ -64,7 +74,8 @@ def test_areas(spark):
         feature({"name": "empty"}, []),
     )
     measured = boundaries.count_parts(boundaries.polygon_area(zones(spark, content)))
-    assert rows(measured, "feature_no", "area_source", "area_km2", "rings_closed", "polygons", "rings", "points") == [
+    columns = ["feature_no", "area_source", "area_km2", "rings_closed", "polygons", "rings", "points"]
+    assert rows(measured, *columns) == [
         (1, "computed", 1.01, True, 1, 1, 5),
         (2, "computed", 1.01, True, 1, 2, 10),
         (3, "computed", 1.01, True, 1, 1, 5),
@@ -82,10 +93,16 @@ def test_an_open_ring_is_flagged_and_not_repaired(spark):
 
 
 def test_the_newest_feature_is_published_with_its_geometry_unchanged(spark, tmp_path):
-    newest = feature({"name": "PEÑA"}, [[[[-58.123456789012, -34, 7.5], [-58.1, -34.5], [1e-7, 2]]]], "MultiPolygon")
-    features = zones(spark, collection(feature({"name": "peña"})), collection(feature({"name": " Peña"}), newest))
+    newest = feature(
+        {"name": "PEÑA"}, [[[[-58.123456789012, -34, 7.5], [-58.1, -34.5], [1e-7, 2]]]], "MultiPolygon"
+    )
+    features = zones(
+        spark, collection(feature({"name": "peña"})), collection(feature({"name": " Peña"}), newest)
+    )
     ZONE_LAYER.write(boundaries.zone_layer(features), str(tmp_path / "layer"))
-    lines = [line for file in (tmp_path / "layer").glob("part-*") for line in file.read_text("utf-8").splitlines()]
+    lines = [
+        line for file in (tmp_path / "layer").glob("part-*") for line in file.read_text("utf-8").splitlines()
+    ]
     (written,) = map(json.loads, lines)
     assert written["type"] == "Feature"
     assert written["geometry"] == newest["geometry"]
@@ -107,4 +124,7 @@ def test_district_numbers_are_read_from_numbers_and_text(spark):
 def test_names_found_on_one_side_only(spark):
     layer = boundaries.zone_layer(zones(spark, collection(feature({"name": "a"}), feature({"name": "b"}))))
     table = incidents(spark, [report(barrio="A"), report(barrio="B ★"), report(barrio="B ★", cantidad=5)])
-    assert rows(boundaries.reconcile_names(table, layer)) == [("B", "only_in_geometry", 0), ("B ", "only_in_incidents", 2)]
+    assert rows(boundaries.reconcile_names(table, layer)) == [
+        ("B", "only_in_geometry", 0),
+        ("B ", "only_in_incidents", 2),
+    ]

@@ -11,13 +11,23 @@ OFFSETS = "level string, unit string, conformal_offset double"
 
 
 def test_an_unseen_slot_gets_the_overall_training_mean(spark):
-    records = [("A", "train", 1), ("A", "train", 2), ("B", "train", 6), ("A", "test", 99), ("NEW", "test", 99)]
-    panel = frame(spark, "zone_name string, split string, n bigint", records).selectExpr("*", "0 AS dow", "0 AS band")
+    records = [
+        ("A", "train", 1),
+        ("A", "train", 2),
+        ("B", "train", 6),
+        ("A", "test", 99),
+        ("NEW", "test", 99),
+    ]
+    panel = frame(spark, "zone_name string, split string, n bigint", records).selectExpr(
+        "*", "0 AS dow", "0 AS band"
+    )
     assert rows(evaluation.slot_mean_baseline(panel), "zone_name", "baseline") == [("A", 1.5), ("NEW", 3)]
 
 
 def test_gains_come_from_the_rounded_errors(spark):
-    gains = spark.range(1).select(evaluation.gain_pct("0.8629D", "0.8978D", 4), evaluation.gain_pct("1D", "0D", 2))
+    gains = spark.range(1).select(
+        evaluation.gain_pct("0.8629D", "0.8978D", 4), evaluation.gain_pct("1D", "0D", 2)
+    )
     assert tuple(gains.first()) == (3.89, None)
 
 
@@ -34,7 +44,9 @@ def test_the_offset_is_interpolated_and_may_be_negative(spark):
 
 def test_crossed_bounds_are_kept_and_cover_nothing(spark):
     bounded = frame(spark, BOUNDED, [("zone", "A", "test", 5, 4.0, 6.0), ("zone", "B", "test", 0, 1.0, 2.0)])
-    banded = evaluation.prediction_interval(bounded, frame(spark, OFFSETS, [("zone", "A", -2.0), ("zone", "B", 3.0)]))
+    banded = evaluation.prediction_interval(
+        bounded, frame(spark, OFFSETS, [("zone", "A", -2.0), ("zone", "B", 3.0)])
+    )
     assert rows(banded, "unit", "p10", "p90") == [("A", 6, 4), ("B", 0, 5)]
     assert rows(banded.groupBy("unit").agg(*evaluation.interval_coverage())) == [("A", 100, 0), ("B", 0, 100)]
 
@@ -42,13 +54,18 @@ def test_crossed_bounds_are_kept_and_cover_nothing(spark):
 def test_a_constant_series_continues_and_a_missing_offset_gives_no_bounds(spark):
     origins = forecasting.forecast_origins(daily_series(spark, A=[9] * 40, B=[-1] * 40), span_of_days(40))
     forecast = forecasting.forecast_recursive(origins, frame(spark, OFFSETS, [("zone", "A", 1.0)]))
-    assert rows(forecast.groupBy("unit", "pred", "p10", "p90").count()) == [("A", 9, 5, 13, 14), ("B", 0, None, None, 14)]
+    assert rows(forecast.groupBy("unit", "pred", "p10", "p90").count()) == [
+        ("A", 9, 5, 13, 14),
+        ("B", 0, None, None, 14),
+    ]
 
 
 def test_the_recursion_takes_any_horizon_and_predictor(spark):
     origins = forecasting.forecast_origins(daily_series(spark, A=[1, 1]), span_of_days(2))
     forecast = forecasting.forecast_recursive(
-        origins, frame(spark, OFFSETS, []), 4, lambda values: F.element_at(values, -1) + F.element_at(values, -2)
+        origins, frame(
+            spark, OFFSETS, []
+        ), 4, lambda values: F.element_at(values, -1) + F.element_at(values, -2)
     )
     assert rows(forecast, "event_date", "pred") == [(day(2), 2), (day(3), 3), (day(4), 5), (day(5), 8)]
 

@@ -13,11 +13,23 @@ from zonecast.functions.rounding import half_up, ratio_text, rounded, rounded_ra
 
 
 def evaluate(spark, function, texts) -> dict:
-    return dict(frame(spark, "text string", [(text,) for text in texts]).select("text", function("text")).collect())
+    return dict(
+        frame(spark, "text string", [(text,) for text in texts]).select("text", function("text")).collect()
+    )
 
 
 def test_numbers_are_strict(spark):
-    good = {"7": 7, "07": 7, " 18\t": 18, "+8": 8, "1e1": 10, "3.9": 3.9, ".5": 0.5, "5.": 5, "-1.5E-1": -0.15}
+    good = {
+        "7": 7,
+        "07": 7,
+        " 18\t": 18,
+        "+8": 8,
+        "1e1": 10,
+        "3.9": 3.9,
+        ".5": 0.5,
+        "5.": 5,
+        "-1.5E-1": -0.15,
+    }
     bad = ["7d", "7f", "inf", "NaN", "Infinity", "1e999", "0x10", "7,5", "7\n", "١", "", ".", "1 2", None]
     assert evaluate(spark, number, [*good, *bad]) == good | dict.fromkeys(bad)
 
@@ -32,7 +44,16 @@ def test_whole_numbers_truncate_and_stay_within_32_bits(spark):
 
 def test_dates_must_be_real_and_stand_alone(spark):
     good = {"2024-1-5": "2024-01-05", "2024-02-29": "2024-02-29"}
-    bad = ["2023-02-29", "2024", "2025-06", "20240105", "2024-01-05 10:00", " 2024-01-05", "2024-01-05\n", "0000-01-01"]
+    bad = [
+        "2023-02-29",
+        "2024",
+        "2025-06",
+        "20240105",
+        "2024-01-05 10:00",
+        " 2024-01-05",
+        "2024-01-05\n",
+        "0000-01-01",
+    ]
     parsed = evaluate(spark, lambda text: iso_date(text).cast("string"), [*good, *bad])
     assert parsed == good | dict.fromkeys(bad)
 
@@ -66,7 +87,9 @@ def test_name_folding_agrees_with_the_unicode_tables(spark):
         )
         return re.sub(" +", " ", "".join(letters))
 
-    assigned = [chr(code) for code in range(0x20, 0x20000) if unicodedata.category(chr(code)) not in ("Cn", "Cs")]
+    assigned = [
+        chr(code) for code in range(0x20, 0x20000) if unicodedata.category(chr(code)) not in ("Cn", "Cs")
+    ]
     names = [f"a{'-'.join(assigned[start : start + 16])}z" for start in range(0, len(assigned), 16)]
     assert evaluate(spark, fold_name, names) == {name: fold(name) for name in names}
 

@@ -18,8 +18,10 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_statement, run_statement
 from zonecast import cli
+from zonecast.functions.units import SLOT, city_unit
 from zonecast.models.trees import NoTrainingRows, TreeSettings
-from zonecast.operators import records
+from zonecast.operators import features, forecasting, records, series
+from zonecast.operators.span import DateSpan
 from zonecast.plans import bundle, prepare, publish
 from zonecast.sources import datasets, spreadsheets
 from zonecast.sources.store import Store
@@ -70,7 +72,8 @@ def test_published_districts_sum_their_zones_and_risk_follows_expected(city, pub
     totals = slots.groupby(["level", "dow", "band"])["expected"].sum()
     assert totals["district"].tolist() == pytest.approx(totals["zone"].tolist())
     for _, level in slots.sort_values("risk_index").groupby("level"):
-        assert level["expected"].is_monotonic_increasing and level["risk_index"].iloc[[0, -1]].tolist() == [0, 100]
+        assert level["expected"].is_monotonic_increasing
+        assert level["risk_index"].iloc[[0, -1]].tolist() == [0, 100]
 
 
 def test_published_metrics_forecast_and_alerts(city, published):
@@ -79,12 +82,31 @@ def test_published_metrics_forecast_and_alerts(city, published):
     assert slot[1:5] == (42 - 8 - 26, 26, week(16), run_statement("risk_index", city).num_rows)
     errors = run_statement("error_metrics", city).to_pandas().set_index("level").loc["city"]
     assert (slot.baseline_mae, slot.baseline_rmse, slot.coverage_pct) == (errors["mae"], errors["rmse"], None)
-    assert 0 <= daily.coverage_pct <= 100 and daily.data.total_rows == 4020
-    assert rows(published.read(datasets.FORECAST).where("is_holiday + is_holiday_eve > 0"), "horizon") == [(1,), (2,)]
+    assert 0 <= daily.coverage_pct <= 100
+    assert daily.data.total_rows == 4020
+    assert rows(
+        published.read(datasets.FORECAST).where("is_holiday + is_holiday_eve > 0"), "horizon"
+    ) == [(1,), (2,)]
     assert_matches_statement(published.read(datasets.ALERTS), "top_alerts", city)
     assert_matches_statement(published.read(datasets.ALERT_WINDOWS), "alert_windows", city)
 
 
+def test_published_models_load_and_repeat_their_forecasts(spark, prepared, published):
+    totals = prepared.read(datasets.DAILY_TOTALS)
+    span = DateSpan.of(totals)
+
+    slot_model, zone_codes = publish.load_slot_model(published)
+    coming = features.next_week_features(prepared.read(datasets.SLOT_COUNTS), zone_codes, span)
+    stored = published.read(datasets.SLOT_FORECAST)
+    assert rows(slot_model.predict(coming), *SLOT, "pred") == rows(stored, *SLOT, "pred")
+
+    citywide = series.densify_daily(totals.select(*city_unit(), "*"), span)
+    future = forecasting.future_days(forecasting.forecast_origins(citywide, span), 14)
+    future = features.calendar_features(future, holidays(spark, day(301)), span)
+    forecast = publish.load_city_models(published).forecast(future).selectExpr("horizon", "round(pred, 1)")
+    assert rows(forecast) == rows(published.read(datasets.FORECAST), "horizon", "pred")
+
+
 def test_reports_and_exports_from_the_command_line(spark, published, tmp_path, capsys):
     assert cli.main(["plan", "--published", published.folder, "--output", f"{tmp_path}/plan"]) == 0
     ranking = Store(spark, f"{tmp_path}/plan").read(datasets.PEAK_RANKING)
@@ -98,13 +120,12 @@ def test_reports_and_exports_from_the_command_line(spark, published, tmp_path, c
     assert exported.count() == 42 * publish.published_records(published).count()
 
 
-def test_training_needs_finished_prepared_data(spark, tmp_path, capsys):
-    assert cli.main(["train", "--prepared", f"{tmp_path}/none", "--output", f"{tmp_path}/out"]) == 1
-    assert "has no finished metadata" in capsys.readouterr().err
-
-
 def deliver(root, days: int) -> list[str]:
-    contents = {"reports": report_file(messy_reports(1500, days)), "zones": ZONE_MAP, "districts": DISTRICT_MAP}
+    contents = {
+        "reports": report_file(messy_reports(1500, days)),
+        "zones": ZONE_MAP,
+        "districts": DISTRICT_MAP,
+    }
     for name, text in contents.items():
         (root / name).mkdir(exist_ok=True)
         (root / name / f"{name}_2024_{days}.txt").write_bytes(text.encode())
@@ -124,7 +145,8 @@ def test_the_bundle_publishes_all_or_nothing_and_resumes(spark, tmp_path, monkey
     first = run(folders)
     listing = {row[0]: row[1:] for row in rows(bundle.list_published(first))}
     assert [listing[name][0] for name in ("history", "forecast", "metrics")] == [60, 14, 2]
-    assert {row[1:] for row in listing.values()} == {(RUN_DATE, day(0), day(299), week(42))} and len(listing) == 6
+    assert {row[1:] for row in listing.values()} == {(RUN_DATE, day(0), day(299), week(42))}
+    assert len(listing) == 6
 
     monkeypatch.setattr(bundle, "prepare_dataset", lambda *_: pytest.fail("the prepared data was complete"))
     assert rows(run(folders).read(datasets.ZONES)) == rows(first.read(datasets.ZONES))

@@ -10,7 +10,9 @@ from zonecast.operators.span import DateSpan
 from zonecast.sources import spreadsheets
 
 ZONE_SLOTS = "zone_name string, dow int, band int, week_start date, pred double, expected double"
-UNIT_SLOTS = "level string, unit string, dow int, band int, expected double, risk_index double, area_km2 double"
+UNIT_SLOTS = (
+    "level string, unit string, dow int, band int, expected double, risk_index double, area_km2 double"
+)
 SHARES = "level string, unit string, category string, share double, total_12m bigint"
 
 
@@ -21,7 +23,9 @@ def tallies(spark, records):
 
 def test_the_profile_window_spans_366_dates(spark):
     days = [date(2025, 12, 31), date(2024, 12, 31), date(2024, 12, 30)]
-    assert rows(profiles.zone_profile(tallies(spark, [report(fecha=when) for when in days])), "total_12m") == [(2,)]
+    assert rows(
+        profiles.zone_profile(tallies(spark, [report(fecha=when) for when in days])), "total_12m"
+    ) == [(2,)]
 
 
 def test_null_categories_count_in_the_total_and_votes_ignore_weight(spark):
@@ -37,14 +41,18 @@ def test_null_categories_count_in_the_total_and_votes_ignore_weight(spark):
 
 
 def test_equal_predictions_get_different_positions(spark):
-    slots = frame(spark, ZONE_SLOTS, [(zone, 0, 0, MONDAY, pred, pred) for zone, pred in zip("BAC", (0.5, 0.5, 2.0))])
+    slots = frame(
+        spark, ZONE_SLOTS, [(zone, 0, 0, MONDAY, pred, pred) for zone, pred in zip("BAC", (0.5, 0.5, 2.0))]
+    )
     assert rows(risk.risk_index(slots), "zone_name", "risk_index", "risk_tier") == [
         ("A", 0, "low"), ("B", 50, "mid"), ("C", 100, "high"),
     ]
 
 
 def test_tiers_start_at_the_halves(spark):
-    slots = frame(spark, ZONE_SLOTS, [(str(number), 0, 0, MONDAY, float(number), 0.0) for number in range(1001)])
+    slots = frame(
+        spark, ZONE_SLOTS, [(str(number), 0, 0, MONDAY, float(number), 0.0) for number in range(1001)]
+    )
     lowest = risk.risk_index(slots).groupBy("risk_tier").min("risk_index")
     assert rows(lowest) == [("high", 74.5), ("low", 0), ("mid", 39.5)]
 
@@ -53,22 +61,31 @@ def test_districts_sum_exactly_and_the_unknown_one_sorts_last(spark):
     expected = {"A": 0.1, "B": 0.2, "C": 0.3, "D": 0.3}
     slots = frame(spark, ZONE_SLOTS, [(zone, 0, 0, MONDAY, value, value) for zone, value in expected.items()])
     membership = frame(spark, "zone_name string, district int", [("A", 2), ("B", 2), ("C", 10)])
-    assert rows(risk.district_rollup(slots, membership), "risk_index", "district", "zone_count", "expected") == [
+    rollup = risk.district_rollup(slots, membership)
+    assert rows(rollup, "risk_index", "district", "zone_count", "expected") == [
         (0, 2, 2, 0.3), (50, 10, 1, 0.3), (100, None, 1, 0.3),
     ]
 
 
 def test_peak_ties_go_to_the_earliest_slot_and_then_to_display_order(spark):
-    records = [("district", unit, *slot, 1.0, 0.0, None) for unit in ("None", "10", "9") for slot in ((2, 0), (1, 5))]
+    records = [
+        ("district", unit, *slot, 1.0, 0.0, None) for unit in ("None", "10", "9") for slot in ((2, 0), (1, 5))
+    ]
     top = views.top_peaks(frame(spark, UNIT_SLOTS, records), count=2)
     assert rows(top, "peak_rank", "unit", "dow", "band") == [(1, "9", 1, 5), (2, "10", 1, 5)]
 
 
 def test_the_cap_is_a_positional_pick(spark):
     values = {0: range(1, 21), 1: range(1, 49), 2: [0, 0, 0]}
-    records = [("zone", str(n), 0, band, float(v), 0.0, None) for band in values for n, v in enumerate(values[band])]
+    records = [
+        ("zone", str(n), 0, band, float(v), 0.0, None) for band in values for n, v in enumerate(values[band])
+    ]
     scaled = views.with_density(frame(spark, UNIT_SLOTS, records).selectExpr("*", "'Todos' AS category"))
-    assert rows(views.p95_cap(scaled), "band", "units", "cap_per_km2") == [(0, 20, 20), (1, 48, 46), (2, 3, 1)]
+    assert rows(views.p95_cap(scaled), "band", "units", "cap_per_km2") == [
+        (0, 20, 20),
+        (1, 48, 46),
+        (2, 3, 1),
+    ]
 
 
 def test_the_no_filter_category_overrides_a_real_one_of_that_name(spark):
@@ -76,13 +93,20 @@ def test_the_no_filter_category_overrides_a_real_one_of_that_name(spark):
     shares = frame(spark, SHARES, [("zone", "A", "Robo", 0.1, 10), ("zone", "A", "Todos", 0.9, 10)])
     scaled = views.scale_by_category(slots, shares, profiles.category_volume(shares))
     assert rows(scaled, "unit", "category", "expected", "expected_per_km2") == [
-        ("A", "Robo", 0.11, 0.055), ("A", "Todos", 1.1, 0.55), ("B", "Robo", 0, None), ("B", "Todos", 3, None),
+        ("A", "Robo", 0.11, 0.055), ("A", "Todos", 1.1, 0.55), ("B", "Robo", 0, None), (
+            "B",
+            "Todos",
+            3,
+            None,
+        ),
     ]
 
 
 @pytest.mark.parametrize("per_km2, shown", [(True, 0.25), (False, 0.5)])
 def test_a_snapshot_takes_its_view_as_arguments(spark, per_km2, shown):
-    slots = frame(spark, UNIT_SLOTS, [("zone", "A", 1, 2, 2.0, 74.5, 2.0), ("zone", "B", 1, 2, 3.0, 0.0, None)])
+    slots = frame(
+        spark, UNIT_SLOTS, [("zone", "A", 1, 2, 2.0, 74.5, 2.0), ("zone", "B", 1, 2, 3.0, 0.0, None)]
+    )
     shares = frame(spark, SHARES, [("zone", "A", "O'Robo", 0.25, 4), ("zone", "B", "O'Robo", 1.0, 4)])
     mapped = frame(spark, "level string, unit string", [("zone", "A"), ("zone", "PARK")])
     snapshot = views.slot_snapshot(slots, shares, mapped, 1, 2, "O'Robo", per_km2)
@@ -92,7 +116,9 @@ def test_a_snapshot_takes_its_view_as_arguments(spark, per_km2, shown):
 
 
 def test_exports_have_a_mark_semicolons_and_crlf(spark, tmp_path):
-    slots = frame(spark, UNIT_SLOTS, [("district", "3", 2, 5, 0.01, 39.5, 4.0), ("zone", "Ñ", 0, 0, 2.5, 0.4, 0.0)])
+    slots = frame(
+        spark, UNIT_SLOTS, [("district", "3", 2, 5, 0.01, 39.5, 4.0), ("zone", "Ñ", 0, 0, 2.5, 0.4, 0.0)]
+    )
     spreadsheets.write_slot_csv(slots, MONDAY, str(tmp_path))
     header = chr(0xFEFF) + "zona;dia;franja;esperado_semanal;esperado_por_km2;indice_riesgo\r\n"
     assert {file.parent.name: file.read_bytes().decode() for file in tmp_path.rglob("*.csv")} == {

@@ -1,9 +1,12 @@
 """Every exact query against its SQL statement, on the sample city and on a small, odd one."""
 
+import re
+
 import pytest
 
 from tests.builders import messy_reports, report, write_city
 from tests.comparison import assert_matches_statement
+from tests.plans import assert_scalable, checking_every_step, physical_plan
 from zonecast.cli import available_queries
 from zonecast.queries import sql
 
@@ -13,12 +16,23 @@ STATED = sorted(QUERIES.keys() & sql.names())
 
 @pytest.fixture(scope="module")
 def odd_city(spark, tmp_path_factory):
-    """Nulls, repeats and corrupted text, a month without reports, and a reissue that empties a year."""
-    records = [row for row in messy_reports(4000, 300) if not str(row["fecha"]).startswith(("2024-08", "2024-8"))]
+    """Made-up nulls, repeats and corrupted text, a month without reports, and an emptied year."""
+    august = ("2024-08", "2024-8")
+    records = [row for row in messy_reports(4000, 300) if not str(row["fecha"]).startswith(august)]
     reissues = [report(source_year=2023, fecha=None), report(source_year=2025, fecha="2025-01-01")]
     return write_city(tmp_path_factory.mktemp("odd_city"), records, reissues)
 
 
+@pytest.fixture(scope="module")
+def odd_session(spark):
+    """A session in a far time zone that joins as if no table were small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_sample_city(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
@@ -26,5 +40,28 @@ def test_sample_city(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_odd_city(spark, odd_city, name):
-    assert_matches_statement(QUERIES[name](spark, odd_city), name, odd_city)
+def test_odd_city_with_scalable_plans(odd_session, odd_city, name, monkeypatch):
+    with checking_every_step(monkeypatch):
+        result = QUERIES[name](odd_session, odd_city)
+    assert_scalable(result)
+    assert_matches_statement(result, name, odd_city)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql.names()))
+def test_open_queries_run_on_the_odd_city_with_scalable_plans(odd_session, odd_city, name, monkeypatch):
+    with checking_every_step(monkeypatch):
+        result = QUERIES[name](odd_session, odd_city)
+    assert_scalable(result)
+    assert result.collect()
+
+
+def test_the_plan_check_notices_what_it_forbids(spark):
+    numbers = spark.range(10)
+    for table in (numbers.join(numbers), numbers.selectExpr("row_number() OVER (ORDER BY id)")):
+        with pytest.raises(AssertionError):
+            assert_scalable(table)
+
+
+def test_a_scan_reads_only_the_fields_that_it_needs(spark, odd_city):
+    plan = physical_plan(QUERIES["quality_report"](spark, odd_city))
+    assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<fecha:string,franja:string,barrio:string>"]

@@ -23,7 +23,9 @@ def test_the_index_is_within_one_point(spark, slots):
     records = [(str(number), 0, 0, value, value) for number, value in enumerate(values)]
     table = frame(spark, "zone_name string, dow int, band int, pred double, expected double", records)
     pred, index = np.array(rows(sketches.approx_risk_index(table), "expected", "approx_index")).T
-    assert (np.diff(index) >= 0).all() and 0 <= index[0] and index[-1] <= 100
+    assert (np.diff(index) >= 0).all()
+    assert 0 <= index[0]
+    assert index[-1] <= 100
     assert (index >= 100 * np.searchsorted(pred, pred, "left") / (slots - 1) - 1).all()
     assert (index <= 100 * (np.searchsorted(pred, pred, "right") - 1) / (slots - 1) + 1).all()
 
@@ -45,7 +47,10 @@ def test_the_cap_is_near_the_exact_position(spark, data_dir):
     for *view, units, cap in estimates:
         exact, slack = 95 * units // 100, math.ceil(1 + units / 100)
         assert units == len(values[tuple(view)])
-        assert cap in [pytest.approx(value or 1) for value in values[tuple(view)][max(exact - slack, 0) : exact + slack + 1]]
+        assert cap in [
+            pytest.approx(value or 1)
+            for value in values[tuple(view)][max(exact - slack, 0) : exact + slack + 1]
+        ]
 
 
 def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
@@ -59,12 +64,16 @@ def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
         delays = np.sort(hours if level == "city" else hours[clean["zone_name"] == unit])
         assert count == len(delays)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            low, high = np.clip([math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)], 1, count)
+            low, high = np.clip(
+                [math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)], 1, count
+            )
             assert delays[low - 1] - 1e-6 <= estimate <= delays[high - 1] + 1e-6
 
 
 def test_distinct_locations_are_within_five_percent(spark, data_dir):
-    located = run_statement("clean_incidents", data_dir).to_pandas().query("abs(lat) <= 90 and abs(lon) <= 180")
+    located = run_statement("clean_incidents", data_dir).to_pandas().query(
+        "abs(lat) <= 90 and abs(lon) <= 180"
+    )
     groups = {("city", "ALL"): located}
     groups |= {("zone", name): group for name, group in located.groupby("zone_name")}
     groups |= {("district", str(int(number))): group for number, group in located.groupby("district")}
@@ -76,6 +85,10 @@ def test_distinct_locations_are_within_five_percent(spark, data_dir):
 
 
 def test_repeating_and_reshuffling_rows_keeps_the_distinct_estimate(spark):
-    places = spark.range(200_000).selectExpr("'A' AS zone_name", "int(id % 2) AS district", "id / 1e4 AS lat", "1D AS lon")
-    once, twice = (sketches.approx_distinct_locations(table) for table in (places, places.union(places).repartition(5)))
+    places = spark.range(200_000).selectExpr(
+        "'A' AS zone_name", "int(id % 2) AS district", "id / 1e4 AS lat", "1D AS lon"
+    )
+    once, twice = (
+        sketches.approx_distinct_locations(table) for table in (places, places.union(places).repartition(5))
+    )
     assert rows(once, "unit", "approx_locations") == rows(twice, "unit", "approx_locations")

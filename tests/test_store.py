@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 
 from tests.builders import aliases, day, frame, report, reports, rows, week
+from tests.plans import physical_plan
 from zonecast.plans.incremental import merge_delivery, replace_years
 from zonecast.sources import datasets
 from zonecast.sources.datasets import Dataset
 from zonecast.sources.store import Store
-from zonecast.sources.workspace import shared_folder
+from zonecast.sources.workspace import broadcast_if_small, shared_folder
 
 NUMBERS = Dataset("numbers", "year int, n bigint", part="year")
 WORDS = Dataset("words", "word string, parts array<struct<text:string,share:double>>", "json")
@@ -24,18 +25,22 @@ def test_a_failed_update_changes_nothing(spark, tmp_path):
         update.notes["done"] = True
         raise KeyboardInterrupt
     store = Store(spark, str(tmp_path))
-    assert rows(store.read(WORDS)) == words[::-1] and store.notes == {}
+    assert rows(store.read(WORDS)) == words[::-1]
+    assert store.notes == {}
     assert store.superseded() == [f"{tmp_path}/data/{update.name}"]
 
 
 def test_only_the_named_parts_are_replaced(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.update() as update:
-        update.replace_parts(NUMBERS, frame(spark, NUMBERS.schema, [(1, 10), (2, 20), (3, 30)]), ["1", "2", "3"])
+        update.replace_parts(
+            NUMBERS, frame(spark, NUMBERS.schema, [(1, 10), (2, 20), (3, 30)]), ["1", "2", "3"]
+        )
     untouched = store.paths(NUMBERS, ["1"])
     with store.update() as update:
         update.replace_parts(NUMBERS, frame(spark, NUMBERS.schema, [(2, 21)]), ["2", "3"])
-    assert rows(store.read(NUMBERS)) == [(1, 10), (2, 21)] and store.paths(NUMBERS, ["1"]) == untouched
+    assert rows(store.read(NUMBERS)) == [(1, 10), (2, 21)]
+    assert store.paths(NUMBERS, ["1"]) == untouched
     with pytest.raises(ValueError, match="not being replaced"), store.update() as update:
         update.replace_parts(NUMBERS, frame(spark, NUMBERS.schema, [(1, 11)]), ["2"])
 
@@ -50,11 +55,19 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+    cluster = SimpleNamespace(
+        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={}
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
 
+@pytest.mark.parametrize("max_bytes, join", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_if_its_measured_size_fits(spark, max_bytes, join):
+    joined = spark.range(10**9).join(broadcast_if_small(spark.range(100), max_bytes), "id")
+    assert join in physical_plan(joined)
+
+
 def test_a_delivery_is_merged_once_even_after_a_stop(spark, tmp_path, stop_before_commit):
     def merge(delivery, records):
         return merge_delivery(Store(spark, str(tmp_path)), delivery, reports(spark, records), aliases(spark))
@@ -63,9 +76,14 @@ def test_a_delivery_is_merged_once_even_after_a_stop(spark, tmp_path, stop_befor
     assert merge(0, [report(), report()])
     with stop_before_commit():
         merge(1, late)
-    assert merge(1, late) and not merge(1, late) and merge(2, [])
+    assert merge(1, late)
+    assert not merge(1, late)
+    assert merge(2, [])
     stored = Store(spark, str(tmp_path)).read(datasets.DELIVERED_SLOT_COUNTS)
-    assert rows(stored, "week_start", "n", "first_delivery", "last_delivery") == [(week(0), 0, 0, 1), (week(9), 1, 1, 1)]
+    assert rows(stored, "week_start", "n", "first_delivery", "last_delivery") == [
+        (week(0), 0, 0, 1),
+        (week(9), 1, 1, 1),
+    ]
 
 
 def test_a_reissue_replaces_whole_years_and_rebuilds_the_series(spark, tmp_path, stop_before_commit):
@@ -76,10 +94,15 @@ def test_a_reissue_replaces_whole_years_and_rebuilds_the_series(spark, tmp_path,
         return rows(Store(spark, str(tmp_path)).read(dataset), *columns)
 
     apply([report(source_year=year) for year in (2022, 2023, 2024, 2024)], "original")
-    download = [report(source_year=2023, barrio=None), report(cantidad=5), report(source_year=2025, fecha=day(8))]
+    download = [
+        report(source_year=2023, barrio=None),
+        report(cantidad=5),
+        report(source_year=2025, fecha=day(8)),
+    ]
     with stop_before_commit():
         apply(download)
-    assert stored(datasets.DAILY_TOTALS) == [(day(0), 4)] and stored(datasets.SLOT_COUNTS) == []
+    assert stored(datasets.DAILY_TOTALS) == [(day(0), 4)]
+    assert stored(datasets.SLOT_COUNTS) == []
     for records in (download, download, []):
         apply(records)
     assert stored(datasets.INCIDENTS_BY_YEAR, "source_year", "origin", "qty") == [

@@ -33,7 +33,9 @@ def test_every_report_is_either_cleaned_or_set_aside(spark, tmp_path):
     records, stream = messy_reports(300, 40), Stream(spark, tmp_path, jobs.clean_reports)
     stream.run(records[200:], records[:50])
     stream.run(records[50:200])
-    clean = cleaning.clean_incidents(reports(spark, records), aliases(spark), carry=["report_id", "source_year"])
+    clean = cleaning.clean_incidents(
+        reports(spark, records), aliases(spark), carry=["report_id", "source_year"]
+    )
     assert rows(jobs.current_incidents(spark, stream.output)) == rows(clean)
     assert spark.read.parquet(f"{stream.output}/rejected").count() == len(records) - clean.count()
 
@@ -82,7 +84,9 @@ def test_scores_are_withdrawn_as_the_windows_move(spark, tmp_path):
 
 def test_identical_files_both_count_but_a_restart_adds_nothing(spark, tmp_path):
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
-    files = frame(spark, REPORT_FILE_SCHEMA, [(1, "a.csv", 2023, "fecha\n2024-01-01"), (2, "b.csv", 2024, "")])
+    files = frame(
+        spark, REPORT_FILE_SCHEMA, [(1, "a.csv", 2023, "fecha\n2024-01-01"), (2, "b.csv", 2024, "")]
+    )
     for arrives in (True, True, False):
         if arrives:
             files.write.mode("append").parquet(inbox)

@@ -11,7 +11,7 @@ from zonecast.functions.rounding import rounded
 from zonecast.operators import alerts
 from zonecast.operators.series import fill_gaps, zone_weekly_totals
 from zonecast.operators.span import DateSpan
-from zonecast.sources.workspace import materialize
+from zonecast.sources.workspace import materialize, spread
 
 ANOMALY_THRESHOLD = 4.0
 # A zone's normal volume comes from this many weeks on either side.
@@ -33,30 +33,29 @@ def zone_week_anomalies(counts: DataFrame, span: DateSpan, threshold: float = AN
     The result has a z-score per signal, their joint ``anomaly_score``, the ``main_signal``, whether
     the score reaches the threshold, and whether that week's change alert would have fired anyway.
     """
+    buckets = "stack(2, 'category_mix', category, 'time_of_day', string(band)) AS (signal, bucket)"
     cells = materialize(
-        counts.selectExpr(
-            *_ZONE_WEEK, "n", "stack(2, 'category_mix', category, 'time_of_day', string(band)) AS (signal, bucket)"
-        )
+        counts.selectExpr(*_ZONE_WEEK, "n", buckets)
         .groupBy(*_ZONE_WEEK, "signal", "bucket")
         .agg(F.expr("sum(n) AS n"))
     )
     totals = materialize(zone_weekly_totals(cells.where("signal = 'time_of_day'")))
     raw = _volume_surprise(totals, span).join(_mix_surprise(cells.where("n > 0")), _ZONE_WEEK, "left")
-    alerted = alerts.replay_scores(totals, span).select(
-        "zone_name", F.expr("as_of_week AS week_start"), (alerts.RULES.direction() != "steady").alias("alerted")
+    directions = alerts.replay_scores(totals, span).select(
+        "zone_name", F.expr("as_of_week AS week_start"), alerts.RULES.direction().alias("direction")
     )
-    strengths = {"volume": "abs(volume_z)"} | {name: f"greatest({name}_z, 0D)" for name in SIGNALS[1:]}
-    squares = " + ".join(f"pow({strength}, 2)" for strength in strengths.values())
-    strongest = ", ".join(f"struct({strength} AS strength, '{name}' AS name)" for name, strength in strengths.items())
     return (
-        _standardise(materialize(raw))
-        .join(alerted, _ZONE_WEEK, "left")
-        .withColumns({"expected": rounded("expected", 1), "anomaly_score": rounded(f"sqrt({squares})", 2)})
-        .selectExpr(
-            *_ZONE_WEEK, "n", "expected", *(f"{name}_z" for name in SIGNALS), "anomaly_score",
-            f"greatest({strongest}).name AS main_signal",
-            f"anomaly_score >= {threshold} AS is_anomaly",
-            "alerted IS TRUE AS alerted",
+        _combine(_standardise(materialize(raw)))
+        .join(directions, _ZONE_WEEK, "left")
+        .select(
+            *_ZONE_WEEK,
+            "n",
+            rounded("expected", 1).alias("expected"),
+            *(f"{name}_z" for name in SIGNALS),
+            "anomaly_score",
+            "main_signal",
+            F.expr(f"anomaly_score >= {threshold} AS is_anomaly"),
+            F.expr("(direction != 'steady') IS TRUE AS alerted"),
         )
     )
 
@@ -65,7 +64,8 @@ def _volume_surprise(totals: DataFrame, span: DateSpan) -> DataFrame:
     """Compare a week with the zone's weeks around it, scaled by how busy the other zones were.
 
     A holiday week that is quiet everywhere is thereby no anomaly. The square roots give counting
-    noise the same size in large and small zones (Anscombe, 1948).
+    noise the same size in large and small zones (Anscombe, 1948). The two broadcast tables have one
+    row per week.
     """
     steps = F.broadcast(alerts.week_steps(totals.sparkSession, span.observed_weeks))
     city = totals.groupBy("week_start").agg(F.expr("sum(greatest(n, 0)) AS city_n")).join(steps, "week_start")
@@ -78,8 +78,12 @@ def _volume_surprise(totals: DataFrame, span: DateSpan) -> DataFrame:
         fill_gaps(totals.join(steps, "week_start"), ["zone_name"], "step", len(span.observed_weeks))
         .join(F.broadcast(city), "step")
         .selectExpr("*", "greatest(n, 0) AS own", "city_n - greatest(n, 0) + 1 AS others")
-        .withColumn("expected", F.expr(f"coalesce(try_divide(others * {around('own')}, {around('others')}), own)"))
-        .selectExpr(*_ZONE_WEEK, "n", "expected", "2 * (sqrt(own + 0.375) - sqrt(expected + 0.375)) AS volume")
+        .withColumn(
+            "expected", F.expr(f"coalesce(try_divide(others * {around('own')}, {around('others')}), own)")
+        )
+        .selectExpr(
+            *_ZONE_WEEK, "n", "expected", "2 * (sqrt(own + 0.375) - sqrt(expected + 0.375)) AS volume"
+        )
     )
 
 
@@ -89,12 +93,18 @@ def _mix_surprise(cells: DataFrame) -> DataFrame:
     The statistic is brought to a z scale by its cube root (Wilson and Hilferty, 1931).
     """
     zone = "PARTITION BY zone_name, signal"
-    spread = "(2 / (9 * freedom))"
-    z = f"CASE WHEN freedom > 0 THEN (cbrt(greatest(g, 0) / freedom) - 1 + {spread}) / sqrt({spread}) END"
+    variance = "(2 / (9 * freedom))"
+    z = f"CASE WHEN freedom > 0 THEN (cbrt(greatest(g, 0) / freedom) - 1 + {variance}) / sqrt({variance}) END"
     return (
-        cells.selectExpr("*", f"sum(n) OVER ({zone}) AS zone_n")
-        .selectExpr("*", f"sum(n) OVER ({zone}, bucket) AS bucket_n", f"sum(n) OVER ({zone}, week_start) AS week_n")
-        .selectExpr("*", f"rint(sum(n / bucket_n) OVER ({zone})) - 1 AS freedom")
+        spread(cells, "zone_name")
+        .selectExpr(
+            "*",
+            f"sum(n) OVER ({zone}) AS zone_n",
+            f"sum(n) OVER ({zone}, bucket) AS bucket_n",
+            f"dense_rank() OVER ({zone} ORDER BY bucket) AS bucket_no",
+            f"sum(n) OVER ({zone}, week_start) AS week_n",
+        )
+        .selectExpr("*", f"max(bucket_no) OVER ({zone}) - 1 AS freedom")
         .groupBy(*_ZONE_WEEK, "signal", "freedom")
         .agg(F.expr("2 * sum(n * ln(n / week_n * zone_n / bucket_n)) AS g"))
         .groupBy(*_ZONE_WEEK)
@@ -115,7 +125,17 @@ def _standardise(raw: DataFrame) -> DataFrame:
         weeks = f"(count({name}) + {_PRIOR_WEEKS})"
         moments.append(F.expr(f"sum({limited}) / {weeks} AS {name}_mean"))
         moments.append(F.expr(f"(sum(pow({limited}, 2)) + {_PRIOR_WEEKS}) / {weeks} AS {name}_square"))
-        spread = f"sqrt(greatest({name}_square - pow({name}_mean, 2), 1))"
-        scores[f"{name}_z"] = rounded(f"coalesce(({name} - {name}_mean) / {spread}, 0)", 2)
+        scale = f"sqrt(greatest({name}_square - pow({name}_mean, 2), 1))"
+        scores[f"{name}_z"] = rounded(f"coalesce(({name} - {name}_mean) / {scale}, 0)", 2)
     learned = classed.groupBy("size_class").agg(*moments)
     return classed.join(F.broadcast(learned), "size_class").withColumns(scores)
+
+
+def _combine(scored: DataFrame) -> DataFrame:
+    """Join the signals into one score. Volume can be unusual either way; a mix only by differing."""
+    strengths = {name: F.expr(f"greatest({name}_z, 0D)") for name in SIGNALS} | {"volume": F.abs("volume_z")}
+    named = [F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in strengths.items()]
+    length = F.sqrt(sum(value * value for value in strengths.values()))
+    return scored.withColumns(
+        {"anomaly_score": F.round(length, 2), "main_signal": F.greatest(*named)["name"]}
+    )

@@ -193,7 +193,9 @@ def _boost(
     A large pool's rows are dealt into seeded random shares, and the trees search them for splits
     in turn. Leaf values are always fitted on all rows.
     """
-    bins = Bins([np.unique(column, return_counts=True) for column in values.T], categorical, settings.max_bins)
+    bins = Bins(
+        [np.unique(column, return_counts=True) for column in values.T], categorical, settings.max_bins
+    )
     codes = encode(bins.cuts, values)
     poisson = quantile is None
     start = np.log(max(labels.mean(), _SMALLEST_RATE)) if poisson else np.quantile(labels, quantile)

@@ -94,12 +94,11 @@ def compare_members(predictions: DataFrame) -> DataFrame:
     combined = " + ".join(f"{name} * {weight}" for name, weight in weights.items())
     rows = [f"'{name}', {weight}, {name}" for name, weight in weights.items()]
     rows += [f"'{BASELINE}', 0D, {BASELINE}", f"'{ENSEMBLE}', 1D, {combined}"]
+    per_model = f"stack({len(rows)}, {', '.join(rows)}) AS (model, weight, pred)"
     scored = (
         predictions.withColumns(skills)
         .where("split = 'test'")
-        .selectExpr(
-            *UNIT, "n", f"{BASELINE} AS baseline", f"stack({len(rows)}, {', '.join(rows)}) AS (model, weight, pred)"
-        )
+        .selectExpr(*UNIT, "n", f"{BASELINE} AS baseline", per_model)
     )
     extras = [F.expr("max(weight) AS weight"), F.expr("count(*) AS test_days")]
     rank = "row_number() OVER (PARTITION BY level, unit ORDER BY model_rmse, model_mae, model)"

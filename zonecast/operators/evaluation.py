@@ -63,7 +63,9 @@ def baseline_comparison(scored: DataFrame, by: Sequence[str], places: int, *extr
     """The errors of ``baseline`` and ``pred`` per group, after any ``extras``, and the gains."""
     return (
         scored.groupBy(*by)
-        .agg(*extras, *error_metrics("baseline", places, "baseline_"), *error_metrics("pred", places, "model_"))
+        .agg(
+            *extras, *error_metrics("baseline", places, "baseline_"), *error_metrics("pred", places, "model_")
+        )
         .withColumns(
             {
                 f"{metric}_gain_pct": gain_pct(f"model_{metric}", f"baseline_{metric}", places)

@@ -85,7 +85,9 @@ def _number_core_cells(core_links: DataFrame, radius_km: float) -> DataFrame:
     return (
         spread(edges.select("*", "smallest.*").drop("smallest"), "zone_name")
         .groupBy("zone_name")
-        .applyInPandas(_label_components, "zone_name string, reached_x bigint, reached_y bigint, cluster_no int")
+        .applyInPandas(
+            _label_components, "zone_name string, reached_x bigint, reached_y bigint, cluster_no int"
+        )
     )
 
 

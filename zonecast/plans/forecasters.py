@@ -97,8 +97,11 @@ class DailyForecaster:
         return evaluation.prediction_interval(bounded, self.offsets)
 
     def held_out(self, without: Sequence[str] = ()) -> DataFrame:
-        """The test days with ``baseline`` and the outputs, optionally from a fit ``without`` some features."""
-        models = fit_daily_models(self.features, self.targets, self.settings, without) if without else self.models
+        """The test days with ``baseline`` and predictions, optionally fitted ``without`` some features."""
+        if without:
+            models = fit_daily_models(self.features, self.targets, self.settings, without)
+        else:
+            models = self.models
         return models.predict(self.features.where("split = 'test'")).withColumn("baseline", F.col("lag_7"))
 
     def forecast(self, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -32,7 +32,9 @@ def fit_slot_model(spark: SparkSession, data_dir: str, settings: TreeSettings =
     return _slots(City(spark, data_dir), settings).held_out()
 
 
-def forecast_next_week(spark: SparkSession, data_dir: str, settings: TreeSettings = SLOT_SETTINGS) -> DataFrame:
+def forecast_next_week(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = SLOT_SETTINGS
+) -> DataFrame:
     """Write the slot model's forecast for next week, ranked on the risk index."""
     return datasets.SLOT_FORECAST.stage(_slots(City(spark, data_dir), settings).next_week())
 
@@ -43,7 +45,9 @@ def fit_daily_model(spark: SparkSession, data_dir: str, settings: TreeSettings =
     return scored.select("event_date", "n", "baseline", "pred")
 
 
-def fit_quantile_models(spark: SparkSession, data_dir: str, settings: TreeSettings = DAILY_SETTINGS) -> DataFrame:
+def fit_quantile_models(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DAILY_SETTINGS
+) -> DataFrame:
     """Learn 10% and 90% bounds for the city's daily total, and calibrate them to 80% coverage."""
     citywide = _citywide(City(spark, data_dir), settings, BOUNDS)
     return citywide.calibrate(citywide.models.predict(citywide.features)).select(
@@ -63,14 +67,18 @@ def zone_forecasts(spark: SparkSession, data_dir: str, settings: TreeSettings =
     return datasets.UNIT_FORECASTS.stage(units.forecast())
 
 
-def forecast_timeline(spark: SparkSession, data_dir: str, settings: TreeSettings = DAILY_SETTINGS) -> DataFrame:
+def forecast_timeline(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DAILY_SETTINGS
+) -> DataFrame:
     """Put the city's last 60 observed days and its 14-day forecast on one timeline."""
     citywide = _citywide(City(spark, data_dir), settings)
     history = series.last_days(citywide.series, citywide.span, forecasting.HISTORY_DAYS)
     return forecasting.forecast_timeline(history, citywide.forecast(), citywide.span)
 
 
-def horizon_backtest(spark: SparkSession, data_dir: str, settings: TreeSettings = DAILY_SETTINGS) -> DataFrame:
+def horizon_backtest(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DAILY_SETTINGS
+) -> DataFrame:
     """Measure how the city forecast's error and coverage change from 1 to 14 days ahead."""
     replayed = _citywide(City(spark, data_dir), settings).backtest()
     return replayed.select("horizon", "origins", "baseline_mae", "model_mae", "coverage_pct")
@@ -87,12 +95,16 @@ def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     city = City(spark, data_dir)
     top_alerts = alerts.top_alerts(alerts.poisson_change_scores(city.slot_counts, city.span))
     summary = audit.with_date_range(cleaning.quality_report(city.reports), city.span)
-    slot_metrics, city_metrics = together(spark, lambda: _slots(city).metrics(), lambda: _citywide(city).metrics())
+    slot_metrics, city_metrics = together(
+        spark, lambda: _slots(city).metrics(), lambda: _citywide(city).metrics()
+    )
     report = forecasters.metrics_report(slot_metrics, city_metrics, top_alerts, summary)
     return datasets.METRICS.stage(report).drop("data")
 
 
-def daily_model_pool(spark: SparkSession, data_dir: str, settings: TreeSettings = DAILY_SETTINGS) -> DataFrame:
+def daily_model_pool(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DAILY_SETTINGS
+) -> DataFrame:
     """Fit five kinds of forecaster to every daily series, combine them, and rank all on the test days."""
     city = City(spark, data_dir)
     table = materialize(features.daily_features(city.daily_series(), city.holidays, city.span))

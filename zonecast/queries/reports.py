@@ -12,7 +12,9 @@ from zonecast.sources.workspace import new_folder
 
 def read_incident_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived report files into a folder, and load them into one text table."""
-    folder = unpack_files(read_table(spark, data_dir, "incident_csv_files"), new_folder(spark, "report_files"))
+    folder = unpack_files(
+        read_table(spark, data_dir, "incident_csv_files"), new_folder(spark, "report_files")
+    )
     return report_csv.read_incident_csv(spark, folder).drop("file_name")
 
 

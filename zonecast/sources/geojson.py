@@ -40,7 +40,9 @@ def _explode_features(files: DataFrame, needs_name: bool) -> DataFrame:
     features = f"transform(if(file_problem IS NULL, features, NULL), text -> from_json(text, '{_FEATURE}'))"
     file = ["file_id", "file_name"]
     return (
-        files.selectExpr(*file, f"from_json({wrapped}, '{schema}', map('allowSingleQuotes', 'false')) AS json")
+        files.selectExpr(
+            *file, f"from_json({wrapped}, '{schema}', map('allowSingleQuotes', 'false')) AS json"
+        )
         .selectExpr(*file, "CASE WHEN json.complete THEN json.document.features END AS features")
         .withColumn("name_key", F.expr(name_key))
         .withColumn("file_problem", F.expr(problem))

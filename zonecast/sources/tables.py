@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from zonecast.sources.workspace import use_all_cores
+
 # The text fields of a report, as the source names them.
 REPORT_FIELDS = (
     "fecha", "franja", "tipo", "subtipo", "uso_arma", "uso_moto",
@@ -34,7 +36,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables from a data folder."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return use_all_cores(table, "file_id") if "content" in table.columns else table
 
 
 def read_lookup(spark: SparkSession, path: str | None, schema: str) -> DataFrame:

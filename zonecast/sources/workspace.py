@@ -50,11 +50,11 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     """Materialize the smaller side of a join, measure it, and mark it for broadcast if it fits.
 
     Spark cannot estimate the size of an aggregate, so it would shuffle the large side before
-    finding out. A table that does not fit is left to an ordinary shuffle join.
+    finding out. A table that does not fit gets a sort-merge join, which Spark splits on skew.
     """
     stored = materialize(table)
     size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
@@ -67,6 +67,15 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(int(partitions or spark.sparkContext.defaultParallelism), *keys)
 
 
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan by ``key`` if it is so small that it would keep most cores idle.
+
+    Compressed text costs far more to parse than its size suggests. Larger scans are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also where executors lack an installation."""
     context = spark.sparkContext

@@ -142,7 +142,10 @@ def change_alerts(
         weeks = alerts.RULES.compared_weeks(span)
         compared = update.read(weekly, weekly.parts_of(alerts.week_steps(update.spark, weeks)))
         scores = alerts.poisson_change_scores(compared, span).withColumns(
-            {"as_of_week": F.expr(date_literal(max(weeks, default=None))), "direction": alerts.RULES.direction()}
+            {
+                "as_of_week": F.expr(date_literal(max(weeks, default=None))),
+                "direction": alerts.RULES.direction(),
+            }
         )
         update.replace(datasets.CHANGE_SCORES, scores)
 
