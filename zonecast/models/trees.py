@@ -152,7 +152,7 @@ class Forest:
         node, flat_bin = np.nonzero(
             (bins.owner == features[:, None]) & (place > best[:, None]) & splits[:, None]
         )
-        goes_right = np.zeros((len(nodes), MAX_BINS), dtype=bool)
+        goes_right = np.zeros((len(best), MAX_BINS), dtype=bool)
         goes_right[node, flat_bin - bins.starts[features[node]]] = True
         self.features.append(features)
         self.goes_right.append(goes_right)

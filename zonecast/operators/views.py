@@ -125,7 +125,8 @@ def capped_intensity(scaled: DataFrame, mapped: DataFrame) -> DataFrame:
     """The 0-1 shade of every mapped unit in every view; a unit without a forecast shows 0."""
     caps = broadcast_if_small(p95_cap(scaled).selectExpr(*VIEW, "cap_per_km2 AS cap"))
     shown = scaled.join(mapped, UNIT, "left_semi").select(*VIEW, "unit", map_value()).join(caps, VIEW)
-    blank = mapped.join(scaled, UNIT, "left_anti").selectExpr(*UNIT, "0D AS map_value")
+    forecast = scaled.select(*UNIT).distinct()
+    blank = mapped.join(forecast, UNIT, "left_anti").selectExpr(*UNIT, "0D AS map_value")
     return shown.unionByName(blank.join(caps, "level")).selectExpr(
         *UNIT, "category", "dow", "band", "map_value", "cap",
         "sqrt(least(greatest(map_value / cap, 0), 1)) + 0.0 AS intensity",
