@@ -3,6 +3,7 @@
 import contextlib
 import re
 
+import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
@@ -24,7 +25,7 @@ def assert_scalable(table: DataFrame) -> None:
 
 
 @contextlib.contextmanager
-def checking_every_step(monkeypatch):
+def checking_every_step():
     """Check each table that is checkpointed or saved in the block, which a final plan no longer shows."""
     checkpoint, save = ClassicDataFrame.checkpoint, DataFrameWriter.save
 
@@ -36,7 +37,7 @@ def checking_every_step(monkeypatch):
         assert_scalable(writer._df)
         return save(writer, *arguments, **options)
 
-    with monkeypatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ClassicDataFrame, "checkpoint", checked_checkpoint)
         patch.setattr(DataFrameWriter, "save", checked_save)
         yield

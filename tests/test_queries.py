@@ -1,6 +1,7 @@
-"""Every exact query against its SQL statement, on the sample city and on a small, odd one."""
+"""Every query on the sample city or a small, odd one: its plans, and its SQL statement if it has one."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -33,26 +34,33 @@ def odd_session(spark):
     return session
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_city(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir) > 0
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root, odd_session, odd_city):
+    """The row count of every selected case. Small queries mostly wait, so they run side by side."""
+    cities = {"sample": (spark, f"{data_root}/sf0.01"), "odd": (odd_session, odd_city)}
+
+    def check(city: str, name: str) -> int:
+        session, data_dir = cities[city]
+        result = QUERIES[name](session, data_dir)
+        assert_scalable(result)
+        return assert_matches_statement(result, name, data_dir) if name in STATED else len(result.collect())
+
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    with checking_every_step(), ThreadPoolExecutor(4) as threads:
+        return {(case["city"], case["name"]): threads.submit(check, **case) for case in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_odd_city_with_scalable_plans(odd_session, odd_city, name, monkeypatch):
-    with checking_every_step(monkeypatch):
-        result = QUERIES[name](odd_session, odd_city)
-    assert_scalable(result)
-    assert_matches_statement(result, name, odd_city)
+@pytest.mark.parametrize("city", ["sample", "odd"])
+def test_exact_queries_match_their_statements(outcomes, city, name):
+    row_count = outcomes[city, name].result()
+    assert row_count > 0 or city == "odd"
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql.names()))
-def test_open_queries_run_on_the_odd_city_with_scalable_plans(odd_session, odd_city, name, monkeypatch):
-    with checking_every_step(monkeypatch):
-        result = QUERIES[name](odd_session, odd_city)
-    assert_scalable(result)
-    assert result.collect()
+@pytest.mark.parametrize("city", ["odd"])
+def test_the_other_queries_give_rows(outcomes, city, name):
+    assert outcomes[city, name].result() > 0
 
 
 def test_the_plan_check_notices_what_it_forbids(spark):

@@ -1,8 +1,8 @@
 """The daily models: a Poisson point forecast and two quantile bounds for every series.
 
 A series has one row per day however many incidents it counts, so this work grows with the number
-of series and not with their size. Series of one level and like volume form small *pools* that share
-their models, which lets a quiet zone borrow its peers' evidence; the city is a pool of its own.
+of series and not with their size. Series of like volume form small *pools* that share their models,
+which lets a quiet zone borrow its peers' evidence; a series far busier than the rest stands alone.
 Every model is fitted by its own task and stays on the cluster as a row of a table.
 """
 
@@ -91,7 +91,7 @@ class DailyModels:
         inputs = self.inputs
 
         def day_by_day(days: pd.DataFrame, models: dict[str, TreeModel]) -> pd.DataFrame:
-            steps = [step for _, step in days.sort_values(["unit", "origin"]).groupby("horizon")]
+            steps = [step for _, step in days.sort_values([*UNIT, "origin"]).groupby("horizon")]
             values = np.stack(steps[0]["history"])
             results = []
             for step in steps:
@@ -137,7 +137,7 @@ def fit_daily_models(
     def fit(days: pd.DataFrame) -> pd.DataFrame:
         pool, index = divmod(int(days["task"].iloc[0]), len(targets))
         target = targets[index]
-        days = days[days["split"].isin(target.splits)].sort_values(["unit", "event_date"])
+        days = days[days["split"].isin(target.splits)].sort_values([*UNIT, "event_date"])
         labels = days["n"].to_numpy(float).clip(min=0)
         categorical = [name == "dow" for name in inputs]
         model = _boost(days[inputs].to_numpy(float), labels, categorical, target.quantile, settings)
@@ -147,7 +147,7 @@ def fit_daily_models(
     copies = (
         features.where("split != 'test'")
         .join(pools, UNIT)
-        .selectExpr("unit", "event_date", "split", "n", *inputs, tasks)
+        .selectExpr(*UNIT, "event_date", "split", "n", *inputs, tasks)
     )
     groups = _deal(copies, "task", pool_count * len(targets))
     fitted = materialize(groups.applyInPandas(fit, "pool int, output string, trees binary"))
@@ -161,24 +161,33 @@ def _deal(table: DataFrame, number: str, groups: int) -> GroupedData:
 
 
 def _pools(features: DataFrame, targets: Sequence[Target], size: int) -> tuple[DataFrame, int]:
-    """Cut each level's series, ordered by training volume, into even pools of at most ``size``."""
+    """Form even pools of at most ``size`` series whose training means lie within a factor of four.
+
+    Series with less than one incident a day all count as alike.
+    """
     common = set.intersection(*(set(target.splits) for target in targets))
-    volumes = features.where(F.col("split").isin(common)).groupBy(*UNIT).agg(F.expr("sum(n) AS volume"))
-    levels = sorted(volumes.groupBy("level").count().collect(), reverse=True)
-    if not levels:
+    volumes = (
+        features.where(F.col("split").isin(common))
+        .groupBy(*UNIT)
+        .agg(F.expr("avg(n) AS volume"))
+        .withColumn("size_class", F.expr("floor(log(4, greatest(volume, 0.5)))"))
+    )
+    classes = volumes.groupBy("size_class").count().collect()
+    if not classes:
         raise NoTrainingRows(
             f"A daily model has no training rows: the point model needs more than {WARMUP_DAYS + TEST_DAYS}"
             f" days of incidents, and the bounds {CALIBRATION_DAYS} more."
         )
-    if any(series > size for _, series in levels):
-        volumes = with_group_position(volumes, ["level"], ["volume", "unit"])
+    if any(series > size for _, series in classes):
+        volumes = with_group_position(volumes, ["size_class"], ["volume", *UNIT])
     cases, pool_count = [], 0
-    for level, series in levels:
+    for size_class, series in sorted(classes):
         pools = math.ceil(series / size)
         within = f"position * {pools} DIV population" if pools > 1 else "0"
-        cases.append(F.when(F.col("level") == level, F.expr(f"int({pool_count} + {within})")))
+        cases.append(f"WHEN {size_class} THEN {pool_count} + {within}")
         pool_count += pools
-    return broadcast_if_small(volumes.select(*UNIT, F.coalesce(*cases).alias("pool"))), pool_count
+    pool = f"int(CASE size_class {' '.join(cases)} END) AS pool"
+    return broadcast_if_small(volumes.selectExpr(*UNIT, pool)), pool_count
 
 
 def _boost(

@@ -1,6 +1,8 @@
 """Keeping stored data current without recounting history."""
 
 from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,12 @@ def add_counts(
     update.replace_parts(dataset, both.groupBy(*keys).agg(F.expr("sum(n) AS n"), *others), parts)
 
 
+def split_deliveries(reports: DataFrame, starts: Sequence[date]) -> list[DataFrame]:
+    """Divide reports by arrival. Each of the ascending ``starts``, in UTC, opens a new delivery."""
+    opened = [F.expr(f"received_at >= TIMESTAMP_NTZ '{start.isoformat()}'") for start in starts]
+    return [reports.where(own & ~later) for own, later in pairwise([F.lit(True), *opened, F.lit(False)])]
+
+
 def merge_delivery(store: Store, delivery: int, reports: DataFrame, aliases: DataFrame) -> bool:
     """Add a numbered delivery to the stored slot counts; return False if it is already in them.
 

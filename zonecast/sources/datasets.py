@@ -16,12 +16,16 @@ _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}, "json": {"ignoreNullF
 
 @dataclass(frozen=True)
 class Dataset:
-    """A named table. ``part`` is an expression that divides it into separately replaceable parts."""
+    """A named table. ``part`` is an expression that divides it into separately replaceable parts.
+
+    ``compact`` shuffles the rows of a part together, so that it is written as few files.
+    """
 
     name: str
     schema: str
     format: str = "parquet"
     part: str | None = None
+    compact: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -36,8 +40,8 @@ class Dataset:
         """Write the declared columns of a table to a path that must not exist yet."""
         rows = table.select(*self.columns)
         if self.part:
-            parted = rows.withColumn(PART, F.expr(self.part)).hint("rebalance", PART)
-            writer = parted.write.partitionBy(PART)
+            rows = rows.withColumn(PART, F.expr(self.part))
+            writer = (rows.hint("rebalance", PART) if self.compact else rows).write.partitionBy(PART)
         else:
             writer = rows.write
         writer.save(path, self.format, **_FORMAT_OPTIONS[self.format])
@@ -162,7 +166,7 @@ ZONE_CODES = Dataset("zone_codes", "zone_name string, zone_code int, zone_group
 RUN = Dataset(
     "run",
     "generated_on date, data_from date, data_to date, forecast_week date,"
-    " day_names array<string>, band_names array<string>",
+    " day_names array<string>, band_names array<string>, version string",
     "json",
 )
 PEAK_RANKING = Dataset(
@@ -183,7 +187,7 @@ HOTSPOT_LAYER = FeatureLayer(
 
 # Tables that are kept current in place. They are divided by time, so a change rewrites little.
 INCIDENTS_BY_YEAR = Dataset(
-    "incidents", f"source_year int, origin string, {INCIDENTS.schema}", part="source_year"
+    "incidents", f"source_year int, origin string, {INCIDENTS.schema}", part="source_year", compact=False
 )
 STREAMED_INCIDENTS = Dataset("incidents", f"report_id bigint, source_year int, {INCIDENTS.schema}")
 RUNNING_SLOT_COUNTS = replace(SLOT_COUNTS, part="trunc(week_start, 'month')")

@@ -22,6 +22,10 @@ class Files:
         """A path with its file system spelled out."""
         return self._system.makeQualified(self._path(path)).toUri().toString()
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path(folder))
+
     def read(self, path: str) -> bytes:
         """The content of a file."""
         stream = self._system.open(self._path(path))
@@ -39,7 +43,7 @@ class Files:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file a name that must not be taken yet."""
+        """Give a file or folder a name that must not be taken yet."""
         taken = self._system.exists(self._path(target))
         if taken or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"{target} was written by another job")

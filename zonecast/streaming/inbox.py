@@ -1,46 +1,53 @@
 """An inbox: a folder into which files arrive, read as a stream."""
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.sources.deliveries import as_text
+from zonecast.sources.files import Files
 
 # A backlog is worked off in batches of about this size, so a stop loses little work.
 MAX_BATCH_BYTES = 2**36
 
 
+def _arrivals(spark: SparkSession, folder: str, kind: str, schema: str, max_batch_bytes: int) -> DataFrame:
+    # By default Spark ignores a new file whose time stamp is a week older than the newest one seen.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": max_batch_bytes}
+    return spark.readStream.load(folder, kind, schema, **options)
+
+
 def read_inbox(
     spark: SparkSession, folder: str, schema: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The rows of every Parquet file that has arrived or will arrive in a folder."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+    """The rows of every Parquet file that has arrived or will arrive under a folder."""
+    return _arrivals(spark, folder, "parquet", schema, max_batch_bytes)
 
 
 def read_file_inbox(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Every text file that arrives under a folder, as one row. Spark passes over files of 0 bytes."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes}
-    return as_text(spark.readStream.load(folder, "binaryFile", schema, **options))
-
-
-def split_at(table: DataFrame, column: str, cuts: Sequence[Column]) -> Iterator[DataFrame]:
-    """Divide a table into consecutive slices of a never-null column; each cut starts a new slice."""
-    for start, end in pairwise([None, *cuts, None]):
-        later = table if start is None else table.where(F.col(column) >= start)
-        yield later if end is None else later.where(F.col(column) < end)
+    return as_text(_arrivals(spark, folder, "binaryFile", schema, max_batch_bytes))
 
 
-def replay(table: DataFrame, order: str, folder: str, waves: int) -> Iterator[int]:
-    """Feed a stored table into an inbox in ``waves`` equal stretches of ``order``, pausing after each.
+def replay(table: DataFrame, order: str, folder: str, waves: int) -> Iterator[str]:
+    """Feed a stored table into a new inbox in ``waves`` equal stretches of ``order``, pausing after each.
 
-    This backfills a streaming job from history, in the order in which the rows arrived.
+    This backfills a streaming job from history in order of arrival. The table is copied once, and
+    each wave then enters the inbox as a whole folder.
     """
+    spark = table.sparkSession
     first, last = table.selectExpr(f"string(min({order}))", f"string(max({order}))").first()
     start, end = (F.lit(bound).cast(table.schema[order].dataType) for bound in (first, last))
-    cuts = [start + (end - start) * wave / waves for wave in range(1, waves)]
-    for wave, rows in enumerate(split_at(table, order, cuts)):
-        rows.write.mode("append").parquet(folder)
-        yield wave
+    cuts = (start + (end - start) * wave / waves for wave in range(waves))
+    waiting = f"{folder}-waiting"
+    numbered = table.withColumn("wave", sum((F.col(order) >= cut).cast("int") for cut in cuts))
+    numbered.write.partitionBy("wave").parquet(waiting)
+
+    files = Files(spark, folder)
+    files.make_folder(folder)
+    for name in files.names(waiting):
+        if name.startswith("wave="):
+            files.rename(f"{waiting}/{name}", f"{folder}/{name}")
+            yield name

@@ -21,6 +21,7 @@ from zonecast.operators import alerts, audit, cleaning, series
 from zonecast.operators.span import DateSpan
 from zonecast.plans.incremental import add_counts
 from zonecast.sources import datasets
+from zonecast.sources.files import Files
 from zonecast.sources.store import Snapshot, Store, Update
 
 
@@ -89,7 +90,8 @@ def clean_reports(
 
 def current_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The incidents that ``clean_reports`` has committed so far."""
-    return datasets.STREAMED_INCIDENTS.read(spark, f"{folder}/incidents")
+    started = "incidents" in Files(spark, folder).names(folder)
+    return datasets.STREAMED_INCIDENTS.read(spark, *([f"{folder}/incidents"] if started else []))
 
 
 def daily_totals(
