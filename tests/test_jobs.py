@@ -22,7 +22,7 @@ from zonecast.functions.units import SLOT, city_unit
 from zonecast.models.trees import NoTrainingRows, TreeSettings
 from zonecast.operators import features, forecasting, records, series
 from zonecast.operators.span import DateSpan
-from zonecast.plans import bundle, prepare, publish
+from zonecast.plans import briefing, bundle, prepare, publish
 from zonecast.sources import datasets, spreadsheets
 from zonecast.sources.store import Store
 
@@ -66,7 +66,7 @@ def test_a_second_preparation_leaves_the_right_data_once(city, prepared, dataset
 
 
 def test_published_districts_sum_their_zones_and_risk_follows_expected(city, published):
-    slots = records.record_slots(publish.published_records(published)).toPandas()
+    slots = records.record_slots(briefing.published_records(published)).toPandas()
     units = run_statement("list_zones", city).to_pandas()
     assert len(slots.merge(units)) == len(slots) == 42 * len(units)
     totals = slots.groupby(["level", "dow", "band"])["expected"].sum()
@@ -117,7 +117,16 @@ def test_reports_and_exports_from_the_command_line(spark, published, tmp_path, c
 
     assert cli.main(["export", "--published", published.folder, "--output", f"{tmp_path}/csv"]) == 0
     exported = spreadsheets.read_slot_csv(spark, f"{tmp_path}/csv/all")
-    assert exported.count() == 42 * publish.published_records(published).count()
+    assert exported.count() == 42 * briefing.published_records(published).count()
+
+
+def test_a_snapshot_shows_the_published_forecast(spark, prepared, published, tmp_path):
+    stores = ["--published", published.folder, "--prepared", prepared.folder, "--output", f"{tmp_path}/map"]
+    assert cli.main(["snapshot", *stores, "--dow", "0", "--band", "3", "--counts"]) == 0
+    zones = spark.read.json(f"{tmp_path}/map").where("level = 'zone'")
+    forecast = published.read(datasets.SLOT_FORECAST).where("dow = 0 AND band = 3")
+    assert rows(zones.where("has_forecast"), "unit", "map_value") == rows(forecast, "zone_name", "expected")
+    assert rows(zones.where("NOT has_forecast"), "unit", "map_value") == [("PARQUE", 0)]
 
 
 def deliver(root, days: int) -> list[str]:

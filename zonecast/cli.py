@@ -6,13 +6,16 @@ import inspect
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
 from zonecast import queries
+from zonecast.functions.calendar import BAND_HOURS, BANDS, DAYS, LOCAL_TIME_ZONE
 from zonecast.models.trees import NoTrainingRows
-from zonecast.plans import bundle, incremental, prepare, publish
+from zonecast.operators.views import ALL_CATEGORIES
+from zonecast.plans import briefing, bundle, incremental, prepare, publish
 from zonecast.session import build_session
 from zonecast.sources import datasets, tables
 from zonecast.sources.store import Store
@@ -62,12 +65,22 @@ def _bundle(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the shift-planning report for a published forecast."""
-    publish.planning_report(Store(spark, args.published), args.output)
+    briefing.planning_report(Store(spark, args.published), args.output)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a published forecast as spreadsheet-ready CSV into a new folder."""
-    publish.export_csv(Store(spark, args.published), args.output)
+    briefing.export_csv(Store(spark, args.published), args.output)
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write as JSON what every zone and district can expect at one moment, by default right now."""
+    now = datetime.now(ZoneInfo(LOCAL_TIME_ZONE))
+    dow = now.weekday() if args.dow is None else args.dow
+    band = now.hour // BAND_HOURS if args.band is None else args.band
+    stores = Store(spark, args.published), Store(spark, args.prepared)
+    snapshot = briefing.map_snapshot(*stores, dow, band, args.category, per_km2=not args.counts)
+    snapshot.write.json(args.output, ignoreNullFields=False)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,6 +145,10 @@ def _parser() -> argparse.ArgumentParser:
         "aliases": {"help": "Parquet or .csv with the columns alias_name and zone_name"},
         "holidays": {"help": "Parquet or .csv with the column holiday"},
         "run-date": {"type": date.fromisoformat, "help": "default: the last date in the data"},
+        "dow": {"type": int, "choices": range(DAYS), "help": "the weekday, Monday being 0"},
+        "band": {"type": int, "choices": range(BANDS), "help": "the four-hour block of the day"},
+        "category": {"default": ALL_CATEGORIES, "help": "default: all incidents"},
+        "counts": {"action": "store_true", "help": "show counts instead of densities"},
         "delivery": {"required": True, "type": int, "help": "the delivery's own number"},
         "origin": {"default": "reissue", "help": "the label stored with these years"},
         "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
@@ -150,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     command("bundle", _bundle, "reports", "zones", "districts", "output", "aliases", "holidays", "run-date")
     command("plan", _plan, "published", "output")
     command("export", _export, "published", "output")
+    command("snapshot", _snapshot, "published", "prepared", "output", "dow", "band", "category", "counts")
     command("refresh", _refresh, "reports", "output", "aliases", "origin")
     command("merge", _merge, "reports", "delivery", "output", "aliases")
     command("paths", _paths, "output", "superseded")

@@ -31,7 +31,7 @@ HISTORY_FEATURES = [f"lag_{days}" for days in DAILY_LAGS] + [f"roll_{days}" for
 def encode_zones(table: DataFrame) -> DataFrame:
     """Number a table's zones from 0 in name order, as ``zone_code``."""
     zones = with_position(table.select("zone_name").distinct(), ["zone_name"])
-    return broadcast_if_small(zones.selectExpr("zone_name", "int(position) AS zone_code"))
+    return zones.selectExpr("zone_name", "int(position) AS zone_code")
 
 
 def trend_index(day: str, first: date | None, step_days: int = 1) -> Column:
@@ -75,7 +75,7 @@ def _add_slot_features(panel: DataFrame, zone_codes: DataFrame, span: DateSpan)
                 "roll_8": _trailing_mean(SLOT, 8),
             }
         )
-        .join(zone_codes, "zone_name")
+        .join(broadcast_if_small(zone_codes), "zone_name")
         .withColumns(cyclic_month("week_start"))
     )
 
