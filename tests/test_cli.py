@@ -24,9 +24,8 @@ def test_merge_refresh_and_stream(spark, tmp_path, capsys):
 
     def run(command, *arguments):
         output = f"{tmp_path}/{command}"
-        assert cli.main(
-            [command, *arguments, "--aliases", f"{tmp_path}/aliases.csv", "--output", output]
-        ) == 0
+        common = ["--aliases", f"{tmp_path}/aliases.csv", "--output", output]
+        assert cli.main([command, *arguments, *common]) == 0
         return rows(Store(spark, output).read(datasets.SLOT_COUNTS))
 
     counts = [(week(0), "NEW", 6, 0, 1)]
@@ -41,9 +40,8 @@ def test_the_quality_stream_watches_plain_csv_files(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for office in ("north", "south"):
         (tmp_path / "inbox" / f"{office}_2024.csv").write_text("barrio,franja,fecha\nA,1,2024-01-01\nA,99\n")
-        assert cli.main(
-            ["stream", "quality", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"]
-        ) == 0
+        folders = ["--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"]
+        assert cli.main(["stream", "quality", *folders]) == 0
     assert rows(Store(spark, f"{tmp_path}/out").read(datasets.YEARLY_QUALITY)) == [
         (2024, 2, 4, 2, 0, 2, 2, 50)
     ]

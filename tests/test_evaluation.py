@@ -63,9 +63,10 @@ def test_a_constant_series_continues_and_a_missing_offset_gives_no_bounds(spark)
 def test_the_recursion_takes_any_horizon_and_predictor(spark):
     origins = forecasting.forecast_origins(daily_series(spark, A=[1, 1]), span_of_days(2))
     forecast = forecasting.forecast_recursive(
-        origins, frame(
-            spark, OFFSETS, []
-        ), 4, lambda values: F.element_at(values, -1) + F.element_at(values, -2)
+        origins,
+        frame(spark, OFFSETS, []),
+        horizon=4,
+        predictor=lambda values: F.element_at(values, -1) + F.element_at(values, -2),
     )
     assert rows(forecast, "event_date", "pred") == [(day(2), 2), (day(3), 3), (day(4), 5), (day(5), 8)]
 

@@ -84,9 +84,8 @@ def test_published_metrics_forecast_and_alerts(city, published):
     assert (slot.baseline_mae, slot.baseline_rmse, slot.coverage_pct) == (errors["mae"], errors["rmse"], None)
     assert 0 <= daily.coverage_pct <= 100
     assert daily.data.total_rows == 4020
-    assert rows(
-        published.read(datasets.FORECAST).where("is_holiday + is_holiday_eve > 0"), "horizon"
-    ) == [(1,), (2,)]
+    flagged = published.read(datasets.FORECAST).where("is_holiday + is_holiday_eve > 0")
+    assert rows(flagged, "horizon") == [(1,), (2,)]
     assert_matches_statement(published.read(datasets.ALERTS), "top_alerts", city)
     assert_matches_statement(published.read(datasets.ALERT_WINDOWS), "alert_windows", city)
 

@@ -23,9 +23,8 @@ def tallies(spark, records):
 
 def test_the_profile_window_spans_366_dates(spark):
     days = [date(2025, 12, 31), date(2024, 12, 31), date(2024, 12, 30)]
-    assert rows(
-        profiles.zone_profile(tallies(spark, [report(fecha=when) for when in days])), "total_12m"
-    ) == [(2,)]
+    recent = tallies(spark, [report(fecha=when) for when in days])
+    assert rows(profiles.zone_profile(recent), "total_12m") == [(2,)]
 
 
 def test_null_categories_count_in_the_total_and_votes_ignore_weight(spark):
@@ -93,12 +92,10 @@ def test_the_no_filter_category_overrides_a_real_one_of_that_name(spark):
     shares = frame(spark, SHARES, [("zone", "A", "Robo", 0.1, 10), ("zone", "A", "Todos", 0.9, 10)])
     scaled = views.scale_by_category(slots, shares, profiles.category_volume(shares))
     assert rows(scaled, "unit", "category", "expected", "expected_per_km2") == [
-        ("A", "Robo", 0.11, 0.055), ("A", "Todos", 1.1, 0.55), ("B", "Robo", 0, None), (
-            "B",
-            "Todos",
-            3,
-            None,
-        ),
+        ("A", "Robo", 0.11, 0.055),
+        ("A", "Todos", 1.1, 0.55),
+        ("B", "Robo", 0, None),
+        ("B", "Todos", 3, None),
     ]
 
 

@@ -29,7 +29,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.models.trees import Bins, Forest, TreeModel, TreeSettings, encode, histograms, poisson_step
+from zonecast.models.losses import poisson_step
+from zonecast.models.trees import Bins, Forest, TreeModel, TreeSettings, encode, histograms
 from zonecast.sources.workspace import shared_folder, ship_package
 
 BLOCK_ROWS = 2**17

@@ -18,16 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from zonecast.functions.units import UNIT
-from zonecast.models.trees import (
-    Bins,
-    Forest,
-    NoTrainingRows,
-    TreeModel,
-    TreeSettings,
-    encode,
-    histograms,
-    poisson_step,
-)
+from zonecast.models.losses import Loss, PoissonLoss, QuantileLoss
+from zonecast.models.trees import Bins, Forest, NoTrainingRows, TreeModel, TreeSettings, encode, histograms
 from zonecast.operators.features import (
     CALENDAR_FEATURES,
     CALIBRATION_DAYS,
@@ -44,22 +36,21 @@ DAILY_SETTINGS = TreeSettings(trees=400, learning_rate=0.05, max_leaves=31, min_
 SERIES_PER_POOL = 32
 
 _TASKS_PER_CORE = 4
-_SMALLEST_RATE = 1e-6
 _ROWS_PER_SHARE = 2**12
 
 
 @dataclass(frozen=True)
 class Target:
-    """One model: the column that it fills, the splits that it learns from, and its quantile if any."""
+    """One model: the column that it fills, the splits that it learns from, and its loss."""
 
     output: str
     splits: tuple[str, ...]
-    quantile: float | None = None
+    loss: Loss = PoissonLoss()
 
 
 POINT = Target("pred", ("train", "calibration"))
 # The bounds leave the calibration days out, because their offset is measured there.
-BOUNDS = (Target("raw_lo", ("train",), 0.1), Target("raw_hi", ("train",), 0.9))
+BOUNDS = (Target("raw_lo", ("train",), QuantileLoss(0.1)), Target("raw_hi", ("train",), QuantileLoss(0.9)))
 
 
 @dataclass(frozen=True)
@@ -138,9 +129,7 @@ def fit_daily_models(
         pool, index = divmod(int(days["task"].iloc[0]), len(targets))
         target = targets[index]
         days = days[days["split"].isin(target.splits)].sort_values([*UNIT, "event_date"])
-        labels = days["n"].to_numpy(float).clip(min=0)
-        categorical = [name == "dow" for name in inputs]
-        model = _boost(days[inputs].to_numpy(float), labels, categorical, target.quantile, settings)
+        model = _boost(days[inputs], days["n"].to_numpy(float).clip(min=0), target.loss, settings)
         return pd.DataFrame({"pool": [pool], "output": [target.output], "trees": [model.to_bytes()]})
 
     tasks = f"explode(sequence(pool * {len(targets)}, (pool + 1) * {len(targets)} - 1)) AS task"
@@ -163,7 +152,7 @@ def _deal(table: DataFrame, number: str, groups: int) -> GroupedData:
 def _pools(features: DataFrame, targets: Sequence[Target], size: int) -> tuple[DataFrame, int]:
     """Form even pools of at most ``size`` series whose training means lie within a factor of four.
 
-    Series with less than one incident a day all count as alike.
+    Series with less than one incident a day all count as alike. There are at most 33 such classes.
     """
     common = set.intersection(*(set(target.splits) for target in targets))
     volumes = (
@@ -190,65 +179,29 @@ def _pools(features: DataFrame, targets: Sequence[Target], size: int) -> tuple[D
     return broadcast_if_small(volumes.selectExpr(*UNIT, pool)), pool_count
 
 
-def _boost(
-    values: np.ndarray,
-    labels: np.ndarray,
-    categorical: Sequence[bool],
-    quantile: float | None,
-    settings: TreeSettings,
-) -> TreeModel:
-    """Gradient boosting (Friedman, 2001 and 2002) with Poisson loss, or pinball loss at ``quantile``.
+def _boost(inputs: pd.DataFrame, labels: np.ndarray, loss: Loss, settings: TreeSettings) -> TreeModel:
+    """Gradient boosting (Friedman, 2001 and 2002) on one pool.
 
     A large pool's rows are dealt into seeded random shares, and the trees search them for splits
     in turn. Leaf values are always fitted on all rows.
     """
-    bins = Bins(
-        [np.unique(column, return_counts=True) for column in values.T], categorical, settings.max_bins
-    )
+    values = inputs.to_numpy(float)
+    value_counts = [np.unique(column, return_counts=True) for column in values.T]
+    bins = Bins(value_counts, inputs.columns == "dow", settings.max_bins)
     codes = encode(bins.cuts, values)
-    poisson = quantile is None
-    start = np.log(max(labels.mean(), _SMALLEST_RATE)) if poisson else np.quantile(labels, quantile)
-    scores = np.full(len(labels), start)
-    width = 1 << settings.depth
     shuffled = np.random.default_rng(settings.seed).permutation(len(labels))
     shares = np.array_split(shuffled, math.ceil(len(labels) / _ROWS_PER_SHARE))
+
+    start = loss.start(labels)
+    scores = np.full(len(labels), start)
     trees = [Forest(1) for _ in range(settings.trees)]
     for tree, share in zip(trees, cycle(shares)):
-        weights = np.exp(scores) if poisson else None
-        errors = labels - (weights if poisson else scores)
-        residuals = errors if poisson else quantile * (errors > 0) - (1 - quantile) * (errors < 0)
-        share_weights = weights[share] if poisson else None
-        _grow(tree, codes.take(share, axis=1), residuals[share], share_weights, bins, settings)
-        nodes = tree.descend(codes, np.array(0))
-        if poisson:
-            steps = poisson_step(np.bincount(nodes, labels, width), np.bincount(nodes, weights, width))
-        else:
-            steps = _leaf_quantiles(nodes, errors, width, quantile)
-        tree.leaf_values = settings.learning_rate * steps
-        scores += tree.leaf_values[nodes]
-    return TreeModel(bins.cuts, float(start), Forest.join(trees), log_link=poisson)
-
-
-def _grow(
-    tree: Forest,
-    codes: np.ndarray,
-    residuals: np.ndarray,
-    weights: np.ndarray | None,
-    bins: Bins,
-    settings: TreeSettings,
-) -> None:
-    nodes = np.zeros(len(residuals), dtype=np.intp)
-    for level in range(settings.depth):
-        tree.deepen(histograms(codes, nodes, 1 << level, residuals, weights, bins), bins, settings)
-        nodes = tree.descend(codes, nodes, level)
-
-
-def _leaf_quantiles(leaves: np.ndarray, errors: np.ndarray, width: int, quantile: float) -> np.ndarray:
-    """The quantile of the errors in each leaf, which is the step that minimises the pinball loss."""
-    grouped = errors[np.argsort(leaves.astype(np.uint16), kind="stable")]
-    steps = np.zeros(width)
-    for leaf, own in enumerate(np.split(grouped, np.bincount(leaves).cumsum()[:-1])):
-        if len(own):
-            rank = int(quantile * len(own))
-            steps[leaf] = np.partition(own, rank)[rank]
-    return steps
+        searched, pulls = codes.take(share, axis=1), loss.pulls(labels[share], scores[share])
+        nodes = np.zeros(len(share), dtype=np.intp)
+        for level in range(settings.depth):
+            tree.deepen(histograms(searched, nodes, 1 << level, *pulls, bins), bins, settings)
+            nodes = tree.descend(searched, nodes, level)
+        leaves = tree.descend(codes, np.array(0))
+        tree.leaf_values = settings.learning_rate * loss.steps(labels, scores, leaves, 1 << settings.depth)
+        scores += tree.leaf_values[leaves]
+    return TreeModel(bins.cuts, start, Forest.join(trees), loss.log_link)

@@ -215,11 +215,6 @@ def histograms(
     return sums
 
 
-def poisson_step(observed: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-    """The change in log rate that brings a leaf's predicted total to its observed one."""
-    return np.log((observed + SMOOTHING) / (predicted + SMOOTHING))
-
-
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted model. Its size depends on the settings alone, never on the data."""

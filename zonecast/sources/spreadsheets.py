@@ -37,13 +37,17 @@ _DIALECT = {
 }
 
 
-def _export_name() -> Column:
+def _export_name(by_category: bool) -> Column:
     """The digest keeps categories apart that differ only in case, spacing or punctuation."""
     readable = "left(regexp_replace(category, '[^A-Za-z0-9]+', '-'), 40)"
-    category = f"concat({readable}, '-', left(sha2(category, 256), 16))"
+    category = f"concat({readable}, '-', left(sha2(category, 256), 16))" if by_category else "NULL"
     return F.expr(f"concat_ws('_', level, {category}, string(week_start))")
 
 
+def _keys(by_category: bool) -> list[str]:
+    return ["level", "category"] if by_category else ["level"]
+
+
 def _columns(by_category: bool) -> list[str]:
     """Risk ranks all incidents together, so it is left out of the exports for one category."""
     return [column for column in HEADERS if not (by_category and column == "risk_index")]
@@ -51,12 +55,10 @@ def _columns(by_category: bool) -> list[str]:
 
 def write_slot_csv(slots: DataFrame, week: date | None, folder: str, by_category: bool = False) -> None:
     """Export unit slots by level, or slots scaled by category by level and category."""
-    named = slots.withColumns(
-        {
-            "category": F.expr("category" if by_category else "string(NULL)"),
-            "week_start": F.expr(date_literal(week)),
-        }
-    ).withColumn("export", _export_name())
+    keys = _keys(by_category)
+    exports = slots.select(*keys).distinct().withColumn("week_start", F.expr(date_literal(week)))
+    exports.withColumn("export", _export_name(by_category)).write.json(f"{folder}/index")
+    named = slots.join(_INDEX.read(slots.sparkSession, f"{folder}/index").select(*keys, "export"), keys)
     millionths = "rint(expected * 1e6)"
     cells = named.withColumns(
         {
@@ -77,7 +79,6 @@ def write_slot_csv(slots: DataFrame, week: date | None, folder: str, by_category
         .write.partitionBy("export")
         .csv(f"{folder}/exports", lineSep="\r\n", **_DIALECT)
     )
-    _INDEX.write(named.select(*_INDEX.columns).distinct(), f"{folder}/index")
 
 
 def read_slot_csv(spark: SparkSession, folder: str, by_category: bool = False) -> DataFrame:
@@ -88,5 +89,5 @@ def read_slot_csv(spark: SparkSession, folder: str, by_category: bool = False) -
     return (
         rows.join(_INDEX.read(spark, f"{folder}/index"), "export")
         .fillna("", ["zone_label"])
-        .select("level", *(["category"] if by_category else []), *columns)
+        .select(*_keys(by_category), *columns)
     )
