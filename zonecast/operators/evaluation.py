@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.rounding import rounded, rounded_ratio
 from zonecast.functions.units import SLOT, UNIT
+from zonecast.sources.workspace import materialize
 
 COVERAGE_PCT = 80
 SLOT_ERROR_PLACES = 4
@@ -18,7 +19,7 @@ _TOLERANCE = 1e-9
 
 def slot_mean_baseline(panel: DataFrame) -> DataFrame:
     """The test rows with their slot's training mean, or the overall one for an unseen slot."""
-    trained = (
+    trained = materialize(
         panel.where("split = 'train'")
         .groupBy(*SLOT)
         .agg(F.expr("sum(n) AS train_total"), F.expr("count(*) AS train_rows"))

@@ -71,7 +71,7 @@ def scale_by_category(slots: DataFrame, shares: DataFrame, categories: DataFrame
     mix = (
         slots.where("dow = 0 AND band = 0")
         .selectExpr(*UNIT, f"explode(sequence(0, {categories.count()})) AS category_rank")
-        .join(categories, "category_rank", "left")
+        .join(broadcast_if_small(categories), "category_rank", "left")
         .where(f"category IS DISTINCT FROM '{ALL_CATEGORIES}'")
         .selectExpr(*UNIT, f"coalesce(category, '{ALL_CATEGORIES}') AS category")
         .join(shares.select(*UNIT, "category", "share"), [*UNIT, "category"], "left")
