@@ -61,6 +61,14 @@ def test_stops_on_either_side_of_the_commit_neither_lose_nor_repeat_a_batch(
     assert rows(store.read(datasets.RUNNING_DAILY_TOTALS)) == rows(expected)
 
 
+def test_counts_without_their_progress_are_not_continued(spark, tmp_path):
+    stream = Stream(spark, tmp_path, jobs.daily_totals)
+    with Store(spark, stream.output).update() as update:
+        update.notes["batch"] = 3
+    with pytest.raises(FileNotFoundError, match="lost its progress"):
+        stream.run([report()])
+
+
 def test_a_week_completes_on_its_sunday_and_still_takes_late_reports(spark, tmp_path):
     stream, columns = Stream(spark, tmp_path, jobs.weekly_slot_counts), ("week_start", "dow", "n", "complete")
     assert rows(jobs.current_slot_counts(stream.run([report()])), *columns) == [(week(0), 0, 1, False)]

@@ -70,8 +70,8 @@ def _smooth(days: pd.DataFrame, train: pd.Series) -> pd.Series:
 def _regress(days: pd.DataFrame, train: pd.Series) -> np.ndarray:
     """Ridge regression on the lags, the weekday, the season and the holiday flags."""
     design = np.column_stack([days[_REGRESSORS].to_numpy(float), np.eye(DAYS)[days["dow"]]])
-    spread = design[train].std(axis=0)
-    design = (design - design[train].mean(axis=0)) / np.where(spread > _SMALLEST_ERROR, spread, np.inf)
+    scale = design[train].std(axis=0)
+    design = (design - design[train].mean(axis=0)) / np.where(scale > _SMALLEST_ERROR, scale, np.inf)
     known, counts = design[train], days["n"][train].to_numpy(float)
     penalised = known.T @ known + _RIDGE_PENALTY * np.eye(design.shape[1])
     return (counts.mean() + design @ np.linalg.solve(penalised, known.T @ counts)).clip(min=0)

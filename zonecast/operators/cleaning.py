@@ -72,7 +72,8 @@ def add_time_slots(typed: DataFrame) -> DataFrame:
 def apply_aliases(typed: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``folded``, the folded ``raw_zone``, and ``zone_name``, that name after one alias step.
 
-    The alias table grows with the territory, so Spark picks the join from its measured size.
+    The alias table grows with the territory, so Spark picks the join from its size on disk. If it
+    is too large to broadcast, adaptive execution splits the busiest names.
     """
     corrections = aliases.selectExpr("alias_name AS folded", "zone_name")
     return (
@@ -82,10 +83,17 @@ def apply_aliases(typed: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def usable_reports(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The usable reports, typed and placed in weekday, band and week, but still with their ``raw_zone``.
+
+    Summing these by ``raw_zone`` before ``apply_aliases`` folds fewer names and joins no hot key.
+    """
+    return add_time_slots(filter_valid(coerce_types(reports, carry)))
+
+
 def clean_incidents(reports: DataFrame, aliases: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The usable reports: typed, with one name per zone, and placed in weekday, band and week."""
-    valid = filter_valid(coerce_types(reports, carry))
-    return add_time_slots(apply_aliases(valid, aliases)).select(*carry, *INCIDENT_COLUMNS)
+    """The usable reports with one name per zone."""
+    return apply_aliases(usable_reports(reports, carry), aliases).select(*carry, *INCIDENT_COLUMNS)
 
 
 def located(incidents: DataFrame) -> DataFrame:

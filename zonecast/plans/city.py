@@ -56,7 +56,7 @@ class City:
     @once
     def usable_reports(self) -> DataFrame:
         """The same rows before their ``raw_zone`` is resolved to a name."""
-        return cleaning.add_time_slots(cleaning.filter_valid(cleaning.coerce_types(self.reports)))
+        return cleaning.usable_reports(self.reports)
 
     @property
     def span(self) -> DateSpan:
@@ -89,7 +89,8 @@ class City:
         """Gap-free daily series for the units of the given levels."""
         rows = self.incidents if "zone" in levels else self.usable_reports
         totals = materialize(series.unit_daily_totals(rows, levels))
-        return series.densify_daily(totals, self._measure_span(totals))
+        has_every_date = "city" in levels or "zone" in levels
+        return series.densify_daily(totals, self._measure_span(totals) if has_every_date else self.span)
 
     @once
     def daily_lags(self) -> DataFrame:

@@ -8,7 +8,7 @@ from zonecast.plans.concurrency import together
 from zonecast.sources import datasets, geojson
 from zonecast.sources.store import Store, Update
 from zonecast.sources.tables import read_table
-from zonecast.sources.workspace import materialize
+from zonecast.sources.workspace import materialize, use_all_cores
 
 
 def prepare_dataset(
@@ -44,8 +44,9 @@ def prepare_dataset(
 
 def prepare_tables(spark: SparkSession, data_dir: str, folder: str) -> Store:
     """Run ``prepare_dataset`` on the input tables in ``data_dir``."""
-    names = ("incident_reports", "zone_aliases", "zone_boundary_files", "district_boundary_files")
-    return prepare_dataset(*(read_table(spark, data_dir, name) for name in names), folder)
+    reports = use_all_cores(read_table(spark, data_dir, "incident_reports"), "report_id")
+    others = ("zone_aliases", "zone_boundary_files", "district_boundary_files")
+    return prepare_dataset(reports, *(read_table(spark, data_dir, name) for name in others), folder)
 
 
 def write_count_series(update: Update, incidents: DataFrame) -> DateSpan:

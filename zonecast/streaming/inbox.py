@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonecast.sources.deliveries import as_text
 from zonecast.sources.files import Files
+from zonecast.sources.workspace import use_all_cores
 
 # A backlog is worked off in batches of about this size, so a stop loses little work.
 MAX_BATCH_BYTES = 2**36
@@ -40,9 +41,10 @@ def replay(table: DataFrame, order: str, folder: str, waves: int) -> Iterator[st
     spark = table.sparkSession
     first, last = table.selectExpr(f"string(min({order}))", f"string(max({order}))").first()
     start, end = (F.lit(bound).cast(table.schema[order].dataType) for bound in (first, last))
-    cuts = (start + (end - start) * wave / waves for wave in range(waves))
+    cuts = (start + (end - start) * step / waves for step in range(waves))
     waiting = f"{folder}-waiting"
-    numbered = table.withColumn("wave", sum((F.col(order) >= cut).cast("int") for cut in cuts))
+    wave = sum((F.col(order) >= cut).cast("int") for cut in cuts)
+    numbered = use_all_cores(table, order).withColumn("wave", wave)
     numbered.write.partitionBy("wave").parquet(waiting)
 
     files = Files(spark, folder)

@@ -47,10 +47,16 @@ def _maintain(
     summarise: Callable[[DataFrame], DataFrame],
     merge: Callable[[Update, DataFrame], None],
 ) -> list[StreamingQuery]:
-    """Summarise each batch, and merge the summary into the store in ``folder`` exactly once."""
+    """Summarise each batch, and merge the summary into the store in ``folder`` exactly once.
+
+    Spark prunes no columns across the batch boundary, so ``stream`` should have only those needed.
+    """
+    spark = stream.sparkSession
+    if "batch" in Store(spark, folder).notes and not Files(spark, folder).names(f"{folder}/progress"):
+        raise FileNotFoundError(f"{folder} has lost its progress, so reports would count twice")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store = Store(stream.sparkSession, folder)
+        store = Store(spark, folder)
         if batch_id <= store.notes.get("batch", -1):
             return
         summary = summarise(batch).persist()
@@ -64,6 +70,24 @@ def _maintain(
     return [_writer(stream, f"{folder}/progress", interval).foreachBatch(commit).start()]
 
 
+def _maintain_counts(
+    reports: DataFrame,
+    aliases: DataFrame,
+    folder: str,
+    interval: str | None,
+    keys: list[str],
+    merge: Callable[[Update, DataFrame], None],
+) -> list[StreamingQuery]:
+    """Hand ``merge`` each batch's counts by ``zone_name`` and ``keys``, one row per spelling."""
+
+    def count(batch: DataFrame) -> DataFrame:
+        by_spelling = series.total_by(batch, "raw_zone", *keys)
+        return cleaning.apply_aliases(by_spelling, aliases).select("zone_name", *keys, "n")
+
+    usable = cleaning.usable_reports(reports).select("raw_zone", *keys, "qty")
+    return _maintain(usable, folder, interval, count, merge)
+
+
 def _stored_span(snapshot: Snapshot) -> DateSpan:
     return DateSpan.from_text(snapshot.notes.get("span", []))
 
@@ -99,25 +123,23 @@ def daily_totals(
 ) -> list[StreamingQuery]:
     """Keep the daily counts of the city, every district and every zone current."""
 
-    def merge(update: Update, totals: DataFrame) -> None:
+    def merge(update: Update, counts: DataFrame) -> None:
+        totals = series.unit_daily_totals(counts.withColumnRenamed("n", "qty"))
         add_counts(update, datasets.RUNNING_DAILY_TOTALS, totals, [*UNIT, "event_date"])
 
-    incidents = cleaning.clean_incidents(reports, aliases)
-    return _maintain(incidents, folder, interval, series.unit_daily_totals, merge)
+    return _maintain_counts(reports, aliases, folder, interval, ["district", "event_date"], merge)
 
 
 def weekly_slot_counts(
     reports: DataFrame, aliases: DataFrame, folder: str, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the counts per week and slot current. ``current_slot_counts`` reads them."""
-    keys = ["week_start", *SLOT]
 
     def merge(update: Update, counts: DataFrame) -> None:
-        add_counts(update, datasets.RUNNING_SLOT_COUNTS, counts, keys)
+        add_counts(update, datasets.RUNNING_SLOT_COUNTS, counts, ["week_start", *SLOT])
         _extend_span(update, counts, series.SLOT_DATE)
 
-    incidents = cleaning.clean_incidents(reports, aliases)
-    return _maintain(incidents, folder, interval, lambda batch: series.total_by(batch, *keys), merge)
+    return _maintain_counts(reports, aliases, folder, interval, ["week_start", "dow", "band"], merge)
 
 
 def current_slot_counts(store: Snapshot) -> DataFrame:
@@ -135,9 +157,6 @@ def change_alerts(
     """Keep every zone's change score current. Each batch replaces the scores, withdrawing old ones."""
     weekly = datasets.RUNNING_ZONE_WEEKS
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        return series.total_by(batch, "zone_name", "week_start", "event_date")
-
     def merge(update: Update, days: DataFrame) -> None:
         add_counts(update, weekly, days.drop("event_date"), ["zone_name", "week_start"])
         span = _extend_span(update, days)
@@ -151,7 +170,7 @@ def change_alerts(
         )
         update.replace(datasets.CHANGE_SCORES, scores)
 
-    return _maintain(cleaning.clean_incidents(reports, aliases), folder, interval, summarise, merge)
+    return _maintain_counts(reports, aliases, folder, interval, ["week_start", "event_date"], merge)
 
 
 def csv_quality(files: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
