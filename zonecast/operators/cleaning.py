@@ -36,11 +36,12 @@ def coerce_types(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     A missing or unreadable weight counts as 1. A coordinate of 0 means that it is unknown.
     """
     zero = F.lit(0.0)
-    # Spark copies an expression into each filter that reads it, but not one that a generator emits.
-    when = F.struct(iso_date("fecha").alias("event_date"), number("franja").alias("event_hour"))
+    # Emitting these through a generator parses them once. As plain columns, Spark would copy their
+    # expressions into every filter that reads them.
+    moment = F.struct(iso_date("fecha").alias("event_date"), number("franja").alias("event_hour"))
     return reports.select(
         *carry,
-        F.inline(F.array(when)),
+        F.inline(F.array(moment)),
         unless_missing("barrio").alias("raw_zone"),
         whole_number("comuna").alias("district"),
         unless_missing("tipo").alias("category"),

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.operators import audit, cleaning, sketches
+from zonecast.operators import audit, boundaries, cleaning, sketches
 from zonecast.plans.city import City
 from zonecast.sources import datasets, report_csv
 from zonecast.sources.deliveries import unpack_files
 from zonecast.sources.tables import read_table
-from zonecast.sources.workspace import new_folder
+from zonecast.sources.workspace import materialize, new_folder
 
 
 def read_incident_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,16 @@ def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.INCIDENTS.stage(City(spark, data_dir).incidents)
 
 
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the metadata that the preparation job would write, to vet a download before running it."""
+    city = City(spark, data_dir)
+    spellings = city.usable_reports.select("raw_zone").distinct()
+    names = materialize(cleaning.apply_aliases(spellings, city.aliases))
+    unmatched = boundaries.reconcile_names(names, city.zone_layer)
+    summary = audit.dataset_summary(names, cleaning.quality_report(city.reports), unmatched, city.span)
+    return summary.select(*datasets.METADATA.columns)
+
+
 def timestamp_to_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each report's arrival in its local weekday and band."""
     return cleaning.timestamp_to_slot(City(spark, data_dir).reports, "received_at").select(

@@ -23,6 +23,7 @@ from zonecast.plans.incremental import add_counts
 from zonecast.sources import datasets
 from zonecast.sources.files import Files
 from zonecast.sources.store import Snapshot, Store, Update
+from zonecast.sources.workspace import materialize
 
 
 def wait_for(running: list[StreamingQuery]) -> None:
@@ -59,13 +60,9 @@ def _maintain(
         store = Store(spark, folder)
         if batch_id <= store.notes.get("batch", -1):
             return
-        summary = summarise(batch).persist()
-        try:
-            with store.update() as update:
-                merge(update, summary)
-                update.notes["batch"] = batch_id
-        finally:
-            summary.unpersist()
+        with store.update() as update:
+            merge(update, materialize(summarise(batch)))
+            update.notes["batch"] = batch_id
 
     return [_writer(stream, f"{folder}/progress", interval).foreachBatch(commit).start()]
 
