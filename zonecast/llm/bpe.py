@@ -6,7 +6,7 @@ encoding leaves an encoding, so every prefix of a word has exactly one last toke
 automaton lists the tokens that are a suffix of the prefix, and the one that is compatible with the last
 token before it is stored. Following these back from the end gives the ids, in linear time.
 
-The tokenizer file's normaliser and word splitter are run by the ``tokenizers`` library; its model is not.
+The ``tokenizers`` library only splits into words the texts that ``bpe_words`` declines; its model is not used.
 Ids are packed as little-endian unsigned 32-bit integers, as training shards hold them. No step shuffles.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.batches import map_texts
+from zonecast.llm.bpe_words import quick_splitter, spell_bytes
 from zonecast.sources.files import Files
 from zonecast.sources.workspace import ship_package
 
@@ -34,7 +35,8 @@ ID_BYTES = 4
 
 _WORD_END = "\n"
 _UNMERGED = -1
-_REMEMBERED = 2**18
+_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_WORDS = 2**19
 _LONGEST_REMEMBERED = 256
 
 
@@ -97,7 +99,7 @@ class PrefixEncoder:
         for token, spelling in spellings.items():
             self._automaton.add_word(spelling, (token, len(spelling)))
         self._automaton.make_automaton()
-        self._compatible = functools.lru_cache(_REMEMBERED)(self._stay_apart)
+        self._compatible = functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
     def encode(self, word: str) -> list[int]:
         """The ids of a word whose characters are all in the vocabulary."""
@@ -133,13 +135,13 @@ class PrefixEncoder:
 
 
 class _Memo(dict):
-    """Remembers the packed ids of short strings, and starts afresh when it is full."""
+    """Remembers the packed ids of short words, and starts afresh when it is full."""
 
     def __init__(self, compute: Callable[[str], bytes]):
         self._compute = compute
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= _REMEMBERED:
+        if len(self) >= _REMEMBERED_WORDS:
             self.clear()
         ids = self._compute(key)
         if len(key) + len(ids) <= _LONGEST_REMEMBERED:
@@ -157,15 +159,16 @@ class _Codec:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
-        self._encoder = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        encoder = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         spellings = {token: text for text, token in (model["vocab"] | self._added).items()}
         self._spellings = pa.array([*map(spellings.get, range(max(spellings) + 1)), None])
 
         steps = tokenizers.Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split_words, self._decoder = steps.pre_tokenizer.pre_tokenize_str, steps.decoder
-        self._drops_spaces = not self._split_words(" ")
-        self._chunks, self._words = _Memo(self._encode_chunk), _Memo(self._encode_word)
+        self._split_quickly = quick_splitter(spec)
+        self._spelled_words = _Memo(lambda word: _pack(encoder.encode(word)))
+        self._plain_words = _Memo(lambda word: _pack(encoder.encode(spell_bytes(word))))
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
@@ -173,8 +176,10 @@ class _Codec:
         for index, part in enumerate(self._split_added(text)):
             if index % 2:
                 parts.append(_pack([self._added[part]]))
+            elif (words := self._split_quickly(part)) is not None:
+                parts.extend(map(self._plain_words.__getitem__, words))
             else:
-                parts.extend(map(self._chunks.__getitem__, part.split(" ") if self._drops_spaces else [part]))
+                parts.extend(self._spelled_words[word] for word, _ in self._split_words(self._normalize(part)))
         return b"".join(parts)
 
     def decode(self, packed: list[bytes]) -> pa.Array:
@@ -188,12 +193,6 @@ class _Codec:
             return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
         return pc.binary_join(tokens, " ")
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join([self._words[word] for word, _ in self._split_words(self._normalize(chunk))])
-
-    def _encode_word(self, word: str) -> bytes:
-        return _pack(self._encoder.encode(word))
-
 
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
