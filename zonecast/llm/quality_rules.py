@@ -29,23 +29,28 @@ _SKETCH_SIZE = 2048
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio, in SQL over the counts of ``measure``, that is suspect when high or also when low.
+    """The ratio of two counts of ``measure``, which is suspect when high or also when low.
 
     ``least_spread`` stands in for a group's spread where that is smaller, as when most values are zero.
     """
 
     name: str
-    ratio: str
+    count: str
+    per: str
     least_spread: float
     two_sided: bool = False
 
+    def ratio(self) -> Column:
+        """The signal's value; null for a text without words."""
+        return F.try_divide(self.count, self.per)
+
 
 SIGNALS = (
-    Signal("word_length", "word_chars / n_words", 0.25, two_sided=True),
-    Signal("symbols", "n_symbols / n_words", 0.02),
-    Signal("capitals", "n_capitals / word_chars", 0.05),
-    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.1),
-    Signal("repeated_words", "n_repeat_words / n_words", 0.05),
+    Signal("word_length", "word_chars", "n_words", 0.25, two_sided=True),
+    Signal("symbols", "n_symbols", "n_words", 0.02),
+    Signal("capitals", "n_capitals", "word_chars", 0.05),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.05),
 )
 
 
@@ -74,10 +79,10 @@ def apply_quality_rules(docs: DataFrame, fences: Fences = Fences()) -> DataFrame
     measured = store(measure(docs))
     limits = store(cutoffs(store(sketch_signals(measured, fences)), fences))
     grouped = measured.withColumn("group", F.struct("lang", "source"))
+    own = F.col("cutoffs")
     failures = [
-        F.when(F.expr(f"n_words > 0 AND NOT {signal.ratio} BETWEEN {name}.low AND {name}.high"), signal.name)
+        F.when(~signal.ratio().between(own[signal.name].low, own[signal.name].high), signal.name)
         for signal in fences.signals
-        for name in [f"cutoffs.{signal.name}"]
     ]
     return (
         join_salted(grouped, limits, "group", spread_by="doc_key", how="left")
@@ -124,7 +129,7 @@ def sketch_signals(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
     ``n_sketched`` counts those, and ``n_rows`` all documents.
     """
     sketches = [
-        F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.expr(signal.ratio)), _SKETCH_SIZE)
+        F.kll_sketch_agg_double(F.when(~F.col("base_failed"), signal.ratio()), _SKETCH_SIZE)
         for signal in fences.signals
     ]
     return measured.groupBy("lang", "source").agg(
