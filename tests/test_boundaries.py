@@ -1,12 +1,14 @@
 """Boundary files, areas and map layers. The shapes and damaged files are made up for the tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
 from tests.builders import boundary_files, collection, feature, incidents, report, rows, square
 from zonecast.operators import boundaries
 from zonecast.sources.datasets import ZONE_LAYER
+from zonecast.sources.deliveries import read_files
 from zonecast.sources.geojson import district_features, zone_features
 
 
@@ -103,13 +105,26 @@ def test_the_newest_feature_is_published_with_its_geometry_unchanged(spark, tmp_
     lines = [
         line for file in (tmp_path / "layer").glob("part-*") for line in file.read_text("utf-8").splitlines()
     ]
-    (written,) = map(json.loads, lines)
-    assert written["type"] == "Feature"
+    (sheet,) = map(json.loads, lines)
+    (written,) = sheet["features"]
+    assert (sheet["type"], written["type"]) == ("FeatureCollection", "Feature")
     assert written["geometry"] == newest["geometry"]
     assert list(written["properties"]) == ["name", "comuna", "area_km2"]
     assert written["properties"]["name"] == "PEÑA"
 
 
+def test_a_large_layer_is_cut_into_sheets_that_load_as_boundary_files(spark, tmp_path):
+    layer = boundaries.zone_layer(zones(spark, collection(*(feature({"name": f"z{n}"}) for n in range(40)))))
+    replace(ZONE_LAYER, sheet_bytes=2000).write(layer, f"{tmp_path}/layer")
+    sheets = read_files(spark, f"{tmp_path}/layer")
+    assert sheets.count() > 3
+    assert zone_features(sheets).count() == 40
+    assert rows(boundaries.zone_layer(zone_features(sheets))) == rows(layer)
+
+    ZONE_LAYER.write(layer.limit(0), f"{tmp_path}/empty")
+    assert json.loads(read_files(spark, f"{tmp_path}/empty").first().content)["features"] == []
+
+
 def test_district_numbers_are_read_from_numbers_and_text(spark):
     content = collection(
         feature({"comuna": 3, "barrios": "old"}),

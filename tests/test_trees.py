@@ -1,78 +1,153 @@
-"""Split search, leaf lookup and leaf steps, against exhaustive versions."""
+"""The trainer against a plain sequential booster that tries every cut and every subset of categories."""
 
-from itertools import combinations
+import itertools
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from zonecast.models.losses import QuantileLoss
-from zonecast.models.trees import SMOOTHING, Bins, Forest, TreeSettings, encode, histograms
+from zonecast.models import boosting
+from zonecast.models.blocks import Block, NodeSums
+from zonecast.models.losses import PoissonLoss, QuantileLoss
+from zonecast.models.trees import ROOT, SMOOTHING, Bins, Growth, Tree, TreeModel, TreeSettings, best_split
 
 SEEDS = st.integers(0, 2**32 - 1)
+FEATURES = ["kind", "level", "constant"]
+BINS = Bins(np.array([6, 9, 1]), np.array([True, False, False]), [np.empty(0), np.arange(8) + 1000.5, np.empty(0)])
+LOSSES = [PoissonLoss(), QuantileLoss(0.9)]
+FEW = TreeSettings(trees=4, learning_rate=0.4, max_leaves=6, min_leaf_rows=20)
 
 
-def block(seed: int, rows: int):
-    """Random rows with one category and two numbers, one of which is constant."""
+def sample(seed: int, count: int) -> pd.DataFrame:
+    """Counts by a category and two numbers. One is constant, and the other differs only in its fourth digit."""
     random = np.random.default_rng(seed)
-    values = np.column_stack([random.integers(5, size=rows), random.integers(9, size=rows), np.ones(rows)])
-    bins = Bins([np.unique(column, return_counts=True) for column in values.T], [True, False, False], 64)
-    return encode(bins.cuts, values), random.normal(size=rows), bins
+    kind, level = random.integers(5, size=count), random.integers(9, size=count)
+    counts = random.poisson(random.uniform(1, 30, (5, 9))[kind, level])
+    return pd.DataFrame({"kind": kind, "level": 1000 + level, "constant": 1, "n": counts}, dtype=float)
 
 
-def grow(codes, residuals, bins, limits: TreeSettings) -> tuple[Forest, np.ndarray]:
-    tree, nodes = Forest(1), np.zeros(len(residuals), dtype=int)
-    for level in range(limits.depth):
-        tree.deepen(histograms(codes, nodes, 2**level, residuals, None, bins), bins, limits)
-        nodes = tree.descend(codes, nodes, level)
-    return tree, nodes
+def exhaustive_split(table: pd.DataFrame, rows: np.ndarray, pulls: tuple, min_leaf_rows: int) -> tuple:
+    def merit(side):
+        return pulls[0][side].sum() ** 2 / (pulls[1][side].sum() + SMOOTHING)
 
+    tests = [np.isin(table["kind"], subset) for size in (1, 2) for subset in itertools.combinations(range(5), size)]
+    tests += [table["level"].to_numpy() > cut for cut in range(1000, 1008)]
+    sides = [(rows & test, rows & ~test) for test in tests]
+    allowed = [(merit(a) + merit(b) - merit(rows), a, b) for a, b in sides if min(a.sum(), b.sum()) >= min_leaf_rows]
+    return max(allowed, key=lambda split: split[0], default=(0,))
+
+
+def plain_booster(table: pd.DataFrame, loss, limits: TreeSettings) -> np.ndarray:
+    """Each row's value in each tree, the constant start first."""
+    labels, steps = table["n"].to_numpy(), []
+    for number in range(limits.trees + 1):
+        scores = sum(steps, np.zeros(len(labels)))
+        leaves = [np.ones(len(labels), bool)]
+        while number and len(leaves) < limits.max_leaves:
+            splits = [exhaustive_split(table, leaf, loss.pulls(labels, scores), limits.min_leaf_rows) for leaf in leaves]
+            best = max(range(len(leaves)), key=lambda leaf: splits[leaf][0])
+            leaves[best : best + 1] = splits[best][1:]
+        rate = limits.learning_rate if number else 1
+        steps.append(sum(leaf * rate * loss.step(loss.summarise(labels[leaf], scores[leaf])) for leaf in leaves))
+    return np.transpose(steps)
+
+
+def node_sums(table: pd.DataFrame) -> NodeSums:
+    return NodeSums(Block.of(0, BINS, table[FEATURES].to_numpy().T, table["n"].to_numpy()), BINS, PoissonLoss())
+
+
+def grow(table: pd.DataFrame, limits: TreeSettings, look_ahead: bool) -> Tree:
+    sums, growth = node_sums(table), Growth(limits)
+    while (asked := growth.unsearched(look_ahead)).wanted:
+        for node in asked.wanted:
+            growth.searched[node] = best_split(sums.histogram(node, asked.splits), BINS, limits.min_leaf_rows)
+    splits, leaves = growth.leaves()
+    return Tree(splits, {leaf: float(leaf) for leaf in leaves})
+
+
+def leaf_of_each_row(table: pd.DataFrame, tree: Tree) -> np.ndarray:
+    return TreeModel.of(BINS, False, [tree]).predict(table[FEATURES].to_numpy())
+
+
+def fit(spark, table: pd.DataFrame, limits: TreeSettings, **options) -> list[TreeModel]:
+    rows = spark.createDataFrame(table).selectExpr("*", "explode(array(0, 1)) AS model")
+    fitted = boosting.fit_trees(rows, "n", FEATURES, ["kind"], LOSSES, limits, **options)
+    return [TreeModel.from_bytes(row.trees) for row in sorted(fitted.collect())]
 
-@pytest.mark.parametrize("seed", range(20))
-def test_a_stump_takes_the_best_of_all_cuts_and_category_subsets(seed):
-    codes, residuals, bins = block(seed, 2000)
 
-    def merit(right):
-        return sum(residuals[side].sum() ** 2 / (side.sum() + SMOOTHING) for side in (right, ~right))
+@pytest.mark.parametrize("block_rows", [boosting.BLOCK_ROWS, 2000])
+def test_the_fit_equals_a_plain_booster_tree_for_tree_even_when_cached_blocks_are_lost(spark, monkeypatch, block_rows):
+    advance, trees = boosting._ManyBlocks.advance, itertools.count(1)
 
-    splits = [np.isin(codes[0], subset) for size in (1, 2) for subset in combinations(range(5), size)]
-    splits += [codes[1] > cut for cut in range(8)]
-    _, nodes = grow(codes, residuals, bins, TreeSettings(1, 1, max_leaves=2, min_leaf_rows=1))
-    assert merit(nodes == 1) == pytest.approx(max(map(merit, splits)))
+    def lose_cache_before_and_after_a_checkpoint(blocks, finished):
+        if next(trees) in (2, 4):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        advance(blocks, finished)
+
+    monkeypatch.setattr(boosting._ManyBlocks, "advance", lose_cache_before_and_after_a_checkpoint)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting, "_REDUCE_FAN_IN", 2)
+    table = sample(0, 5000)
+    for model, loss in zip(fit(spark, table, FEW, block_rows=block_rows), LOSSES, strict=True):
+        values = model.values[model.leaves(model.bins.encode(table[FEATURES].to_numpy().T))]
+        assert (values == plain_booster(table, loss, FEW)).all()
+
+
+def test_boosting_recovers_the_rate_of_each_category(spark):
+    rates = np.array([1, 9, 2, 7, 0, 4])
+    table = pd.DataFrame({"kind": np.arange(6000) % 6, "level": 0, "constant": 1, "n": np.tile(rates, 1000)})
+    model, _ = fit(spark, table, TreeSettings(trees=41, learning_rate=0.5, max_leaves=3, min_leaf_rows=5))
+    assert len(model.roots) == 1 + 41
+    assert model.predict(table[FEATURES].head(6).to_numpy()) == pytest.approx(rates, abs=0.05)
+
+
+def test_many_values_fill_their_bins_equally(spark):
+    table = pd.DataFrame({"kind": 0, "level": 10**6 + np.arange(1020), "constant": 1, "n": 1})
+    model, _ = fit(spark, table, replace(FEW, trees=1))
+    assert np.bincount(model.bins.encode(table[FEATURES].to_numpy().T)[:, 1]).tolist() == [4] * 255
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_stump_takes_the_best_of_all_cuts_and_category_subsets(seed):
+    table = sample(seed, 20_000)
+    pulls = PoissonLoss().pulls(table["n"].to_numpy(), np.zeros(len(table)))
+    _, *sides = exhaustive_split(table, np.ones(len(table), bool), pulls, 1)
+    leaves = leaf_of_each_row(table, grow(table, TreeSettings(1, 1, max_leaves=2, min_leaf_rows=1), False))
+    assert ((leaves == 3) == min(sides, key=np.sum)).all()
 
 
 @settings(deadline=None, max_examples=40, derandomize=True)
-@given(SEEDS, st.integers(2, 100), st.integers(1, 300))
-def test_trees_keep_their_limits_and_both_lookups_agree(seed, max_leaves, min_leaf_rows):
-    codes, residuals, bins = block(seed, 3000)
-    tree, nodes = grow(codes, residuals, bins, TreeSettings(1, 1, max_leaves, min_leaf_rows))
-    sizes = np.unique(nodes, return_counts=True)[1]
-    assert len(sizes) == tree.leaf_counts()[0] <= max_leaves
+@given(SEEDS, st.integers(2, 100), st.integers(1, 300), st.sampled_from([None, 1, 3]))
+def test_trees_keep_their_limits_and_looking_ahead_changes_nothing(seed, max_leaves, min_leaf_rows, max_depth):
+    table = sample(seed, 3000).eval("n = n // 16")
+    limits = TreeSettings(1, 1, max_leaves, min_leaf_rows, max_depth=max_depth)
+    tree = grow(table, limits, look_ahead=False)
+    leaves = leaf_of_each_row(table, tree)
+    sizes = np.unique(leaves, return_counts=True)[1]
+    assert len(sizes) == len(tree.leaf_values) <= max_leaves
     assert sizes.min() >= min_leaf_rows
-    assert (tree.leaves(codes)[0] == nodes).all()
+    assert max_depth is None or leaves.max() < 2 ** (max_depth + 1)
+    assert (leaves == node_sums(table).advanced(tree).scores).all()
+    assert (leaves == leaf_of_each_row(table, grow(table, limits, look_ahead=True))).all()
 
 
 def test_histograms_of_blocks_add_up():
-    codes, residuals, bins = block(0, 500)
-
-    def sums(rows):
-        return histograms(codes[:, rows], np.arange(500)[rows] % 3, 3, residuals[rows], None, bins)
-
-    assert sums(slice(120)) + sums(slice(120, None)) == pytest.approx(sums(slice(None)))
+    table = sample(0, 500)
+    whole, first, second = (node_sums(part).histogram(ROOT, {}) for part in (table, table[:3], table[3:]))
+    assert all((merged == own).all() for merged, own in zip(first.merge(second), whole))
 
 
 @settings(deadline=None, derandomize=True)
 @given(SEEDS, st.sampled_from([0.1, 0.5, 0.9]))
 def test_a_quantile_step_minimises_the_pinball_loss_of_its_leaf(seed, quantile):
-    random = np.random.default_rng(seed)
-    labels, leaves = random.poisson(4, 60).astype(float), random.choice([0, 2], 60)
-    steps = QuantileLoss(quantile).steps(labels, np.zeros(60), leaves, 4)
+    labels, loss = np.random.default_rng(seed).poisson(4, 60).astype(float), QuantileLoss(quantile)
+    step = loss.step(loss.summarise(labels[:25], 0).merge(loss.summarise(labels[25:], 0)))
 
     def pinball(errors):
         return np.maximum(quantile * errors, (quantile - 1) * errors).sum()
 
-    assert steps[[1, 3]].tolist() == [0, 0]
-    for leaf in (0, 2):
-        own = labels[leaves == leaf]
-        assert pinball(own - steps[leaf]) == pytest.approx(min(pinball(own - step) for step in own))
+    assert pinball(labels - step) == pytest.approx(min(pinball(labels - other) for other in labels))

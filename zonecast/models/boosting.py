@@ -1,15 +1,14 @@
-"""One Poisson boosted-tree model, fitted across the whole cluster.
+"""The one trainer of all boosted-tree models (Friedman, 2001), for any number of models at once.
 
-Rows stay in cached blocks on the executors. A *pass* is one Spark job in which every block reports
-fixed-size sums, and splits and leaf values are chosen from their total. A pass per level of every
-tree would take thousands of jobs, so the work overlaps in two ways:
+Trees are fitted strictly one after another, and each searches all of its model's rows. Spark finds the
+bins and deals the rows into blocks of bounded size. Boosting then asks the blocks for sums by model and
+node, from which splits and leaf values follow. The sums are exact, so the trees are the same however
+the rows are dealt. Only the plan differs:
 
-* Trees are grown in *crops*. Each tree of a crop looks for splits in its own seeded random share
-  of the rows, as in stochastic gradient boosting (Friedman, 2002), so one scan serves them all.
-* Each pass starts a new crop and deepens every unfinished one by a level.
-
-Leaf values are always fitted on all rows, in tree order, against predictions that include every
-earlier tree. At a learning rate of 0.07, 300 trees of six levels take 36 passes.
+* Models of several blocks share *passes*. A pass is one Spark job in which the executors reduce the
+  histograms by model and node and choose the splits, and only those splits return.
+* A model of a single block has nothing to reduce. Its steps run beside that block, which saves several
+  thousand jobs, and any number of such models are fitted side by side.
 
 Blocks live in an RDD because they carry state from pass to pass, as MLlib's own trees do. A lost
 executor's blocks are rebuilt from the latest checkpoint.
@@ -17,215 +16,252 @@ executor's blocks are rebuilt from the latest checkpoint.
 
 import math
 import pickle
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import combinations
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonecast.models.losses import poisson_step
-from zonecast.models.trees import Bins, Forest, TreeModel, TreeSettings, encode, histograms
-from zonecast.sources.workspace import shared_folder, ship_package
-
-BLOCK_ROWS = 2**17
+from zonecast.models.blocks import Block, NodeSums
+from zonecast.models.losses import Loss
+from zonecast.models.trees import Bins, Growth, Nodes, Split, Sums, Tree, TreeModel, TreeSettings, best_split
+from zonecast.sources.workspace import MAX_BROADCAST_BYTES, deal, materialize, ship_package
 
-# A crop's trees all search the same residuals, so their learning rates together stay below one.
-_STEP_PER_CROP = 0.7
-_MAX_TREES_PER_CROP = 10
-_MIN_BLOCKS = 8
-_BLOCKS_PER_TASK = 32
-_PASSES_PER_CHECKPOINT = 10
-_REDUCE_FAN_IN = 32
-# Predictions are summed in whole multiples of this. Such sums are exact in any order, so the model
-# does not depend on partitioning or on retried tasks.
-_GRAIN = 2.0**-16
+BLOCK_ROWS = 2**19
 
+_FITTED = "model int, trees binary"
+_TREES_PER_CHECKPOINT = 10
+_REDUCE_FAN_IN = 64
 
-class _Block(NamedTuple):
-    """Some rows: their binned features, labels, hashes and log predictions so far."""
 
-    codes: np.ndarray
-    labels: np.ndarray
-    keys: np.ndarray
-    scores: np.ndarray
+class _Problem(NamedTuple):
+    """What is fixed about one model before it is fitted."""
 
+    bins: Bins
+    loss: Loss
+    settings: TreeSettings
 
-class _Crop(NamedTuple):
-    """Trees that grow together. The odd ``salt`` decides which of them each row serves."""
+    def split(self, histogram: Sums) -> Split | None:
+        return best_split(histogram, self.bins, self.settings.min_leaf_rows)
 
-    forest: Forest
-    salt: np.uint32
+    def step(self, summary: Sums) -> float:
+        return self.loss.step(summary)
 
 
-def fit_poisson_trees(
+def fit_trees(
     rows: DataFrame,
     label: str,
     features: Sequence[str],
     categorical: Sequence[str],
+    losses: Sequence[Loss],
     settings: TreeSettings,
     block_rows: int = BLOCK_ROWS,
-) -> TreeModel:
-    """Fit on all rows of a non-empty table without nulls. Negative labels count as 0.
+) -> DataFrame:
+    """Fit one model per number in the column ``model``, and return each with its saved ``trees``.
 
-    The table is read twice: once for the bins, and once to build the blocks.
+    Models take the ``losses`` in turn. The table has no nulls and is read more than once. Negative
+    labels count as 0, and categories are whole numbers from 0.
     """
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    numbers = (f"double({name}) AS {name}" for name in features)
+    table = rows.selectExpr("int(model) AS model", *numbers, f"double(greatest({label}, 0)) AS label")
+    is_category = np.isin(features, categorical)
+    outlines = materialize(_outlines(table, features, is_category, settings.max_bins))
+
+    def problem(outline: dict) -> _Problem:
+        sizes = np.array([feature["size"] for feature in outline["features"]])
+        cuts = [np.array(feature["cuts"]) for feature in outline["features"]]
+        return _Problem(Bins(sizes, is_category, cuts), losses[outline["model"] % len(losses)], settings)
+
+    def fit_beside_block(own_rows: pa.Table, own_outline: pa.Table) -> pa.Table:
+        own = problem(own_outline.to_pylist()[0])
+        block = _block(own_rows, features, own.bins)
+        return _boost({block.model: own}, _OneBlock(block, own), settings)
+
+    large = outlines.where(F.col("rows") > block_rows).collect()
+    small, count = ~F.col("model").isin([outline.model for outline in large]), outlines.count()
+    blocks = deal(table.where(small), "model", count).cogroup(deal(outlines.where(small), "model", count))
+    fitted = blocks.applyInArrow(fit_beside_block, _FITTED)
+    if large:
+        problems = {outline.model: problem(outline.asDict()) for outline in large}
+        with _ManyBlocks(_blocks(table, features, problems, large, block_rows), problems) as many:
+            fitted = fitted.union(spark.createDataFrame(_boost(problems, many, settings)))
+    return materialize(fitted)
+
+
+def with_prediction(
+    rows: DataFrame, model: TreeModel, features: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Add a model's ``pred`` from the named columns.
+
+    A model grows with its categories, so one above ``max_bytes`` is broadcast and applied in portions.
+    """
+    context = rows.sparkSession.sparkContext
     ship_package(rows.sparkSession)
-    table = rows.selectExpr(
-        *(f"double({name}) AS {name}" for name in features),
-        f"double(greatest({label}, 0)) AS label",
-        f"hash({settings.seed}, *) AS row_key",
-    )
-    *value_counts, (labels, counts) = _value_counts(table, [*features, "label"])
-    bins = Bins(value_counts, [name in categorical for name in features], settings.max_bins)
-    start = math.log(max(labels @ counts, _GRAIN) / counts.sum())
-    blocks = _blocks(table, features, bins, start, int(counts.sum()), block_rows)
-    return TreeModel(bins.cuts, start, _boost(blocks, bins, settings), log_link=True)
+    *earlier, last = model.portions(max_bytes)
+    scored = rows.withColumn("pred", F.lit(0.0))
+    for portion in earlier:
+        shared = context.broadcast(portion)
+        scored = materialize(scored.withColumn("pred", F.col("pred") + _score(shared, features)))
+        shared.destroy()
+    total = F.col("pred") + _score(context.broadcast(last), features)
+    return scored.withColumn("pred", F.exp(total) if model.log_link else total)
 
 
-def prediction(spark: SparkSession, model: TreeModel, features: Sequence[str]) -> Column:
-    """A model's prediction from the named columns. The model has a fixed size and is broadcast."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(model.to_bytes())
-
+def _score(model: Broadcast, features: Sequence[str]) -> Column:
     @F.pandas_udf("double")
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        trees = TreeModel.from_bytes(shared.value)
-        for batch in batches:
-            yield pd.Series(trees.predict(batch.to_numpy(float)))
-
-    return predict(F.struct(*features))
-
-
-def _value_counts(table: DataFrame, columns: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each column's sorted values with their exact counts. Three significant digits bound the list."""
-    counts = (
-        table.select(F.posexplode(F.array(*columns)))
-        .groupBy("pos", "col")
-        .count()
-        .groupBy("pos", F.expr("double(format_string('%.2e', col)) AS value"))
-        .agg(F.expr("sum(count) AS rows"))
-        .collect()
+    def score(batch: pd.DataFrame) -> pd.Series:
+        return pd.Series(model.value.scores(batch.to_numpy(float)))
+
+    return score(F.struct(*features))
+
+
+def _outlines(table: DataFrame, features: Sequence[str], is_category: np.ndarray, max_bins: int) -> DataFrame:
+    """Per ``model``: its ``rows``, and its ``features`` with their number of bins and their cuts.
+
+    Numbers get a bin per value or, if there are too many, equally filled bins from exact counts.
+    """
+    category = F.col("pos").isin(np.flatnonzero(is_category).tolist())
+    whole, in_order = "OVER (PARTITION BY model, pos)", "OVER (PARTITION BY model, pos ORDER BY value)"
+    filled = f"(2 * sum(rows) {in_order} - rows) * {max_bins} DIV (2 * sum(rows) {whole})"
+    return (
+        table.select("model", F.posexplode(F.array(*features)))
+        .groupBy("model", "pos", F.when(~category, F.col("col")).alias("value"))
+        .agg(F.expr("count(*) AS rows"), F.expr("max(col) AS highest"))
+        .withColumn("bin", F.expr(f"if(count(*) {whole} <= {max_bins}, row_number() {in_order}, {filled})"))
+        .withColumn("cut", F.expr(f"if(lead(bin) {in_order} > bin, (value + lead(value) {in_order}) / 2, NULL)"))
+        .groupBy("model", "pos")
+        .agg(
+            F.expr("sum(rows) AS rows"),
+            F.expr("sort_array(collect_list(cut)) AS cuts"),
+            F.when(category, F.max("highest").cast("long") + 2).otherwise(F.count("cut") + 1).alias("size"),
+        )
+        .groupBy(F.col("model").alias("model"))
+        .agg(F.expr("max(rows) AS rows"), F.expr("sort_array(collect_list(struct(pos, size, cuts))) AS features"))
     )
-    column, values, rows = (np.array(part) for part in zip(*sorted(counts)))
-    return [(values[column == index], rows[column == index]) for index in range(len(columns))]
+
+
+def _block(rows: pa.Table, features: Sequence[str], bins: Bins) -> Block:
+    columns = [rows[name].to_numpy() for name in features]
+    return Block.of(rows["model"][0].as_py(), bins, columns, rows["label"].to_numpy())
 
 
 def _blocks(
-    table: DataFrame, features: Sequence[str], bins: Bins, start: float, rows: int, block_rows: int
+    table: DataFrame, features: Sequence[str], problems: dict[int, _Problem], outlines: list[Row], block_rows: int
 ) -> RDD:
-    """Deal the rows by hash into blocks of even size, so that no zone makes a task heavier."""
-    full_blocks = rows / block_rows
-    count = math.ceil(max(full_blocks, _MIN_BLOCKS * min(full_blocks, 1)))
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, count), math.ceil(count / _BLOCKS_PER_TASK))
-
-    def pack(frame: pd.DataFrame) -> pd.DataFrame:
-        block = _Block(
-            codes=encode(bins.cuts, frame[list(features)].to_numpy(float)),
-            labels=frame["label"].to_numpy(float),
-            keys=frame["row_key"].to_numpy(np.int32).view(np.uint32),
-            scores=np.full(len(frame), start),
-        )
-        return pd.DataFrame({"block": [pickle.dumps(block)]})
-
-    packed = (
-        table.withColumn("block_no", F.expr(f"pmod(hash(row_key), {count})"))
-        .repartitionById(tasks, "block_no")
-        .groupBy("block_no")
-        .applyInPandas(pack, "block binary")
-    )
+    """Deal the models' rows by hash into blocks of even size, so that no zone makes a task heavier."""
+    cases, count = [], 0
+    for outline in outlines:
+        own, seed = math.ceil(outline.rows / block_rows), problems[outline.model].settings.seed
+        cases.append(f"WHEN {outline.model} THEN {count} + pmod(hash({seed}, *), {own})")
+        count += own
+
+    def pack(rows: pa.Table) -> pa.Table:
+        block = _block(rows, features, problems[rows["model"][0].as_py()].bins)
+        return pa.table({"block": [pickle.dumps(block)]})
+
+    numbered = table.selectExpr("*", f"CASE model {' '.join(cases)} END AS block_no").dropna(subset="block_no")
+    packed = deal(numbered, "block_no", count).applyInArrow(pack, "block binary")
     return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _crops(settings: TreeSettings) -> Iterator[_Crop]:
-    size = min(max(round(_STEP_PER_CROP / settings.learning_rate), 1), _MAX_TREES_PER_CROP)
-    random = np.random.default_rng(settings.seed)
-    for first in range(0, settings.trees, size):
-        salt = random.integers(2**32, dtype=np.uint32) | 1
-        yield _Crop(Forest(min(size, settings.trees - first)), salt)
-
-
-def _boost(blocks: RDD, bins: Bins, settings: TreeSettings) -> Forest:
-    waiting, growing, finished = deque(_crops(settings)), deque(), []
-    reduce_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REDUCE_FAN_IN)))
-    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        while waiting or growing:
-            if waiting:
-                growing.append(waiting.popleft())
-            fully_grown = len(growing[0].forest.features) == settings.depth
-            ripe = growing.popleft().forest if fully_grown else None
-            measure = partial(_measure, growing=list(growing), ripe=ripe, bins=bins)
-            totals = cached[-1].map(measure).treeReduce(_add, reduce_depth)
-            sums = [array.astype(float, copy=False) for array in totals]
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
-
-            for crop, histogram in zip(growing, sums):
-                crop.forest.deepen(histogram, bins, settings)
-            if ripe:
-                ripe.leaf_values = _leaf_values(*sums[len(growing) :], settings.learning_rate)
-                finished.append(ripe)
-                advanced = cached[-1].map(partial(_advance, forest=ripe))
-                cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
-                if len(finished) % _PASSES_PER_CHECKPOINT == 0:
-                    advanced.checkpoint()
-    finally:
-        for rdd in cached:
-            rdd.unpersist()
-    return Forest.join(finished)
-
-
-def _advance(block: _Block, forest: Forest) -> _Block:
-    return block._replace(scores=block.scores + forest.total(forest.leaves(block.codes)))
-
-
-def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    return [np.add(a, b, dtype=float) for a, b in zip(left, right)]
-
-
-def _measure(block: _Block, growing: list[_Crop], ripe: Forest | None, bins: Bins) -> list[np.ndarray]:
-    """One block's histograms for the growing crops, then its leaf sums for the ripe one."""
-    predicted = np.rint(np.exp(block.scores) / _GRAIN) * _GRAIN
-    residuals = block.labels - predicted
-    sums = []
-    for forest, salt in growing:
-        trees = ((block.keys * salt >> 16) * forest.size >> 16).astype(np.intp)
-        nodes = forest.descend(block.codes, trees)
-        node_count = forest.size << len(forest.features)
-        sums.append(histograms(block.codes, nodes, node_count, residuals, predicted, bins))
-    if ripe:
-        sums.extend(_leaf_sums(block, predicted, ripe))
-    return [array.astype(np.float32) for array in sums]
-
-
-def _leaf_sums(block: _Block, predicted: np.ndarray, forest: Forest) -> list[np.ndarray]:
-    """Observed and predicted totals per leaf, and the predicted total that two trees' leaves share."""
-    width = 1 << len(forest.features)
-    leaves = forest.leaves(block.codes).astype(np.min_scalar_type(width * width))
-    observed = [np.bincount(leaf, block.labels, width) for leaf in leaves]
-    expected = [np.bincount(leaf, predicted, width) for leaf in leaves]
-    shared = [
-        np.bincount(earlier * width + later, predicted, width * width).reshape(width, width)
-        for earlier, later in combinations(leaves, 2)
-    ]
-    return [np.array(sums) for sums in (observed, expected, shared)]
-
-
-def _leaf_values(observed: np.ndarray, expected: np.ndarray, shared: np.ndarray, rate: float) -> np.ndarray:
-    """Fit a crop's leaves tree by tree, carrying each tree's step into the totals of the later ones."""
-    overlaps = dict(zip(combinations(range(len(expected)), 2), shared))
-    values = np.zeros_like(expected)
-    for tree, before in enumerate(expected):
-        current = before.copy()
-        for earlier in range(tree):
-            current *= np.exp(values[earlier]) @ overlaps[earlier, tree] / np.maximum(before, _GRAIN)
-        values[tree] = rate * poisson_step(observed[tree], current)
-    return values.ravel()
+def _boost(problems: dict[int, _Problem], blocks: "_OneBlock | _ManyBlocks", settings: TreeSettings) -> pa.Table:
+    """Fit the models in step. Each starts with a tree of one leaf, which takes its full step."""
+    finished = {model: [] for model in problems}
+    for number in range(settings.trees + 1):
+        growths = {model: Growth(settings) for model in problems}
+        while number:
+            asked = {model: growth.unsearched(blocks.look_ahead) for model, growth in growths.items()}
+            if not any(nodes.wanted for nodes in asked.values()):
+                break
+            for (model, node), split in blocks.ask(asked, NodeSums.histogram, _Problem.split):
+                growths[model].searched[node] = split
+
+        leaves = {model: growth.leaves() for model, growth in growths.items()}
+        trees = {model: Tree(nodes.splits, {}) for model, nodes in leaves.items()}
+        for (model, leaf), step in blocks.ask(leaves, NodeSums.summary, _Problem.step):
+            trees[model].leaf_values[leaf] = step * settings.learning_rate if number else step
+        blocks.advance(trees)
+        for model, tree in trees.items():
+            finished[model].append(tree)
+
+    saved = [TreeModel.of(own.bins, own.loss.log_link, finished[model]).to_bytes() for model, own in problems.items()]
+    return pa.table({"model": pa.array(list(problems), pa.int32()), "trees": saved})
+
+
+class _OneBlock:
+    """A model's only block, asked within the task that holds it."""
+
+    look_ahead = False
+
+    def __init__(self, block: Block, problem: _Problem):
+        self._model, self._problem = block.model, problem
+        self._sums = NodeSums(block, problem.bins, problem.loss)
+
+    def ask(self, asked: dict[int, Nodes], measure: Callable, decide: Callable) -> list[tuple[tuple, Any]]:
+        """What ``decide`` makes of each wanted node's ``measure``, by model and node."""
+        splits, wanted = asked[self._model]
+        return [((self._model, node), decide(self._problem, measure(self._sums, node, splits))) for node in wanted]
+
+    def advance(self, trees: dict[int, Tree]) -> None:
+        """Add the finished tree to the scores."""
+        self._sums = NodeSums(self._sums.advanced(trees[self._model]), self._problem.bins, self._problem.loss)
+
+
+class _ManyBlocks:
+    """Blocks of any number of models, cached on the executors and asked by a Spark job."""
+
+    look_ahead = True
+
+    def __init__(self, blocks: RDD, problems: dict[int, _Problem]):
+        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        self._problems = problems
+        self._trees = 0
+
+    def __enter__(self) -> "_ManyBlocks":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for blocks in self._cached:
+            blocks.unpersist()
+
+    def ask(self, asked: dict[int, Nodes], measure: Callable, decide: Callable) -> list[tuple[tuple, Any]]:
+        """What ``decide`` makes of each wanted node's ``measure`` over all blocks, by model and node."""
+        problems, blocks = self._problems, self._cached[-1]
+
+        def measure_blocks(source: int, own: Iterator[Block]) -> Iterator[tuple]:
+            for block in own:
+                sums, (splits, wanted) = _node_sums(block, problems), asked[block.model]
+                yield from (((block.model, node, source), measure(sums, node, splits)) for node in wanted)
+
+        sums, sources = blocks.mapPartitionsWithIndex(measure_blocks), blocks.getNumPartitions()
+        while sources:
+            merged_sources = sums.map(lambda item: ((*item[0][:2], item[0][2] // _REDUCE_FAN_IN), item[1]))
+            sums = merged_sources.reduceByKey(Sums.merge, math.ceil(sources / 4))
+            sources = math.ceil(sources / _REDUCE_FAN_IN) if sources > _REDUCE_FAN_IN else 0
+        answers = sums.map(lambda item: (item[0][:2], decide(problems[item[0][0]], item[1]))).collect()
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        return answers
+
+    def advance(self, trees: dict[int, Tree]) -> None:
+        """Add each model's finished tree to its scores, as part of the next pass."""
+        advanced = self._cached[-1].map(partial(_advanced, problems=self._problems, trees=trees))
+        self._cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
+        self._trees += 1
+        if self._trees % _TREES_PER_CHECKPOINT == 0:
+            advanced.checkpoint()
+
+
+def _node_sums(block: Block, problems: dict[int, _Problem]) -> NodeSums:
+    return NodeSums(block, problems[block.model].bins, problems[block.model].loss)
+
+
+def _advanced(block: Block, problems: dict[int, _Problem], trees: dict[int, Tree]) -> Block:
+    return _node_sums(block, problems).advanced(trees[block.model])

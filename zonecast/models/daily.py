@@ -3,23 +3,23 @@
 A series has one row per day however many incidents it counts, so this work grows with the number
 of series and not with their size. Series of like volume form small *pools* that share their models,
 which lets a quiet zone borrow its peers' evidence; a series far busier than the rest stands alone.
-Every model is fitted by its own task and stays on the cluster as a row of a table.
+All models go through the one trainer in ``boosting``, and stay on the cluster as rows of a table.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import cycle
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from zonecast.functions.units import UNIT
+from zonecast.models.boosting import BLOCK_ROWS, fit_trees
 from zonecast.models.losses import Loss, PoissonLoss, QuantileLoss
-from zonecast.models.trees import Bins, Forest, NoTrainingRows, TreeModel, TreeSettings, encode, histograms
+from zonecast.models.trees import NoTrainingRows, TreeModel, TreeSettings
 from zonecast.operators.features import (
     CALENDAR_FEATURES,
     CALIBRATION_DAYS,
@@ -30,14 +30,11 @@ from zonecast.operators.features import (
     WARMUP_DAYS,
 )
 from zonecast.operators.ranking import with_group_position
-from zonecast.sources.workspace import broadcast_if_small, materialize, ship_package
+from zonecast.sources.workspace import broadcast_if_small, deal, ship_package
 
 DAILY_SETTINGS = TreeSettings(trees=400, learning_rate=0.05, max_leaves=31, min_leaf_rows=20)
 SERIES_PER_POOL = 32
 
-_TASKS_PER_CORE = 4
-_ROWS_PER_SHARE = 2**12
-
 
 @dataclass(frozen=True)
 class Target:
@@ -71,7 +68,7 @@ class DailyModels:
             values = days[inputs].to_numpy(float)
             return days.assign(**{output: model.predict(values) for output, model in models.items()})
 
-        return self._apply(features, features.columns, one_day_ahead)
+        return self._apply(features, features.columns, "event_date", one_day_ahead)
 
     def forecast(self, future: DataFrame) -> DataFrame:
         """Add every output to ``future_days`` that carry their calendar features.
@@ -94,10 +91,11 @@ class DailyModels:
                 results.append(step.drop(columns="history").assign(**outputs))
             return pd.concat(results)
 
-        return self._apply(future, [name for name in future.columns if name != "history"], day_by_day)
+        return self._apply(future, future.drop("history").columns, "origin", day_by_day)
 
-    def _apply(self, rows: DataFrame, kept: list[str], score: Callable) -> DataFrame:
-        """Bring each pool's rows and models together in one task."""
+    def _apply(self, rows: DataFrame, kept: list[str], day: str, score: Callable) -> DataFrame:
+        """Bring rows and models together. Where pools are few, each is shared out by series and ``day``."""
+        ship_package(rows.sparkSession)
         schema = StructType(
             [rows.schema[name] for name in kept] + [StructField(name, DoubleType()) for name in self.outputs]
         )
@@ -108,8 +106,11 @@ class DailyModels:
             models = dict(zip(fitted["output"], map(TreeModel.from_bytes, fitted["trees"])))
             return score(days, models)[schema.names]
 
-        days = _deal(rows.join(self.pools, UNIT), "pool", self.pool_count)
-        fitted = _deal(self.fitted, "pool", self.pool_count)
+        shares = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / self.pool_count)
+        own = F.expr(f"pool * {shares} + pmod(hash(level, unit, {day}), {shares})")
+        each = F.expr(f"explode(sequence(pool * {shares}, (pool + 1) * {shares} - 1))")
+        days = deal(rows.join(self.pools, UNIT).withColumn("share", own), "share", shares * self.pool_count)
+        fitted = deal(self.fitted.withColumn("share", each), "share", shares * self.pool_count)
         return days.cogroup(fitted).applyInPandas(score_pool, schema)
 
 
@@ -119,34 +120,23 @@ def fit_daily_models(
     settings: TreeSettings = DAILY_SETTINGS,
     without: Sequence[str] = (),
     series_per_pool: int = SERIES_PER_POOL,
+    block_rows: int = BLOCK_ROWS,
 ) -> DailyModels:
     """Fit the targets for every series of a daily feature table, optionally ``without`` some features."""
-    ship_package(features.sparkSession)
     inputs = [name for name in CALENDAR_FEATURES + HISTORY_FEATURES if name not in without]
     pools, pool_count = _pools(features, targets, series_per_pool)
-
-    def fit(days: pd.DataFrame) -> pd.DataFrame:
-        pool, index = divmod(int(days["task"].iloc[0]), len(targets))
-        target = targets[index]
-        days = days[days["split"].isin(target.splits)].sort_values([*UNIT, "event_date"])
-        model = _boost(days[inputs], days["n"].to_numpy(float).clip(min=0), target.loss, settings)
-        return pd.DataFrame({"pool": [pool], "output": [target.output], "trees": [model.to_bytes()]})
-
-    tasks = f"explode(sequence(pool * {len(targets)}, (pool + 1) * {len(targets)} - 1)) AS task"
-    copies = (
-        features.where("split != 'test'")
-        .join(pools, UNIT)
-        .selectExpr(*UNIT, "event_date", "split", "n", *inputs, tasks)
+    learners = (
+        F.when(F.col("split").isin(*target.splits), F.col("pool") * len(targets) + index)
+        for index, target in enumerate(targets)
     )
-    groups = _deal(copies, "task", pool_count * len(targets))
-    fitted = materialize(groups.applyInPandas(fit, "pool int, output string, trees binary"))
-    return DailyModels(pools, fitted, pool_count, inputs, [target.output for target in targets])
-
-
-def _deal(table: DataFrame, number: str, groups: int) -> GroupedData:
-    """Deal numbered groups out to tasks in turn. Hashing would let some tasks get several."""
-    tasks = min(groups, _TASKS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism)
-    return table.repartitionById(tasks, number).groupBy(number)
+    rows = features.join(pools, UNIT).withColumn("model", F.explode(F.array_compact(F.array(*learners))))
+    outputs, losses = [target.output for target in targets], [target.loss for target in targets]
+    fitted = fit_trees(rows, "n", inputs, ["dow"], losses, settings, block_rows).select(
+        F.expr(f"int(model DIV {len(targets)}) AS pool"),
+        F.get(F.lit(outputs), F.col("model") % len(targets)).alias("output"),
+        "trees",
+    )
+    return DailyModels(pools, fitted, pool_count, inputs, outputs)
 
 
 def _pools(features: DataFrame, targets: Sequence[Target], size: int) -> tuple[DataFrame, int]:
@@ -177,31 +167,3 @@ def _pools(features: DataFrame, targets: Sequence[Target], size: int) -> tuple[D
         pool_count += pools
     pool = f"int(CASE size_class {' '.join(cases)} END) AS pool"
     return broadcast_if_small(volumes.selectExpr(*UNIT, pool)), pool_count
-
-
-def _boost(inputs: pd.DataFrame, labels: np.ndarray, loss: Loss, settings: TreeSettings) -> TreeModel:
-    """Gradient boosting (Friedman, 2001 and 2002) on one pool.
-
-    A large pool's rows are dealt into seeded random shares, and the trees search them for splits
-    in turn. Leaf values are always fitted on all rows.
-    """
-    values = inputs.to_numpy(float)
-    value_counts = [np.unique(column, return_counts=True) for column in values.T]
-    bins = Bins(value_counts, inputs.columns == "dow", settings.max_bins)
-    codes = encode(bins.cuts, values)
-    shuffled = np.random.default_rng(settings.seed).permutation(len(labels))
-    shares = np.array_split(shuffled, math.ceil(len(labels) / _ROWS_PER_SHARE))
-
-    start = loss.start(labels)
-    scores = np.full(len(labels), start)
-    trees = [Forest(1) for _ in range(settings.trees)]
-    for tree, share in zip(trees, cycle(shares)):
-        searched, pulls = codes.take(share, axis=1), loss.pulls(labels[share], scores[share])
-        nodes = np.zeros(len(share), dtype=np.intp)
-        for level in range(settings.depth):
-            tree.deepen(histograms(searched, nodes, 1 << level, *pulls, bins), bins, settings)
-            nodes = tree.descend(searched, nodes, level)
-        leaves = tree.descend(codes, np.array(0))
-        tree.leaf_values = settings.learning_rate * loss.steps(labels, scores, leaves, 1 << settings.depth)
-        scores += tree.leaf_values[leaves]
-    return TreeModel(bins.cuts, start, Forest.join(trees), loss.log_link)

@@ -1,17 +1,21 @@
-"""What boosting minimises: where it starts, which way each row pulls, and how far a leaf steps."""
+"""What boosting minimises: which way each row pulls, and how far a leaf steps.
 
+A leaf's step is found from a summary of its rows, and the summaries of several blocks add up.
+"""
+
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
-from zonecast.models.trees import SMOOTHING
+from zonecast.models.trees import SMOOTHING, Sums
 
-_SMALLEST_RATE = 1e-6
+_GRAIN = 2.0**-16
 
 
-def poisson_step(observed: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-    """The change in log rate that brings a leaf's predicted total to its observed one."""
-    return np.log((observed + SMOOTHING) / (predicted + SMOOTHING))
+def in_grains(values: np.ndarray) -> np.ndarray:
+    """Round to a fixed point. Such values sum exactly in any order, so partitioning cannot change a fit."""
+    return np.rint(values / _GRAIN) * _GRAIN
 
 
 @dataclass(frozen=True)
@@ -20,18 +24,19 @@ class PoissonLoss:
 
     log_link = True
 
-    def start(self, labels: np.ndarray) -> float:
-        """The best constant score."""
-        return float(np.log(max(labels.mean(), _SMALLEST_RATE)))
-
     def pulls(self, labels: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's residual and weight: the loss's negative gradient and its curvature."""
-        rates = np.exp(scores)
+        rates = in_grains(np.exp(scores))
         return labels - rates, rates
 
-    def steps(self, labels: np.ndarray, scores: np.ndarray, leaves: np.ndarray, width: int) -> np.ndarray:
-        """The best change of score for each of ``width`` leaves."""
-        return poisson_step(np.bincount(leaves, labels, width), np.bincount(leaves, np.exp(scores), width))
+    def summarise(self, labels: np.ndarray, scores: np.ndarray) -> Sums:
+        """The observed and the predicted total."""
+        return Sums(np.zeros(1), np.array([[labels.sum()], [in_grains(np.exp(scores)).sum()]]))
+
+    def step(self, summary: Sums) -> float:
+        """The change in log rate that brings the predicted total to the observed one."""
+        observed, predicted = summary.values[:, 0]
+        return math.log((observed + SMOOTHING) / (predicted + SMOOTHING))
 
 
 @dataclass(frozen=True)
@@ -41,23 +46,20 @@ class QuantileLoss:
     quantile: float
     log_link = False
 
-    def start(self, labels: np.ndarray) -> float:
-        """The best constant score."""
-        return float(np.quantile(labels, self.quantile))
-
-    def pulls(self, labels: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, None]:
+    def pulls(self, labels: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's residual; all weigh the same. A tie pulls neither way, so zeros cannot stall a fit."""
-        return self.quantile * (labels > scores) - (1 - self.quantile) * (labels < scores), None
-
-    def steps(self, labels: np.ndarray, scores: np.ndarray, leaves: np.ndarray, width: int) -> np.ndarray:
-        """The best change of score for each of ``width`` leaves: the quantile of its errors."""
-        grouped = (labels - scores)[np.argsort(leaves.astype(np.min_scalar_type(width)), kind="stable")]
-        steps = np.zeros(width)
-        for leaf, errors in enumerate(np.split(grouped, np.bincount(leaves).cumsum()[:-1])):
-            if len(errors):
-                rank = int(self.quantile * len(errors))
-                steps[leaf] = np.partition(errors, rank)[rank]
-        return steps
+        residuals = self.quantile * (labels > scores) - (1 - self.quantile) * (labels < scores)
+        return in_grains(residuals), np.ones(len(labels))
+
+    def summarise(self, labels: np.ndarray, scores: np.ndarray) -> Sums:
+        """How often each error occurs."""
+        errors, counts = np.unique(labels - scores, return_counts=True)
+        return Sums(errors, counts[None])
+
+    def step(self, summary: Sums) -> float:
+        """The quantile of the errors."""
+        ranks = summary.values[0].cumsum()
+        return float(summary.keys[ranks.searchsorted(int(self.quantile * ranks[-1]), "right")])
 
 
 Loss = PoissonLoss | QuantileLoss

@@ -1,25 +1,27 @@
-"""Array steps of histogram trees, applied by Spark tasks to their own block of rows.
+"""Histogram trees: their settings, the choice of a split, best-first growth and the fitted model.
 
-MLlib's boosted trees have neither a Poisson nor a quantile loss, hence these helpers. A block is
-``codes[feature, row]``, each value replaced by its bin. Trees grow level by level, and the children
-of node ``i`` are ``2i`` and ``2i + 1``; a node that does not split sends all its rows to the first.
+MLlib's boosted trees have neither a Poisson nor a quantile loss, hence these. The root is node 1 and
+the children of node ``i`` are ``2i`` and ``2i + 1``. The second child is always the smaller one, so a
+category that a node has never seen follows the majority.
 """
 
+import heapq
 import io
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import cached_property, reduce
-from operator import iand
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-MAX_BINS = 256
+ROOT = 1
 # Added to a node's weight, so that nodes with next to no evidence stay cautious.
 SMOOTHING = 1.0
 
 _MIN_GAIN = 1e-9
-_CELLS_PER_STEP = 2**14
-_ROWS_WORTH_MASKS = 2**11
+_LEAF = -1
+_PATHS_AT_ONCE = 2**16
 
 
 class NoTrainingRows(ValueError):
@@ -28,229 +30,241 @@ class NoTrainingRows(ValueError):
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How many trees to boost, how far each one steps, and how large each may grow."""
+    """How many trees to boost, how far each one steps, and how large each may grow.
+
+    ``max_bins`` applies to numbers; a category has a bin per value, however many. The fit draws no
+    samples, so ``seed`` only decides which block a row is dealt to and never changes the model.
+    """
 
     trees: int
     learning_rate: float
     max_leaves: int
     min_leaf_rows: int
     seed: int = 42
-    max_bins: int = 64
+    max_bins: int = 255
+    max_depth: int | None = None
 
     def __post_init__(self):
-        if self.trees < 1 or self.max_leaves < 2 or not 2 <= self.max_bins <= MAX_BINS:
-            raise ValueError(f"need at least 1 tree, 2 leaves and 2 to {MAX_BINS} bins")
+        if self.trees < 1 or self.max_leaves < 2 or self.max_bins < 2:
+            raise ValueError("need at least 1 tree, 2 leaves and 2 bins")
         if not 0 < self.learning_rate <= 1:
             raise ValueError("the learning rate must be above 0 and at most 1")
 
-    @property
-    def depth(self) -> int:
-        """The number of levels that the leaves need."""
-        return (self.max_leaves - 1).bit_length()
-
 
+@dataclass(frozen=True)
 class Bins:
-    """Each feature's cut points. A category gets a bin per value, a number equally filled bins."""
-
-    def __init__(self, value_counts: Sequence[tuple], categorical: Sequence[bool], max_bins: int):
-        self.categorical = np.flatnonzero(categorical)
-        self.cuts = []
-        for (values, counts), is_category in zip(value_counts, categorical):
-            if is_category and len(values) > MAX_BINS:
-                raise ValueError(f"a categorical feature may have at most {MAX_BINS} values")
-            cuts = (values[:-1] + values[1:]) / 2
-            if not is_category and len(values) > max_bins:
-                bins = (2 * np.cumsum(counts) - counts) * max_bins // (2 * counts.sum())
-                cuts = cuts[np.diff(bins) > 0]
-            self.cuts.append(cuts)
-        self.sizes = np.array([len(cuts) + 1 for cuts in self.cuts])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-
-
-def encode(cuts: Sequence[np.ndarray], values: np.ndarray) -> np.ndarray:
-    """Turn ``values[row, feature]`` into ``codes[feature, row]``."""
-    return np.array([np.searchsorted(*pair) for pair in zip(cuts, values.T)], dtype=np.uint8)
-
-
-@dataclass
-class Forest:
-    """Trees of equal depth. Per level: each node's feature, and which of its bins go right."""
-
-    size: int
-    features: list[np.ndarray] = field(default_factory=list)
-    goes_right: list[np.ndarray] = field(default_factory=list)
-    leaf_values: np.ndarray | None = None
+    """Each feature's number of bins and, unless it is ``categorical``, the ``cuts`` between them.
 
-    @classmethod
-    def join(cls, forests: Sequence["Forest"]) -> "Forest":
-        """All the trees of several finished forests."""
-        return cls(
-            sum(forest.size for forest in forests),
-            [np.concatenate(level) for level in zip(*(forest.features for forest in forests))],
-            [np.concatenate(level) for level in zip(*(forest.goes_right for forest in forests))],
-            np.concatenate([forest.leaf_values for forest in forests]),
-        )
-
-    def descend(self, codes: np.ndarray, nodes: np.ndarray, level: int = 0) -> np.ndarray:
-        """Move each row from its node at ``level`` to the deepest level grown so far."""
-        rows = np.arange(codes.shape[1])
-        for features, goes_right in zip(self.features[level:], self.goes_right[level:]):
-            code = codes.take((features * len(rows)).take(nodes, mode="wrap") + rows, mode="wrap")
-            nodes = 2 * nodes + goes_right.take(nodes * MAX_BINS + code, mode="wrap")
-        return nodes
+    Categories are whole numbers from 0. Their last bin stands for every unknown or missing value.
+    """
 
-    def leaves(self, codes: np.ndarray) -> np.ndarray:
-        """Every row's leaf in every fully grown tree, as ``[tree, row]``, counted within the tree."""
-        width, rows = 1 << len(self.features), codes.shape[1]
-        if width > 64 or rows < _ROWS_WORTH_MASKS:
-            return self.descend(codes, np.arange(self.size)[:, None]) % width
-        leaves = np.empty((self.size, rows), dtype=np.uint8)
-        step = max(1, _CELLS_PER_STEP // self.size)
-        for first in range(0, rows, step):
-            part = slice(first, first + step)
-            allowed = (mask.take(code, axis=0) for mask, code in zip(self._masks, codes[:, part]))
-            leaves[:, part] = np.bitwise_count(reduce(iand, allowed) - 1).T
-        return leaves
+    sizes: np.ndarray
+    categorical: np.ndarray
+    cuts: Sequence[np.ndarray]
 
     @cached_property
-    def _masks(self) -> np.ndarray:
-        """``[feature, bin, tree]``: one bit for each leaf that a row in that bin can reach.
+    def starts(self) -> np.ndarray:
+        """Where each feature's bins start when all are numbered through."""
+        return np.cumsum(self.sizes) - self.sizes
 
-        A row's masks share exactly one bit, which is found far quicker than by descending the
-        tree (Lucchese et al., 2015).
-        """
-        width, trees = 1 << len(self.features), np.arange(self.size)
-        used = max(features.max() for features in self.features) + 1
-        masks = np.full((used, MAX_BINS, self.size), 2**width - 1, dtype=np.uint64)
-        for level, (features, goes_right) in enumerate(zip(self.features, self.goes_right)):
-            half = width >> (level + 1)
-            for node in range(1 << level):
-                own = slice(node, None, 1 << level)
-                left = np.uint64((2**half - 1) << (2 * half * node))
-                masks[features[own], :, trees] &= ~np.where(goes_right[own], left, left << half)
-        return masks
-
-    def total(self, leaves: np.ndarray) -> np.ndarray:
-        """The sum of each row's leaf values over all trees."""
-        return sum(values.take(leaf) for values, leaf in zip(self.leaf_values.reshape(self.size, -1), leaves))
-
-    def deepen(self, sums: np.ndarray, bins: Bins, settings: TreeSettings) -> None:
-        """Add a level, splitting each deepest node where its ``histograms`` gain the most."""
-        sums, place = _in_split_order(sums, bins)
-        whole = sums[:, :, : bins.sizes[0]].sum(axis=2, keepdims=True)
-        # Every feature's bins add up to the whole node, so this restarts the running sum.
-        sums[:, :, bins.starts[1:]] -= whole
-        left = sums.cumsum(axis=2)
-        right = whole - left
-        gains = _merit(left) + _merit(right) - _merit(whole)
-        gains[np.minimum(left[0], right[0]) < max(settings.min_leaf_rows, 1)] = 0
-        best = gains.argmax(axis=1)
-        splits = self._affordable(gains.max(axis=1), settings.max_leaves)
-
-        features = bins.owner[best]
-        node, flat_bin = np.nonzero(
-            (bins.owner == features[:, None]) & (place > best[:, None]) & splits[:, None]
-        )
-        goes_right = np.zeros((len(best), MAX_BINS), dtype=bool)
-        goes_right[node, flat_bin - bins.starts[features[node]]] = True
-        self.features.append(features)
-        self.goes_right.append(goes_right)
-
-    def leaf_counts(self) -> np.ndarray:
-        """The number of leaves of each tree."""
-        splits = (level.any(axis=1).reshape(self.size, -1).sum(axis=1) for level in self.goes_right)
-        return sum(splits, np.ones(self.size, dtype=int))
-
-    def _affordable(self, gains: np.ndarray, max_leaves: int) -> np.ndarray:
-        """Which nodes split: those that gain, the best first, while their tree has leaves to spare."""
-        if 2 * len(gains) <= max_leaves * self.size:
-            return gains > _MIN_GAIN
-        ranks = np.argsort(-gains.reshape(self.size, -1), axis=1, kind="stable").argsort(axis=1)
-        return (gains > _MIN_GAIN) & (ranks < (max_leaves - self.leaf_counts())[:, None]).ravel()
-
-
-def _in_split_order(sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
-    """Sort each node's categories by mean residual, so that the best split is a cut (Fisher, 1958).
-
-    Returns the reordered histograms, and the place that each bin has in them.
+    def encode(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """Turn one array of values per feature into ``codes[row, feature]``."""
+        codes = np.empty((len(columns[0]), len(self.sizes)), np.int32)
+        for feature, (values, size) in enumerate(zip(columns, self.sizes)):
+            if self.categorical[feature]:
+                codes[:, feature] = np.where((values >= 0) & (values < size), values, size - 1)
+            else:
+                codes[:, feature] = np.searchsorted(self.cuts[feature], values)
+        return codes
+
+
+class Sums(NamedTuple):
+    """A sparse table: ``values[measure, i]`` belongs to the ``i``-th of the sorted ``keys``."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def merge(self, other: "Sums") -> "Sums":
+        """The table of both tables' rows together."""
+        keys, places = np.unique(np.concatenate([self.keys, other.keys]), return_inverse=True)
+        measures = np.concatenate([self.values, other.values], axis=1)
+        return Sums(keys, np.array([np.bincount(places, measure, len(keys)) for measure in measures]))
+
+
+class Split(NamedTuple):
+    """``mask`` has a bit for each bin of the ``feature``, set if its rows go to the second child."""
+
+    gain: float
+    feature: int
+    mask: np.ndarray
+
+
+class Nodes(NamedTuple):
+    """Some ``wanted`` nodes of a tree, and the ``splits`` that lead rows to them."""
+
+    splits: dict[int, Split]
+    wanted: list[int]
+
+
+class Tree(NamedTuple):
+    """A finished tree."""
+
+    splits: dict[int, Split]
+    leaf_values: dict[int, float]
+
+
+def best_split(histogram: Sums, bins: Bins, min_leaf_rows: int) -> Split | None:
+    """The split that gains most, given a node's rows, residuals and weights by bin of every feature.
+
+    Categories are sorted by mean residual, so that the best subset of them is a cut (Fisher, 1958).
     """
-    sums = sums.copy()
-    place = np.tile(np.arange(sums.shape[2]), (sums.shape[1], 1))
-    for feature in bins.categorical:
-        own = slice(bins.starts[feature], bins.starts[feature] + bins.sizes[feature])
-        order = np.argsort(sums[1, :, own] / (sums[2, :, own] + SMOOTHING), axis=1, kind="stable")
-        sums[:, :, own] = np.take_along_axis(sums[:, :, own], order[None], axis=2)
-        place[:, own] = np.argsort(order, axis=1) + own.start
-    return sums, place
+    keys, sums = histogram
+    features = bins.starts.searchsorted(keys, "right") - 1
+    order = np.lexsort((bins.categorical[features] * sums[1] / (sums[2] + SMOOTHING), features))
+    running = sums.take(order, axis=1).cumsum(axis=1)
+    # Every feature's bins add up to the whole node.
+    whole = running[:, -1:] / len(bins.sizes)
+    below = running - features * whole
+    above = whole - below
+    merits = (_merit(below) + _merit(above)) * (np.minimum(below[0], above[0]) >= max(min_leaf_rows, 1))
+    best = merits.argmax()
+    gain = merits.item(best) - _merit(whole).item()
+    if gain <= _MIN_GAIN:
+        return None
+
+    feature = features.item(best)
+    codes, fewer_above = keys[order] - bins.starts[feature], above[0, best] <= below[0, best]
+    if bins.categorical[feature]:
+        first, stop = features.searchsorted([feature, feature + 1])
+        second = np.zeros(bins.sizes[feature], bool)
+        second[codes[best + 1 : stop] if fewer_above else codes[first : best + 1]] = True
+    else:
+        second = (np.arange(bins.sizes[feature]) > codes[best]) == fewer_above
+    return Split(gain, feature, np.packbits(second, bitorder="little"))
 
 
 def _merit(sums: np.ndarray) -> np.ndarray:
     """How much one step for these rows would lower the loss, to second order."""
-    _, residuals, weights = sums
-    return residuals**2 / (np.maximum(weights, 0) + SMOOTHING)
+    return sums[1] * sums[1] / (sums[2] + SMOOTHING)
 
 
-def histograms(
-    codes: np.ndarray,
-    nodes: np.ndarray,
-    node_count: int,
-    residuals: np.ndarray,
-    weights: np.ndarray | None,
-    bins: Bins,
-) -> np.ndarray:
-    """Rows, residuals and weights (1 each if None) summed as ``[3, node, bin of any feature]``.
+def is_set(mask: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Look up bits of a packed mask."""
+    return (mask.take(bits >> 3, mode="clip") >> (bits & 7) & 1).astype(bool)
 
-    Histograms of different blocks add up to those of their union.
-    """
-    sums = np.empty((3, node_count, len(bins.owner)))
-    summed = (None, residuals) if weights is None else (None, residuals, weights)
-    for column, start, size in zip(codes, bins.starts, bins.sizes):
-        cells = nodes * size + column
-        for totals, values in zip(sums, summed):
-            counted = np.bincount(cells, values, node_count * size)
-            totals[:, start : start + size] = counted.reshape(node_count, size)
-    if weights is None:
-        sums[2] = sums[0]
-    return sums
+
+class Growth:
+    """One tree as it grows best-first: the leaf that gains most always splits next."""
+
+    def __init__(self, settings: TreeSettings):
+        self.settings = settings
+        self.searched: dict[int, Split | None] = {}
+
+    def unsearched(self, look_ahead: bool) -> Nodes:
+        """The nodes whose best split is needed next; none once the tree is settled.
+
+        With ``look_ahead`` these include all that may be needed as far as is known yet. That gives the
+        same tree in one step per level instead of one per leaf.
+        """
+        splits, wanted = {}, [] if self.searched else [ROOT]
+        for node in self._split_order():
+            splits[node] = self.searched[node]
+            if len(splits) + 1 < self.settings.max_leaves and node.bit_length() != self.settings.max_depth:
+                wanted += [child for child in (2 * node + 1, 2 * node) if child not in self.searched]
+            if wanted and not look_ahead:
+                break
+        return Nodes(splits, wanted)
+
+    def leaves(self) -> Nodes:
+        """The leaves of the settled tree."""
+        splits = {node: self.searched[node] for node in self._split_order()}
+        nodes = [ROOT, *(2 * node + side for node in splits for side in (0, 1))]
+        return Nodes(splits, [node for node in nodes if node not in splits])
+
+    def _split_order(self) -> Iterator[int]:
+        waiting, new = [], (ROOT,)
+        for _ in range(self.settings.max_leaves - 1):
+            for node in new:
+                if split := self.searched.get(node):
+                    heapq.heappush(waiting, (-split.gain, node))
+            if not waiting:
+                return
+            _, node = heapq.heappop(waiting)
+            yield node
+            new = 2 * node, 2 * node + 1
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted model. Its size depends on the settings alone, never on the data."""
+    """A fitted model as flat arrays over the nodes of all trees. The first tree is the constant start."""
 
-    cuts: list[np.ndarray]
-    start: float
-    forest: Forest
+    bins: Bins
     log_link: bool
+    roots: np.ndarray
+    features: np.ndarray
+    first_children: np.ndarray
+    values: np.ndarray
+    mask_starts: np.ndarray
+    masks: np.ndarray
+
+    @classmethod
+    def of(cls, bins: Bins, log_link: bool, trees: Sequence[Tree]) -> "TreeModel":
+        """Lay out finished trees, each level by level."""
+        roots, nodes, masks = [], [], []
+        for splits, leaf_values in trees:
+            roots.append(len(nodes))
+            places = {node: place for place, node in enumerate(sorted([*splits, *leaf_values]), len(nodes))}
+            for node in places:
+                split = splits.get(node)
+                nodes.append((split.feature, places[2 * node], 0.0) if split else (_LEAF, 0, leaf_values[node]))
+                masks.append(split.mask if split else np.empty(0, np.uint8))
+        mask_starts = np.cumsum([0, *map(len, masks)])
+        return cls(bins, log_link, *map(np.array, (roots, *zip(*nodes))), mask_starts, np.concatenate(masks))
+
+    def leaves(self, codes: np.ndarray) -> np.ndarray:
+        """Every row's leaf in every tree, as ``[row, tree]``."""
+        nodes, flat_codes = np.tile(self.roots, len(codes)), codes.ravel()
+        moving = np.arange(len(nodes))
+        while len(moving := moving[self.features[nodes[moving]] != _LEAF]):
+            at = nodes[moving]
+            code = flat_codes[moving // len(self.roots) * codes.shape[1] + self.features[at]]
+            nodes[moving] = self.first_children[at] + is_set(self.masks, 8 * self.mask_starts[at] + code)
+        return nodes.reshape(len(codes), len(self.roots))
+
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        """The summed leaf values for ``values[row, feature]``."""
+        parts = np.array_split(self.bins.encode(values.T), 1 + len(values) * len(self.roots) // _PATHS_AT_ONCE)
+        return np.concatenate([self.values[self.leaves(codes)].sum(axis=1) for codes in parts])
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         """Predictions for ``values[row, feature]``."""
-        scores = self.start + self.forest.total(self.forest.leaves(encode(self.cuts, values)))
-        return np.exp(scores) if self.log_link else scores
+        return np.exp(self.scores(values)) if self.log_link else self.scores(values)
+
+    def portions(self, mask_bytes: int) -> list["TreeModel"]:
+        """Runs of trees whose scores add up to this model's, each with about ``mask_bytes`` of masks."""
+        bounds = self.mask_starts[[*self.roots, -1]]
+        firsts = np.flatnonzero(np.diff(bounds[:-1] // mask_bytes, prepend=-1))
+        return [
+            replace(
+                self,
+                roots=self.roots[first:stop],
+                mask_starts=self.mask_starts - bounds[first],
+                masks=self.masks[bounds[first] : bounds[stop]],
+            )
+            for first, stop in pairwise([*firsts, len(self.roots)])
+        ]
 
     def to_bytes(self) -> bytes:
         """The model as a NumPy archive."""
-        forest, content = self.forest, io.BytesIO()
-        np.savez_compressed(
-            content,
-            *self.cuts,
-            *forest.features,
-            *(np.packbits(level, axis=1) for level in forest.goes_right),
-            shape=[len(self.cuts), len(forest.features)],
-            leaf_values=forest.leaf_values,
-            start=self.start,
-            log_link=self.log_link,
-        )
+        content, bins = io.BytesIO(), self.bins
+        arrays = {field.name: getattr(self, field.name) for field in fields(self)[1:]}
+        np.savez_compressed(content, *bins.cuts, sizes=bins.sizes, categorical=bins.categorical, **arrays)
         return content.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "TreeModel":
         """Load what ``to_bytes`` saved."""
         with np.load(io.BytesIO(content)) as saved:
-            width, depth = saved["shape"]
-            arrays = [saved[f"arr_{index}"] for index in range(width + 2 * depth)]
-            features = arrays[width : width + depth]
-            goes_right = [np.unpackbits(level, axis=1).view(bool) for level in arrays[width + depth :]]
-            forest = Forest(len(features[0]), features, goes_right, saved["leaf_values"])
-            return cls(arrays[:width], float(saved["start"]), forest, bool(saved["log_link"]))
+            cuts = [saved[f"arr_{feature}"] for feature in range(len(saved["sizes"]))]
+            bins = Bins(saved["sizes"], saved["categorical"], cuts)
+            return cls(bins, bool(saved["log_link"]), *(saved[field.name] for field in fields(cls)[2:]))

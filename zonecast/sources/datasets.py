@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonecast.sources.tables import REPORT_SCHEMA
-from zonecast.sources.workspace import new_folder
+from zonecast.sources.workspace import materialize, new_folder
 
 PART = "part"
 
@@ -60,27 +60,32 @@ class Dataset:
 
 @dataclass(frozen=True)
 class FeatureLayer(Dataset):
-    """A map layer as newline-delimited GeoJSON: one Feature per line, so it splits like any table.
+    """A map layer as GeoJSON sheets: each file is one FeatureCollection of about ``sheet_bytes``.
 
     The last column is ``geometry``, as GeoJSON text. ``properties`` names the others in the files.
     """
 
     properties: tuple[str, ...] = ()
+    sheet_bytes: int = 16 * 2**20
 
     def write(self, table: DataFrame, path: str) -> None:
-        """Write one Feature per row. The geometry is passed through as text and so stays unchanged."""
+        """Write at least one sheet. The geometry is passed through as text and so stays unchanged."""
         pairs = ", ".join(f"'{name}', {column}" for name, column in zip(self.properties, self.columns))
         properties = f"to_json(named_struct({pairs}), map('ignoreNullFields', 'false'))"
         template = '{"type":"Feature","properties":%s,"geometry":%s}'
-        table.select(F.format_string(template, F.expr(properties), "geometry")).write.text(path)
+        features = materialize(table.select(F.format_string(template, F.expr(properties), "geometry").alias("text")))
+        size = features.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+        sheet = [F.pmod(F.hash("text"), F.lit(1 + size // self.sheet_bytes)).alias("sheet")] if size else []
+        members = F.array_join(F.sort_array(F.collect_list("text")), ",")
+        sheets = features.groupBy(*sheet).agg(F.format_string('{"type":"FeatureCollection","features":[%s]}', members))
+        sheets.drop("sheet").write.option("maxRecordsPerFile", 1).text(path)
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Read the features back into rows."""
         fields = dict(zip(self.properties, StructType.fromDDL(self.schema)))
         properties = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in fields.items())
-        features = spark.read.json(
-            list(paths), f"properties struct<{properties}>, geometry string", mode="FAILFAST"
-        )
+        schema = f"features array<struct<properties struct<{properties}>, geometry string>>"
+        features = spark.read.json(list(paths), schema, mode="FAILFAST").select(F.inline("features"))
         columns = (f"properties.{name} AS {field.name}" for name, field in fields.items())
         return features.selectExpr(*columns, "geometry")
 
@@ -106,6 +111,7 @@ INCIDENTS = Dataset(
     " subcategory string, weapon string, motorbike string, zone_name string, district int,"
     " lat double, lon double, qty bigint",
 )
+UNUSABLE_REPORTS = replace(INCIDENTS, name="unusable_reports")
 REJECTED_REPORTS = Dataset("rejected_reports", f"{REPORT_SCHEMA}, reasons array<string>")
 SLOT_COUNTS = Dataset("slot_counts", f"week_start date, {_SLOT}, n bigint")
 DAILY_TOTALS = Dataset("daily_totals", "event_date date, n bigint", "csv")
@@ -162,7 +168,7 @@ METRICS = Dataset(
 )
 SLOT_MODEL = Dataset("slot_model", "inputs array<string>, trees binary")
 DAILY_MODELS = Dataset("daily_models", "pool int, output string, inputs array<string>, trees binary")
-ZONE_CODES = Dataset("zone_codes", "zone_name string, zone_code int, zone_group int")
+ZONE_CODES = Dataset("zone_codes", "zone_name string, zone_code int")
 RUN = Dataset(
     "run",
     "generated_on date, data_from date, data_to date, forecast_week date,"
@@ -175,6 +181,32 @@ PEAK_RANKING = Dataset(
     " band_label string, expected double, expected_per_km2 double, risk int, forecast_week date",
     "json",
 )
+MAP_VIEWS = Dataset(
+    "map_views",
+    "level string, unit string, category string, dow int, band int, has_forecast boolean, on_map boolean,"
+    " expected double, density double, count_cap double, density_cap double, count_shade double,"
+    " density_shade double, heat double, forecast_week date",
+)
+FOOTPRINTS = Dataset(
+    "footprints",
+    "level string, unit string, dow int, band int, expected double, heat double, forecast_week date",
+)
+TIMELINE = Dataset(
+    "timeline",
+    "event_date date, kind string, observed bigint, forecast double, p10 double, p90 double",
+    "json",
+)
+SCORED_FORECASTS = Dataset(
+    "scored_forecasts",
+    "level string, unit string, event_date date, band_label string, actual bigint, baseline double,"
+    " forecast double, residual double, p10 double, p90 double, covered boolean, forecast_week date",
+)
+FORECAST_ERRORS = Dataset(
+    "forecast_errors",
+    "level string, forecast_week date, baseline_mae double, baseline_rmse double, model_mae double,"
+    " model_rmse double, mae_gain_pct double, rmse_gain_pct double, coverage_pct double",
+    "json",
+)
 HOTSPOT_LAYER = FeatureLayer(
     "hotspot_layer",
     "zone_name string, cluster_no int, locations bigint, incident_rows bigint, n bigint,"

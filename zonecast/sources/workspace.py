@@ -1,19 +1,22 @@
 """Working storage that outlives any executor: the shared folder in ``spark.checkpoint.dir``."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import threading
 import uuid
 import zipfile
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.sources.files import Files
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_TASKS_PER_CORE = 4
 _ARCHIVE = "zonecast-modules.zip"
 _SHIPPING = threading.Lock()
 
@@ -21,7 +24,8 @@ _SHIPPING = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder, made ready for checkpoints.
 
-    Only a local session may fall back to a temporary folder, since no other machine needs it.
+    Only a local session may fall back to a temporary folder, since no other machine needs it. That
+    folder is removed when the program ends.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -30,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="zonecast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not current:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -67,6 +72,12 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(int(partitions or spark.sparkContext.defaultParallelism), *keys)
 
 
+def deal(table: DataFrame, number: str, groups: int) -> GroupedData:
+    """Deal numbered groups out to tasks in turn. Hashing would let some tasks get several."""
+    tasks = min(groups, _TASKS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism)
+    return table.repartitionById(max(tasks, 1), number).groupBy(number)
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan by ``key`` if it is so small that it would keep most cores idle.
 
