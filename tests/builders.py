@@ -175,6 +175,7 @@ def write_city(folder: Path, records: list[dict], reissues: list[dict]) -> str:
     contents = {
         "incident_reports": records,
         "incident_reissues": reissues,
+        "outskirt_reports": records[::3],
         "incident_csv_files": [
             (number, "same.csv", 2022 + number % 3, text) for number, text in enumerate(files)
         ],

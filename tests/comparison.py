@@ -36,9 +36,10 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in flat])
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> int:
+def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir: str) -> int:
     """Check that a result has the statement's columns and rows, and return the number of rows."""
-    ours, theirs = result.toArrow(), run_statement(name, data_dir)
+    ours = result.toArrow() if isinstance(result, DataFrame) else result
+    theirs = run_statement(name, data_dir)
     assert ours.column_names == theirs.column_names
     assert ours.num_rows == theirs.num_rows, f"{ours.num_rows} rows instead of {theirs.num_rows}"
     ours, theirs = _in_order(ours), _in_order(theirs)

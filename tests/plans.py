@@ -18,26 +18,30 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable(table: DataFrame) -> None:
+def assert_scalable(table: DataFrame) -> str:
     plan = physical_plan(table)
     for fault, pattern in _UNSCALABLE.items():
         assert not re.search(pattern, plan), f"the plan has {fault}:\n{plan}"
+    return plan
 
 
 @contextlib.contextmanager
 def checking_every_step():
-    """Check each table that is checkpointed or saved in the block, which a final plan no longer shows."""
-    checkpoint, save = ClassicDataFrame.checkpoint, DataFrameWriter.save
+    """Check each table that is checkpointed or saved in the block, which a final plan no longer shows.
+
+    Yields the list of their plans.
+    """
+    checkpoint, save, plans = ClassicDataFrame.checkpoint, DataFrameWriter.save, []
 
     def checked_checkpoint(table):
-        assert_scalable(table)
+        plans.append(assert_scalable(table))
         return checkpoint(table)
 
     def checked_save(writer, *arguments, **options):
-        assert_scalable(writer._df)
+        plans.append(assert_scalable(writer._df))
         return save(writer, *arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ClassicDataFrame, "checkpoint", checked_checkpoint)
         patch.setattr(DataFrameWriter, "save", checked_save)
-        yield
+        yield plans

@@ -47,6 +47,15 @@ def test_the_quality_stream_watches_plain_csv_files(spark, tmp_path):
     ]
 
 
+def test_the_quality_stream_counts_empty_and_hidden_files_once(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, text in {"empty_2023.csv": "", "_north_2024.csv": "barrio\nA\n", "_SUCCESS": ""}.items():
+        (tmp_path / "inbox" / name).write_text(text)
+        assert cli.main(["stream", "quality", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"]) == 0
+    counters = Store(spark, f"{tmp_path}/out").read(datasets.YEARLY_QUALITY)
+    assert rows(counters, "source_year", "files", "total_rows") == [(2023, 1, 0), (2024, 1, 1)]
+
+
 def test_a_query_is_written_whole(spark, data_root, tmp_path):
     arguments = ["query", "rejected_reports", "--data", f"{data_root}/sf0.001", "--output", f"{tmp_path}/out"]
     assert cli.main(arguments) == 0

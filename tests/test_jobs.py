@@ -11,18 +11,22 @@ from tests.builders import (
     day,
     holidays,
     messy_reports,
+    report,
     report_file,
+    reports,
     rows,
     week,
     write_city,
 )
 from tests.comparison import assert_matches_statement, run_statement
+from tests.plans import checking_every_step
 from zonecast import cli
 from zonecast.functions.units import SLOT, city_unit
 from zonecast.models.trees import NoTrainingRows, TreeSettings
 from zonecast.operators import features, forecasting, records, series
 from zonecast.operators.span import DateSpan
 from zonecast.plans import briefing, bundle, prepare, publish
+from zonecast.queries import jobs
 from zonecast.sources import datasets, spreadsheets
 from zonecast.sources.store import Store
 
@@ -83,6 +87,8 @@ def test_published_metrics_forecast_and_alerts(city, published):
     errors = run_statement("error_metrics", city).to_pandas().set_index("level").loc["city"]
     assert (slot.baseline_mae, slot.baseline_rmse, slot.coverage_pct) == (errors["mae"], errors["rmse"], None)
     assert 0 <= daily.coverage_pct <= 100
+    directions = run_statement("top_alerts", city)["direction"].to_pylist()
+    assert (slot.rising_alerts, daily.falling_alerts) == (directions.count("rising"), directions.count("falling"))
     assert daily.data.total_rows == 4020
     flagged = published.read(datasets.FORECAST).where("is_holiday + is_holiday_eve > 0")
     assert rows(flagged, "horizon") == [(1,), (2,)]
@@ -128,6 +134,59 @@ def test_a_snapshot_shows_the_published_forecast(spark, prepared, published, tmp
     assert rows(zones.where("NOT has_forecast"), "unit", "map_value") == [("PARQUE", 0)]
 
 
+def test_map_views_and_the_timeline_come_from_the_published_forecast(spark, prepared, published, tmp_path):
+    folders = ["--prepared", prepared.folder, "--output", str(tmp_path)]
+    assert cli.main(["views", "--published", f"{tmp_path}/nothing", *folders]) == 1
+    assert cli.main(["views", "--published", published.folder, *folders]) == 0
+    shown = Store(spark, str(tmp_path))
+    overall = shown.read(datasets.MAP_VIEWS).where("category = 'Todos' AND has_forecast")
+    assert rows(overall.where("level = 'zone'"), "unit", "dow", "band", "forecast_week", "expected") == rows(
+        published.read(datasets.SLOT_FORECAST), *SLOT, "week_start", "expected"
+    )
+    assert rows(shown.read(datasets.FOOTPRINTS)) == rows(overall, *datasets.FOOTPRINTS.columns)
+    timeline = rows(shown.read(datasets.TIMELINE), "event_date", "observed", "forecast")
+    assert [row[:2] for row in timeline[:60]] == rows(published.read(datasets.HISTORY))
+    assert [row[::2] for row in timeline[60:]] == rows(published.read(datasets.FORECAST), "event_date", "pred")
+
+
+def test_the_scorecard_sets_forecasts_and_baselines_beside_the_new_counts(spark, city, prepared, published, tmp_path):
+    # The download replaces the source year 2024, and so all that was known of the forecast week.
+    newer = [("NORTE", 294, 3), ("NORTE", 294, 3), ("ELSEWHERE", 300, 2), ("NORTE", 302, 5)]
+    download = reports(spark, [report(barrio=zone, fecha=day(number), cantidad=n) for zone, number, n in newer])
+    download.write.parquet(f"{tmp_path}/download")
+    folders = ["--published", published.folder, "--prepared", prepared.folder, "--output", f"{tmp_path}/out"]
+    inputs = ["--reports", f"{city}/incident_reports.parquet", "--download", f"{tmp_path}/download"]
+    assert cli.main(["score", *folders, *inputs]) == 0
+
+    store = Store(spark, f"{tmp_path}/out")
+    scored = store.read(datasets.SCORED_FORECASTS)
+    assert rows(scored.where("actual != 0"), "level", "unit", "event_date", "band_label", "actual") == [
+        ("city", "ALL", day(300), "00-24", 2),
+        ("city", "ALL", day(302), "00-24", 5),
+        ("district", "1", day(294), "00-04", 6),
+        ("zone", "NORTE", day(294), "00-04", 6),
+    ]
+    by_level = dict(list(scored.toPandas().sort_values("event_date").groupby("level")))
+    last_week = run_statement("daily_totals", city).sort_by("event_date")["n"].to_pylist()[-7:]
+    assert by_level["city"]["baseline"].tolist() == last_week[:3]
+    for level, statement in (("zone", "risk_index"), ("district", "district_rollup")):
+        assert sorted(by_level[level]["baseline"]) == sorted(run_statement(statement, city)["expected"].to_pylist())
+    for errors in store.read(datasets.FORECAST_ERRORS).collect():
+        own = by_level.pop(errors.level)
+        assert errors.model_mae == pytest.approx((own["actual"] - own["forecast"]).abs().mean(), abs=1e-4)
+        assert (errors.coverage_pct is not None) == (errors.level == "city")
+    assert not by_level
+
+
+@pytest.mark.parametrize("job, scans", [(jobs.prepare_dataset, 1), (jobs.planning_report, 2)])
+def test_jobs_parse_the_raw_reports_no_more_often_than_needed(spark, city, monkeypatch, job, scans):
+    measure = DateSpan.of
+    monkeypatch.setattr(DateSpan, "of", lambda table, *day: measure(table.checkpoint(), *day))
+    with checking_every_step() as plans:
+        job(spark, city)
+    assert sum("FileScan" in line and "fecha#" in line for line in "\n".join(plans).splitlines()) == scans
+
+
 def deliver(root, days: int) -> list[str]:
     contents = {
         "reports": report_file(messy_reports(1500, days)),
@@ -140,6 +199,17 @@ def deliver(root, days: int) -> list[str]:
     return [str(root / name) for name in contents]
 
 
+def test_delivered_folders_are_prepared_without_training(spark, tmp_path):
+    folders = dict(zip(("--reports", "--zones", "--districts"), deliver(tmp_path, 220)))
+    assert cli.main(["prepare-files", *sum(folders.items(), ()), "--output", f"{tmp_path}/out"]) == 0
+    listing = {row[0]: row[1:] for row in rows(prepare.list_prepared(Store(spark, f"{tmp_path}/out")))}
+    expected = run_statement("clean_incidents", write_city(tmp_path, messy_reports(1500, 220), []))
+    total = sum(expected["qty"].to_pylist())
+    assert listing["clean_incidents"][:5] == (expected.num_rows, total, day(0), day(219), 1520)
+    assert listing["daily_totals"][1] == listing["zone_profile"][1] == total
+    assert (listing["zone_layer"][:2], listing["district_layer"][:2]) == ((4, 20), (2, 10))
+
+
 def test_the_bundle_publishes_all_or_nothing_and_resumes(spark, tmp_path, monkeypatch):
     def run(folders):
         lookups = aliases(spark), holidays(spark)
@@ -156,5 +226,5 @@ def test_the_bundle_publishes_all_or_nothing_and_resumes(spark, tmp_path, monkey
     assert {row[1:] for row in listing.values()} == {(RUN_DATE, day(0), day(299), week(42))}
     assert len(listing) == 6
 
-    monkeypatch.setattr(bundle, "prepare_dataset", lambda *_: pytest.fail("the prepared data was complete"))
+    monkeypatch.setattr(bundle, "prepare_folders", lambda *_: pytest.fail("the prepared data was complete"))
     assert rows(run(folders).read(datasets.ZONES)) == rows(first.read(datasets.ZONES))

@@ -1,10 +1,12 @@
 """Profiles, the risk index, map views and spreadsheet exports."""
 
+import re
 from datetime import date
 
 import pytest
 
 from tests.builders import MONDAY, frame, incidents, report, rows
+from tests.plans import physical_plan
 from zonecast.operators import profiles, risk, views
 from zonecast.operators.span import DateSpan
 from zonecast.sources import spreadsheets
@@ -87,6 +89,46 @@ def test_the_cap_is_a_positional_pick(spark):
     ]
 
 
+@pytest.mark.parametrize("per_km2, cap, shades", [(True, 4, [1, 0.5, 0]), (False, 16, [0.25, 1, 0])])
+def test_shades_of_densities_and_counts_need_no_join_on_the_level_alone(spark, per_km2, cap, shades):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    slots = frame(session, UNIT_SLOTS, [("zone", "A", 0, 0, 1.0, 0.0, 0.25), ("zone", "B", 0, 0, 16.0, 0.0, 16.0)])
+    scaled = views.with_density(slots.selectExpr("*", "'Todos' AS category"))
+    mapped = frame(session, "level string, unit string", [("zone", unit) for unit in "ABC"])
+    shaded = views.capped_intensity(scaled, mapped, per_km2)
+    assert not re.search(r"Join \[level#\d+\]", physical_plan(shaded))
+    assert rows(shaded, "unit", "cap", "intensity") == [(unit, cap, shade) for unit, shade in zip("ABC", shades)]
+
+
+def test_map_views_cover_units_without_a_forecast_and_off_the_map(spark):
+    forecast = [("A", 0, 1.0, 0.25), ("A", 1, 4.0, 0.25), ("B", 0, 16.0, 16.0)]
+    slots = frame(spark, UNIT_SLOTS, [("zone", unit, 0, band, n, 0.0, area) for unit, band, n, area in forecast])
+    shares = frame(spark, SHARES, [("zone", "A", "Robo", 0.5, 10)])
+    mapped = frame(spark, "level string, unit string", [("zone", "A"), ("district", "7")])
+    shown = views.map_views(slots, shares, profiles.category_volume(shares), mapped).where("dow = 0 AND band = 0")
+    columns = ["unit", "category", "density", "count_cap", "density_cap", "count_shade", "density_shade", "heat"]
+    assert rows(shown, *columns, "has_forecast") == [
+        ("7", "Robo", 0, 1, 1, 0, 0, None, False),
+        ("7", "Todos", 0, 1, 1, 0, 0, None, False),
+        ("A", "Robo", 2, 0.5, 2, 1, 1, 0.5, True),
+        ("A", "Todos", 4, 16, 4, 0.25, 1, 0.5, True),
+        ("B", "Robo", 0, 0.5, 2, None, None, 1, True),
+        ("B", "Todos", 1, 16, 4, None, None, 1, True),
+    ]
+
+
+def test_tiers_are_filled_week_by_week_under_both_rankings(spark):
+    schema = "week_start date, zone_name string, dow int, band int, n bigint, baseline double, pred double"
+    records = [(MONDAY, "A", 0, band, n, -float(band), float(n)) for band, n in enumerate([7, 2, 1])]
+    records += [(date(2024, 1, 8), "A", 0, band, 0, 0.0, 0.0) for band in range(3)]
+    tiers = rows(risk.risk_tier_backtest(frame(spark, schema, records)))
+    assert [row[1:] for row in tiers[:3]] == [
+        ("high", 1, 1, 7, 0.1, 0.7), ("low", 1, 7, 1, 0.7, 0.1), ("mid", 1, 2, 2, 0.2, 0.2),
+    ]
+    assert [row[2:] for row in tiers[3:]] == [(1, 0, 0, None, None)] * 3
+
+
 def test_the_no_filter_category_overrides_a_real_one_of_that_name(spark):
     slots = frame(spark, UNIT_SLOTS, [("zone", "A", 0, 0, 1.1, 0.0, 2.0), ("zone", "B", 0, 0, 3.0, 0.0, 0.0)])
     shares = frame(spark, SHARES, [("zone", "A", "Robo", 0.1, 10), ("zone", "A", "Todos", 0.9, 10)])

@@ -1,9 +1,12 @@
-"""Every query on the sample city or a small, odd one: its plans, and its SQL statement if it has one."""
+"""Every query on the sample city or a small, odd one: its plans, columns and key, and any SQL statement."""
 
 import re
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.builders import messy_reports, report, write_city
 from tests.comparison import assert_matches_statement
@@ -13,6 +16,7 @@ from zonecast.queries import sql
 
 QUERIES = available_queries()
 STATED = sorted(QUERIES.keys() & sql.names())
+RESULTS = tomllib.loads(Path(__file__).with_name("results.toml").read_text(encoding="utf-8"))
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +47,11 @@ def outcomes(request, spark, data_root, odd_session, odd_city):
         session, data_dir = cities[city]
         result = QUERIES[name](session, data_dir)
         assert_scalable(result)
-        return assert_matches_statement(result, name, data_dir) if name in STATED else len(result.collect())
+        assert result.schema.simpleString() == StructType.fromDDL(RESULTS[name]["columns"]).simpleString()
+        table = result.toArrow()
+        if key := RESULTS[name].get("key"):
+            assert table.group_by(key).aggregate([]).num_rows == table.num_rows
+        return assert_matches_statement(table, name, data_dir) if name in STATED else table.num_rows
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     with checking_every_step(), ThreadPoolExecutor(4) as threads:
@@ -59,7 +67,7 @@ def test_exact_queries_match_their_statements(outcomes, city, name):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql.names()))
 @pytest.mark.parametrize("city", ["odd"])
-def test_the_other_queries_give_rows(outcomes, city, name):
+def test_the_other_queries_give_rows_of_their_declared_shape(outcomes, city, name):
     assert outcomes[city, name].result() > 0
 
 

@@ -15,12 +15,12 @@ from zonecast import queries
 from zonecast.functions.calendar import BAND_HOURS, BANDS, DAYS, LOCAL_TIME_ZONE
 from zonecast.models.trees import NoTrainingRows
 from zonecast.operators.views import ALL_CATEGORIES
-from zonecast.plans import briefing, bundle, incremental, prepare, publish
+from zonecast.plans import briefing, bundle, incremental, prepare, publish, scorecard
 from zonecast.session import build_session
 from zonecast.sources import datasets, tables
 from zonecast.sources.store import Store
 from zonecast.streaming import jobs
-from zonecast.streaming.inbox import read_file_inbox, read_inbox
+from zonecast.streaming.inbox import read_inbox
 
 _REPORT_STREAMS = {
     "incidents": jobs.clean_reports,
@@ -46,6 +46,13 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     prepared.read(datasets.METADATA).show(truncate=200, vertical=True)
 
 
+def _prepare_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the prepared datasets from folders of CSV and GeoJSON files."""
+    aliases = tables.read_lookup(spark, args.aliases, tables.ALIAS_SCHEMA)
+    prepared = prepare.prepare_folders(args.reports, args.zones, args.districts, aliases, args.output)
+    prepare.list_prepared(prepared).show()
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the models on prepared datasets and publish forecasts, alerts and metrics."""
     holidays = tables.read_lookup(spark, args.holidays, tables.HOLIDAY_SCHEMA)
@@ -83,6 +90,20 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     snapshot.write.json(args.output, ignoreNullFields=False)
 
 
+def _views(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write all map views, the weekly footprints and the city's timeline of a published forecast."""
+    briefing.publish_map_views(Store(spark, args.published), Store(spark, args.prepared), args.output)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a published forecast against a newer Parquet download of the reports that it was made from."""
+    reports, download = map(spark.read.schema(tables.REPORT_SCHEMA).parquet, (args.reports, args.download))
+    aliases = tables.read_lookup(spark, args.aliases, tables.ALIAS_SCHEMA)
+    stores = Store(spark, args.published), Store(spark, args.prepared)
+    scores = scorecard.forecast_scorecard(*stores, reports, download, aliases, args.output)
+    scores.read(datasets.FORECAST_ERRORS).show()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the stored source years that a Parquet download holds."""
     download = spark.read.schema(tables.REPORT_SCHEMA).parquet(args.reports)
@@ -101,7 +122,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current as Parquet reports, or CSV files for 'quality', arrive in an inbox."""
     if args.table == "quality":
-        running = jobs.csv_quality(read_file_inbox(spark, args.inbox), args.output, args.interval)
+        running = jobs.csv_folder_quality(spark, args.inbox, args.output, args.interval)
     else:
         reports = read_inbox(spark, args.inbox, tables.REPORT_SCHEMA)
         aliases = tables.read_lookup(spark, args.aliases, tables.ALIAS_SCHEMA)
@@ -136,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "data": {"required": True, "help": "the folder of input tables"},
         "reports": {"required": True, "help": "where the reports lie"},
+        "download": {"required": True, "help": "where the newer reports lie"},
         "zones": {"required": True, "help": "the folder of zone GeoJSON files"},
         "districts": {"required": True, "help": "the folder of district GeoJSON files"},
         "inbox": {"required": True, "help": "the folder into which files arrive"},
@@ -163,11 +185,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("prepare", _prepare, "data", "output")
+    command("prepare-files", _prepare_files, "reports", "zones", "districts", "output", "aliases")
     command("train", _train, "prepared", "output", "holidays", "run-date")
     command("bundle", _bundle, "reports", "zones", "districts", "output", "aliases", "holidays", "run-date")
     command("plan", _plan, "published", "output")
     command("export", _export, "published", "output")
     command("snapshot", _snapshot, "published", "prepared", "output", "dow", "band", "category", "counts")
+    command("views", _views, "published", "prepared", "output")
+    command("score", _score, "published", "prepared", "reports", "download", "output", "aliases")
     command("refresh", _refresh, "reports", "output", "aliases", "origin")
     command("merge", _merge, "reports", "delivery", "output", "aliases")
     command("paths", _paths, "output", "superseded")

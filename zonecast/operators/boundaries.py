@@ -21,7 +21,7 @@ def problems(features: DataFrame) -> DataFrame:
     return features.where("problem IS NOT NULL")
 
 
-def _with_shape(features: DataFrame) -> DataFrame:
+def with_shape(features: DataFrame) -> DataFrame:
     """Parse ``geometry`` into ``shape``, reading a Polygon as a MultiPolygon of one."""
     polygon = "array<array<array<double>>>"
     one = f"array(from_json(geometry, 'coordinates {polygon}').coordinates)"
@@ -33,13 +33,13 @@ def _with_shape(features: DataFrame) -> DataFrame:
 
 def count_parts(features: DataFrame) -> DataFrame:
     """Add ``geometry_type`` and the numbers of ``polygons``, ``rings`` and ``points``."""
-    return _with_shape(features).withColumns(part_counts("shape")).drop("shape")
+    return with_shape(features).withColumns(part_counts("shape")).drop("shape")
 
 
 def polygon_area(features: DataFrame, latitude: float = CITY_LATITUDE) -> DataFrame:
     """Add the computed area, and ``area_km2``: the declared area if it is credible, else that one."""
     declared = F.expr(f"declared_area > {MIN_DECLARED_AREA}")
-    measured = _with_shape(features).withColumns(
+    measured = with_shape(features).withColumns(
         {"computed_km2": outer_area_km2("shape", latitude), "rings_closed": outer_rings_closed("shape")}
     )
     area = F.when(declared, rounded_ratio("declared_area", "1e6", 2)).otherwise(rounded("computed_km2", 2))
@@ -66,9 +66,12 @@ def district_layer(features: DataFrame) -> DataFrame:
     return districts.select("district", "zone_list", "area_km2", "geometry")
 
 
-def reconcile_names(incidents: DataFrame, zones: DataFrame) -> DataFrame:
-    """Zone names that only the incidents or only the map has: candidates for new aliases."""
-    reported = incidents.groupBy("zone_name").agg(F.expr("count(*) AS incident_rows"))
+def reconcile_names(incidents: DataFrame, zones: DataFrame, weight: str = "1") -> DataFrame:
+    """Zone names that only the incidents or only the map has: candidates for new aliases.
+
+    ``weight`` is the number of incident rows that a row stands for, if they are already summed.
+    """
+    reported = incidents.groupBy("zone_name").agg(F.expr(f"sum({weight}) AS incident_rows"))
     return (
         reported.join(zones.selectExpr("zone_name", "true AS mapped"), "zone_name", "full")
         .where("incident_rows IS NULL OR mapped IS NULL")

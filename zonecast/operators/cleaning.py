@@ -28,6 +28,7 @@ _FAULTS = {
 _UNUSABLE = " OR ".join(_FAULTS.values())
 
 QUALITY_COUNTERS = ["total_rows", *_FAULTS, "kept_rows"]
+LOCATED = "abs(lat) <= 90 AND abs(lon) <= 180"
 
 
 def coerce_types(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -97,9 +98,16 @@ def clean_incidents(reports: DataFrame, aliases: DataFrame, carry: Sequence[str]
     return apply_aliases(usable_reports(reports, carry), aliases).select(*carry, *INCIDENT_COLUMNS)
 
 
+def typed_incidents(reports: DataFrame, aliases: DataFrame) -> DataFrame:
+    """All reports in the form of clean incidents. An unusable one has a null date, hour or zone."""
+    hour = F.expr(f"if({_FAULTS['bad_hour']}, NULL, event_hour)")
+    typed = add_time_slots(coerce_types(reports).withColumn("event_hour", hour))
+    return apply_aliases(typed, aliases).select(*INCIDENT_COLUMNS)
+
+
 def located(incidents: DataFrame) -> DataFrame:
     """The incidents whose coordinates are both known and on the globe."""
-    return incidents.where("abs(lat) <= 90 AND abs(lon) <= 180")
+    return incidents.where(LOCATED)
 
 
 def rejected_reports(reports: DataFrame) -> DataFrame:
@@ -119,13 +127,17 @@ def dropped_pct() -> Column:
 
 def quality_report(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count reports, each reason for dropping one, and those kept: overall or per ``by`` group."""
+    return count_faults(coerce_types(reports, carry=by), by)
+
+
+def count_faults(typed: DataFrame, by: Sequence[str] = (), also_kept: int = 0) -> DataFrame:
+    """The counters of ``quality_report`` for typed reports, beside which ``also_kept`` usable ones came."""
     return (
-        coerce_types(reports, carry=by)
-        .groupBy(*by)
+        typed.groupBy(*by)
         .agg(
-            F.expr("count(*) AS total_rows"),
+            F.expr(f"count(*) + {also_kept} AS total_rows"),
             *(F.expr(f"count_if({fault}) AS {name}") for name, fault in _FAULTS.items()),
-            F.expr(f"count_if(NOT ({_UNUSABLE})) AS kept_rows"),
+            F.expr(f"count_if(NOT ({_UNUSABLE})) + {also_kept} AS kept_rows"),
         )
         .withColumn("dropped_pct", dropped_pct())
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.calendar import BANDS, SLOTS_PER_WEEK, date_literal
 from zonecast.functions.rounding import half_up, rounded_ratio
 from zonecast.functions.units import SLOT
-from zonecast.operators.ranking import with_position
+from zonecast.operators.ranking import with_group_position, with_position
 from zonecast.operators.series import fill_gaps
 from zonecast.operators.span import DateSpan
 
@@ -37,10 +37,19 @@ def historical_mean(counts: DataFrame, span: DateSpan) -> DataFrame:
     )
 
 
+def _scaled_position() -> Column:
+    return rounded_ratio("100 * position", "population - 1", 1)
+
+
+def _tier() -> Column:
+    risk = half_up("risk_index")
+    return F.when(risk >= HIGH_RISK, "high").when(risk >= MID_RISK, "mid").otherwise("low")
+
+
 def _with_risk_index(slots: DataFrame, order: list[str | Column]) -> DataFrame:
     return (
         with_position(slots, order)
-        .withColumn("risk_index", rounded_ratio("100 * position", "population - 1", 1))
+        .withColumn("risk_index", _scaled_position())
         .withColumnRenamed("position", "slot_order")
         .drop("population")
     )
@@ -51,9 +60,30 @@ def risk_index(predictions: DataFrame) -> DataFrame:
 
     The index is the position scaled to 0-100. Equal predictions get different positions.
     """
-    risk = half_up("risk_index")
-    tier = F.when(risk >= HIGH_RISK, "high").when(risk >= MID_RISK, "mid").otherwise("low")
-    return _with_risk_index(predictions, ["pred", *SLOT]).withColumn("risk_tier", tier)
+    return _with_risk_index(predictions, ["pred", *SLOT]).withColumn("risk_tier", _tier())
+
+
+def risk_tier_backtest(scored: DataFrame) -> DataFrame:
+    """Per held-out week and tier: the incidents in the slots that the baseline, or the model, put there.
+
+    ``scored`` has ``n``, ``baseline`` and ``pred`` per week and slot, and is read several times.
+    """
+    rankings = scored.selectExpr(
+        "week_start", *SLOT, "n", "stack(2, 'baseline', greatest(baseline, 0D), 'model', pred) AS (ranking, pred)"
+    )
+    totals = (
+        with_group_position(rankings, ["ranking", "week_start"], ["pred", *SLOT])
+        .withColumn("risk_index", _scaled_position())
+        .groupBy("week_start", _tier().alias("risk_tier"))
+        .agg(
+            F.expr("count_if(ranking = 'model') AS slots"),
+            *(F.expr(f"sum(n) FILTER (WHERE ranking = '{name}') AS {name}_n") for name in ("baseline", "model")),
+        )
+    )
+    week_total = "sum(model_n) OVER (PARTITION BY week_start)"
+    return totals.selectExpr(
+        "*", *(f"try_divide({name}_n, {week_total}) AS {name}_share" for name in ("baseline", "model"))
+    )
 
 
 def district_sums(zone_slots: DataFrame, membership: DataFrame) -> DataFrame:

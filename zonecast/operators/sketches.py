@@ -28,11 +28,11 @@ def approx_risk_index(predictions: DataFrame) -> DataFrame:
     )
 
 
-def approx_p95_cap(scaled: DataFrame, percent: int = CAP_PERCENT) -> DataFrame:
+def approx_p95_cap(scaled: DataFrame, percent: int = CAP_PERCENT, per_km2: bool = True) -> DataFrame:
     """The top of each view's colour scale, estimated without sorting the view's units."""
     estimate = f"percentile_approx(map_value, {percent / 100}D, {QUANTILE_ACCURACY})"
     return (
-        scaled.select(*VIEW, map_value())
+        scaled.select(*VIEW, map_value(per_km2))
         .groupBy(*VIEW)
         .agg(F.expr("count(*) AS units"), F.expr(f"coalesce(nullif({estimate}, 0D), 1D) AS approx_cap"))
     )

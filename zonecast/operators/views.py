@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from zonecast.functions.calendar import BANDS, DAYS, SHORT_DAY_NAMES, slot_labels
 from zonecast.functions.rounding import half_up
 from zonecast.functions.units import UNIT, display_order, district_unit, unit_label, zone_unit
-from zonecast.operators.ranking import first_rows, with_group_position
-from zonecast.sources.workspace import broadcast_if_small
+from zonecast.operators.ranking import first_rows, with_group_position, with_position
+from zonecast.sources.workspace import broadcast_if_small, materialize
 
 # The category that stands for "no filter".
 ALL_CATEGORIES = "Todos"
@@ -40,8 +40,11 @@ def list_units(slots: DataFrame) -> DataFrame:
 
 def scale_within_unit(slots: DataFrame) -> DataFrame:
     """Each slot's 0-1 ``heat`` relative to the busiest slot of its own unit."""
-    peak = "greatest(max(expected) OVER (PARTITION BY level, unit), 0.001D)"
-    return slots.selectExpr(*UNIT, "dow", "band", "expected", f"sqrt(expected / {peak}) AS heat")
+    return slots.select(*UNIT, "dow", "band", "expected", _heat())
+
+
+def _heat() -> Column:
+    return F.expr("sqrt(expected / greatest(max(expected) OVER (PARTITION BY level, unit), 0.001D)) AS heat")
 
 
 def with_density(slots: DataFrame) -> DataFrame:
@@ -49,9 +52,14 @@ def with_density(slots: DataFrame) -> DataFrame:
     return slots.withColumn("expected_per_km2", F.expr("try_divide(expected, area_km2)"))
 
 
-def map_value() -> Column:
-    """What a density map shows: the density, else the plain count, else 0."""
-    return F.expr("coalesce(expected_per_km2, expected, 0D) AS map_value")
+def map_value(per_km2: bool = True) -> Column:
+    """What a map shows: the density if that is wanted and known, else the plain count, else 0."""
+    return F.expr(f"coalesce({'expected_per_km2, ' * per_km2}expected, 0D) AS map_value")
+
+
+def shade(value: str, cap: str) -> Column:
+    """A value's place on a 0-1 colour scale that ends at ``cap``."""
+    return F.expr(f"sqrt(least(greatest({value} / {cap}, 0), 1)) + 0.0")
 
 
 def _apply_share(slots: DataFrame) -> DataFrame:
@@ -103,34 +111,67 @@ def slot_snapshot(
         F.expr("expected IS NOT NULL AS has_forecast"),
         F.expr("mapped IS NOT NULL AS on_map"),
         "expected",
-        map_value() if per_km2 else F.expr("coalesce(expected, 0D) AS map_value"),
+        map_value(per_km2),
         half_up("risk_index").cast("int").alias("risk"),
     )
 
 
-def p95_cap(scaled: DataFrame, percent: int = CAP_PERCENT) -> DataFrame:
+def p95_cap(scaled: DataFrame, percent: int = CAP_PERCENT, per_km2: bool = True) -> DataFrame:
     """The top of each view's colour scale, so that one outlier cannot wash out the map.
 
     It is the map value at ``percent`` of the way through the view's sorted units, or 1 if that is 0.
+    The column is ``cap_per_km2``, or ``cap`` for a map of plain counts.
     """
-    values = scaled.select(*VIEW, "unit", map_value())
+    values = scaled.select(*VIEW, "unit", map_value(per_km2))
+    name = "cap_per_km2" if per_km2 else "cap"
     return (
         with_group_position(values, VIEW, ["map_value", "unit"])
         .where(f"position = least({percent} * population DIV 100, population - 1)")
-        .selectExpr(*VIEW, "population AS units", "if(map_value = 0, 1, map_value) AS cap_per_km2")
+        .selectExpr(*VIEW, "population AS units", f"if(map_value = 0, 1, map_value) AS {name}")
     )
 
 
-def capped_intensity(scaled: DataFrame, mapped: DataFrame) -> DataFrame:
-    """The 0-1 shade of every mapped unit in every view; a unit without a forecast shows 0."""
-    caps = broadcast_if_small(p95_cap(scaled).selectExpr(*VIEW, "cap_per_km2 AS cap"))
-    shown = scaled.join(mapped, UNIT, "left_semi").select(*VIEW, "unit", map_value()).join(caps, VIEW)
+def capped_intensity(scaled: DataFrame, mapped: DataFrame, per_km2: bool = True) -> DataFrame:
+    """The 0-1 shade of every mapped unit in every view; a unit without a forecast shows 0.
+
+    Such a unit is repeated for each view's number, so it too is joined on a whole view and not on its level.
+    """
+    caps = with_position(p95_cap(scaled, per_km2=per_km2).withColumnRenamed("cap_per_km2", "cap"), VIEW)
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(caps.count()))).alias("position")
+    caps = broadcast_if_small(caps.select(*VIEW, "cap", "position"))
+    shown = scaled.join(mapped, UNIT, "left_semi").select(*VIEW, "unit", map_value(per_km2)).join(caps, VIEW)
     forecast = scaled.select(*UNIT).distinct()
-    blank = mapped.join(forecast, UNIT, "left_anti").selectExpr(*UNIT, "0D AS map_value")
-    return shown.unionByName(blank.join(caps, "level")).selectExpr(
-        *UNIT, "category", "dow", "band", "map_value", "cap",
-        "sqrt(least(greatest(map_value / cap, 0), 1)) + 0.0 AS intensity",
+    blank = mapped.join(forecast, UNIT, "left_anti").select(*UNIT, F.expr("0D AS map_value"), numbers)
+    return shown.unionByName(blank.join(caps, ["level", "position"])).select(
+        *UNIT, "category", "dow", "band", "map_value", "cap", shade("map_value", "cap").alias("intensity")
+    )
+
+
+def map_views(slots: DataFrame, shares: DataFrame, categories: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Every view of every forecast or mapped unit, in counts and densities, with caps, shades and ``heat``.
+
+    A unit without a forecast shows 0 and does not count towards a cap. A unit off the map has no shade.
+    """
+    mapped = mapped.selectExpr(*UNIT, "true AS on_map")
+    blank = (
+        mapped.join(slots.where("dow = 0 AND band = 0"), UNIT, "left_anti")
+        .withColumn("dow", F.expr(f"explode(sequence(0, {DAYS - 1}))"))
+        .withColumn("band", F.expr(f"explode(sequence(0, {BANDS - 1}))"))
+    )
+    units = (
+        slots.select(*UNIT, "dow", "band", "expected", "area_km2", _heat(), F.expr("true AS has_forecast"))
+        .join(mapped, UNIT, "left")
+        .unionByName(blank, allowMissingColumns=True)
+        .fillna({"expected": 0.0, "has_forecast": False, "on_map": False})
     )
+    scaled = materialize(scale_by_category(materialize(units), shares, categories))
+    result = scaled.withColumn("density", map_value())
+    for kind, value in (("count", "expected"), ("density", "density")):
+        cap = f"{kind}_cap"
+        caps = p95_cap(scaled.where("has_forecast"), per_km2=kind == "density").drop("units").toDF(*VIEW, cap)
+        result = result.join(broadcast_if_small(caps), VIEW, "left").fillna(1.0, [cap])
+        result = result.withColumn(f"{kind}_shade", F.when(F.col("on_map"), shade(value, cap)))
+    return result
 
 
 def peak_slots(slots: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,9 +23,10 @@ class City:
     the small result. Aggregates that several steps read are materialized.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, report_table: str = "incident_reports"):
         self.spark = spark
         self.data_dir = data_dir
+        self.report_table = report_table
         self._span = None
         self._measuring = threading.Lock()
 
@@ -36,7 +37,7 @@ class City:
     @once
     def reports(self) -> DataFrame:
         """The raw reports."""
-        return self.table("incident_reports")
+        return self.table(self.report_table)
 
     @once
     def aliases(self) -> DataFrame:
@@ -79,15 +80,26 @@ class City:
         span = self._measure_span(totals.selectExpr("explode(ends) AS event_date"))
         return cleaning.apply_aliases(series.trim_partial_week(totals, span), self.aliases)
 
+    @once
+    def spelled_counts(self) -> DataFrame:
+        """Counts by raw spelling, complete week, weekday and band. The same scan measures the span."""
+        totals = materialize(series.total_by(self.usable_reports, "raw_zone", "week_start", "dow", "band"))
+        return series.trim_partial_week(totals, self._measure_span(totals, series.SLOT_DATE))
+
+    def _by_zone_name(self, by_spelling: DataFrame) -> DataFrame:
+        """Resolve the spellings of summed rows, which can then be summed further like incidents."""
+        return cleaning.apply_aliases(by_spelling, self.aliases).withColumnRenamed("n", "qty")
+
     @once
     def slot_counts(self) -> DataFrame:
         """Counts per complete week and slot."""
-        totals = materialize(series.total_by(self.incidents, "week_start", *SLOT))
-        return series.trim_partial_week(totals, self._measure_span(totals, series.SLOT_DATE))
+        return materialize(series.total_by(self._by_zone_name(self.spelled_counts), "week_start", *SLOT))
 
     def daily_series(self, levels: Sequence[str] = LEVELS) -> DataFrame:
         """Gap-free daily series for the units of the given levels."""
-        rows = self.incidents if "zone" in levels else self.usable_reports
+        rows = self.usable_reports
+        if "zone" in levels:
+            rows = self._by_zone_name(series.total_by(rows, "raw_zone", "district", "event_date"))
         totals = materialize(series.unit_daily_totals(rows, levels))
         has_every_date = "city" in levels or "zone" in levels
         return series.densify_daily(totals, self._measure_span(totals) if has_every_date else self.span)
@@ -123,6 +135,11 @@ class City:
         """The current district map."""
         return boundaries.district_layer(geojson.district_features(self.table("district_boundary_files")))
 
+    def unmatched_names(self, zones: DataFrame) -> DataFrame:
+        """The zone names that only the incidents or only the given map has."""
+        spellings = cleaning.apply_aliases(self.usable_reports.groupBy("raw_zone").count(), self.aliases)
+        return boundaries.reconcile_names(spellings, zones, weight="count")
+
     @once
     def areas(self) -> DataFrame:
         """The area of every unit on either map."""
@@ -131,16 +148,14 @@ class City:
     @once
     def baseline(self) -> DataFrame:
         """Next week's historical-mean forecast for every zone slot."""
-        complete = series.trim_partial_week(self.usable_reports, self.span)
-        by_spelling = series.total_by(complete, "raw_zone", "dow", "band")
+        by_spelling = self.spelled_counts.groupBy("raw_zone", "dow", "band").agg(F.expr("sum(n) AS n"))
         counts = cleaning.apply_aliases(by_spelling, self.aliases)
         return materialize(risk.historical_mean(counts, self.span))
 
     @once
     def district_baseline(self) -> DataFrame:
         """The baseline forecast summed to districts."""
-        zones, tallies = together(self.spark, lambda: self.baseline, lambda: self.tallies)
-        return risk.district_sums(zones, profiles.modal_district(tallies))
+        return risk.district_sums(self.baseline, profiles.modal_district(self.tallies))
 
     @once
     def zone_risk(self) -> DataFrame:

@@ -1,15 +1,23 @@
 """The preparation job: raw reports and boundary files in, analysis-ready datasets out."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonecast.functions.units import SLOT
 from zonecast.operators import audit, boundaries, cleaning, profiles, series
 from zonecast.operators.span import DateSpan
 from zonecast.plans.concurrency import together
 from zonecast.sources import datasets, geojson
-from zonecast.sources.store import Store, Update
+from zonecast.sources.deliveries import read_files
+from zonecast.sources.report_csv import read_incident_csv
+from zonecast.sources.store import Snapshot, Store, Update
 from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import materialize, use_all_cores
 
+_USABLE = "event_date IS NOT NULL AND event_hour IS NOT NULL AND zone_name IS NOT NULL"
+
 
 def prepare_dataset(
     reports: DataFrame,
@@ -27,16 +35,16 @@ def prepare_dataset(
     spark = reports.sparkSession
     store = Store(spark, folder)
     with store.update() as update:
-        span, quality, zones = together(
+        (counts, span), zones = together(
             spark,
-            lambda: _write_incident_datasets(update, cleaning.clean_incidents(reports, aliases)),
-            lambda: materialize(cleaning.quality_report(reports)),
+            lambda: _write_incident_datasets(update, cleaning.typed_incidents(reports, aliases)),
             lambda: _write_maps(update, zone_files, district_files),
         )
-        incidents = update.read(datasets.INCIDENTS)
-        unmatched = boundaries.reconcile_names(incidents, zones)
+        unusable = update.read(datasets.UNUSABLE_REPORTS).withColumnRenamed("zone_name", "raw_zone")
+        kept = counts.selectExpr("coalesce(sum(incident_rows), 0)").first()[0]
+        unmatched = boundaries.reconcile_names(counts, zones, weight="incident_rows")
         unmatched = update.replace(datasets.UNMATCHED_NAMES, unmatched)
-        summary = audit.dataset_summary(incidents, quality, unmatched, span)
+        summary = audit.dataset_summary(counts, cleaning.count_faults(unusable, also_kept=kept), unmatched, span)
         update.replace(datasets.METADATA, summary)
         update.notes = notes or {}
     return store
@@ -49,6 +57,51 @@ def prepare_tables(spark: SparkSession, data_dir: str, folder: str) -> Store:
     return prepare_dataset(reports, *(read_table(spark, data_dir, name) for name in others), folder)
 
 
+def prepare_folders(
+    report_folder: str,
+    zone_folder: str,
+    district_folder: str,
+    aliases: DataFrame,
+    folder: str,
+    notes: dict | None = None,
+) -> Store:
+    """Run ``prepare_dataset`` on folders of delivered CSV and GeoJSON files."""
+    spark = aliases.sparkSession
+    reports, zones, districts = together(
+        spark,
+        lambda: read_incident_csv(spark, report_folder),
+        lambda: read_files(spark, zone_folder),
+        lambda: read_files(spark, district_folder),
+    )
+    return prepare_dataset(reports, aliases, zones, districts, folder, notes)
+
+
+def list_prepared(prepared: Snapshot) -> DataFrame:
+    """Each prepared dataset's rows and control total as read back, the layers as boundary files."""
+
+    def layer(dataset: datasets.FeatureLayer, parse) -> DataFrame:
+        return boundaries.count_parts(boundaries.usable(parse(read_files(prepared.spark, *prepared.paths(dataset)))))
+
+    prepared.require(datasets.METADATA)
+    totals = {
+        "clean_incidents": (prepared.read(datasets.INCIDENTS), "qty"),
+        "weekly_slot_counts": (prepared.read(datasets.SLOT_COUNTS), "n"),
+        "daily_totals": (prepared.read(datasets.DAILY_TOTALS), "n"),
+        "zone_profile": (prepared.read(datasets.ZONE_PROFILES), "total_12m"),
+        "district_profile": (prepared.read(datasets.DISTRICT_PROFILES), "total_12m"),
+        "zone_layer": (layer(datasets.ZONE_LAYER, geojson.zone_features), "points"),
+        "district_layer": (layer(datasets.DISTRICT_LAYER, geojson.district_features), "points"),
+    }
+    counts = (
+        table.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count", f"coalesce(sum({column}), 0) AS total")
+        for name, (table, column) in totals.items()
+    )
+    facts = prepared.read(datasets.METADATA).select(F.struct("date_min", "date_max", "total_rows", "dropped_pct"))
+    return reduce(DataFrame.union, counts).withColumn("facts", facts.scalar()).select(
+        "dataset", "row_count", "total", "facts.*"
+    )
+
+
 def write_count_series(update: Update, incidents: DataFrame) -> DateSpan:
     """Replace the daily totals and the weekly slot counts, and return the dates that they cover."""
     span = DateSpan.of(update.replace(datasets.DAILY_TOTALS, series.daily_totals(incidents)))
@@ -56,17 +109,24 @@ def write_count_series(update: Update, incidents: DataFrame) -> DateSpan:
     return span
 
 
-def _write_incident_datasets(update: Update, incidents: DataFrame) -> DateSpan:
-    """Text is parsed once; the series and profiles are summed from the typed table."""
-    incidents = update.replace(datasets.INCIDENTS, incidents)
-    span = write_count_series(update, incidents)
+def _write_incident_datasets(update: Update, typed: DataFrame) -> tuple[DataFrame, DateSpan]:
+    """Parse the text once, and return the incidents summed by zone, date and band, with their span.
+
+    The same write sets the unusable reports aside. Counters observed on the way would be simpler, but
+    count a task twice when it is repeated after the loss of an executor.
+    """
+    update.replace_either(typed, _USABLE, datasets.INCIDENTS, datasets.UNUSABLE_REPORTS)
+    incidents = update.read(datasets.INCIDENTS)
+    sums = F.expr("sum(qty) AS qty"), F.expr("count(*) AS incident_rows")
+    counts = materialize(incidents.groupBy("event_date", "week_start", *SLOT).agg(*sums))
+    span = write_count_series(update, counts)
     tallies = materialize(profiles.tally(incidents, span))
     together(
         update.spark,
         lambda: update.replace(datasets.ZONE_PROFILES, profiles.zone_profile(tallies)),
         lambda: update.replace(datasets.DISTRICT_PROFILES, profiles.district_profile(tallies)),
     )
-    return span
+    return counts, span
 
 
 def _write_maps(update: Update, zone_files: DataFrame, district_files: DataFrame) -> DataFrame:

@@ -64,3 +64,9 @@ def zone_week_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual every zone-week is in volume, category mix and time of day."""
     city = City(spark, data_dir)
     return anomalies.zone_week_anomalies(city.weekly_counts("category", "band"), city.span)
+
+
+def outskirt_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the weeks of the zones on the city's edge, which no map or forecast covers, in the same way."""
+    outskirts = City(spark, data_dir, "outskirt_reports")
+    return anomalies.zone_week_anomalies(outskirts.weekly_counts("category", "band"), outskirts.span)

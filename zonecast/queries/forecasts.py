@@ -8,7 +8,7 @@ from zonecast.models import ensemble
 from zonecast.models.daily import BOUNDS, DAILY_SETTINGS, POINT, Target
 from zonecast.models.slots import SLOT_SETTINGS
 from zonecast.models.trees import TreeSettings
-from zonecast.operators import alerts, audit, cleaning, features, forecasting, series
+from zonecast.operators import alerts, audit, cleaning, features, forecasting, risk, series
 from zonecast.plans import forecasters
 from zonecast.plans.city import City
 from zonecast.plans.concurrency import together
@@ -39,6 +39,13 @@ def forecast_next_week(
     return datasets.SLOT_FORECAST.stage(_slots(City(spark, data_dir), settings).next_week())
 
 
+def risk_tier_backtest(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = SLOT_SETTINGS
+) -> DataFrame:
+    """Measure what share of each held-out week's incidents fell in each risk tier, by model and baseline."""
+    return risk.risk_tier_backtest(materialize(fit_slot_model(spark, data_dir, settings)))
+
+
 def fit_daily_model(spark: SparkSession, data_dir: str, settings: TreeSettings = DAILY_SETTINGS) -> DataFrame:
     """Learn the city's daily total, and predict the held-out days beside the baseline."""
     scored = _citywide(City(spark, data_dir), settings, [POINT]).held_out()

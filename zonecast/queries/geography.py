@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.operators import boundaries, hotspots, sketches
+from zonecast.operators import boundaries, hotspots, locations, sketches, spelling
 from zonecast.plans.city import City
 from zonecast.plans.concurrency import together
 from zonecast.sources import datasets, geojson
 from zonecast.sources.deliveries import read_files, unpack_files
 from zonecast.sources.tables import read_table
-from zonecast.sources.workspace import materialize, new_folder
+from zonecast.sources.workspace import materialize, new_folder, use_all_cores
 
 _BOUNDARY_TABLES = ("zone_boundary_files", "district_boundary_files")
 _FEATURE = ["layer", "file_id", "feature_no", "unit"]
@@ -71,7 +71,20 @@ def write_district_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the zone names that only the incidents or only the map has."""
     city = City(spark, data_dir)
-    return boundaries.reconcile_names(city.incidents, city.zone_layer)
+    return city.unmatched_names(city.zone_layer)
+
+
+def suggest_aliases(spark: SparkSession, data_dir: str, max_distance: int = spelling.MAX_DISTANCE) -> DataFrame:
+    """Propose the closest map name for each zone name that only the incidents have."""
+    city = City(spark, data_dir)
+    zones = materialize(city.zone_layer.select("zone_name"))
+    return spelling.suggest_aliases(materialize(city.unmatched_names(zones)), zones, max_distance)
+
+
+def locate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every report's zone against the map by its coordinates, and recover the missing ones."""
+    city = City(spark, data_dir)
+    return locations.locate_reports(use_all_cores(city.reports, "report_id"), city.aliases, city.zone_layer)
 
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from zonecast.functions.calendar import date_literal, slot_labels
 from zonecast.functions.rounding import half_up, ratio_text
 from zonecast.functions.units import unit_label
 from zonecast.sources.datasets import Dataset
+from zonecast.sources.workspace import materialize
 
 # The header of each exported column.
 HEADERS = {
@@ -55,10 +56,9 @@ def _columns(by_category: bool) -> list[str]:
 
 def write_slot_csv(slots: DataFrame, week: date | None, folder: str, by_category: bool = False) -> None:
     """Export unit slots by level, or slots scaled by category by level and category."""
-    keys = _keys(by_category)
-    exports = slots.select(*keys).distinct().withColumn("week_start", F.expr(date_literal(week)))
-    exports.withColumn("export", _export_name(by_category)).write.json(f"{folder}/index")
-    named = slots.join(_INDEX.read(slots.sparkSession, f"{folder}/index").select(*keys, "export"), keys)
+    named = slots.withColumn("week_start", F.expr(date_literal(week)))
+    named = materialize(named.withColumn("export", _export_name(by_category)))
+    named.select("export", *_keys(by_category), "week_start").distinct().write.json(f"{folder}/index")
     millionths = "rint(expected * 1e6)"
     cells = named.withColumns(
         {

@@ -7,6 +7,7 @@ Nothing is ever deleted, and a store has one writer at a time.
 """
 
 import copy
+import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Iterator
@@ -59,16 +60,26 @@ class Update(Snapshot):
 
     def replace_parts(self, dataset: Dataset, table: DataFrame, parts: Collection[str]) -> None:
         """Replace the given parts with a table's rows. A part that gets no rows is emptied."""
+        written = self._write_parts(dataset, table)
+        if strays := sorted(written.keys() - set(parts)):
+            raise ValueError(f"{dataset.name} got rows for parts that are not being replaced: {strays}")
+        before = self.datasets.get(dataset.name, {})
+        self.datasets[dataset.name] = {part: before[part] for part in before if part not in parts} | written
+
+    def replace_either(self, table: DataFrame, condition: str, then: Dataset, otherwise: Dataset) -> None:
+        """Replace two datasets of one schema in a single write; ``condition`` says where each row goes."""
+        choice = f"if({condition}, '{then.name}', '{otherwise.name}')"
+        written = self._write_parts(dataclasses.replace(then, part=choice, compact=False), table)
+        for name in (then.name, otherwise.name):
+            self.datasets[name] = {_WHOLE: written[name]} if name in written else {}
+
+    def _write_parts(self, dataset: Dataset, table: DataFrame) -> dict[str, str]:
         path = self._write(dataset, table)
-        written = {
+        return {
             name.partition("=")[2]: f"{path}/{name}"
             for name in Files(self.spark, self.folder).names(f"{self.folder}/{path}")
             if name.startswith(f"{PART}=")
         }
-        if strays := sorted(written.keys() - set(parts)):
-            raise ValueError(f"{dataset.name} got rows for parts that are not being replaced: {strays}")
-        before = self.datasets.get(dataset.name, {})
-        self.datasets[dataset.name] = {part: before[part] for part in before if part not in parts} | written
 
     def _write(self, dataset: Dataset, table: DataFrame) -> str:
         path = f"data/{self.name}/{dataset.name}"

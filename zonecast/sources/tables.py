@@ -21,6 +21,7 @@ HOLIDAY_SCHEMA = "holiday date"
 INPUT_SCHEMAS = {
     "incident_reports": REPORT_SCHEMA,
     "incident_reissues": REPORT_SCHEMA,
+    "outskirt_reports": REPORT_SCHEMA,
     "incident_csv_files": REPORT_FILE_SCHEMA,
     "zone_boundary_files": BOUNDARY_FILE_SCHEMA,
     "district_boundary_files": BOUNDARY_FILE_SCHEMA,

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.sources.deliveries import as_text
+from zonecast.sources.deliveries import Delivery, as_text
 from zonecast.sources.files import Files
 from zonecast.sources.workspace import use_all_cores
 
@@ -26,10 +26,10 @@ def read_inbox(
     return _arrivals(spark, folder, "parquet", schema, max_batch_bytes)
 
 
-def read_file_inbox(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Every text file that arrives under a folder, as one row. Spark passes over files of 0 bytes."""
+def read_file_inbox(inbox: Delivery, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Every text file that arrives in a folder or in its mirror, as one row."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return as_text(_arrivals(spark, folder, "binaryFile", schema, max_batch_bytes))
+    return as_text(inbox.read(lambda folder: _arrivals(inbox.spark, folder, "binaryFile", schema, max_batch_bytes)))
 
 
 def replay(table: DataFrame, order: str, folder: str, waves: int) -> Iterator[str]:

@@ -21,9 +21,11 @@ from zonecast.operators import alerts, audit, cleaning, series
 from zonecast.operators.span import DateSpan
 from zonecast.plans.incremental import add_counts
 from zonecast.sources import datasets
+from zonecast.sources.deliveries import Delivery
 from zonecast.sources.files import Files
 from zonecast.sources.store import Snapshot, Store, Update
 from zonecast.sources.workspace import materialize
+from zonecast.streaming.inbox import read_file_inbox
 
 
 def wait_for(running: list[StreamingQuery]) -> None:
@@ -172,9 +174,25 @@ def change_alerts(
 
 def csv_quality(files: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep each source year's quality counters current as whole report files arrive."""
+    return _maintain(files, folder, interval, audit.yearly_quality, _add_quality)
+
+
+def csv_folder_quality(
+    spark: SparkSession, inbox: str, folder: str, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Run ``csv_quality`` on the files that arrive in a folder, whatever their name or size.
+
+    Empty and hidden files start no batch. They are picked up at the start and after every batch.
+    """
+    delivery = Delivery(spark, inbox, f"{folder}/mirror").reveal(empty_files=True)
 
     def merge(update: Update, counters: DataFrame) -> None:
-        stored = update.read(datasets.YEARLY_QUALITY)
-        update.replace(datasets.YEARLY_QUALITY, audit.add_quality(stored, counters))
+        _add_quality(update, counters)
+        delivery.reveal(empty_files=True)
+
+    return _maintain(read_file_inbox(delivery), folder, interval, audit.yearly_quality, merge)
+
 
-    return _maintain(files, folder, interval, audit.yearly_quality, merge)
+def _add_quality(update: Update, counters: DataFrame) -> None:
+    stored = update.read(datasets.YEARLY_QUALITY)
+    update.replace(datasets.YEARLY_QUALITY, audit.add_quality(stored, counters))
