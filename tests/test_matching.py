@@ -47,7 +47,8 @@ def test_points_fall_in_the_first_zone_that_contains_them(spark):
 def test_each_report_gets_the_first_status_that_applies(spark):
     cases = [("a", 0, 1.5), ("a", 91, 1.5), (None, 3, 3), ("S/D", 1.5, 1.5), ("old", 1.5, 1.5), ("b", 1.5, 1.5)]
     records = [report(report_id=n, barrio=zone, latitud=lat, longitud=lon) for n, (zone, lat, lon) in enumerate(cases)]
-    located = locate_reports(reports(spark, records), aliases(spark, ("OLD", "A")), zone_map(spark, {"A": [[square(1, 1, 1)]]}))
+    zones = zone_map(spark, {"A": [[square(1, 1, 1)]]})
+    located = locate_reports(reports(spark, records), aliases(spark, ("OLD", "A")), zones)
     assert [status for _, status in rows(located, "report_id", "status")] == [
         "unlocated", "unlocated", "off_map", "recovered", "match", "conflict",
     ]

@@ -45,9 +45,9 @@ def plain_booster(table: pd.DataFrame, loss, limits: TreeSettings) -> np.ndarray
     labels, steps = table["n"].to_numpy(), []
     for number in range(limits.trees + 1):
         scores = sum(steps, np.zeros(len(labels)))
-        leaves = [np.ones(len(labels), bool)]
+        leaves, pulls = [np.ones(len(labels), bool)], loss.pulls(labels, scores)
         while number and len(leaves) < limits.max_leaves:
-            splits = [exhaustive_split(table, leaf, loss.pulls(labels, scores), limits.min_leaf_rows) for leaf in leaves]
+            splits = [exhaustive_split(table, leaf, pulls, limits.min_leaf_rows) for leaf in leaves]
             best = max(range(len(leaves)), key=lambda leaf: splits[leaf][0])
             leaves[best : best + 1] = splits[best][1:]
         rate = limits.learning_rate if number else 1
