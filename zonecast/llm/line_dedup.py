@@ -1,7 +1,7 @@
 """Removing lines that repeat across the corpus, exactly or nearly.
 
-Lines are folded (see ``folding``) and fingerprinted by SimHash over their character 4-grams. Two
-lines link if their fingerprints are close and their edit similarity is high enough. Of each connected
+Lines are folded (see ``folding``) and fingerprinted by SimHash over their distinct character 4-grams.
+Two lines link if their fingerprints are close and their edit similarity is high enough. Of each connected
 group only the first occurrence stays, in the order of ``doc_id`` and line number.
 
 Text moves as little as it can. Equal lines collapse into one *variant* first. The pigeonhole join
@@ -29,7 +29,8 @@ from zonecast.llm.spans import bind
 from zonecast.llm.stages import join_salted, store
 
 _GRAM = 4
-_GRAM_BASE = np.uint64(0x100000001B3)
+_GRAM_BITS = 40
+_GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -96,13 +97,21 @@ def fingerprint_lines(texts: DataFrame, min_chars: int = 1) -> DataFrame:
         return {
             "doc_key": batch["doc_key"].take(np.repeat(np.arange(len(counts)), counts)[kept]),
             "line_no": ranges(np.zeros_like(counts), counts)[kept],
-            "fingerprint": majority_bits(_gram_hashes(codes), ends - starts + 1)[kept],
+            "fingerprint": _simhash(codes, ends - starts + 1)[kept],
             "line_hash": hashes.view(np.int64),
         }
 
     return map_texts(texts, fingerprint, f"{DOC_KEY}, line_no int, fingerprint bigint, line_hash bigint")
 
 
+def _simhash(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each line's fingerprint. A gram votes once, or all long lines would tend to their language's mean."""
+    lines = np.arange(len(sizes) + 1, dtype=np.uint64) << _GRAM_BITS
+    grams = np.sort(np.repeat(lines[:-1], sizes) | _gram_hashes(codes) >> 64 - _GRAM_BITS)
+    distinct = grams[np.r_[True, grams[1:] != grams[:-1]]]
+    return majority_bits(scramble(distinct << 64 - _GRAM_BITS), np.diff(distinct.searchsorted(lines)))
+
+
 def _gram_hashes(codes: np.ndarray) -> np.ndarray:
     """The hash of the gram that starts at each position. Grams stop at the end of their line."""
     padded = np.pad(codes, (0, _GRAM), constant_values=END)
@@ -112,7 +121,7 @@ def _gram_hashes(codes: np.ndarray) -> np.ndarray:
         grams *= _GRAM_BASE
         grams += following
         inside = following != END
-    return scramble(grams)
+    return grams * _GRAM_BASE
 
 
 def _suspects(variants: DataFrame, texts: DataFrame, max_distance: int) -> DataFrame:
