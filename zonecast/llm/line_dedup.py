@@ -127,9 +127,10 @@ def _gram_hashes(codes: np.ndarray) -> np.ndarray:
 def _suspects(variants: DataFrame, texts: DataFrame, max_distance: int) -> DataFrame:
     """The variants whose fingerprint has a close neighbour, with their folded ``text``."""
     close = close_links(variants, "fingerprint", max_distance)
-    neighboured = close.select(F.explode(F.array("left", "right")).alias("fingerprint")).distinct()
+    ends = close.select(F.explode(F.array("left", "right")).alias("fingerprint"))
+    neighboured = store(ends.groupBy("fingerprint").agg(F.count("*").alias("n_rows")))
     wanted = store(
-        variants.join(neighboured, "fingerprint", "left_semi")
+        join_salted(variants, neighboured, "fingerprint", spread_by="first")
         .groupBy(F.col("first.doc_key").alias("doc_key"))
         .agg(F.collect_list(F.struct("fingerprint", "first")).alias("wanted"))
     )
