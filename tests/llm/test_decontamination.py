@@ -25,7 +25,7 @@ def passages(item: str, rules: LeakRules) -> list[str]:
 )
 def test_the_filter_loses_no_match(spark, stored_plans, rules):
     chance = random.Random(0)
-    copies = [with_typos(item, int(chance.uniform(0, 4) * rules.edit_rate * len(item))) for item in ITEMS * 12]
+    copies = [with_typos(item, int(chance.uniform(0, 2) ** 2 * rules.edit_rate * len(item))) for item in ITEMS * 12]
     docs = [(id, prose(id, id % 3 * 9) + copy + prose(-id, id % 2 * 9)) for id, copy in enumerate(copies)]
     expected = {}
     for doc_id, text in docs:

@@ -1,5 +1,8 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
+import numpy as np
+import pytest
+
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, prose, with_typos
 from zonecast.llm import line_dedup
@@ -29,12 +32,22 @@ def test_removed_lines_match_all_pairs(spark, stored_plans):
     assert len(set(labels)) < len({line for own in texts.values() for line in own}) / 2
 
 
+@pytest.mark.parametrize("words, least_recall", [(20, 0.55), (40, 0.8), (150, 0.97)])
+def test_a_typo_mostly_stays_within_the_distance_and_unrelated_lines_never_do(spark, words, least_recall):
+    lines = [prose(seed, words) for seed in range(501)]
+    texts = [(at, f"{lines[at]}\n{with_typos(lines[at], 1, at)}\n{lines[at + 1]}") for at in range(500)]
+    prints = line_dedup.fingerprint_lines(keyed_texts(documents(spark, texts))).toPandas()
+    own, edited, other = prints["fingerprint"].to_numpy().view(np.uint64).reshape(-1, 3).T
+    assert (np.bitwise_count(own ^ edited) <= 5).mean() >= least_recall
+    assert np.bitwise_count(own ^ other).min() > 5
+
+
 def test_texts_are_rewritten_and_odd_rows_survive(spark):
     words = PASSAGE.split()
     reordered = " ".join(words[75:] + words[:75])
     planted = [
         (1, f"Accept all cookies\n\n{PASSAGE}\n---\nAccept all cookies"),
-        (2, f"ACCEPT  all cookies!\r\n\nown words\n---\n{with_typos(PASSAGE, 1)}"),
+        (2, f"ACCEPT  all cookies!\r\n\nown words\n---\n{with_typos(PASSAGE, 1, seed=1)}"),
         (3, PASSAGE),
         (4, reordered),
     ]
