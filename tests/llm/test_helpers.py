@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.builders import rows
 from tests.llm import brute_force
+from tests.plans import physical_plan
 from zonecast.llm import hamming
 from zonecast.llm.batches import slices
 from zonecast.llm.components import connected_components
@@ -68,6 +69,7 @@ def test_a_salted_join_spreads_its_hot_key_and_changes_no_row(spark):
     facts = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key")
     counts = store(facts.where("key != 7").groupBy("key").count().toDF("key", "n_rows"))
     joined = join_salted(facts, counts, "key", spread_by="id", how="left")
+    assert "salt" in physical_plan(joined)
     sizes = Counter(key for _, key in rows(facts))
     assert rows(joined, "id", "n_rows") == [(id, None if key == 7 else sizes[key]) for id, key in rows(facts)]
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from zonecast.sources.workspace import new_folder
 
-ROWS_PER_SALT = 128
-# A key that is not among this many hottest holds less than this fraction of the rows.
-_HOT_KEYS = 2**14
+_MIN_ROWS_PER_SALT = 128
+_SALTS_PER_TASK = 4
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,15 +31,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Attach to ``rows`` a table that has one row per ``key`` and counts that key's rows in ``n_rows``.
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Attach to ``rows`` a table that has one row per ``key``.
 
-    The rows of a frequent key are dealt over several tasks by the hash of ``spread_by``, and the
-    key's row of the table is copied to each.
+    ``n_rows`` counts a key's rows, in the table or else in ``sizes``. A key with more than a quarter of an
+    average task's rows is hot: they are dealt over several tasks by the hash of ``spread_by``, and the
+    key's row of the table is copied to each. So at most four keys per task are broadcast.
     """
-    salts = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows.sparkSession)))
-    hottest = table.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), key).limit(_HOT_KEYS)
-    hot = F.broadcast(hottest.select(key, salts.alias("salts")))
+    sizes = table if sizes is None else sizes
+    total, largest = sizes.selectExpr("coalesce(sum(n_rows), 0)", "coalesce(max(n_rows), 0)").first()
+    per_salt = max(total / (_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)), _MIN_ROWS_PER_SALT)
+    if largest <= per_salt:
+        return rows.join(table, key, how)
+    hot = F.broadcast(sizes.select(key, F.ceil(F.col("n_rows") / per_salt).alias("salts")).where("salts > 1"))
     count = F.coalesce("salts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), count))
     copied = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
