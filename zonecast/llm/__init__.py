@@ -3,7 +3,8 @@
 A table of *documents* has an integer ``doc_id`` and a ``text``; some operators also read ``lang``
 and ``source``. Unless an operator says otherwise:
 
-* A null text is an empty text. Texts are processed whole, however long.
+* A null text is an empty text, and a byte that is not UTF-8 is read as U+FFFD. Texts are processed
+  whole, however long.
 * ``doc_id`` may be null or repeated. A document is identified by its id and its text together, and
   rows that agree in both get the same result.
 * A report has one row per input row, so an empty table gives an empty report.

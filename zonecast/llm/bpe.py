@@ -24,10 +24,10 @@ import pyarrow.compute as pc
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonecast.llm.batches import map_texts
 from zonecast.llm.bpe_words import quick_splitter, spell_bytes
+from zonecast.llm.corpus import valid_text
 from zonecast.sources.files import Files
 from zonecast.sources.workspace import ship_package
 
@@ -56,7 +56,7 @@ def encode(docs: DataFrame, tokenizer_path: str, round_trip: bool = False) -> Da
         columns = {"doc_id": batch["doc_id"], "ids": ids, "n_tokens": [len(own) // ID_BYTES for own in ids]}
         return columns | {"decoded": codec.decode(ids)} if round_trip else columns
 
-    texts = docs.select(docs["doc_id"].cast("long"), F.coalesce(docs["text"], F.lit("")).alias("text"))
+    texts = docs.select(docs["doc_id"].cast("long"), valid_text(docs))
     schema = "doc_id bigint, ids binary, n_tokens bigint" + ", decoded string" * round_trip
     return map_texts(texts, encode_texts, schema)
 

@@ -25,10 +25,16 @@ def doc_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
-def keyed_texts(docs: DataFrame, *columns: str | Column) -> DataFrame:
-    """``doc_key``, a ``text`` that is never null, and the given columns."""
-    text = F.coalesce(docs["text"], F.lit(""))
-    return docs.select(doc_key(docs).alias("doc_key"), text.alias("text"), *columns)
+def valid_text(docs: DataFrame) -> Column:
+    """The ``text``, empty instead of null, and with bytes that are not UTF-8 replaced by U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(docs["text"], F.lit(""))).alias("text")
+
+
+def keyed_texts(docs: DataFrame, *columns: str, **renamed: str) -> DataFrame:
+    """``doc_key``, a valid ``text``, and the given columns as strings."""
+    sources = {name: name for name in columns} | renamed
+    others = (docs[source].cast("string").alias(name) for name, source in sources.items())
+    return docs.select(doc_key(docs).alias("doc_key"), valid_text(docs), *others)
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame, *also_by: str) -> DataFrame:

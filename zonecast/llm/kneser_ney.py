@@ -87,8 +87,8 @@ def perplexity(texts: DataFrame, model: KneserNeyModel, block_bytes: int = BLOCK
         return table.repartitionById(min(per_fold * folds, shuffle_partitions(spark)), "block").groupBy("block")
 
     def request(docs: pa.Table) -> pa.Table:
-        suffixes = [pd.unique(_suffix(grams, length)) for grams in [_distinct_grams(docs, order)]
-                    for length in range(1, order + 1)]
+        grams = _distinct_grams(docs, order)
+        suffixes = [pd.unique(_suffix(grams, length)) for length in range(1, order + 1)]
         wanted = pd.unique(np.concatenate([*suffixes, *(suffix >> 8 for suffix in suffixes)]))
         return pa.table({"block": pa.repeat(docs["block"][0], len(wanted)), "gram": np.sort(wanted)})
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.batches import map_texts, utf8
+from zonecast.llm.corpus import valid_text
 from zonecast.llm.license_rules import Rule, builtin_rules
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -58,7 +59,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
         detections = [_resolve(sorted(_matches(words, gates)), rules) for words in texts]
         return {"doc_id": batch["doc_id"], "n_words": list(map(len, texts)), "detections": detections}
 
-    texts = docs.select(docs["doc_id"].cast("long"), F.coalesce(docs["text"], F.lit("")).alias("text"))
+    texts = docs.select(docs["doc_id"].cast("long"), valid_text(docs))
     scanned = map_texts(texts, scan, f"doc_id bigint, n_words bigint, detections array<struct<{_DETECTION}>>")
     counted = F.filter("detections", lambda found: found.label.isNotNull() & (found.base | ~found.suppressed))
     return scanned.withColumns({

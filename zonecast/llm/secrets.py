@@ -64,7 +64,7 @@ def scan_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules()) -> D
     rows add neither and get the same findings. An empty table gives no rows, and other columns are ignored.
     """
     detectors = BASE_DETECTORS + FURTHER_DETECTORS
-    texts = keyed_texts(docs, docs[rules.owner].alias("owner"), docs[rules.repository].alias("repository"))
+    texts = keyed_texts(docs, owner=rules.owner, repository=rules.repository)
     found = F.concat(*(_candidates(detector, rank, rules) for rank, detector in enumerate(detectors)))
     scanned = store(texts.withColumn("candidates", found).drop("text"))
 
