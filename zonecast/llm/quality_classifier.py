@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonecast.llm import kneser_ney
 from zonecast.llm.corpus import drop_documents, keyed_texts
 from zonecast.llm.stages import join_salted, store
+from zonecast.sources.workspace import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rules: PerplexityRules
     gives no rows, and other columns are ignored.
     """
     texts = keyed_texts(docs, "lang")
-    ids = store(trusted.select(trusted["doc_id"].cast("long").alias("trusted_id")).distinct())
+    ids = broadcast_if_small(trusted.select(trusted["doc_id"].cast("long").alias("trusted_id")).distinct())
     listed = F.col("doc_key.doc_id") == F.col("trusted_id")
     model = kneser_ney.train(texts.join(ids, listed, "left_semi"), rules.order, rules.folds)
 
