@@ -1,13 +1,13 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Both steps are an aggregate with a map-side minimum and an equi-join, so no task ever gathers a
+Both steps are an aggregate with a map-side minimum and a salted join, so no task ever gathers a
 node's neighbours. Links never multiply, and even a chain takes only a logarithmic number of steps.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.stages import store
+from zonecast.llm.stages import join_salted, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,26 +19,32 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root")
     )
     edges = store(ordered.distinct())
-    while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
-    return edges
+    while True:
+        nodes = store(_describe_nodes(edges))
+        if nodes.where("n_smaller > 0 AND n_smaller + n_larger > 1").isEmpty():
+            return edges
+        edges = store(_small_star(_large_star(edges, nodes), nodes))
+
+
+def _describe_nodes(edges: DataFrame) -> DataFrame:
+    """Each node's numbers of smaller and larger neighbours, and the ``smallest`` of them and itself."""
+    ends = edges.union(edges.select("root", "node")).toDF("node", "neighbour")
+    return ends.groupBy("node").agg(
+        F.expr("count_if(neighbour < node) AS n_smaller"),
+        F.expr("count_if(neighbour > node) AS n_larger"),
+        F.expr("least(node, min(neighbour)) AS smallest"),
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    roots = nodes.where("n_larger > 0").selectExpr("node AS root", "smallest", "n_larger AS n_rows")
+    return join_salted(edges, roots, "root", spread_by="node").selectExpr("node", "smallest AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of those."""
+    edges = edges.distinct()
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    moved = edges.join(smallest, "node")
+    moved = join_salted(edges, smallest, "node", "root", sizes=nodes.selectExpr("node", "n_smaller AS n_rows"))
     return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points at a smaller one has no other link."""
-    ends = edges.selectExpr("node", "true AS points").union(edges.selectExpr("root", "false"))
-    unsettled = ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS unsettled"))
-    return unsettled.where("unsettled").count() == 0
