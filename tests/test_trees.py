@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from zonecast.models import boosting
 from zonecast.models.blocks import Block, NodeSums
 from zonecast.models.losses import PoissonLoss, QuantileLoss
-from zonecast.models.trees import ROOT, SMOOTHING, Bins, Growth, Tree, TreeModel, TreeSettings, best_split
+from zonecast.models.trees import ROOT, Bins, Growth, Tree, TreeModel, TreeSettings, best_split
 
 SEEDS = st.integers(0, 2**32 - 1)
 FEATURES = ["kind", "level", "constant"]
@@ -31,7 +31,7 @@ def sample(seed: int, count: int) -> pd.DataFrame:
 
 def exhaustive_split(table: pd.DataFrame, rows: np.ndarray, pulls: tuple, min_leaf_rows: int) -> tuple:
     def merit(side):
-        return pulls[0][side].sum() ** 2 / (pulls[1][side].sum() + SMOOTHING)
+        return pulls[0][side].sum() ** 2 / (pulls[1][side].sum() + FEW.smoothing)
 
     tests = [np.isin(table["kind"], subset) for size in (1, 2) for subset in itertools.combinations(range(5), size)]
     tests += [table["level"].to_numpy() > cut for cut in range(1000, 1008)]
@@ -63,7 +63,7 @@ def grow(table: pd.DataFrame, limits: TreeSettings, look_ahead: bool) -> Tree:
     sums, growth = node_sums(table), Growth(limits)
     while (asked := growth.unsearched(look_ahead)).wanted:
         for node in asked.wanted:
-            growth.searched[node] = best_split(sums.histogram(node, asked.splits), BINS, limits.min_leaf_rows)
+            growth.searched[node] = best_split(sums.histogram(node, asked.splits), BINS, limits)
     splits, leaves = growth.leaves()
     return Tree(splits, {leaf: float(leaf) for leaf in leaves})
 

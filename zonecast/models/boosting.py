@@ -47,9 +47,12 @@ class _Problem(NamedTuple):
     settings: TreeSettings
 
     def split(self, histogram: Sums) -> Split | None:
-        return best_split(histogram, self.bins, self.settings.min_leaf_rows)
+        return best_split(histogram, self.bins, self.settings)
 
     def step(self, summary: Sums) -> float:
+        return self.loss.step(summary, self.settings.smoothing) * self.settings.learning_rate
+
+    def start(self, summary: Sums) -> float:
         return self.loss.step(summary)
 
 
@@ -185,8 +188,8 @@ def _boost(problems: dict[int, _Problem], blocks: "_OneBlock | _ManyBlocks", set
 
         leaves = {model: growth.leaves() for model, growth in growths.items()}
         trees = {model: Tree(nodes.splits, {}) for model, nodes in leaves.items()}
-        for (model, leaf), step in blocks.ask(leaves, NodeSums.summary, _Problem.step):
-            trees[model].leaf_values[leaf] = step * settings.learning_rate if number else step
+        for (model, leaf), value in blocks.ask(leaves, NodeSums.summary, _Problem.step if number else _Problem.start):
+            trees[model].leaf_values[leaf] = value
         blocks.advance(trees)
         for model, tree in trees.items():
             finished[model].append(tree)

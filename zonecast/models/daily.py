@@ -32,7 +32,7 @@ from zonecast.operators.features import (
 from zonecast.operators.ranking import with_group_position
 from zonecast.sources.workspace import broadcast_if_small, deal, ship_package
 
-DAILY_SETTINGS = TreeSettings(trees=400, learning_rate=0.05, max_leaves=31, min_leaf_rows=20)
+DAILY_SETTINGS = TreeSettings(trees=400, learning_rate=0.05, max_leaves=31, min_leaf_rows=20, smoothing=100)
 SERIES_PER_POOL = 32
 
 
@@ -142,14 +142,15 @@ def fit_daily_models(
 def _pools(features: DataFrame, targets: Sequence[Target], size: int) -> tuple[DataFrame, int]:
     """Form even pools of at most ``size`` series whose training means lie within a factor of four.
 
-    Series with less than one incident a day all count as alike. There are at most 33 such classes.
+    Series with fewer than four incidents a day all count as alike. Trees cannot extrapolate, so a quiet
+    zone that opens or falls silent needs peers at its new level. There are at most 32 such classes.
     """
     common = set.intersection(*(set(target.splits) for target in targets))
     volumes = (
         features.where(F.col("split").isin(common))
         .groupBy(*UNIT)
         .agg(F.expr("avg(n) AS volume"))
-        .withColumn("size_class", F.expr("floor(log(4, greatest(volume, 0.5)))"))
+        .withColumn("size_class", F.expr("floor(log(4, greatest(volume, 1)))"))
     )
     classes = volumes.groupBy("size_class").count().collect()
     if not classes:

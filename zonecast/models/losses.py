@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from zonecast.models.trees import SMOOTHING, Sums
+from zonecast.models.trees import Sums
 
 _GRAIN = 2.0**-16
 
@@ -33,10 +33,10 @@ class PoissonLoss:
         """The observed and the predicted total."""
         return Sums(np.zeros(1), np.array([[labels.sum()], [in_grains(np.exp(scores)).sum()]]))
 
-    def step(self, summary: Sums) -> float:
+    def step(self, summary: Sums, smoothing: float = 1.0) -> float:
         """The change in log rate that brings the predicted total to the observed one."""
         observed, predicted = summary.values[:, 0]
-        return math.log((observed + SMOOTHING) / (predicted + SMOOTHING))
+        return math.log((observed + smoothing) / (predicted + smoothing))
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,8 @@ class QuantileLoss:
         errors, counts = np.unique(labels - scores, return_counts=True)
         return Sums(errors, counts[None])
 
-    def step(self, summary: Sums) -> float:
-        """The quantile of the errors."""
+    def step(self, summary: Sums, smoothing: float = 1.0) -> float:
+        """The quantile of the errors, which needs no smoothing."""
         ranks = summary.values[0].cumsum()
         return float(summary.keys[ranks.searchsorted(int(self.quantile * ranks[-1]), "right")])
 

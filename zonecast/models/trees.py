@@ -16,8 +16,6 @@ from typing import NamedTuple
 import numpy as np
 
 ROOT = 1
-# Added to a node's weight, so that nodes with next to no evidence stay cautious.
-SMOOTHING = 1.0
 
 _MIN_GAIN = 1e-9
 _LEAF = -1
@@ -34,6 +32,8 @@ class TreeSettings:
 
     ``max_bins`` applies to numbers; a category has a bin per value, however many. The fit draws no
     samples, so ``seed`` only decides which block a row is dealt to and never changes the model.
+    ``smoothing`` is added to every node's weight, so that nodes with little evidence stay cautious. Under
+    the Poisson loss it is a number of imagined incidents that came exactly as predicted.
     """
 
     trees: int
@@ -43,10 +43,11 @@ class TreeSettings:
     seed: int = 42
     max_bins: int = 255
     max_depth: int | None = None
+    smoothing: float = 1.0
 
     def __post_init__(self):
-        if self.trees < 1 or self.max_leaves < 2 or self.max_bins < 2:
-            raise ValueError("need at least 1 tree, 2 leaves and 2 bins")
+        if self.trees < 1 or self.max_leaves < 2 or self.max_bins < 2 or self.smoothing <= 0:
+            raise ValueError("need at least 1 tree, 2 leaves, 2 bins and some smoothing")
         if not 0 < self.learning_rate <= 1:
             raise ValueError("the learning rate must be above 0 and at most 1")
 
@@ -113,22 +114,27 @@ class Tree(NamedTuple):
     leaf_values: dict[int, float]
 
 
-def best_split(histogram: Sums, bins: Bins, min_leaf_rows: int) -> Split | None:
+def best_split(histogram: Sums, bins: Bins, settings: TreeSettings) -> Split | None:
     """The split that gains most, given a node's rows, residuals and weights by bin of every feature.
 
     Categories are sorted by mean residual, so that the best subset of them is a cut (Fisher, 1958).
     """
+
+    def merit(part: np.ndarray) -> np.ndarray:
+        """How much one step for these rows would lower the loss, to second order."""
+        return part[1] * part[1] / (part[2] + settings.smoothing)
+
     keys, sums = histogram
     features = bins.starts.searchsorted(keys, "right") - 1
-    order = np.lexsort((bins.categorical[features] * sums[1] / (sums[2] + SMOOTHING), features))
+    order = np.lexsort((bins.categorical[features] * sums[1] / (sums[2] + settings.smoothing), features))
     running = sums.take(order, axis=1).cumsum(axis=1)
     # Every feature's bins add up to the whole node.
     whole = running[:, -1:] / len(bins.sizes)
     below = running - features * whole
     above = whole - below
-    merits = (_merit(below) + _merit(above)) * (np.minimum(below[0], above[0]) >= max(min_leaf_rows, 1))
+    merits = (merit(below) + merit(above)) * (np.minimum(below[0], above[0]) >= max(settings.min_leaf_rows, 1))
     best = merits.argmax()
-    gain = merits.item(best) - _merit(whole).item()
+    gain = merits.item(best) - merit(whole).item()
     if gain <= _MIN_GAIN:
         return None
 
@@ -143,11 +149,6 @@ def best_split(histogram: Sums, bins: Bins, min_leaf_rows: int) -> Split | None:
     return Split(gain, feature, np.packbits(second, bitorder="little"))
 
 
-def _merit(sums: np.ndarray) -> np.ndarray:
-    """How much one step for these rows would lower the loss, to second order."""
-    return sums[1] * sums[1] / (sums[2] + SMOOTHING)
-
-
 def is_set(mask: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Look up bits of a packed mask."""
     return (mask.take(bits >> 3, mode="clip") >> (bits & 7) & 1).astype(bool)
