@@ -7,7 +7,7 @@ import numpy as np
 
 
 def fold(text: str) -> str:
-    kept = (character.lower()[0] if character.isalnum() or character == "́" else " " for character in text)
+    kept = (character.lower()[0] if character.isalnum() or character == "\u0301" else " " for character in text)
     return " ".join("".join(kept).split())
 
 

@@ -51,7 +51,7 @@ def odd_documents() -> list[tuple]:
         (9006, prose(9007, 60), "en", "web"),
         (9008, "\n".join(prose(seed, 50) for seed in range(10_000, 11_000)), "en", "web"),
         (9009, "x" * 300_000, "en", "web"),
-        (9010, "Ärger ΟΔΟΣ İ 数据 集 😀 \x00 é", "xx", "web"),
+        (9010, "Ärger ΟΔΟΣ İ 数据\u00a0集 😀 \x00 e\u0301", "xx", "web"),
     ]
 
 

@@ -17,7 +17,7 @@ from zonecast.llm import bpe, queries
 
 PIECES = [
     "The", "quick", "it's", "WE'LL", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "2024", "½", "ΟΔΟΣ",
-    "İ", "é", "数据", "😀", "aaaaaaa", "!!!", " ", " ", "  ", "\n", "\t", " ", "\x1c", "\x85", "​",
+    "İ", "e\u0301", "数据", "😀", "aaaaaaa", "!!!", " ", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85", "\u200b",
 ]
 
 

@@ -13,7 +13,7 @@ from zonecast.llm.__main__ import main
 def test_the_command_line_reads_damaged_bytes_as_the_replacement_character(spark, tmp_path):
     # The byte that is not UTF-8 is made up for the test.
     text = F.expr("if(doc_id = 1, string(X'61FF62'), text)")
-    data_dir = data_folder(tmp_path, documents=documents(spark, [(1, ""), (2, "a�b")]).withColumn("text", text))
+    data_dir = data_folder(tmp_path, documents=documents(spark, [(1, ""), (2, "a\ufffdb")]).withColumn("text", text))
     main(["token_digests", "--data", data_dir, "--output", f"{tmp_path}/out"])
     damaged, replaced = rows(spark.read.parquet(f"{tmp_path}/out").drop("doc_id"))
     assert damaged == replaced

@@ -25,7 +25,7 @@ NOTICES = {
 def test_base_phrases_match_a_plain_search(spark, tmp_path):
     chance = random.Random(0)
     pieces = ["GNU general", "public", "License", "license", "Apache", "cc", "BY", "mit", "MİT", "é", "2"]
-    gaps = [" ", "-", "\n", "_ ", "", " "]
+    gaps = [" ", "-", "\n", "_ ", "", "\u00a0"]
     rows = [(id, "".join(chance.choice(pieces) + chance.choice(gaps) for _ in range(id))) for id in range(200)]
     rows += [(200, "cc by " * 20_000), *odd_documents()]
 

@@ -30,7 +30,7 @@ def tagged(seed: int) -> str:
 
 def test_counts_match_a_plain_version_without_python_on_the_executors(spark, tmp_path, stored_plans):
     chance = random.Random(0)
-    pieces = ["a ", "a ", "a ", "b\n", "😀 ", "<#>\t", "\r\n", "a "]
+    pieces = ["a ", "a ", "a ", "b\n", "😀 ", "<#>\t", "\r\n", "a\u00a0"]
     docs = [(size, "".join(chance.choices(pieces, k=size))) for size in range(200)]
     docs += [(200 + size, "w " * size) for size in (7, 8, 9, 19, 20, 30_000)] + odd_documents()
     result = queries.quality_verdicts(spark, data_folder(tmp_path, documents=documents(spark, docs)))
