@@ -28,7 +28,9 @@ TILE_ROWS = 2**15
 
 _BUCKET_ROWS = 2**11
 _CELL_ROWS = 2**16
-_LOWEST_BITS = np.uint64(0x0101010101010101)
+_DENSE_RUN = 128
+_EVERY_FOURTH_BIT = np.uint64(0x1111111111111111)
+_LOWER_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Verifier = Callable[[int, int], bool]
@@ -37,25 +39,36 @@ Verifier = Callable[[int, int], bool]
 def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One signed fingerprint for each run of ``sizes`` hashes: the bits set in over half of them.
 
-    Eight bits are counted at once, one in each byte of a word, for up to 255 hashes at a time.
+    Sixteen bits are counted at once, one in each nibble of a word, for up to 15 hashes at a time. The
+    nibbles are then spread into bytes and summed for up to 17 such counts, and only those sums are widened.
     """
-    pieces = -(-sizes // 255)
-    starts = np.repeat(np.cumsum(sizes) - sizes, pieces) + 255 * ranges(np.zeros_like(pieces), pieces)
+    nibble_starts, counts = _pieces(sizes, 15)
+    byte_starts, counts = _pieces(counts, 17)
+    votes = np.empty((len(byte_starts), 8), np.uint64)
+    for bit in range(4):
+        nibbles = np.add.reduceat(hashes >> bit & _EVERY_FOURTH_BIT, nibble_starts)
+        for half in (0, 4):
+            votes[:, bit + half] = np.add.reduceat(nibbles >> half & _LOWER_NIBBLES, byte_starts)
     filled = sizes > 0
-    first_pieces = (np.cumsum(pieces) - pieces)[filled]
-    fingerprints = np.zeros((len(sizes), 8), np.uint8)
-    for bit in range(8):
-        counted = np.add.reduceat(hashes >> bit & _LOWEST_BITS, starts).view(np.uint8).reshape(-1, 8)
-        votes = np.add.reduceat(counted, first_pieces, dtype=np.int64)
-        fingerprints[filled] |= (2 * votes > sizes[filled, None]).astype(np.uint8) << bit
-    return fingerprints.view(np.int64).ravel()
+    totals = np.zeros((len(sizes), BITS), np.uint32)
+    totals[filled] = np.add.reduceat(votes.view(np.uint8), (np.cumsum(counts) - counts)[filled], dtype=np.uint32)
+    majority = (totals > sizes[:, None] // 2).reshape(-1, 8, 8)
+    return np.packbits(majority.transpose(0, 2, 1), bitorder="little").view(np.int64)
+
+
+def _pieces(sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut consecutive runs into pieces of at most ``limit``: where each starts, and how many each run has."""
+    counts = -(-sizes // limit)
+    return np.repeat(np.cumsum(sizes) - sizes, counts) + limit * ranges(np.zeros_like(counts), counts), counts
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit values evenly over all bits."""
-    values = (values ^ values >> 31) * _ODD_MULTIPLIER
-    values = (values ^ values >> 29) * _ODD_MULTIPLIER
-    return values ^ values >> 32
+    values = values * _ODD_MULTIPLIER
+    values ^= values >> 32
+    values *= _ODD_MULTIPLIER
+    values ^= values >> 32
+    return values
 
 
 def block_masks(max_distance: int, rows: int) -> list[int]:
@@ -137,11 +150,12 @@ def _connect(fingerprints: np.ndarray, groups: np.ndarray, distance: int, verify
     for block in range(distance + 1):
         mask = np.uint64(sum(1 << bit for bit in range(block, BITS, distance + 1)))
         runs = scramble(groups + (fingerprints & mask)) >> 24 << 24
-        order = np.argsort(runs)
-        # Neighbours go first. They connect most of a dense run, which then needs no further comparing.
-        for reach in (1, len(order)):
+        order = np.sort(runs | np.arange(len(runs), dtype=np.uint64)).view(np.int64) & 2**24 - 1
+        dense = (runs[order[_DENSE_RUN:]] == runs[order[:-_DENSE_RUN]]).any()
+        # Neighbours connect most of a dense run, which then needs no further comparing.
+        for reach in (1, len(order)) if dense else (len(order),):
             keys = runs | forest.roots().astype(np.uint64)
-            order = order[np.argsort(keys[order], kind="stable")]
+            order = order[np.argsort(keys[order], kind="stable")] if dense else order
             for left, right in _close_pairs(fingerprints[order], runs[order], keys[order], distance, reach):
                 forest.join(order[left], order[right])
     return forest.roots()

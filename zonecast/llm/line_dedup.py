@@ -4,9 +4,9 @@ Lines are folded (see ``folding``) and fingerprinted by SimHash over their disti
 Two lines link if their fingerprints are close and their edit similarity is high enough. Of each connected
 group only the first occurrence stays, in the order of ``doc_id`` and line number.
 
-Text moves as little as it can. Equal lines collapse into one *variant* first. The pigeonhole join
-then runs on bare fingerprints, and only the few variants that have a neighbour fetch their text for
-a second, verified join.
+Text moves as little as it can. The pigeonhole join first runs on the distinct fingerprints alone, which
+clears most lines. Of the rest, equal lines collapse into one *variant*, and only the variants that have a
+neighbour fetch their text for a second, verified join.
 """
 
 import functools
@@ -29,8 +29,7 @@ from zonecast.llm.spans import bind
 from zonecast.llm.stages import join_salted, store
 
 _GRAM = 4
-_GRAM_BITS = 40
-_GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
+_GRAM_BASE = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -72,14 +71,13 @@ def remove_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> D
 def duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """``doc_key`` and ``line_no`` of every line that is not the first of its group."""
     texts = keyed_texts(docs)
-    lines = store(fingerprint_lines(texts, rules.min_chars)).selectExpr(
-        "struct(fingerprint, line_hash) AS variant", "struct(doc_key, line_no) AS place"
-    )
-    variants = store(lines.groupBy("variant").agg(F.min("place").alias("first"), F.count("*").alias("n_rows")))
+    lines = _lines_with_company(store(fingerprint_lines(texts, rules.min_chars)), rules.max_distance)
+    summary = "min(place) AS first", "count(*) AS n_rows", "any(suspect) AS suspect"
+    variants = store(lines.groupBy("variant").agg(*map(F.expr, summary)))
     repeats = join_salted(lines, variants.where("n_rows > 1"), "variant", spread_by="place")
 
     verifier = functools.partial(_edit_verifier, min_similarity=rules.min_similarity)
-    suspects = _suspects(variants.select("variant.fingerprint", "first"), texts, rules.max_distance)
+    suspects = _with_text(variants.where("suspect").select("variant.fingerprint", "first"), texts)
     near = connected_components(close_links(suspects, "first", rules.max_distance, ("text", verifier)))
     return repeats.where("place != first").select("place.*").union(near.select("node.*")).distinct()
 
@@ -106,42 +104,55 @@ def fingerprint_lines(texts: DataFrame, min_chars: int = 1) -> DataFrame:
 
 def _simhash(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Each line's fingerprint. A gram votes once, or all long lines would tend to their language's mean."""
-    lines = np.arange(len(sizes) + 1, dtype=np.uint64) << _GRAM_BITS
-    grams = np.sort(np.repeat(lines[:-1], sizes) | _gram_hashes(codes) >> 64 - _GRAM_BITS)
-    distinct = grams[np.r_[True, grams[1:] != grams[:-1]]]
-    return majority_bits(scramble(distinct << 64 - _GRAM_BITS), np.diff(distinct.searchsorted(lines)))
+    lines = np.arange(len(sizes) + 1, dtype=np.uint64) << 32
+    grams = np.repeat(lines[:-1], sizes)
+    grams |= _gram_hashes(codes)
+    grams.sort()
+    distinct = grams.compress(np.r_[True, grams[1:] != grams[:-1]])
+    return majority_bits(scramble(distinct & 2**32 - 1), np.diff(distinct.searchsorted(lines)))
 
 
 def _gram_hashes(codes: np.ndarray) -> np.ndarray:
     """The hash of the gram that starts at each position. Grams stop at the end of their line."""
     padded = np.pad(codes, (0, _GRAM), constant_values=END)
-    grams, inside = codes.astype(np.uint64), codes != END
+    grams, inside = codes.copy(), codes != END
     for offset in range(1, _GRAM):
         following = padded[offset : offset + len(codes)] * inside
         grams *= _GRAM_BASE
         grams += following
         inside = following != END
-    return grams * _GRAM_BASE
-
-
-def _suspects(variants: DataFrame, texts: DataFrame, max_distance: int) -> DataFrame:
-    """The variants whose fingerprint has a close neighbour, with their folded ``text``."""
-    close = close_links(variants, "fingerprint", max_distance)
-    ends = close.select(F.explode(F.array("left", "right")).alias("fingerprint"))
-    neighboured = store(ends.groupBy("fingerprint").agg(F.count("*").alias("n_rows")))
-    wanted = store(
-        join_salted(variants, neighboured, "fingerprint", spread_by="first")
-        .groupBy(F.col("first.doc_key").alias("doc_key"))
-        .agg(F.collect_list(F.struct("fingerprint", "first")).alias("wanted"))
+    return grams
+
+
+def _lines_with_company(lines: DataFrame, max_distance: int) -> DataFrame:
+    """The lines whose fingerprint is close to another line's. They are ``suspect`` if that one differs."""
+    mixed = F.expr("min(line_hash) != max(line_hash) AS mixed")
+    prints = store(lines.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), mixed))
+    close = close_links(prints.select("fingerprint"), "fingerprint", max_distance)
+    neighboured = close.selectExpr("explode(array(left, right))", "0L", "true")
+    shared = (
+        prints.where("n_rows > 1")
+        .union(neighboured)
+        .groupBy("fingerprint")
+        .agg(F.expr("greatest(max(n_rows), 1) AS n_rows"), F.expr("any(mixed) AS suspect"))
+    )
+    return store(join_salted(lines, store(shared), "fingerprint", spread_by="doc_key")).selectExpr(
+        "struct(fingerprint, line_hash) AS variant", "struct(doc_key, line_no) AS place", "suspect"
     )
 
-    def with_text(lines: Column) -> Column:
+
+def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch each variant's folded ``text`` from its first occurrence."""
+    by_document = variants.groupBy(F.col("first.doc_key").alias("doc_key"))
+    wanted = store(by_document.agg(F.collect_list(F.struct("fingerprint", "first")).alias("wanted")))
+
+    def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda variant: variant.withField("text", lines[variant.first.line_no]))
 
     def folded(batch: pa.RecordBatch) -> dict:
         return dict(zip(batch.column_names, batch.columns), text=fold(batch["text"].to_pylist()).texts())
 
-    raw = texts.join(wanted, "doc_key").select(F.inline(bind(F.split("text", "\n"), with_text)))
+    raw = texts.join(wanted, "doc_key").select(F.inline(bind(F.split("text", "\n"), pick)))
     return store(map_texts(raw, folded, raw.schema.toNullable().toDDL()))
 
 
