@@ -13,6 +13,8 @@ from zonecast.functions import calendar
 from zonecast.functions.names import fold_name
 from zonecast.functions.parsing import iso_date, number, unless_missing, whole_number
 from zonecast.functions.rounding import rounded_ratio
+from zonecast.operators.skew import join_salted
+from zonecast.sources.workspace import MAX_BROADCAST_BYTES, materialize, measured_bytes
 
 INCIDENT_COLUMNS = [
     "event_date", "event_hour", "band", "dow", "week_start", "category", "subcategory",
@@ -26,6 +28,7 @@ _FAULTS = {
     "bad_hour": "(event_hour BETWEEN 0 AND 23) IS NOT TRUE",
 }
 _UNUSABLE = " OR ".join(_FAULTS.values())
+_STREAM_SALTS = 16
 
 QUALITY_COUNTERS = ["total_rows", *_FAULTS, "kept_rows"]
 LOCATED = "abs(lat) <= 90 AND abs(lon) <= 180"
@@ -71,20 +74,40 @@ def add_time_slots(typed: DataFrame) -> DataFrame:
     )
 
 
-def apply_aliases(typed: DataFrame, aliases: DataFrame) -> DataFrame:
+def apply_aliases(typed: DataFrame, aliases: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Add ``folded``, the folded ``raw_zone``, and ``zone_name``, that name after one alias step.
 
-    The alias table grows with the territory, so Spark picks the join from its size on disk. If it
-    is too large to broadcast, adaptive execution splits the busiest names.
+    This is a plain join, meant for totals by spelling. Single reports go through ``name_reports``.
     """
-    corrections = aliases.selectExpr("alias_name AS folded", "zone_name")
+    corrections = aliases.selectExpr("alias_name AS folded", "zone_name", *also_on)
     return (
         typed.withColumn("folded", fold_name("raw_zone"))
-        .join(corrections, "folded", "left")
+        .join(corrections, ["folded", *also_on], "left")
         .withColumn("zone_name", F.expr("coalesce(zone_name, folded)"))
     )
 
 
+def name_reports(typed: DataFrame, aliases: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``apply_aliases`` for single reports, of which one zone may hold a large share.
+
+    Aliases of up to ``max_bytes`` are broadcast, so no report moves. Beyond that each spelling is counted
+    and resolved once, and its reports are dealt over as many tasks as they need. A stream cannot be counted
+    ahead, so there every spelling is dealt over a fixed number of tasks.
+    """
+    if measured_bytes(aliases) <= max_bytes:
+        return apply_aliases(typed, F.broadcast(aliases))
+    whole_row = F.struct(*typed.columns)
+    if typed.isStreaming:
+        dealt = typed.withColumn("salt", F.pmod(F.hash(whole_row), F.lit(_STREAM_SALTS)))
+        copied = aliases.withColumn("salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
+        return apply_aliases(dealt, copied.hint("merge"), also_on=["salt"]).drop("salt")
+    # Wrapped in a struct, the null spelling is a key like any other.
+    spelling = F.struct("raw_zone").alias("spelling")
+    counted = apply_aliases(typed.groupBy("raw_zone").agg(F.count("*").alias("n_rows")), aliases)
+    names = materialize(counted.select(spelling, "folded", "zone_name", "n_rows"))
+    return join_salted(typed.select("*", spelling), names, "spelling", whole_row).drop("spelling", "n_rows")
+
+
 def usable_reports(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The usable reports, typed and placed in weekday, band and week, but still with their ``raw_zone``.
 
@@ -95,14 +118,14 @@ def usable_reports(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def clean_incidents(reports: DataFrame, aliases: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The usable reports with one name per zone."""
-    return apply_aliases(usable_reports(reports, carry), aliases).select(*carry, *INCIDENT_COLUMNS)
+    return name_reports(usable_reports(reports, carry), aliases).select(*carry, *INCIDENT_COLUMNS)
 
 
 def typed_incidents(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     """All reports in the form of clean incidents. An unusable one has a null date, hour or zone."""
     hour = F.expr(f"if({_FAULTS['bad_hour']}, NULL, event_hour)")
     typed = add_time_slots(coerce_types(reports).withColumn("event_hour", hour))
-    return apply_aliases(typed, aliases).select(*INCIDENT_COLUMNS)
+    return name_reports(typed, aliases).select(*INCIDENT_COLUMNS)
 
 
 def located(incidents: DataFrame) -> DataFrame:

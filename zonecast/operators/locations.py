@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.operators.boundaries import with_shape
-from zonecast.operators.cleaning import LOCATED, apply_aliases, coerce_types
+from zonecast.operators.cleaning import LOCATED, coerce_types, name_reports
 from zonecast.sources.workspace import broadcast_if_small, materialize
 
 _SCALE_STEP = 4
@@ -24,7 +24,7 @@ _CONTAINS = f"{_HOLDS.format(ring='part.outer')} AND NOT exists(part.holes, hole
 
 def locate_reports(reports: DataFrame, aliases: DataFrame, zones: DataFrame) -> DataFrame:
     """Set the zone on the map beside the zone that each report names, and say how they compare."""
-    named = apply_aliases(coerce_types(reports, carry=["report_id"]), aliases)
+    named = name_reports(coerce_types(reports, carry=["report_id"]), aliases)
     status = (
         f"CASE WHEN ({LOCATED}) IS NOT TRUE THEN 'unlocated' WHEN map_zone IS NULL THEN 'off_map'"
         " WHEN named_zone IS NULL THEN 'recovered' WHEN named_zone = map_zone THEN 'match' ELSE 'conflict' END"

@@ -51,6 +51,11 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """A table's size as JSON, which is a generous measure of what a broadcast of it would hold."""
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialize the smaller side of a join, measure it, and mark it for broadcast if it fits.
 
@@ -58,8 +63,7 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     finding out. A table that does not fit gets a sort-merge join, which Spark splits on skew.
     """
     stored = materialize(table)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
+    return F.broadcast(stored) if measured_bytes(stored) <= max_bytes else stored.hint("merge")
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
