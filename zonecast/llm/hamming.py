@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.batches import ranges
-from zonecast.llm.stages import shuffle_partitions, store
+from zonecast.llm.stages import store
+from zonecast.operators.skew import shuffle_partitions
 from zonecast.sources.workspace import ship_package
 
 BITS = 64

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from zonecast.llm.batches import map_texts, ranges, slices, utf8
-from zonecast.llm.stages import shuffle_partitions, store
+from zonecast.llm.stages import store
+from zonecast.operators.skew import shuffle_partitions
 from zonecast.sources.workspace import ship_package
 
 ORDER = 5

@@ -1,15 +1,12 @@
-"""Two steps that most corpus jobs need: keeping a result in shared storage, and joining on a hot key."""
+"""Keeping the result of a step in shared storage."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonecast.sources.workspace import new_folder
 
-_MIN_ROWS_PER_SALT = 128
-_SALTS_PER_TASK = 4
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -26,32 +23,6 @@ def store(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session wants a shuffle to have."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def join_salted(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", sizes: DataFrame | None = None
-) -> DataFrame:
-    """Attach to ``rows`` a table that has one row per ``key``.
-
-    ``n_rows`` counts a key's rows, in the table or else in ``sizes``. A key with more than a quarter of an
-    average task's rows is hot: they are dealt over several tasks by the hash of ``spread_by``, and the
-    key's row of the table is copied to each. So at most four keys per task are broadcast.
-    """
-    sizes = table if sizes is None else sizes
-    total, largest = sizes.selectExpr("coalesce(sum(n_rows), 0)", "coalesce(max(n_rows), 0)").first()
-    per_salt = max(total / (_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)), _MIN_ROWS_PER_SALT)
-    if largest <= per_salt:
-        return rows.join(table, key, how)
-    hot = F.broadcast(sizes.select(key, F.ceil(F.col("n_rows") / per_salt).alias("salts")).where("salts > 1"))
-    count = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), count))
-    copied = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_RELEASE_SHUFFLES)

@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.llm.batches import arrow_schema, slices
-from zonecast.llm.stages import join_salted, shuffle_partitions, store
+from zonecast.llm.stages import store
 from zonecast.llm.warc_records import Capture, CorruptArchive, page_record, read_pages, warcinfo
+from zonecast.operators.skew import join_salted, shuffle_partitions
 from zonecast.sources.files import Files
 from zonecast.sources.workspace import ship_package
 
