@@ -21,14 +21,16 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def map_texts(table: DataFrame, transform: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_texts(
+    table: DataFrame, transform: Callable[[pa.RecordBatch], dict], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Apply ``transform`` to slices of a table with a ``text``. It returns the columns of ``schema``."""
     ship_package(table.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(pc.binary_length(batch["text"]).to_numpy()):
+            for rows in slices(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
                 yield pa.RecordBatch.from_pydict(transform(batch[rows]), fields)
 
     return table.mapInArrow(run, schema)

@@ -7,9 +7,12 @@ _DRIFT = 64
 
 
 def within_edits(first: str, second: str, budget: int) -> bool:
-    """Whether the Levenshtein distance is at most ``budget``. Two cheap bounds settle most pairs."""
+    """Whether the Levenshtein distance is at most ``budget``. Cheap bounds settle most pairs."""
     if abs(len(first) - len(second)) > budget:
         return False
+    first, second = _differing_parts(first, second)
+    if max(len(first), len(second)) <= budget:
+        return True
     return _anchored_cost(first, second) <= budget or edit_distance(first, second) <= budget
 
 
@@ -28,6 +31,26 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def _differing_parts(first: str, second: str) -> tuple[str, str]:
+    """Both strings reversed and without their common start and end, none of which changes their distance."""
+    start = _common_start(first, second)
+    first, second = first[start:][::-1], second[start:][::-1]
+    end = _common_start(first, second)
+    return first[end:], second[end:]
+
+
+def _common_start(first: str, second: str) -> int:
+    """The length of the longest common prefix, by bisection."""
+    low, high = 0, min(len(first), len(second))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if second.startswith(first[low:middle], low):
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def _anchored_cost(first: str, second: str) -> int:
     """The cost of one alignment: pieces that reappear nearby are matched, and the rest is rewritten."""
     cost = done_first = done_second = 0

@@ -19,18 +19,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.batches import map_texts, ranges
+from zonecast.llm.batches import SLICE_BYTES, map_texts, ranges
 from zonecast.llm.components import connected_components
 from zonecast.llm.corpus import DOC_KEY, doc_key, keyed_texts
 from zonecast.llm.edits import within_edits
-from zonecast.llm.folding import END, fold
+from zonecast.llm.folding import fold
 from zonecast.llm.hamming import Verifier, close_links, majority_bits, scramble
 from zonecast.llm.spans import bind
 from zonecast.llm.stages import store
 from zonecast.operators.skew import join_salted
 
-_GRAM = 4
-_GRAM_BASE = np.uint32(0x9E3779B1)
+_GRAM_BASE = 0x9E3779B1
 
 
 @dataclass(frozen=True)
@@ -96,33 +95,37 @@ def fingerprint_lines(texts: DataFrame, min_chars: int = 1) -> DataFrame:
         return {
             "doc_key": batch["doc_key"].take(np.repeat(np.arange(len(counts)), counts)[kept]),
             "line_no": ranges(np.zeros_like(counts), counts)[kept],
-            "fingerprint": _simhash(codes, ends - starts + 1)[kept],
+            "fingerprint": _simhash(codes, ends)[kept],
             "line_hash": hashes.view(np.int64),
         }
 
-    return map_texts(texts, fingerprint, f"{DOC_KEY}, line_no int, fingerprint bigint, line_hash bigint")
+    # Votes take eight bytes a character, twice as much as code points do.
+    schema = f"{DOC_KEY}, line_no int, fingerprint bigint, line_hash bigint"
+    return map_texts(texts, fingerprint, schema, SLICE_BYTES // 2)
 
 
-def _simhash(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _simhash(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Each line's fingerprint. A gram votes once, or all long lines would tend to their language's mean."""
-    lines = np.arange(len(sizes) + 1, dtype=np.uint64) << 32
-    grams = np.repeat(lines[:-1], sizes)
-    grams |= _gram_hashes(codes)
+    lines = np.arange(len(ends) + 1, dtype=np.uint64) << 32
+    grams = np.repeat(lines[:-1], np.diff(ends, prepend=-1))
+    grams |= _gram_hashes(codes, ends)
     grams.sort()
-    distinct = grams.compress(np.r_[True, grams[1:] != grams[:-1]])
-    return majority_bits(scramble(distinct & 2**32 - 1), np.diff(distinct.searchsorted(lines)))
-
-
-def _gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """The hash of the gram that starts at each position. Grams stop at the end of their line."""
-    padded = np.pad(codes, (0, _GRAM), constant_values=END)
-    grams, inside = codes.copy(), codes != END
-    for offset in range(1, _GRAM):
-        following = padded[offset : offset + len(codes)] * inside
-        grams *= _GRAM_BASE
-        grams += following
-        inside = following != END
-    return grams
+    distinct = grams[np.r_[True, grams[1:] != grams[:-1]]]
+    sizes = np.diff(distinct.searchsorted(lines))
+    distinct &= 2**32 - 1
+    return majority_bits(scramble(distinct), sizes)
+
+
+def _gram_hashes(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of the 4-gram at each position, from those of its two halves. Grams stop at a line's end."""
+    pairs = codes * _GRAM_BASE
+    pairs[:-1] += codes[1:]
+    pairs[ends] = 0
+    second_halves = np.roll(pairs, -2)
+    second_halves[ends] = second_halves[ends - 1] = 0
+    pairs *= _GRAM_BASE**2 % 2**32
+    pairs += second_halves
+    return pairs
 
 
 def _lines_with_company(lines: DataFrame, max_distance: int) -> DataFrame:
