@@ -23,8 +23,7 @@ def test_removed_lines_match_all_pairs(spark, stored_plans):
 
     def linked(*pair: int) -> bool:
         first, second = (brute_force.fold(texts[lines[at].doc_id][lines[at].line_no]) for at in pair)
-        differing = ((lines[pair[0]].fingerprint ^ lines[pair[1]].fingerprint) % 2**64).bit_count()
-        return differing <= 5 and 5 * brute_force.levenshtein(first, second) <= max(len(first), len(second))
+        return 5 * brute_force.levenshtein(first, second) <= max(len(first), len(second))
 
     labels = brute_force.groups(len(lines), linked)
     removed = line_dedup.duplicate_lines(docs).select("doc_key.doc_id", "line_no").collect()
@@ -42,6 +41,18 @@ def test_a_typo_mostly_stays_within_the_distance_and_unrelated_lines_never_do(sp
     assert np.bitwise_count(own ^ other).min() > 5
 
 
+def test_lines_near_the_least_similarity_are_found_at_every_length(spark):
+    # The typos and cuts are made up for the test.
+    lines = [prose(seed, (3, 8, 15, 30, 60, 200)[seed % 6]) for seed in range(240)]
+    copies = [with_typos(line, len(line) // 6, seed) for seed, line in enumerate(lines[:120])]
+    copies += [line[len(line) // 6 :] for line in lines[120:]]
+    pairs = [tuple(map(brute_force.fold, pair)) for pair in zip(lines, copies)]
+    docs = documents(spark, [(at, "\n".join(pair)) for at, pair in enumerate(pairs)])
+    expected = {(at, 1) for at, pair in enumerate(pairs) if 5 * brute_force.levenshtein(*pair) <= max(map(len, pair))}
+    assert set(map(tuple, line_dedup.duplicate_lines(docs).select("doc_key.doc_id", "line_no").collect())) == expected
+    assert len(expected) > 220
+
+
 def test_texts_are_rewritten_and_odd_rows_survive(spark):
     words = PASSAGE.split()
     reordered = " ".join(words[75:] + words[:75])

@@ -102,7 +102,7 @@ def close_links(
     total = rows.count()
     masks = block_masks(max_distance, total)
     carried = list(dict.fromkeys(["fingerprint", node, *(verify_by or ())[:1]]))
-    tiled, copies = _tiles(rows, carried, masks, tile_rows)
+    tiled, copies = tiles(rows, carried, masks, tile_rows)
 
     def link_cell(cell: pa.Table) -> pa.Table:
         verify = verify_by[1](cell[verify_by[0]].to_pylist()) if verify_by else None
@@ -121,7 +121,7 @@ def close_links(
     )
 
 
-def _tiles(rows: DataFrame, carried: list[str], masks: list[int], tile_rows: int) -> tuple[DataFrame, int]:
+def tiles(rows: DataFrame, carried: list[str], masks: list[int], tile_rows: int) -> tuple[DataFrame, int]:
     """Copy each row into its ``group``s, and count the copies that crowded buckets add.
 
     A group is a whole bucket, or two tiles of a crowded one.
@@ -147,7 +147,7 @@ def _tiles(rows: DataFrame, carried: list[str], masks: list[int], tile_rows: int
 
 def _connect(fingerprints: np.ndarray, groups: np.ndarray, distance: int, verify: Verifier | None) -> np.ndarray:
     """Each row's root, once the close rows of every group are joined."""
-    forest = _Forest(fingerprints.view(np.int64), verify)
+    forest = Forest(fingerprints.view(np.int64), verify)
     for block in range(distance + 1):
         mask = np.uint64(sum(1 << bit for bit in range(block, BITS, distance + 1)))
         runs = scramble(groups + (fingerprints & mask)) >> 24 << 24
@@ -166,7 +166,7 @@ def _close_pairs(
     fingerprints: np.ndarray, runs: np.ndarray, trees: np.ndarray, distance: int, reach: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Compare each of the sorted rows with up to ``reach`` rows that follow its tree within its run."""
-    first, stop = _run_ends(trees), _run_ends(runs)
+    first, stop = run_ends(trees), run_ends(runs)
     left = np.flatnonzero(first < stop)
     partners = np.minimum(stop - first, reach)[left]
     by_partners = np.argsort(partners.astype(np.min_scalar_type(partners.max(initial=0))), kind="stable")
@@ -178,12 +178,13 @@ def _close_pairs(
             yield left[close], first[close] + step
 
 
-def _run_ends(keys: np.ndarray) -> np.ndarray:
+def run_ends(keys: np.ndarray) -> np.ndarray:
+    """For each key, where its run of equal keys ends."""
     ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
     return np.repeat(ends, np.diff(ends, prepend=0))
 
 
-class _Forest:
+class Forest:
     """Disjoint sets of rows. The row of least ``rank`` is a set's root, so tasks tend to agree on it."""
 
     def __init__(self, ranks: np.ndarray, verify: Verifier | None):

@@ -1,12 +1,11 @@
 """Removing lines that repeat across the corpus, exactly or nearly.
 
-Lines are folded (see ``folding``) and fingerprinted by SimHash over their distinct character 4-grams.
-Two lines link if their fingerprints are close and their edit similarity is high enough. Of each connected
+Lines are folded (see ``folding``), and two link if their edit similarity is high enough. Of each connected
 group only the first occurrence stays, in the order of ``doc_id`` and line number.
 
-Text moves as little as it can. The pigeonhole join first runs on the distinct fingerprints alone, which
-clears most lines. Of the rest, equal lines collapse into one *variant*, and only the variants that have a
-neighbour fetch their text for a second, verified join.
+Equal lines collapse into one *variant*, and two searches propose pairs of variants. One joins SimHash
+fingerprints of the distinct character 4-grams, and finds lines with nearly the same grams wherever those
+stand. The other (see ``seeds``) reaches down to the least similarity, where fingerprints lie far apart.
 """
 
 import functools
@@ -25,6 +24,7 @@ from zonecast.llm.corpus import DOC_KEY, doc_key, keyed_texts
 from zonecast.llm.edits import within_edits
 from zonecast.llm.folding import fold
 from zonecast.llm.hamming import Verifier, close_links, majority_bits, scramble
+from zonecast.llm.seeds import seed_links
 from zonecast.llm.spans import bind
 from zonecast.llm.stages import store
 from zonecast.operators.skew import join_salted
@@ -36,8 +36,8 @@ _GRAM_BASE = 0x9E3779B1
 class LineRules:
     """When two folded lines count as the same.
 
-    Edit similarity is one minus the edit distance over the longer length. The shorter a line, the
-    more bits an edit flips, so short lines mostly link only if they fold alike. Lines that fold to
+    Edit similarity is one minus the edit distance over the longer length. ``max_distance`` bounds only
+    the search by fingerprint; the search by seeds follows ``min_similarity``. Lines that fold to
     fewer than ``min_chars`` characters, such as blank lines and rulers, always stay.
     """
 
@@ -71,14 +71,18 @@ def remove_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> D
 def duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """``doc_key`` and ``line_no`` of every line that is not the first of its group."""
     texts = keyed_texts(docs)
-    lines = _lines_with_company(store(fingerprint_lines(texts, rules.min_chars)), rules.max_distance)
+    all_lines = store(fingerprint_lines(texts, rules.min_chars))
+    lines = _lines_with_company(all_lines, rules.max_distance)
     summary = "min(place) AS first", "count(*) AS n_rows", "any(suspect) AS suspect"
     variants = store(lines.groupBy("variant").agg(*map(F.expr, summary)))
     repeats = join_salted(lines, variants.where("n_rows > 1"), "variant", spread_by="place")
 
     verifier = functools.partial(_edit_verifier, min_similarity=rules.min_similarity)
-    suspects = _with_text(variants.where("suspect").select("variant.fingerprint", "first"), texts)
-    near = connected_components(close_links(suspects, "first", rules.max_distance, ("text", verifier)))
+    firsts = all_lines.groupBy("fingerprint", "line_hash").agg(F.expr("min(struct(doc_key, line_no)) AS first"))
+    distinct = _with_text(firsts, texts)
+    suspects = store(distinct.join(variants.where("suspect"), "first", "left_semi"))
+    links = close_links(suspects, "first", rules.max_distance, ("text", verifier))
+    near = connected_components(links.union(seed_links(distinct, "first", rules.min_similarity, verifier)))
     return repeats.where("place != first").select("place.*").union(near.select("node.*")).distinct()
 
 

@@ -1,0 +1,191 @@
+"""Linking lines of high edit similarity through the stretches that their edits leave untouched.
+
+Lines are compared in *tiers*, the powers of two of the shorter one's length. Two lines are candidates if
+they share a *seed*, a stretch chosen by its hash, at a place that the edit budget can reach, and if
+their 512-bit *sketches* are close. Seed length and sketch distance follow from the similarity asked for.
+
+Under 32 characters every stretch is a seed, one always survives, and the sketch is a lower bound of the
+edit distance, so no pair is lost. For longer lines the search is probabilistic, and sized for the whole
+budget being spent on edits at random places.
+
+The search runs without text first. Only the lines that it groups are shuffled with theirs and verified.
+"""
+
+import functools
+import math
+from collections.abc import Callable
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonecast.llm.batches import map_texts, ranges
+from zonecast.llm.hamming import TILE_ROWS, Forest, Verifier, majority_bits, run_ends, scramble, tiles
+from zonecast.llm.stages import store
+from zonecast.operators.skew import shuffle_partitions
+
+_ENTRIES = "line bigint, tier int, length int, sketch binary, seeds array<bigint>, places array<int>"
+# By tier: a seed's length, in mean distances between edits. More edits leave a longer gap somewhere.
+_SEED_GAPS = (0.2, 0.2, 0.4, 0.6, 0.8, 1.2, 1.6, 2.0, 2.4, 2.8, 3.4, 4.0)
+_LONGEST_SEED = 32
+_LEAST_SEEDS = 48
+_CHARS_PER_SEED = 6
+_LOSSLESS_TIERS = 5
+_COUNTED_TIERS = 6
+_WORDS = 8
+_GRAM = 4
+_ZONES = 4
+_PASSES = 4
+_CELL_BYTES = 2**24
+_ROW_BYTES = 128
+
+
+def seed_links(lines: DataFrame, node: str, similarity: float, verifier: Callable[[list], Verifier]) -> DataFrame:
+    """Verified links, ``left`` to ``right``, among stored and distinct lines with a ``text`` and a ``node``."""
+    lines = lines.select(F.xxhash64("text").alias("line"), node, "text").where("text != ''")
+    described = map_texts(lines.drop(node), functools.partial(_describe, similarity=similarity), _ENTRIES)
+    entries = store(described.withColumn("entry", F.xxhash64("line", "tier")))
+    carried = "entry", "tier", "length", "sketch"
+    seeds = entries.select(*carried, F.inline(F.arrays_zip("seeds", "places")).alias("fingerprint", "place"))
+
+    # Seeds outweigh the text several times, so only a share of them is on disk at once.
+    shares = (seeds.where(F.pmod("fingerprint", F.lit(_PASSES)) == share) for share in range(_PASSES))
+    found = functools.reduce(DataFrame.union, (store(_links(share, "entry", similarity)) for share in shares))
+    groups = found.selectExpr("left AS fingerprint", "explode(array(left, right)) AS entry", "0 AS place").distinct()
+    suspects = store(entries.select("line", *carried).join(store(groups), "entry"))
+    return store(_links(store(lines.join(suspects, "line")), node, similarity, verifier))
+
+
+def _describe(batch: pa.RecordBatch, similarity: float) -> dict:
+    """An entry for each line and each tier in which it, or a shorter line similar to it, may lie."""
+    texts = batch["text"].to_pylist()
+    lengths = np.fromiter(map(len, texts), np.int64)
+    shortest = np.maximum(lengths - _budget(lengths, similarity), 1)
+    lowest, highest = np.log2(shortest).astype(int), np.log2(lengths).astype(int)
+    parts = []
+    for tier in np.unique(ranges(lowest, highest - lowest + 1)).tolist():
+        own = np.flatnonzero((lowest <= tier) & (tier <= highest))
+        codes, sizes = np.frombuffer("".join(texts[at] for at in own).encode("utf-32-le"), "<u4"), lengths[own]
+        sketches = (_letter_counts if tier < _COUNTED_TIERS else _zoned_simhash)(codes, sizes)
+        parts.append({
+            "line": batch["line"].take(own),
+            "tier": pa.array(np.full(len(own), tier, np.int32)),
+            "length": pa.array(sizes, pa.int32()),
+            "sketch": pa.array([sketch.tobytes() for sketch in sketches]),
+            **_seeds(codes, sizes, tier, _seed_length(tier, similarity)),
+        })
+    return {name: pa.concat_arrays([part[name] for part in parts]) for name in parts[0]}
+
+
+def _budget(lengths: np.ndarray, similarity: float) -> np.ndarray:
+    return ((1 - similarity) * lengths + 1e-9).astype(np.int64)
+
+
+@functools.cache
+def _seed_length(tier: int, similarity: float) -> int:
+    if tier < _LOSSLESS_TIERS:
+        lengths = np.arange(2**tier, 2 ** (_LOSSLESS_TIERS + 2))
+        return max(int((lengths // (_budget(lengths, similarity) + 1)).min()), 1)
+    gaps = _SEED_GAPS[min(tier, len(_SEED_GAPS) - 1)]
+    return min(round(gaps / max(1 - similarity, 1e-9)), 2**tier // 3, _LONGEST_SEED)
+
+
+def _grams(codes: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The line, place and hash of every stretch of ``length`` characters."""
+    hashes = np.zeros(len(codes) - length + 1, np.uint64)
+    for offset in range(length):
+        hashes *= np.uint64(0x100000001B3)
+        hashes += codes[offset : offset + len(hashes)]
+    counts = sizes - length + 1
+    owners, places = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
+    return owners, places, scramble(hashes[places + (np.cumsum(sizes) - sizes)[owners]])
+
+
+def _seeds(codes: np.ndarray, sizes: np.ndarray, tier: int, length: int) -> dict:
+    """Each line's distinct stretches of least hash, and their places. One that repeats has the place -1."""
+    owners, places, hashes = _grams(codes, sizes, length)
+    order = np.argsort(owners << 44 | (hashes >> 20).view(np.int64))
+    hashes, places = hashes[order], places[order]
+    firsts = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])])
+    places[firsts[np.diff(firsts, append=len(hashes)) > 1]] = -1
+    distinct = np.bincount(owners[firsts])
+    counts = np.minimum(distinct, np.maximum(sizes // _CHARS_PER_SEED, _LEAST_SEEDS))
+    chosen, offsets = firsts[ranges(np.cumsum(distinct) - distinct, counts)], np.r_[0, np.cumsum(counts)]
+    values = {"seeds": scramble(hashes[chosen] + tier).view(np.int64), "places": places[chosen].astype(np.int32)}
+    return {name: pa.ListArray.from_arrays(offsets.astype(np.int32), own) for name, own in values.items()}
+
+
+def _letter_counts(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Counts of 32 classes of characters in unary. A replacement flips at most two bits, other edits one."""
+    cells = np.repeat(np.arange(len(sizes)) * 32, sizes) + codes % 32
+    counts = np.bincount(cells, minlength=32 * len(sizes)).reshape(-1, 32)
+    return ((1 << np.minimum(counts, 16)) - 1).astype(np.uint16)
+
+
+def _zoned_simhash(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Independent fingerprints of the grams and their quarter of the line, which keeps unrelated lines apart."""
+    owners, places, hashes = _grams(codes, sizes, _GRAM)
+    grams = np.sort(owners << 32 | (hashes >> 32).view(np.int64) ^ places * _ZONES // sizes[owners])
+    grams = grams[np.r_[True, grams[1:] != grams[:-1]]]
+    counts, hashes = np.bincount(grams >> 32), (grams & 2**32 - 1).view(np.uint64)
+    return np.stack([majority_bits(hashes := scramble(hashes), counts) for _ in range(_WORDS)], axis=1)
+
+
+def _sketch_distance(similarity: float) -> int:
+    """The bits that differ when the whole budget falls on random places, plus one standard deviation."""
+    bits, share = 64 * _WORDS, math.acos(similarity**_GRAM) / math.pi
+    return math.ceil(bits * share + math.sqrt(bits * share * (1 - share)))
+
+
+def _links(
+    rows: DataFrame, node: str, similarity: float, verifier: Callable[[list], Verifier] | None = None
+) -> DataFrame:
+    """Spanning forests of the candidates among rows of equal ``fingerprint``."""
+
+    def link_cell(cell: pa.Table) -> pa.Table:
+        cell = cell.take(np.lexsort([cell[name].to_numpy() for name in ("length", "group")]))
+        roots = _connect(cell, similarity, verifier(cell["text"].to_pylist()) if verifier else None)
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        return pa.table({"left": cell[node].take(roots[linked]), "right": cell[node].take(linked)})
+
+    spark = rows.sparkSession
+    total, chars = rows.selectExpr("count(*)", "coalesce(avg(length), 0)").first()
+    tiled, copies = tiles(rows, rows.columns, [-1], TILE_ROWS)
+    size = (total + copies) * (_ROW_BYTES + (chars if verifier else 0))
+    cells = max(math.ceil(size / _CELL_BYTES), shuffle_partitions(spark))
+    kind = rows.schema[node].dataType.simpleString()
+    return (
+        tiled.withColumn("cell", F.pmod("group", F.lit(cells)).cast("int"))
+        .drop("fingerprint")
+        .repartitionById(shuffle_partitions(spark), "cell")
+        .groupBy("cell")
+        .applyInArrow(link_cell, f"left {kind}, right {kind}")
+    )
+
+
+def _connect(cell: pa.Table, similarity: float, verify: Verifier | None) -> np.ndarray:
+    """Each row's root. Rows are sorted by group and length, and each walks on until the next is too long."""
+    groups, lengths, places, tiers = (cell[name].to_numpy() for name in ("group", "length", "place", "tier"))
+    packed = cell["sketch"].combine_chunks().cast(pa.binary(8 * _WORDS))
+    sketches = np.frombuffer(packed.buffers()[1], np.uint64, len(cell) * _WORDS).reshape(-1, _WORDS)
+    forest, budgets, stops = Forest(cell["entry"].to_numpy(), verify), _budget(lengths, similarity), run_ends(groups)
+    left = np.arange(len(cell))
+    right, shortest, distance = left + 1, lengths - budgets, _sketch_distance(similarity)
+    for step in count(1):
+        going = (right < stops[left]) & (shortest.take(right, mode="clip") <= lengths[left])
+        left, right = left[going], right[going]
+        if not len(left):
+            return forest.roots()
+        own, other, longer_by = places[left], places[right], lengths[right] - lengths[left]
+        reached = (abs(other - own) + abs(other - own - longer_by) <= budgets[right]) | ((own | other) < 0)
+        low, high = left[reached], right[reached]
+        differing = np.bitwise_count(sketches.take(low, axis=0) ^ sketches.take(high, axis=0)).sum(axis=1)
+        close = differing <= np.where(tiers[low] < _COUNTED_TIERS, 2 * budgets[high] - longer_by[reached], distance)
+        forest.join(low[close], high[close])
+        # A row leaps over those it is already joined to, so a large group of near copies takes few steps.
+        if step.bit_count() == 1:
+            roots = forest.roots().copy()
+            leaps = run_ends(roots)
+        right = np.where(roots[left] == roots[right], leaps[right], right + 1)
