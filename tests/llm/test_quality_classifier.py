@@ -81,6 +81,17 @@ def test_each_language_has_its_own_threshold_and_odd_rows_get_a_verdict(spark):
     assert lost == Counter([300, 9001, 9002, 9003, None, 9009])
 
 
+@pytest.mark.parametrize("n_trusted, junk_texts", [(250, 1), (250, 150), (50, 1)])
+def test_junk_in_a_third_of_the_rows_does_not_raise_the_threshold(spark, n_trusted, junk_texts):
+    # The junk is made up for the test.
+    junk = [(1000 + at, prose(1000 + at % junk_texts, 60).upper()) for at in range(150)]
+    docs = documents(spark, [(seed, prose(seed, 60)) for seed in range(300)] + junk)
+    trusted = table(spark, "labels", [(seed, 1, 0) for seed in range(n_trusted)])
+    kept = [row.doc_id for row in quality_classifier.classify_quality(docs, trusted).collect() if row.kept]
+    assert max(kept) < 1000
+    assert len(kept) >= 295
+
+
 def test_without_trusted_text_everything_ties_and_stays(spark):
     docs = documents(spark, [(seed, prose(seed, 5 + seed)) for seed in range(20)])
     verdicts = quality_classifier.classify_quality(docs, table(spark, "labels", []))

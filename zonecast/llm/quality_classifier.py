@@ -16,9 +16,10 @@ from zonecast.sources.workspace import broadcast_if_small
 class PerplexityRules:
     """The model's shape, and where each language's threshold lies.
 
-    The threshold is the larger of two bounds. The ``trusted_quantile`` of the language's trusted
-    documents limits how much good text is lost. The upper quartile of all its documents plus ``spreads``
-    interquartile ranges, in log perplexity, protects a language with little or no trusted text.
+    The threshold is the ``trusted_quantile`` of the language's trusted texts, which limits how much good text
+    is lost. That takes enough of them for one to lie beyond the quantile: 200 at 0.995. With fewer, it is
+    raised to the upper quartile of all the language's texts plus ``spreads`` interquartile ranges, in log
+    perplexity. Copies of a text count once in both.
     """
 
     order: int = kneser_ney.ORDER
@@ -41,7 +42,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rules: PerplexityRules
 
     A perplexity equal to the threshold is kept. A null or empty text has no perplexity and is rejected.
     A null language is a language of its own, and a null id is never trusted. Without trusted text all
-    other documents tie and are kept. Repeated rows each count and share their verdict. An empty table
+    other documents tie and are kept. Repeated rows share their verdict. An empty table
     gives no rows, and other columns are ignored.
     """
     texts = keyed_texts(docs, "lang")
@@ -68,12 +69,17 @@ def filter_by_perplexity(
 
 
 def _thresholds(scored: DataFrame, trusted: DataFrame, rules: PerplexityRules) -> DataFrame:
+    def distinct_texts(rows: DataFrame) -> DataFrame:
+        by_text = rows.groupBy("language", "doc_key.text_hash")
+        return by_text.agg(F.min("perplexity").alias("perplexity"), F.count("*").alias("copies"))
+
     quartiles = F.percentile_approx("perplexity", [0.25, 0.75])
     fence = quartiles[1] * F.pow(quartiles[1] / quartiles[0], rules.spreads)
-    of_all = scored.groupBy("language").agg(fence.alias("fence"), F.count("*").alias("n_rows"))
-    of_trusted = trusted.groupBy("language").agg(
-        F.percentile_approx("perplexity", rules.trusted_quantile).alias("quantile")
+    of_all = distinct_texts(scored).groupBy("language").agg(fence.alias("fence"), F.sum("copies").alias("n_rows"))
+    of_trusted = distinct_texts(trusted).groupBy("language").agg(
+        F.percentile_approx("perplexity", rules.trusted_quantile).alias("quantile"),
+        (F.round(F.count("perplexity") * (1 - rules.trusted_quantile), 9) >= 1).alias("enough"),
     )
-    return of_all.join(of_trusted, "language", "left").select(
-        "language", "n_rows", F.greatest("fence", "quantile").alias("threshold")
+    return of_all.join(of_trusted, "language", "left").selectExpr(
+        "language", "n_rows", "if(enough, quantile, greatest(fence, quantile)) AS threshold"
     )
