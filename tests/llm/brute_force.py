@@ -23,8 +23,15 @@ def levenshtein(first: str, second: str) -> int:
     return int(_last_row(first, second, np.arange(len(second) + 1))[-1])
 
 
-def best_infix_distance(pattern: str, text: str) -> int:
-    return int(_last_row(pattern, text, np.zeros(len(text) + 1, int)).min())
+def best_infix_distances(patterns: list[str], text: str) -> list[int]:
+    """For patterns of one length, the fewest edits that turn each into some stretch of the text."""
+    steps, codes = np.arange(len(text) + 1, dtype=np.int16), np.array(list(map(ord, text)))
+    rows = np.zeros((len(patterns), len(steps)), np.int16)
+    for characters in np.array([list(map(ord, pattern)) for pattern in patterns]).T:
+        best = rows + 1
+        best[:, 1:] = np.minimum(best[:, 1:], rows[:, :-1] + (codes != characters[:, None]))
+        rows = np.minimum.accumulate(best - steps, axis=1) + steps
+    return rows.min(axis=1).tolist()
 
 
 def groups(count: int, linked: Callable[[int, int], bool]) -> list[int]:

@@ -14,10 +14,14 @@ from zonecast.llm.decontamination import LeakRules
 ITEMS = [prose(500 + number, 6 + 7 * number) for number in range(6)]
 
 
-def passages(item: str, rules: LeakRules) -> list[str]:
-    text, size = brute_force.fold(item), rules.passage_chars
-    starts = [*range(0, len(text) - size, size // 2), max(len(text) - size, 0)]
-    return [text[start : start + size] for start in starts if len(text) >= rules.min_chars]
+def passage_distances(item: str, text: str, rules: LeakRules) -> list[int]:
+    item, text = brute_force.fold(item), brute_force.fold(text)
+    if len(item) < rules.min_chars:
+        return []
+    size, short = min(rules.passage_chars, len(item)), rules.verbatim_chars
+    distances = brute_force.best_infix_distances([item[at : at + size] for at in range(len(item) - size + 1)], text)
+    verbatim = [0 for at in range(len(item) - short + 1) if len(item) > short and item[at : at + short] in text]
+    return [edits for edits in distances if edits <= min(size * rules.edit_rate, size // rules.q - 1)] + verbatim
 
 
 @pytest.mark.parametrize(
@@ -30,13 +34,7 @@ def test_the_filter_loses_no_match(spark, stored_plans, rules):
     expected = {}
     for doc_id, text in docs:
         for item_id, item in enumerate(ITEMS):
-            distances = [
-                distance
-                for passage in passages(item, rules)
-                if (distance := brute_force.best_infix_distance(passage, brute_force.fold(text)))
-                <= min(len(passage) * rules.edit_rate, len(passage) // rules.q - 1)
-            ]
-            if distances:
+            if distances := passage_distances(item, text, rules):
                 expected[doc_id, item_id] = len(distances), min(distances)
 
     leaks = decontamination.find_leaks(documents(spark, docs), table(spark, "benchmark", list(enumerate(ITEMS))), rules)
@@ -44,6 +42,16 @@ def test_the_filter_loses_no_match(spark, stored_plans, rules):
     assert 20 < len(expected) < len(docs)
 
 
+def test_an_excerpt_is_found_at_every_offset(spark):
+    item, words = ITEMS[5], ITEMS[5].split()
+    excerpts = [item[at : at + 110] for at in range(len(item) - 109)]
+    # The damage, which leaves no long stretch verbatim, is made up for the test.
+    excerpts += ["z".join(text[at : at + 21] for at in range(0, 110, 22)) for text in excerpts]
+    excerpts += [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    docs = documents(spark, [(at, f"{prose(at, 9)} {text} {prose(-at, 9)}") for at, text in enumerate(excerpts)])
+    assert decontamination.decontaminate(docs, table(spark, "benchmark", [(0, item)])).count() == 0
+
+
 def test_leaks_are_located_in_the_original_text_and_odd_rows_stay_clean(spark):
     restyled = ITEMS[5].upper().replace(" ", ",\n ")
     halves = ITEMS[1][:40], ITEMS[1][40:]

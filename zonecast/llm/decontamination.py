@@ -1,12 +1,12 @@
 """Finding benchmark text in a corpus, also where it was reformatted, edited or only partly copied.
 
-Both sides are folded (see ``folding``), and benchmark items are cut into overlapping *passages*. A
-document leaks a passage if some stretch of it lies within the passage's edit budget.
+Both sides are folded (see ``folding``). A *passage* is a stretch of a benchmark item, and one starts at every
+character. A document leaks a passage if some stretch of it lies within the passage's edit budget.
 
 The search is lossless (Rasmussen, Stoye and Myers, 2006). By the q-gram lemma, a passage of ``m``
 characters keeps at least ``m + 1 - q (k + 1)`` of its q-grams through ``k`` edits, all within ``k + 1``
-neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals, and only bands that
-reach this bound are aligned.
+neighbouring diagonals. Shared q-grams are counted in a window that slides along overlapping bands of
+diagonals, and only the passages whose window reaches this bound are aligned.
 
 The benchmark is the query set. It is broadcast in blocks of bounded size, each of which is held against
 one scan of the corpus, so no text is shuffled.
@@ -16,6 +16,7 @@ import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.batches import map_texts, ranges
+from zonecast.llm.batches import map_texts, ranges, slices
 from zonecast.llm.corpus import DOC_KEY, drop_documents, keyed_texts
 from zonecast.llm.folding import Folded, fold
 from zonecast.llm.stages import store
@@ -38,9 +39,10 @@ _OUTSIDE = -1
 class LeakRules:
     """What counts as a leak, in folded characters.
 
-    Passages overlap by half, so any copy of one and a half passages holds a whole one. A shorter item
+    Every stretch of ``passage_chars`` is a passage, wherever in its item it starts. A shorter item
     is one passage, and items under ``min_chars`` are ignored because they occur by chance. The edit
     budget is ``edit_rate`` of a passage's length, but always leaves the lemma one q-gram to count on.
+    Every stretch of ``verbatim_chars`` in a longer item is a passage too, with no edits allowed.
     """
 
     passage_chars: int = 100
@@ -48,10 +50,13 @@ class LeakRules:
     q: int = 8
     min_chars: int = 30
     block_chars: int = 2**20
+    verbatim_chars: int = 52
 
     def __post_init__(self):
         if not 1 <= self.q <= self.min_chars <= self.passage_chars or not 0 <= self.edit_rate * self.q < 1:
             raise ValueError("need q <= min_chars <= passage_chars, and an edit rate below 1 / q")
+        if self.verbatim_chars < self.q:
+            raise ValueError("need q <= verbatim_chars")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -98,66 +103,94 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = Leak
     return drop_documents(docs, find_leaks(docs, benchmark, rules))
 
 
+class _Shape(NamedTuple):
+    """One kind of passage: by item, its length and edit budget. An item with a negative budget has none."""
+
+    lengths: np.ndarray
+    budgets: np.ndarray
+    size: int
+    stride: int
+
+    @classmethod
+    def of(cls, lengths: np.ndarray, budgets: np.ndarray) -> "_Shape":
+        return cls(lengths, budgets, int(lengths.max(initial=0)), int(budgets.max(initial=0)) + 1)
+
+
 class _PassageIndex:
-    """One block of the benchmark: its passages, and their q-grams in a hash table.
+    """One block of the benchmark: its items, and their q-grams in a hash table.
 
     Grams that merely share a slot only add to the counts, which costs an alignment but loses no match.
     """
 
     def __init__(self, items: pa.Table, rules: LeakRules):
-        folded, size = fold(items["text"].to_pylist()), rules.passage_chars
-        cuts = [
-            (item, first, min(size, end - start))
-            for item, (start, end) in enumerate(zip(folded.starts, folded.ends))
-            if end - start >= rules.min_chars
-            for first in [*range(start, end - size, max(size // 2, 1)), max(start, end - size)]
-        ]
-        owners, firsts, self.lengths = np.array(cuts, np.int64).reshape(-1, 3).T
+        folded = fold(items["text"].to_pylist())
+        kept = np.flatnonzero(folded.ends - folded.starts >= rules.min_chars)
         self.q = rules.q
-        self.item_ids = items["item_id"].combine_chunks().take(owners)
-        self.codes = folded.codes.take(firsts[:, None] + np.arange(size), mode="clip").astype(np.int32)
-        self.budgets = np.minimum((self.lengths * rules.edit_rate + 1e-9).astype(int), self.lengths // self.q - 1)
-        self.least_shared = self.lengths + 1 - self.q * (self.budgets + 1)
-        self.stride = int(self.budgets.max(initial=0)) + 1
-
-        grams = self.lengths - self.q + 1
+        self.item_ids = items["item_id"].combine_chunks().take(kept)
+        self.codes, self.starts, self.ends = folded.codes.astype(np.int32), folded.starts[kept], folded.ends[kept]
+        self.owners = np.searchsorted(self.ends, np.arange(len(self.codes))).astype(np.int32)
+        sizes = self.ends - self.starts
+        lengths = np.minimum(sizes, rules.passage_chars)
+        self.shapes = (
+            _Shape.of(lengths, np.minimum((lengths * rules.edit_rate + 1e-9).astype(int), lengths // self.q - 1)),
+            _Shape.of(np.minimum(sizes, rules.verbatim_chars), np.where(sizes > rules.verbatim_chars, 0, -1)),
+        )
+
+        grams = sizes - self.q + 1
         self.slot_bits = min(int(grams.sum()).bit_length() + 6, 28)
-        slots = self._slots(folded.codes)[ranges(firsts, grams)]
+        offsets = ranges(self.starts, grams)
+        slots = self._slots(folded.codes)[offsets]
         order = np.argsort(slots, kind="stable")
-        self.passages = np.repeat(np.arange(len(grams), dtype=np.int32), grams)[order]
-        self.offsets = ranges(np.zeros_like(grams), grams).astype(np.int32)[order]
+        self.offsets = offsets.astype(np.int32)[order]
         used, self.firsts, self.counts = np.unique(slots[order], return_index=True, return_counts=True)
         # A bit per slot, and the number of set bits before each word, find a slot's place among the used.
         self.used = np.zeros(2**self.slot_bits // 32, np.uint32)
         np.bitwise_or.at(self.used, used >> 5, np.uint32(1) << (used & 31))
         self.used_before = np.cumsum(np.bitwise_count(self.used), dtype=np.int32) - np.bitwise_count(self.used)
 
-    def bands(self, codes: np.ndarray, shift: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages that pass the lemma somewhere in ``codes``, each with its band's first diagonal.
-
-        A band is two strides wide and one starts at every stride, so one of them holds any alignment.
-        """
-        size = self.codes.shape[1]
+    def bands(self, codes: np.ndarray, shift: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The passages that pass the lemma somewhere in ``codes``: their kind, offsets and bands' first diagonals."""
+        reach = max(shape.size + shape.stride for shape in self.shapes)
         slots = self._slots(codes)
         words = self.used.take(slots >> 5)
         places = np.flatnonzero(words >> (slots & 31) & 1)
         slots, words = slots[places], words[places]
         entries = self.used_before[slots >> 5] + np.bitwise_count(words & (np.uint32(1) << (slots & 31)) - 1)
         counts = self.counts[entries]
-        if counts.sum() > _HITS_AT_ONCE and len(codes) > 4 * (size + self.stride):
+        if counts.sum() > _HITS_AT_ONCE and len(codes) > 4 * reach:
             half = len(codes) // 2
-            yield from self.bands(codes[: half + size + self.stride], shift)
+            yield from self.bands(codes[: half + reach], shift)
             yield from self.bands(codes[half:], shift + half)
             return
 
-        hits = ranges(self.firsts[entries], counts)
-        strides = (np.repeat(places + size, counts) - self.offsets[hits]) // self.stride
-        cells, shared = np.unique(self.passages[hits].astype(np.int64) << 32 | strides, return_counts=True)
-        shared[:-1] += shared[1:] * (np.diff(cells) == 1)
-        cells = cells[shared >= self.least_shared[cells >> 32]]
-        for first in range(0, len(cells), _BANDS_AT_ONCE):
-            passages, strides = np.divmod(cells[first : first + _BANDS_AT_ONCE], 2**32)
-            yield passages, strides * self.stride - size + shift
+        offsets = self.offsets[ranges(self.firsts[entries], counts)]
+        diagonals = np.repeat(places + shift, counts) - offsets
+        for kind, shape in enumerate(self.shapes):
+            yield from ((kind, *found) for found in self._windows(shape, offsets, diagonals))
+
+    def _windows(
+        self, shape: _Shape, offsets: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passages that hold enough of one band's shared q-grams, each with its band's first diagonal.
+
+        A band is two strides wide and one starts at every stride, so one of them holds any alignment.
+        """
+        hits = diagonals // shape.stride << 32 | offsets
+        hits = np.sort(np.r_[hits, hits - 2**32] if shape.stride > 1 else hits)
+        items = self.owners[hits & 2**32 - 1]
+        lasts = np.arange(len(hits)) + (shape.lengths - self.q * (shape.budgets + 1))[items]
+        slack = (shape.lengths - self.q)[items] - (hits.take(lasts, mode="clip") - hits)
+        enough = np.flatnonzero((slack >= 0) & (lasts < len(hits)) & (shape.budgets >= 0)[items])
+
+        # A passage is listed by the first hit that it holds, so it starts after the hit before.
+        after = np.where(enough > 0, hits[enough] - hits[enough - 1] - 1, shape.size)
+        (strides, offsets), items = np.divmod(hits[enough], 2**32), items[enough]
+        firsts = np.maximum(offsets - np.minimum(slack[enough], after), self.starts[items])
+        counts = np.maximum(np.minimum(offsets, self.ends[items] - shape.lengths[items]) - firsts + 1, 0)
+        firsts, strides, counts = firsts[counts > 0], strides[counts > 0], counts[counts > 0]
+        for part in slices(counts, _BANDS_AT_ONCE):
+            passages = ranges(firsts[part], counts[part])
+            yield passages, passages + np.repeat(strides[part], counts[part]) * shape.stride
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(codes) - self.q + 1, 0), np.uint32)
@@ -173,7 +206,7 @@ def _search(batch: pa.RecordBatch, shared: Broadcast) -> dict:
     docs, passages, edits, starts, ends = np.concatenate([np.empty((5, 0), np.int64), *found], axis=1)
     return {
         "doc_key": batch["doc_key"].take(docs),
-        "item_id": index.item_ids.take(passages),
+        "item_id": index.item_ids.take(index.owners[passages // len(index.shapes)]),
         "passage": passages,
         "edits": edits,
         "start": folded.origins[starts] - folded.raw_starts[docs],
@@ -181,13 +214,14 @@ def _search(batch: pa.RecordBatch, shared: Broadcast) -> dict:
     }
 
 
-def _verify(index: _PassageIndex, folded: Folded, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+def _verify(index: _PassageIndex, folded: Folded, kind: int, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
     """Align each band with each document that it touches: rows of document, passage, edits, start and end.
 
     The band is widened by a stride on either side, since edits may precede or follow all shared q-grams.
     """
-    width, size = 4 * index.stride, index.codes.shape[1]
-    lefts = diagonals - index.stride
+    shape = index.shapes[kind]
+    width, size = 4 * shape.stride, shape.size
+    lefts = diagonals - shape.stride
     first_docs = np.searchsorted(folded.ends, lefts)
     touched = np.searchsorted(folded.starts, lefts + width + size) - first_docs
     docs, passages, lefts = ranges(first_docs, touched), np.repeat(passages, touched), np.repeat(lefts, touched)
@@ -196,9 +230,11 @@ def _verify(index: _PassageIndex, folded: Folded, passages: np.ndarray, diagonal
     low, high = folded.starts[docs], folded.ends[docs]
     windows = folded.codes.take(places, mode="clip").astype(np.int32)
     windows[(places < low) | (places >= high)] = _OUTSIDE
-    edits, starts, ends = _align(index.codes[passages].T, index.lengths[passages], windows)
-    found = np.array([docs, passages, edits, np.maximum(lefts + starts, low), np.minimum(lefts + ends, high)])
-    return found[:, edits <= index.budgets[passages]]
+    items, numbers = index.owners[passages], passages * len(index.shapes) + kind
+    patterns = index.codes.take(passages + np.arange(size)[:, None], mode="clip")
+    edits, starts, ends = _align(patterns, shape.lengths[items], windows)
+    found = np.array([docs, numbers, edits, np.maximum(lefts + starts, low), np.minimum(lefts + ends, high)])
+    return found[:, edits <= shape.budgets[items]]
 
 
 def _align(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
