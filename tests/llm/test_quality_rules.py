@@ -50,6 +50,19 @@ def test_the_same_text_is_judged_by_its_own_language_and_source(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [*range(460), 1001, 1003]
 
 
+def test_signals_that_are_mostly_zero_follow_the_far_tail_of_their_group(spark):
+    def half_duplicated(seed: int) -> str:
+        return "\n".join(f"{prose(10 * seed + line, 20)}\nhome" for line in range(4)) + "\nhome\nhome"
+
+    usual = [(seed, prose(seed, 80), "en", "news") for seed in range(200)]
+    usual += [(seed, prose(seed, 80) if seed % 10 else half_duplicated(seed), "en", "shop") for seed in range(200, 400)]
+    probes = [(1000, half_duplicated(1), "en", "news"), (1001, half_duplicated(1), "en", "shop")]
+    probes += [(1002, f"{prose(1, 10)} {prose(2, 60)} {prose(1, 10)}", "en", "news")]
+    verdicts = quality_rules.apply_quality_rules(documents(spark, usual + probes)).collect()
+    failed = {row.doc_id: row.failed_signals for row in verdicts if not row.kept}
+    assert failed == {1000: ["duplicate_lines"], 1002: ["repeated_words"]}
+
+
 def test_sketches_of_separate_crawls_merge_to_the_cutoffs_of_the_whole(spark):
     measured = store(quality_rules.measure(documents(spark, [(seed, prose(seed, 30)) for seed in range(80)])))
     halves = [quality_rules.sketch_signals(measured.where(side)) for side in ("doc_id < 40", "doc_id >= 40")]

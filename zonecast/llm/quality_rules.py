@@ -32,7 +32,9 @@ _SKETCH_SIZE = 2048
 class Signal:
     """The ratio of two counts of ``measure``, which is suspect when high or also when low.
 
-    ``least_spread`` stands in for a group's spread where that is smaller, as when most values are zero.
+    ``least_spread`` stands in for a group's spread where that is smaller, as when all values are equal.
+    A signal that is mostly zero has no spread near its median, so its far tail sets the cutoff. That tail
+    may itself be junk, and raises the cutoff no higher than ``far_limit``.
     """
 
     name: str
@@ -40,6 +42,7 @@ class Signal:
     per: str
     least_spread: float
     two_sided: bool = False
+    far_limit: float = 0.0
 
     def ratio(self) -> Column:
         """The signal's value; null for a text without words."""
@@ -47,11 +50,11 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.25, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.02),
-    Signal("capitals", "n_capitals", "word_chars", 0.05),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.05),
+    Signal("word_length", "word_chars", "n_words", 0.05, two_sided=True),
+    Signal("symbols", "n_symbols", "n_words", 0.005, far_limit=0.12),
+    Signal("capitals", "n_capitals", "word_chars", 0.002),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.03, far_limit=0.6),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.02, far_limit=0.3),
 )
 
 
@@ -59,6 +62,7 @@ SIGNALS = (
 class Fences:
     """A cutoff lies ``spreads`` times as far from the median as the quantile ``tail`` from that end does.
 
+    For a signal that is mostly zero it is ``far_spreads`` times the quantile ``far_tail`` from the top, if higher.
     A source with fewer than ``min_documents`` documents in a language uses the language's cutoffs, and
     a language with fewer has none.
     """
@@ -67,6 +71,8 @@ class Fences:
     tail: float = 0.2
     spreads: float = 6.0
     min_documents: int = 50
+    far_tail: float = 0.02
+    far_spreads: float = 2.5
 
 
 def apply_quality_rules(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
@@ -164,12 +170,12 @@ def cutoffs(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
 
 
 def _fence(signal: Signal, fences: Fences) -> Column:
-    lower, median, upper = (
-        F.kll_sketch_get_quantile_double(signal.name, F.lit(rank)) for rank in (fences.tail, 0.5, 1 - fences.tail)
-    )
+    ranks = fences.tail, 0.5, 1 - fences.tail, 1 - fences.far_tail
+    lower, median, upper, far = (F.kll_sketch_get_quantile_double(signal.name, F.lit(rank)) for rank in ranks)
     least = F.lit(signal.least_spread)
     low = median - fences.spreads * F.greatest(median - lower, least) if signal.two_sided else F.lit(0.0)
     high = median + fences.spreads * F.greatest(upper - median, least)
+    high = F.greatest(high, F.least(fences.far_spreads * far, F.lit(signal.far_limit)))
     return F.struct(low.alias("low"), high.alias("high"))
 
 
