@@ -85,5 +85,13 @@ def test_disclosing_terms_go_everywhere_and_other_words_stay(planted):
     assert (result[7].text, result[7].terms) == ("note 7: write to mail or call, says quiet Marlow", [])
 
 
+def test_a_term_discloses_an_entity_from_the_other_end_of_a_document(spark):
+    body = "the usual words of a long letter " * 20
+    rows = [(number, f"letter {number}\n{body}") for number in range(40)]
+    rows += [(100 + number, f"Quillon {number}\n{body}\nqz@example.org") for number in range(3)]
+    found = pii.disclosing_terms(documents(spark, rows)).collect()
+    assert [row[:3] for row in found] == [("quillon", 3, pytest.approx(1))]
+
+
 def test_an_empty_table(spark):
     assert pii.sanitize(documents(spark, [])).count() == 0

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.corpus import keyed_texts
-from zonecast.llm.spans import Detector, bind, replace_spans, with_excerpts
+from zonecast.llm.spans import Detector, bind, replace_spans
 from zonecast.llm.stages import store
 from zonecast.operators.skew import join_salted
 
@@ -67,7 +67,7 @@ def keep_initials(term: Column) -> Column:
 class Policy:
     """What is protected, and how much a term may tell about it.
 
-    A term occurs with an entity if it stands within ``context_chars`` of it. That must happen in
+    A term occurs with an entity if it stands anywhere else in the same document. That must happen in
     ``min_support`` different texts, since any word that occurs once would seem to reveal its neighbour.
     ``protected_terms`` are further entities, such as diagnoses, matched as whole words in any case.
     ``generalise`` maps a lower-case term to a broader one, which must not be a plain word itself.
@@ -75,7 +75,6 @@ class Policy:
 
     max_disclosure: float = 0.95
     min_support: int = 3
-    context_chars: int = 100
     protected_terms: tuple[str, ...] = ()
     generalise: Callable[[Column], Column] = keep_initials
 
@@ -147,45 +146,53 @@ def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
     return store(terms.groupBy("term").agg(F.count("*").alias("n_rows")))
 
 
-def _cooccurrences(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The documents in which a hashed ``entity`` has a ``term`` near it. The empty term counts all of its."""
-    text, reach = F.col("text"), policy.context_chars
+def _commonest(frequencies: DataFrame) -> DataFrame:
+    return frequencies.orderBy(F.desc("n_rows"), "term").limit(_COMMON_TERMS)
 
-    def pairs(spans: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
-        def of_mention(span: Column) -> Column:
-            # One character more is read on each side, so that a word which the window cuts can be dropped.
-            before = F.lpad(excerpt(F.greatest(span.start - reach - 1, F.lit(0)), span.start), reach + 1, " ")
-            after = F.rpad(excerpt(span.end, span.end + reach + 1), reach + 1, " ")
-            context = F.regexp_replace(F.concat_ws(" ", before, after), rf"^{_TERM}|{_TERM}+\z", "")
-            terms = F.array_append(_with_generalisations(_terms(context), policy), "")
-            entity = F.xxhash64(span.kind, F.lower(span.value)).cast("string")
-            return bind(entity, lambda name: F.transform(terms, lambda term: F.concat_ws(" ", name, term)))
 
-        return F.array_distinct(F.flatten(F.transform(spans, of_mention)))
+def _entity(span: Column) -> Column:
+    return F.xxhash64(span.kind, F.lower(span.value))
 
-    def of_document(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, with_excerpts(text, lambda excerpt: pairs(spans, excerpt)))
 
-    near = texts.select("doc_key.text_hash", F.explode(bind(policy.entities(text), of_document)).alias("pair"))
-    parts = F.split("pair", " ", 2)
+def _supported_mentions(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``doc_key``, its ``mentions`` of entities that enough different texts hold."""
+    own = F.array_distinct(F.transform(policy.entities(F.col("text")), _entity))
+    mentions = store(texts.select("doc_key", F.explode(own).alias("entity")))
+    counts = mentions.groupBy("entity").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("doc_key.text_hash").alias("support")
+    )
+    supported = store(counts.where(F.col("support") >= policy.min_support))
+    by_document = join_salted(mentions, supported, "entity", spread_by="doc_key").groupBy("doc_key")
+    return store(by_document.agg(F.expr("collect_set(struct(entity, n_rows AS mentioned)) AS mentions")))
+
+
+def _cooccurrences(texts: DataFrame, frequencies: DataFrame, total: float, policy: Policy) -> DataFrame:
+    """The documents in which a hashed ``entity`` is ``mentioned``, and those that hold it ``together`` with a term."""
+    text = F.col("text")
+    own = F.filter("spans", lambda span: _entity(span) == F.col("entity"))
+    rest = replace_spans(text, F.transform(own, lambda span: span.withField("replacement", F.lit(" "))))
+    pairs = (
+        texts.join(_supported_mentions(texts, policy), "doc_key")
+        .withColumn("spans", policy.entities(text))
+        .select("doc_key.text_hash", "text", "spans", F.inline("mentions"))
+        .withColumn("term", F.explode(_with_generalisations(_terms(rest), policy)))
+    )
+    # A commoner term would fall short even if it stood in all of the entity's documents.
+    ceiling = F.ceil(F.col("mentioned") * F.pow(total / F.col("mentioned"), 1 - policy.max_disclosure))
     return store(
-        near.groupBy("pair")
+        pairs.join(F.broadcast(_commonest(frequencies)), "term", "left")
+        .where(F.col("n_rows").isNull() | (F.col("n_rows") <= ceiling))
+        .groupBy("entity", "mentioned", "term")
         .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("support"))
         .where(F.col("support") >= policy.min_support)
-        .select(parts[0].alias("entity"), parts[1].alias("term"), "together")
     )
 
 
 def _disclosing_terms(texts: DataFrame, frequencies: DataFrame, policy: Policy) -> DataFrame:
     total = float(texts.count())
-    pairs = _cooccurrences(texts, policy)
-    entities = pairs.groupBy("entity").agg(F.max("together").alias("mentioned"), F.count("*").alias("n_rows"))
+    pairs = _cooccurrences(texts, frequencies, total, policy)
     # Entities with equal counts are disclosed alike, so a common term keeps few rows for the next join.
-    evidence = (
-        join_salted(pairs, entities, "entity", spread_by="term")
-        .groupBy("term", "mentioned")
-        .agg(F.max("together").alias("together"))
-    )
+    evidence = pairs.groupBy("term", "mentioned").agg(F.max("together").alias("together"))
     information = F.log(total / F.col("mentioned"))
     mutual = information + F.log(F.col("together") / F.col("n_rows"))
     risky = store(
@@ -207,8 +214,7 @@ def _terms_by_document(texts: DataFrame, disclosing: DataFrame, frequencies: Dat
     The commonest harmless terms are most of all rows, and are dropped before the shuffle.
     """
     disclosing = store(disclosing)
-    commonest = frequencies.orderBy(F.desc("n_rows"), "term").limit(_COMMON_TERMS)
-    harmless = F.broadcast(commonest.join(disclosing, "term", "left_anti").select("term"))
+    harmless = F.broadcast(_commonest(frequencies).join(disclosing, "term", "left_anti").select("term"))
     terms = texts.select("doc_key", F.explode(_terms(F.col("text"))).alias("term"))
     hits = join_salted(terms.join(harmless, "term", "left_anti"), disclosing, "term", spread_by="doc_key")
     replacements = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
