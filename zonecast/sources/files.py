@@ -2,9 +2,15 @@
 
 from collections.abc import Iterator
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_location(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a location, and its path there. This is how a task reaches files by itself."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1).rstrip("/"))
+
+
 class Files:
     """The Hadoop file system behind a location. It is for bookkeeping; tables go through Spark."""
 
