@@ -1,7 +1,10 @@
 """Plain, slow versions of what several operators compute."""
 
+import hashlib
+import re
 from collections.abc import Callable
-from itertools import combinations
+from itertools import combinations, pairwise, product
+from operator import add
 
 import numpy as np
 
@@ -42,3 +45,41 @@ def groups(count: int, linked: Callable[[int, int], bool]) -> list[int]:
             low, high = sorted((labels[left], labels[right]))
             labels = [low if label == high else label for label in labels]
     return labels
+
+
+def repair(rows: list[tuple]) -> tuple[tuple, list[tuple]]:
+    """The report and the repaired turns of a conversation's ``(turn, role, text)``, from every way to edit it.
+
+    Of the partial repairs that end in the same role, only the cheapest and ASCII-least is carried on.
+    """
+    rows = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
+    faults, partial = [], [(0, "", [])]
+
+    def initials(turns: list[tuple]) -> str:
+        return "".join(role[:1] or "?" for role, _ in turns)
+
+    def with_insertions(repairs: list[tuple]) -> list[tuple]:
+        runs = [run for size in range(3) for run in product(("user", "assistant"), repeat=size)]
+        return [
+            (cost + 3 * len(run), audit + "I" * len(run), turns + [(role, "") for role in run])
+            for cost, audit, turns in repairs for run in runs
+        ]
+
+    for at, (_, _, role, text) in enumerate(rows):
+        visible = re.sub(r"[\x20\x09-\x0D]", "", text)
+        tests = not visible, (role, text) in [row[2:] for row in rows[:at]], not visible.endswith(tuple(".!?")), True
+        faults.append(tests.index(True))
+        extra = 3 * (faults[-1] == 2)
+        edits = [(4, "D", [])]
+        if faults[-1] >= 2:
+            edits += [(extra, "K", [(role, text)]), *((3 + extra, "R", [(new, text)]) for new in ("user", "assistant"))]
+        longer = [tuple(map(add, start, edit)) for start in with_insertions(partial) for edit in edits]
+        viable = [own for own in sorted(longer, reverse=True) if re.fullmatch("s?(ua)*u?", initials(own[2]))]
+        partial = list({initials(own[2][-1:]): own for own in viable}.values())
+
+    cost, audit, turns = min(own for own in with_insertions(partial) if re.fullmatch("(s?(ua)+)?", initials(own[2])))
+    numbers = {turn for known, turn, *_ in rows if known}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in pairwise(initials([row[2:] for row in rows])))
+    digest = hashlib.sha256("\n".join(f"{role}:{text}" for role, text in turns).encode()).hexdigest()
+    return (gaps, *map(faults.count, range(3)), illegal, cost, audit, digest), turns

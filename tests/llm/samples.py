@@ -15,6 +15,7 @@ CLASHING = (
     "doc_key", "text_hash", "fingerprint", "n_rows", "salt", "count", "first", "root", "keeper", "kept", "fold",
     "block", "perplexity", "words", "numbers", "term", "terms", "entities", "findings", "owner", "labels", "leaks",
     "ids", "group", "payload", "digest", "shard", "sort_key", "original", "trusted_id", "masks",
+    "start", "origin", "scope", "kin", "vector", "score", "rank", "is_anchor", "conversation", "part", "seen", "steps",
 )
 SYLLABLES = {
     "en": "the an er on re in ed nd ha at st ou ing ly sh wh".split(),

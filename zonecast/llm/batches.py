@@ -1,7 +1,7 @@
 """Running array code over texts in slices whose size is bounded in bytes, not in rows."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from zonecast.sources.workspace import ship_package
 # Arrays with an entry per character of such a slice still fit a processor's cache.
 SLICE_BYTES = 2**18
 
+_ROWS_AT_ONCE = 128
+
 
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in DDL."""
@@ -36,6 +38,19 @@ def map_texts(
     return table.mapInArrow(run, schema)
 
 
+def map_rows(table: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Stream each partition through ``transform`` as dictionaries, of which only a few are held at once."""
+    ship_package(table.sparkSession)
+    fields = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        for rows in batched(transform(chain.from_iterable(part.to_pylist() for part in parts)), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(rows), fields)
+
+    return table.mapInArrow(run, schema)
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows whose ``sizes`` add up to ``limit`` at most, apart from each run's last row."""
     before = np.cumsum(sizes + 1) - (sizes + 1)

@@ -11,6 +11,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 DOC_KEY = "doc_key struct<doc_id: bigint, text_hash: bigint>"
 
@@ -25,9 +27,9 @@ def doc_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
-def valid_text(docs: DataFrame) -> Column:
-    """The ``text``, empty instead of null, and with bytes that are not UTF-8 replaced by U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(docs["text"], F.lit(""))).alias("text")
+def valid_text(docs: DataFrame, name: str = "text") -> Column:
+    """A text column, empty instead of null, and with bytes that are not UTF-8 replaced by U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(docs[name], F.lit(""))).alias(name)
 
 
 def keyed_texts(docs: DataFrame, *columns: str, **renamed: str) -> DataFrame:
