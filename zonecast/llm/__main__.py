@@ -17,6 +17,9 @@ _QUERIES = (
     queries.simhash_groups,
     queries.quality_verdicts,
     queries.archived_pages,
+    queries.packed_tokens,
+    queries.hard_negatives,
+    queries.conversation_repairs,
 )
 
 

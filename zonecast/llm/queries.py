@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zonecast.llm import (
     bpe,
+    conversation_repair,
     decontamination,
     licenses,
     line_dedup,
@@ -18,13 +19,16 @@ from zonecast.llm import (
     quality_rules,
     secrets,
     simhash,
+    token_files,
     warc,
 )
 from zonecast.llm.corpus import read_table
+from zonecast.llm.hard_negatives import mine_hard_negatives
 from zonecast.llm.spans import count_kind, listed
 from zonecast.sources.workspace import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # What archived_pages returns, stated independently in DuckDB SQL.
 ARCHIVED_PAGES_SQL = """
@@ -42,9 +46,9 @@ FROM payloads
 """
 
 
-def default_tokenizer() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def default_tokenizer(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +146,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_warc(spark, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def packed_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the documents as coded token files in the shared folder, and describe each as read back from them."""
+    docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
+    token_files.write_tokens(docs, tokenizer_path or default_tokenizer(BYTE_TOKENIZER_FILE), folder)
+    return token_files.read_tokens(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Mine training triples among all embeddings, for the anchors whose id is a multiple of ``anchor_every``."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each conversation's faults, and give its cheapest repair as an audit trail and a digest."""
+    conversations = read_table(spark, data_dir, "conversations")
+    return conversation_repair.repair_report(conversation_repair.repair_conversations(conversations))

@@ -19,7 +19,6 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from zonecast.llm.batches import arrow_schema, slices
 from zonecast.llm.stages import store
 from zonecast.llm.warc_records import Capture, CorruptArchive, page_record, read_pages, warcinfo
 from zonecast.operators.skew import join_salted, shuffle_partitions
-from zonecast.sources.files import Files
+from zonecast.sources.files import Files, open_location
 from zonecast.sources.workspace import ship_package
 
 MANIFEST_SCHEMA = "file_name string, shard int, serial int, records bigint, bytes bigint, sha256 string"
@@ -188,7 +187,7 @@ def _count_below(bounds: list[bytes], key: Column) -> Column:
 
 def _write_shard(location: str, shard: int, rows: Iterable[dict], layout: ArchiveLayout) -> Iterator[dict]:
     """Write one shard's files and yield their manifest entries."""
-    system, folder = _open(location)
+    system, folder = open_location(location)
     for serial, members in groupby(_roll(shard, rows, layout), itemgetter(0)):
         temporary = f"{folder}/pages-{uuid.uuid4().hex}.tmp"
         digest, count, size = hashlib.sha256(), 0, 0
@@ -221,7 +220,7 @@ def _roll(shard: int, rows: Iterable[dict], layout: ArchiveLayout) -> Iterator[t
 
 
 def _read_file(location: str, entry: dict) -> Iterator[dict]:
-    system, folder = _open(location)
+    system, folder = open_location(location)
     path, count = f"{folder}/{entry['file_name']}", 0
     with system.open_input_stream(path, compression=None) as file:
         for record in read_pages(file):
@@ -229,7 +228,3 @@ def _read_file(location: str, entry: dict) -> Iterator[dict]:
             yield record
     if (count, system.get_file_info(path).size) != (entry["records"], entry["bytes"]):
         raise CorruptArchive(f"{entry['file_name']} does not match the manifest")
-
-
-def _open(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(location.replace("s3a://", "s3://", 1).rstrip("/"))
