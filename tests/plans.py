@@ -1,6 +1,7 @@
 """Checks on physical plans for shapes that would not scale."""
 
 import contextlib
+import io
 import re
 
 import pytest
@@ -18,6 +19,13 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def moved_columns(table: DataFrame) -> set[str]:
+    """The names of all columns that the plan shuffles or broadcasts."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        table.explain("formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput .*", plan.getvalue()))))
+
+
 def assert_scalable(table: DataFrame) -> str:
     plan = physical_plan(table)
     for fault, pattern in _UNSCALABLE.items():

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -103,3 +104,22 @@ def test_identical_files_both_count_but_a_restart_adds_nothing(spark, tmp_path):
         (2023, 2, 2, 0, 2, 2, 0, 100),
         (2024, 2, 0, 0, 0, 0, 0, None),
     ]
+
+
+def test_a_running_stream_notices_hidden_and_empty_files_by_themselves(spark, tmp_path):
+    def counted():
+        return rows(Store(spark, f"{tmp_path}/out").read(datasets.YEARLY_QUALITY), "files", "total_rows")
+
+    (tmp_path / "inbox").mkdir()
+    running = jobs.csv_folder_quality(spark, f"{tmp_path}/inbox", f"{tmp_path}/out", "1 second")
+    try:
+        for name, text in {"_north_2024.csv": "barrio\nA\n", "empty_2024.csv": ""}.items():
+            (tmp_path / name).write_text(text)
+            (tmp_path / name).rename(tmp_path / "inbox" / name)
+        deadline = time.monotonic() + 120
+        while counted() != [(2, 1)] and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        for query in running:
+            query.stop()
+    assert counted() == [(2, 1)]

@@ -8,7 +8,7 @@ from zonecast.operators import boundaries, hotspots, locations, sketches, spelli
 from zonecast.plans.city import City
 from zonecast.plans.concurrency import together
 from zonecast.sources import datasets, geojson
-from zonecast.sources.deliveries import read_files, unpack_files
+from zonecast.sources.deliveries import unpack_files
 from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import materialize, new_folder, use_all_cores
 
@@ -30,7 +30,8 @@ def read_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived boundary files into folders, and read them into one row per feature."""
 
     def unpacked(name: str) -> DataFrame:
-        return read_files(spark, unpack_files(read_table(spark, data_dir, name), new_folder(spark, name)))
+        folder = unpack_files(read_table(spark, data_dir, name), new_folder(spark, name))
+        return geojson.read_boundary_files(spark, folder)
 
     files = together(spark, *(partial(unpacked, name) for name in _BOUNDARY_TABLES))
     features = _report_problems(geojson.all_features(*files))

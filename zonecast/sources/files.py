@@ -17,7 +17,6 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
         self._path = context._jvm.org.apache.hadoop.fs.Path
-        self._copy = context._jvm.org.apache.hadoop.fs.FileUtil.copy
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
@@ -27,15 +26,13 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def find(self, folder: str, pattern: str = "*") -> Iterator[tuple[str, int]]:
-        """The path and size of each file under a folder that matches a glob, or lies in a folder that does."""
-        while self._system.globStatus(self._path(f"{folder}/*")):
-            for entry in self._system.globStatus(self._path(f"{folder}/{pattern}")):
-                if entry.isFile():
-                    yield entry.getPath().toString(), entry.getLen()
-                elif pattern != "*":
-                    yield from self.find(entry.getPath().toString())
-            folder += "/*"
+    def find(self, folder: str) -> Iterator[tuple[str, int, int]]:
+        """The path, size and time stamp of each file under a folder."""
+        for entry in self._system.listStatus(self._path(folder)):
+            if entry.isFile():
+                yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+            else:
+                yield from self.find(entry.getPath().toString())
 
     def qualified(self, path: str) -> str:
         """A path as ``find`` spells it."""
@@ -43,7 +40,7 @@ class Files:
 
     def uri(self, path: str) -> str:
         """A path with its file system spelled out."""
-        return self._system.makeQualified(self._path(path)).toUri().toString()
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -69,12 +66,6 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
-    def copy_from(self, other: "Files", source: str, target: str) -> None:
-        """Copy a file from any file system, and keep its time stamp."""
-        source, target = self._path(source), self._path(target)
-        self._copy(other._system, source, self._system, target, False, self._system.getConf())
-        self._system.setTimes(target, other._system.getFileStatus(source).getModificationTime(), -1)
-
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that must not be taken yet.
 

@@ -1,10 +1,20 @@
-"""Boundary files: GeoJSON feature collections whose property names and types vary by file."""
+"""Boundary files: GeoJSON feature collections whose property names and types vary by file.
 
-from pyspark.sql import Column, DataFrame
+They come as a table of ``file_id``, ``file_name`` and ``content``. A large file from a folder takes several
+rows there, each a ``piece`` that is a feature collection itself (see ``geojson_splits``).
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.names import fold_name
 from zonecast.functions.parsing import number, whole_number
+from zonecast.sources.deliveries import read_files
+from zonecast.sources.geojson_splits import cut_boundary_files
+from zonecast.sources.workspace import broadcast_if_small, materialize
+
+# Files above this size are read in pieces by many tasks instead of whole by one.
+WHOLE_FILE_BYTES = 32 * 2**20
 
 # What a zone's name property may be called, in any case.
 NAME_PROPERTIES = ("barrio", "nombre", "name")
@@ -13,6 +23,11 @@ NAME_PROPERTIES = ("barrio", "nombre", "name")
 _FEATURE = "properties map<string, variant>, geometry string"
 
 
+def read_boundary_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The boundary files under a folder, the large ones in pieces."""
+    return read_files(spark, folder, cut_boundary_files, whole_file_bytes)
+
+
 def _first_key(properties: str, *names: str) -> str:
     return rf"get(filter(map_keys({properties}), key -> key RLIKE r'(?i)^(?:{'|'.join(names)})\z'), 0)"
 
@@ -38,20 +53,47 @@ def _explode_features(files: DataFrame, needs_name: bool) -> DataFrame:
         f" WHEN {needs_name} AND name_key IS NULL THEN 'no_name_property' END"
     )
     features = f"transform(if(file_problem IS NULL, features, NULL), text -> from_json(text, '{_FEATURE}'))"
-    file = ["file_id", "file_name"]
+    parsed = (
+        files.withColumn("json", F.expr(f"from_json({wrapped}, '{schema}', map('allowSingleQuotes', 'false'))"))
+        .withColumn("features", F.expr("CASE WHEN json.complete THEN json.document.features END"))
+        .drop("content", "json")
+        .withColumns({"name_key": F.expr(name_key), "features_before": F.lit(0)})
+    )
+    judged = parsed.withColumn("file_problem", F.expr(problem))
+    if "piece" in files.columns:
+        pieces = _as_one_file(parsed.where("piece IS NOT NULL")).withColumn("file_problem", F.expr(problem))
+        judged = judged.where("piece IS NULL").unionByName(pieces.where("file_problem IS NULL OR piece = 0"))
+    file = ["file_id", "file_name", "name_key", "file_problem"]
     return (
-        files.selectExpr(
-            *file, f"from_json({wrapped}, '{schema}', map('allowSingleQuotes', 'false')) AS json"
-        )
-        .selectExpr(*file, "CASE WHEN json.complete THEN json.document.features END AS features")
-        .withColumn("name_key", F.expr(name_key))
-        .withColumn("file_problem", F.expr(problem))
-        .selectExpr(*file, "name_key", "file_problem", f"posexplode_outer({features}) AS (index, feature)")
-        .selectExpr(*file, "name_key", "file_problem", "index + 1 AS feature_no", "feature.*")
+        judged.selectExpr(*file, "features_before", f"posexplode_outer({features}) AS (index, feature)")
+        .selectExpr(*file, "features_before + index + 1 AS feature_no", "feature.*")
         .withColumn("geometry_type", F.expr("get_json_object(geometry, '$.type')"))
     )
 
 
+def _as_one_file(pieces: DataFrame) -> DataFrame:
+    """Give parsed pieces their file's ``name_key`` and count the ``features_before`` each. No feature is shuffled.
+
+    Cuts lie between two features, so an empty piece beside a cut makes its whole file unreadable.
+    """
+    whole, in_order = "OVER (PARTITION BY file_name)", "OVER (PARTITION BY file_name ORDER BY piece)"
+    pieces = materialize(pieces)
+    counted = pieces.selectExpr("file_name", "piece", "name_key", "coalesce(array_size(features), 0) AS own")
+    facts = counted.selectExpr(
+        "file_name",
+        "piece",
+        f"first(name_key) {in_order} AS name_key",
+        f"int(sum(own) {in_order} - own) AS features_before",
+        f"min(own) {whole} > 0 OR count(*) {whole} = 1 AS readable",
+    )
+    return (
+        pieces.drop("name_key", "features_before")
+        .join(broadcast_if_small(facts), ["file_name", "piece"])
+        .withColumn("features", F.expr("if(readable, features, NULL)"))
+        .drop("readable")
+    )
+
+
 def _describe(features: DataFrame, layer: str, no_unit: str, **details: Column) -> DataFrame:
     problem = (
         "CASE WHEN file_problem IS NOT NULL THEN file_problem"

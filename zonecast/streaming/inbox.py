@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from zonecast.sources.deliveries import Delivery, as_text
 from zonecast.sources.files import Files
-from zonecast.sources.workspace import use_all_cores
+from zonecast.sources.workspace import spread, use_all_cores
 
 # A backlog is worked off in batches of about this size, so a stop loses little work.
 MAX_BATCH_BYTES = 2**36
 
+_NOTE = "path string, length bigint"
+
 
 def _arrivals(spark: SparkSession, folder: str, kind: str, schema: str, max_batch_bytes: int) -> DataFrame:
     # By default Spark ignores a new file whose time stamp is a week older than the newest one seen.
@@ -26,10 +28,22 @@ def read_inbox(
     return _arrivals(spark, folder, "parquet", schema, max_batch_bytes)
 
 
-def read_file_inbox(inbox: Delivery, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Every text file that arrives in a folder or in its mirror, as one row."""
+def read_file_inbox(inbox: Delivery, notes: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Every text file that arrives in a folder, as one row. Those that Spark skips count once ``notes`` names them."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return as_text(inbox.read(lambda folder: _arrivals(inbox.spark, folder, "binaryFile", schema, max_batch_bytes)))
+    files = as_text(_arrivals(inbox.spark, inbox.folder, "binaryFile", schema, max_batch_bytes).where(~inbox.hidden()))
+    noted = _arrivals(inbox.spark, notes, "parquet", _NOTE, max_batch_bytes)
+    empty = noted.where("length = 0").withColumn("content", F.lit(""))
+    return files.union(as_text(empty)).union(as_text(inbox.with_content(spread(noted.where("length > 0"), "path"))))
+
+
+def note_skipped_files(inbox: Delivery, notes: str) -> None:
+    """Add to the folder ``notes`` the names of new files that Spark's sources skip: hidden and empty ones."""
+    Files(inbox.spark, notes).make_folder(notes)
+    skipped = inbox.listing().where(inbox.hidden() | (F.col("length") == 0)).select("path", "length")
+    new = skipped.join(inbox.spark.read.schema(_NOTE).parquet(notes), "path", "left_anti")
+    if not new.isEmpty():
+        new.write.parquet(notes, "append")
 
 
 def replay(table: DataFrame, order: str, folder: str, waves: int) -> Iterator[str]:

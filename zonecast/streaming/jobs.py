@@ -25,7 +25,7 @@ from zonecast.sources.deliveries import Delivery
 from zonecast.sources.files import Files
 from zonecast.sources.store import Snapshot, Store, Update
 from zonecast.sources.workspace import materialize
-from zonecast.streaming.inbox import read_file_inbox
+from zonecast.streaming.inbox import note_skipped_files, read_file_inbox
 
 
 def wait_for(running: list[StreamingQuery]) -> None:
@@ -182,15 +182,16 @@ def csv_folder_quality(
 ) -> list[StreamingQuery]:
     """Run ``csv_quality`` on the files that arrive in a folder, whatever their name or size.
 
-    Empty and hidden files start no batch. They are picked up at the start and after every batch.
+    Spark's source skips empty and hidden files. They are looked for at the start and, by a second query, in
+    every interval.
     """
-    delivery = Delivery(spark, inbox, f"{folder}/mirror").reveal(empty_files=True)
-
-    def merge(update: Update, counters: DataFrame) -> None:
-        _add_quality(update, counters)
-        delivery.reveal(empty_files=True)
-
-    return _maintain(read_file_inbox(delivery), folder, interval, audit.yearly_quality, merge)
+    delivery, notes = Delivery(spark, inbox), f"{folder}/skipped"
+    note_skipped_files(delivery, notes)
+    running = csv_quality(read_file_inbox(delivery, notes), folder, interval)
+    if interval:
+        clock = _writer(spark.readStream.format("rate").load(), f"{folder}/clock", interval)
+        running.append(clock.foreachBatch(lambda *_: note_skipped_files(delivery, notes)).start())
+    return running
 
 
 def _add_quality(update: Update, counters: DataFrame) -> None:
