@@ -16,6 +16,21 @@ NUMBERS = Dataset("numbers", "year int, n bigint", part="year")
 WORDS = Dataset("words", "word string, parts array<struct<text:string,share:double>>", "json")
 
 
+def test_a_read_of_some_dates_opens_only_their_quarters(spark, tmp_path):
+    dated = Dataset("days", "event_date date, n bigint", dated_by="event_date")
+    with Store(spark, str(tmp_path)).update() as update:
+        days = [(None, -1), *((day(number), number) for number in range(1000))]
+        assert rows(update.replace(dated, frame(spark, dated.schema, days).coalesce(1))) == days
+    # The damage to all other quarters is made up for the test.
+    for file in tmp_path.glob("**/quarter=*/*.parquet"):
+        if file.parent.name not in ("quarter=2024-04-01", "quarter=2024-07-01"):
+            file.write_bytes(b"damaged")
+    chosen = update.read_dates(dated, day(100), day(200))
+    assert "PartitionFilters: [isnotnull(quarter" in physical_plan(chosen)
+    assert rows(chosen) == days[101:202]
+    assert update.read_dates(dated, None, None).isEmpty()
+
+
 def test_a_failed_update_changes_nothing(spark, tmp_path):
     words = [("Ñ \n", [("a", None)]), (None, [])]
     with Store(spark, str(tmp_path)).update() as update:

@@ -49,6 +49,10 @@ class DateSpan:
             tuple(sorted({*self.mondays, *other.mondays})),
         )
 
+    def first_of_last(self, days: int) -> date | None:
+        """The first of the span's last ``days`` dates."""
+        return self.last_date - timedelta(min(days, self.days) - 1) if self.mondays else None
+
     @property
     def days(self) -> int:
         """The length of a gap-free daily series."""

@@ -10,7 +10,6 @@ from zonecast.operators import audit, boundaries, cleaning, profiles, series
 from zonecast.operators.span import DateSpan
 from zonecast.plans.concurrency import together
 from zonecast.sources import datasets, geojson
-from zonecast.sources.deliveries import read_files
 from zonecast.sources.report_csv import read_incident_csv
 from zonecast.sources.store import Snapshot, Store, Update
 from zonecast.sources.tables import read_table
@@ -70,8 +69,8 @@ def prepare_folders(
     reports, zones, districts = together(
         spark,
         lambda: read_incident_csv(spark, report_folder),
-        lambda: read_files(spark, zone_folder),
-        lambda: read_files(spark, district_folder),
+        lambda: geojson.read_boundary_files(spark, zone_folder),
+        lambda: geojson.read_boundary_files(spark, district_folder),
     )
     return prepare_dataset(reports, aliases, zones, districts, folder, notes)
 
@@ -80,7 +79,8 @@ def list_prepared(prepared: Snapshot) -> DataFrame:
     """Each prepared dataset's rows and control total as read back, the layers as boundary files."""
 
     def layer(dataset: datasets.FeatureLayer, parse) -> DataFrame:
-        return boundaries.count_parts(boundaries.usable(parse(read_files(prepared.spark, *prepared.paths(dataset)))))
+        sheets = geojson.read_boundary_files(prepared.spark, *prepared.paths(dataset))
+        return boundaries.count_parts(boundaries.usable(parse(sheets)))
 
     prepared.require(datasets.METADATA)
     totals = {
@@ -120,7 +120,8 @@ def _write_incident_datasets(update: Update, typed: DataFrame) -> tuple[DataFram
     sums = F.expr("sum(qty) AS qty"), F.expr("count(*) AS incident_rows")
     counts = materialize(incidents.groupBy("event_date", "week_start", *SLOT).agg(*sums))
     span = write_count_series(update, counts)
-    tallies = materialize(profiles.tally(incidents, span))
+    recent = update.read_dates(datasets.INCIDENTS, span.first_of_last(profiles.PROFILE_DAYS), span.last_date)
+    tallies = materialize(profiles.tally(recent, span))
     together(
         update.spark,
         lambda: update.replace(datasets.ZONE_PROFILES, profiles.zone_profile(tallies)),

@@ -1,15 +1,18 @@
 """The datasets that the jobs write, each with one declared schema for writing and reading."""
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zonecast.functions.calendar import date_literal
 from zonecast.sources.tables import REPORT_SCHEMA
 from zonecast.sources.workspace import materialize, new_folder
 
 PART = "part"
+QUARTER = "quarter"
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}, "json": {"ignoreNullFields": False}}
 
@@ -18,7 +21,9 @@ _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}, "json": {"ignoreNullF
 class Dataset:
     """A named table. ``part`` is an expression that divides it into separately replaceable parts.
 
-    ``compact`` shuffles the rows of a part together, so that it is written as few files.
+    ``compact`` shuffles the rows of a part together, so that it is written as few files. A dataset that
+    is ``dated_by`` a column gets a folder per quarter, and a read of some dates opens only theirs. Reports
+    arrive roughly in order, so that needs no shuffle.
     """
 
     name: str
@@ -26,6 +31,7 @@ class Dataset:
     format: str = "parquet"
     part: str | None = None
     compact: bool = True
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -38,18 +44,26 @@ class Dataset:
 
     def write(self, table: DataFrame, path: str) -> None:
         """Write the declared columns of a table to a path that must not exist yet."""
-        rows = table.select(*self.columns)
-        if self.part:
-            rows = rows.withColumn(PART, F.expr(self.part))
-            writer = (rows.hint("rebalance", PART) if self.compact else rows).write.partitionBy(PART)
-        else:
-            writer = rows.write
-        writer.save(path, self.format, **_FORMAT_OPTIONS[self.format])
+        divisions = {PART: self.part, QUARTER: self.dated_by and f"trunc({self.dated_by}, 'quarter')"}
+        folders = {name: F.expr(value) for name, value in divisions.items() if value}
+        rows = table.select(*self.columns).withColumns(folders)
+        rows = rows.hint("rebalance", PART) if self.part and self.compact else rows
+        rows.write.save(path, self.format, partitionBy=list(folders), **_FORMAT_OPTIONS[self.format])
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Read the dataset from its folders. With no folder it is empty."""
-        reader = spark.read.schema(self.schema).options(**_FORMAT_OPTIONS[self.format])
-        return reader.load(list(paths), self.format, mode="FAILFAST").drop(PART)
+        return self._load(spark, paths).drop(PART, QUARTER)
+
+    def read_dates(self, spark: SparkSession, first: date | None, last: date | None, *paths: str) -> DataFrame:
+        """Read the rows of a dated dataset from the ``first`` to the ``last`` date; none if either is unknown."""
+        first_day, last_day = date_literal(first), date_literal(last)
+        quarters = f"{QUARTER} >= trunc({first_day}, 'quarter') AND {QUARTER} <= {last_day}"
+        days = f"{self.dated_by} >= {first_day} AND {self.dated_by} <= {last_day}"
+        return self._load(spark, paths).where(f"{quarters} AND {days}").drop(PART, QUARTER)
+
+    def _load(self, spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
+        schema = f"{self.schema}, {QUARTER} date" if self.dated_by else self.schema
+        return spark.read.load(list(paths), self.format, schema, mode="FAILFAST", **_FORMAT_OPTIONS[self.format])
 
     def stage(self, table: DataFrame) -> DataFrame:
         """Write a table to a new folder in shared storage, and return it as read back."""
@@ -110,8 +124,9 @@ INCIDENTS = Dataset(
     "event_date date, event_hour double, band int, dow int, week_start date, category string,"
     " subcategory string, weapon string, motorbike string, zone_name string, district int,"
     " lat double, lon double, qty bigint",
+    dated_by="event_date",
 )
-UNUSABLE_REPORTS = replace(INCIDENTS, name="unusable_reports")
+UNUSABLE_REPORTS = replace(INCIDENTS, name="unusable_reports", dated_by=None)
 REJECTED_REPORTS = Dataset("rejected_reports", f"{REPORT_SCHEMA}, reasons array<string>")
 SLOT_COUNTS = Dataset("slot_counts", f"week_start date, {_SLOT}, n bigint")
 DAILY_TOTALS = Dataset("daily_totals", "event_date date, n bigint", "csv")
@@ -166,9 +181,6 @@ METRICS = Dataset(
     f" data struct<date_min date, date_max date, {_QUALITY}>",
     "json",
 )
-SLOT_MODEL = Dataset("slot_model", "inputs array<string>, trees binary")
-DAILY_MODELS = Dataset("daily_models", "pool int, output string, inputs array<string>, trees binary")
-ZONE_CODES = Dataset("zone_codes", "zone_name string, zone_code int")
 RUN = Dataset(
     "run",
     "generated_on date, data_from date, data_to date, forecast_week date,"
@@ -217,6 +229,24 @@ HOTSPOT_LAYER = FeatureLayer(
     ),
 )
 
+# Saved models, and the forecasts that they make from newer data. ``models.tree_table`` explains the trees.
+TREES = (
+    "tree int, page int, log_link boolean,"
+    " nodes array<struct<feature:string,cut:double,first_child:int,value:double>>,"
+    " sets array<struct<node:int,codes:array<int>>>"
+)
+_TRAINING_DATES = "trained_from date, trained_to date"
+SLOT_MODEL = Dataset("slot_model", TREES)
+DAILY_MODELS = Dataset("daily_models", f"pool int, output string, {TREES}")
+ZONE_CODES = Dataset("zone_codes", "zone_name string, zone_code int")
+OFFSETS = Dataset("offsets", "level string, unit string, conformal_offset double")
+TRAINING = Dataset("training", f"{_TRAINING_DATES}, week_origin date, day_origin date", "json")
+ROLLED_FORECASTS = Dataset(
+    "rolled_forecasts",
+    "level string, unit string, event_date date, band_label string, recent_mean double, pred double,"
+    f" risk_index double, p10 double, p90 double, data_from date, data_to date, {_TRAINING_DATES}",
+)
+
 # Tables that are kept current in place. They are divided by time, so a change rewrites little.
 INCIDENTS_BY_YEAR = Dataset(
     "incidents", f"source_year int, origin string, {INCIDENTS.schema}", part="source_year", compact=False

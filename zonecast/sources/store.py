@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,10 @@ class Snapshot:
         """The rows of a dataset, or of some of its parts; none if it has never been written."""
         return dataset.read(self.spark, *self.paths(dataset, parts))
 
+    def read_dates(self, dataset: Dataset, first: date | None, last: date | None) -> DataFrame:
+        """The rows of a dated dataset from the ``first`` to the ``last`` date. Other quarters are not opened."""
+        return dataset.read_dates(self.spark, first, last, *self.paths(dataset))
+
     def require(self, *datasets: Dataset) -> None:
         """Fail unless all these datasets have been written."""
         if absent := [dataset.name for dataset in datasets if dataset.name not in self.datasets]:
@@ -67,9 +72,13 @@ class Update(Snapshot):
         self.datasets[dataset.name] = {part: before[part] for part in before if part not in parts} | written
 
     def replace_either(self, table: DataFrame, condition: str, then: Dataset, otherwise: Dataset) -> None:
-        """Replace two datasets of one schema in a single write; ``condition`` says where each row goes."""
+        """Replace two datasets of one schema in a single write; ``condition`` says where each row goes.
+
+        Only the first may be dated.
+        """
         choice = f"if({condition}, '{then.name}', '{otherwise.name}')"
-        written = self._write_parts(dataclasses.replace(then, part=choice, compact=False), table)
+        day = then.dated_by and f"if({condition}, {then.dated_by}, NULL)"
+        written = self._write_parts(dataclasses.replace(then, part=choice, compact=False, dated_by=day), table)
         for name in (then.name, otherwise.name):
             self.datasets[name] = {_WHOLE: written[name]} if name in written else {}
 
