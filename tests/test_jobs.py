@@ -1,6 +1,7 @@
 """The whole jobs and the command line, on a small made-up city."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -25,10 +26,12 @@ from zonecast.functions.units import SLOT, city_unit
 from zonecast.models.trees import NoTrainingRows, TreeSettings
 from zonecast.operators import features, forecasting, records, series
 from zonecast.operators.span import DateSpan
-from zonecast.plans import briefing, bundle, prepare, publish
-from zonecast.queries import jobs
+from zonecast.plans import briefing, bundle, prepare, publish, saved_models
+from zonecast.plans.counts import Counts
+from zonecast.queries import forecasts, jobs
 from zonecast.sources import datasets, spreadsheets
 from zonecast.sources.store import Store
+from zonecast.sources.tables import read_table
 
 QUICK = TreeSettings(trees=20, learning_rate=0.07, max_leaves=4, min_leaf_rows=5)
 RUN_DATE = date(2026, 1, 5)
@@ -100,7 +103,7 @@ def test_published_models_load_and_repeat_their_forecasts(spark, prepared, publi
     totals = prepared.read(datasets.DAILY_TOTALS)
     span = DateSpan.of(totals)
 
-    slot_model, zone_codes = publish.load_slot_model(published)
+    slot_model, zone_codes = saved_models.load_slot_model(published)
     coming = features.next_week_features(prepared.read(datasets.SLOT_COUNTS), zone_codes, span)
     stored = published.read(datasets.SLOT_FORECAST)
     assert rows(slot_model.predict(coming), *SLOT, "pred") == rows(stored, *SLOT, "pred")
@@ -108,7 +111,7 @@ def test_published_models_load_and_repeat_their_forecasts(spark, prepared, publi
     citywide = series.densify_daily(totals.select(*city_unit(), "*"), span)
     future = forecasting.future_days(forecasting.forecast_origins(citywide, span), 14)
     future = features.calendar_features(future, holidays(spark, day(301)), span)
-    forecast = publish.load_city_models(published).forecast(future).selectExpr("horizon", "round(pred, 1)")
+    forecast = saved_models.load_city_models(published).forecast(future).selectExpr("horizon", "round(pred, 1)")
     assert rows(forecast) == rows(published.read(datasets.FORECAST), "horizon", "pred")
 
 
@@ -178,7 +181,29 @@ def test_the_scorecard_sets_forecasts_and_baselines_beside_the_new_counts(spark,
     assert not by_level
 
 
-@pytest.mark.parametrize("job, scans", [(jobs.prepare_dataset, 1), (jobs.planning_report, 2)])
+def test_one_scan_gives_both_series_and_the_quality_counters(spark, city):
+    tables = (read_table(spark, city, name) for name in ("incident_reports", "zone_aliases"))
+    counts, quality = Counts.of_reports(*tables)
+    assert assert_matches_statement(counts.slots, "weekly_slot_counts", city) > 0
+    assert assert_matches_statement(counts.days, "daily_totals", city) > 0
+    assert assert_matches_statement(quality, "quality_report", city) == 1
+
+
+def test_the_profiles_open_only_the_quarters_of_the_last_twelve_months(spark, city):
+    with checking_every_step() as plans:
+        jobs.prepare_dataset(spark, city)
+    (tally,) = (plan for plan in plans if "FileScan" in plan and "weapon_n" in plan)
+    assert "PartitionFilters: [isnotnull(quarter" in tally
+
+
+@pytest.mark.parametrize(
+    "job, scans",
+    [
+        (jobs.prepare_dataset, 1),
+        (jobs.planning_report, 2),
+        (partial(forecasts.metrics_report, slot_settings=QUICK, daily_settings=QUICK), 1),
+    ],
+)
 def test_jobs_parse_the_raw_reports_no_more_often_than_needed(spark, city, monkeypatch, job, scans):
     measure = DateSpan.of
     monkeypatch.setattr(DateSpan, "of", lambda table, *day: measure(table.checkpoint(), *day))

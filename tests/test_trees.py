@@ -1,18 +1,23 @@
 """The trainer against a plain sequential booster that tries every cut and every subset of categories."""
 
 import itertools
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from zonecast.models import boosting
+from zonecast.models import boosting, passes
 from zonecast.models.blocks import Block, NodeSums
 from zonecast.models.losses import PoissonLoss, QuantileLoss
-from zonecast.models.trees import ROOT, Bins, Growth, Tree, TreeModel, TreeSettings, best_split
+from zonecast.models.tree_table import TreeModel, tree_pages
+from zonecast.models.trees import ROOT, Bins, Growth, Tree, TreeSettings, best_split
+from zonecast.sources.datasets import TREES
 
 SEEDS = st.integers(0, 2**32 - 1)
 FEATURES = ["kind", "level", "constant"]
@@ -68,19 +73,28 @@ def grow(table: pd.DataFrame, limits: TreeSettings, look_ahead: bool) -> Tree:
     return Tree(splits, {leaf: float(leaf) for leaf in leaves})
 
 
-def leaf_of_each_row(table: pd.DataFrame, tree: Tree) -> np.ndarray:
-    return TreeModel.of(BINS, False, [tree]).predict(table[FEATURES].to_numpy())
+@pytest.fixture(scope="module")
+def leaf_of_each_row(spark):
+    fields = to_arrow_schema(StructType.fromDDL(TREES))
+
+    def predict(table: pd.DataFrame, tree: Tree) -> np.ndarray:
+        pages = pa.Table.from_pylist([page | {"tree": 0} for page in tree_pages(tree, BINS, FEATURES)], fields)
+        return TreeModel(pages, FEATURES).predict(table[FEATURES].to_numpy())
+
+    return predict
 
 
 def fit(spark, table: pd.DataFrame, limits: TreeSettings, **options) -> list[TreeModel]:
     rows = spark.createDataFrame(table).selectExpr("*", "explode(array(0, 1)) AS model")
-    fitted = boosting.fit_trees(rows, "n", FEATURES, ["kind"], LOSSES, limits, **options)
-    return [TreeModel.from_bytes(row.trees) for row in sorted(fitted.collect())]
+    fitted = boosting.fit_trees(rows, "n", FEATURES, ["kind"], LOSSES, limits, **options).toArrow()
+    return [TreeModel(fitted.filter(pc.field("model") == model), FEATURES) for model in (0, 1)]
 
 
-@pytest.mark.parametrize("block_rows", [boosting.BLOCK_ROWS, 2000])
-def test_the_fit_equals_a_plain_booster_tree_for_tree_even_when_cached_blocks_are_lost(spark, monkeypatch, block_rows):
-    advance, trees = boosting._ManyBlocks.advance, itertools.count(1)
+@pytest.mark.parametrize("block_rows, collected_bins", [(boosting.BLOCK_ROWS, 0), (2000, 0), (2000, 1000)])
+def test_the_fit_equals_a_plain_booster_tree_for_tree_even_when_cached_blocks_are_lost(
+    spark, monkeypatch, block_rows, collected_bins
+):
+    advance, trees = passes.ManyBlocks.advance, itertools.count(1)
 
     def lose_cache_before_and_after_a_checkpoint(blocks, finished):
         if next(trees) in (2, 4):
@@ -88,12 +102,14 @@ def test_the_fit_equals_a_plain_booster_tree_for_tree_even_when_cached_blocks_ar
                 cached.unpersist(True)
         advance(blocks, finished)
 
-    monkeypatch.setattr(boosting._ManyBlocks, "advance", lose_cache_before_and_after_a_checkpoint)
-    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 3)
-    monkeypatch.setattr(boosting, "_REDUCE_FAN_IN", 2)
+    monkeypatch.setattr(passes.ManyBlocks, "advance", lose_cache_before_and_after_a_checkpoint)
+    monkeypatch.setattr(passes, "_TREES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(passes, "_REDUCE_FAN_IN", 2)
+    monkeypatch.setattr(passes, "_COLLECTED_BINS", collected_bins)
+    monkeypatch.setattr(boosting, "_UNWRITTEN_BYTES", 2000)
     table = sample(0, 5000)
     for model, loss in zip(fit(spark, table, FEW, block_rows=block_rows), LOSSES, strict=True):
-        values = model.values[model.leaves(model.bins.encode(table[FEATURES].to_numpy().T))]
+        values = model.values[model.leaves(table[FEATURES].to_numpy())]
         assert (values == plain_booster(table, loss, FEW)).all()
 
 
@@ -106,13 +122,13 @@ def test_boosting_recovers_the_rate_of_each_category(spark):
 
 
 def test_many_values_fill_their_bins_equally(spark):
-    table = pd.DataFrame({"kind": 0, "level": 10**6 + np.arange(1020), "constant": 1, "n": 1})
-    model, _ = fit(spark, table, replace(FEW, trees=1))
-    assert np.bincount(model.bins.encode(table[FEATURES].to_numpy().T)[:, 1]).tolist() == [4] * 255
+    table = spark.range(10**6, 10**6 + 1020).selectExpr("0 AS model", "double(id) AS level")
+    (level,) = boosting.outline_models(table, ["level"], np.array([False]), FEW.max_bins).first().features
+    assert np.bincount(np.searchsorted(level.cuts, 10**6 + np.arange(1020))).tolist() == [4] * 255
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_a_stump_takes_the_best_of_all_cuts_and_category_subsets(seed):
+def test_a_stump_takes_the_best_of_all_cuts_and_category_subsets(leaf_of_each_row, seed):
     table = sample(seed, 20_000)
     pulls = PoissonLoss().pulls(table["n"].to_numpy(), np.zeros(len(table)))
     _, *sides = exhaustive_split(table, np.ones(len(table), bool), pulls, 1)
@@ -122,7 +138,9 @@ def test_a_stump_takes_the_best_of_all_cuts_and_category_subsets(seed):
 
 @settings(deadline=None, max_examples=40, derandomize=True)
 @given(SEEDS, st.integers(2, 100), st.integers(1, 300), st.sampled_from([None, 1, 3]))
-def test_trees_keep_their_limits_and_looking_ahead_changes_nothing(seed, max_leaves, min_leaf_rows, max_depth):
+def test_trees_keep_their_limits_and_looking_ahead_changes_nothing(
+    leaf_of_each_row, seed, max_leaves, min_leaf_rows, max_depth
+):
     table = sample(seed, 3000).eval("n = n // 16")
     limits = TreeSettings(1, 1, max_leaves, min_leaf_rows, max_depth=max_depth)
     tree = grow(table, limits, look_ahead=False)

@@ -15,7 +15,8 @@ from zonecast import queries
 from zonecast.functions.calendar import BAND_HOURS, BANDS, DAYS, LOCAL_TIME_ZONE
 from zonecast.models.trees import NoTrainingRows
 from zonecast.operators.views import ALL_CATEGORIES
-from zonecast.plans import briefing, bundle, incremental, prepare, publish, scorecard
+from zonecast.plans import briefing, bundle, incremental, prepare, publish, saved_models, scorecard
+from zonecast.plans.counts import Counts
 from zonecast.session import build_session
 from zonecast.sources import datasets, tables
 from zonecast.sources.store import Store
@@ -60,6 +61,19 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     published.read(datasets.METRICS).drop("data").show(vertical=True)
 
 
+def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit the models on prepared datasets and store them, without forecasting."""
+    holidays = tables.read_lookup(spark, args.holidays, tables.HOLIDAY_SCHEMA)
+    saved_models.fit_and_save(Counts.prepared(Store(spark, args.prepared)), holidays, args.output)
+
+
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast from newer prepared or refreshed data with stored models, without refitting."""
+    holidays = tables.read_lookup(spark, args.holidays, tables.HOLIDAY_SCHEMA)
+    counts = Counts.prepared(Store(spark, args.prepared))
+    saved_models.roll_forward(Store(spark, args.models), counts, holidays, args.output)
+
+
 def _bundle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from folders of CSV and GeoJSON files to published forecasts in one run."""
     aliases = tables.read_lookup(spark, args.aliases, tables.ALIAS_SCHEMA)
@@ -163,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         "inbox": {"required": True, "help": "the folder into which files arrive"},
         "prepared": {"required": True, "help": "the output folder of 'prepare'"},
         "published": {"required": True, "help": "the output folder of 'train'"},
+        "models": {"required": True, "help": "the output folder of 'fit' or 'train'"},
         "output": {"required": True, "help": "the output folder"},
         "aliases": {"help": "Parquet or .csv with the columns alias_name and zone_name"},
         "holidays": {"help": "Parquet or .csv with the column holiday"},
@@ -187,6 +202,8 @@ def _parser() -> argparse.ArgumentParser:
     command("prepare", _prepare, "data", "output")
     command("prepare-files", _prepare_files, "reports", "zones", "districts", "output", "aliases")
     command("train", _train, "prepared", "output", "holidays", "run-date")
+    command("fit", _fit, "prepared", "output", "holidays")
+    command("forecast", _forecast, "models", "prepared", "output", "holidays")
     command("bundle", _bundle, "reports", "zones", "districts", "output", "aliases", "holidays", "run-date")
     command("plan", _plan, "published", "output")
     command("export", _export, "published", "output")
@@ -209,7 +226,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(build_session(args.master), args)
-    except (NoTrainingRows, FileNotFoundError) as error:
+    except (NoTrainingRows, saved_models.ShortHistory, FileNotFoundError) as error:
         print(f"zonecast: {error}", file=sys.stderr)
         return 1
     return 0

@@ -16,6 +16,7 @@ LOCAL_TIME_ZONE = "America/Argentina/Buenos_Aires"
 DAY_NAMES = ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo")
 SHORT_DAY_NAMES = ("LUN", "MAR", "MIÉ", "JUE", "VIE", "SÁB", "DOM")
 BAND_NAMES = ("00-04", "04-08", "08-12", "12-16", "16-20", "20-24")
+WHOLE_DAY = "00-24"
 
 
 def date_literal(day: date | None) -> str:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from zonecast.models.losses import Loss
-from zonecast.models.trees import ROOT, Bins, Split, Sums, Tree, is_set
+from zonecast.models.trees import ROOT, Bins, Split, Sums, Tree
 
 _ROWS_AT_ONCE = 2**12
 
@@ -71,8 +71,8 @@ class NodeSums:
     def _rows_in(self, node: int, splits: dict[int, Split]) -> np.ndarray:
         if node not in self._rows:
             parent = node // 2
-            rows, (_, feature, mask) = self._rows_in(parent, splits), splits[parent]
-            by_cell = is_set(mask, self._block.used - self._bins.starts[feature])
+            rows, feature = self._rows_in(parent, splits), splits[parent].feature
+            by_cell = splits[parent].sides().take(self._block.used - self._bins.starts[feature], mode="clip")
             second = by_cell.take(self._block.cells[:, feature][rows])
             self._rows[2 * parent], self._rows[2 * parent + 1] = rows.compress(~second), rows.compress(second)
         return self._rows[node]

@@ -1,59 +1,36 @@
 """The one trainer of all boosted-tree models (Friedman, 2001), for any number of models at once.
 
 Trees are fitted strictly one after another, and each searches all of its model's rows. Spark finds the
-bins and deals the rows into blocks of bounded size. Boosting then asks the blocks for sums by model and
-node, from which splits and leaf values follow. The sums are exact, so the trees are the same however
-the rows are dealt. Only the plan differs:
-
-* Models of several blocks share *passes*. A pass is one Spark job in which the executors reduce the
-  histograms by model and node and choose the splits, and only those splits return.
-* A model of a single block has nothing to reduce. Its steps run beside that block, which saves several
-  thousand jobs, and any number of such models are fitted side by side.
-
-Blocks live in an RDD because they carry state from pass to pass, as MLlib's own trees do. A lost
-executor's blocks are rebuilt from the latest checkpoint.
+bins and deals the rows into blocks of bounded size, which boosting then asks for splits and leaf values
+(see ``passes``). Models of several blocks share their passes. Models of a single block are fitted beside
+it, any number of them side by side. The trees are the same either way, and end up in a table (see
+``tree_table``).
 """
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from zonecast.models.blocks import Block, NodeSums
 from zonecast.models.losses import Loss
-from zonecast.models.trees import Bins, Growth, Nodes, Split, Sums, Tree, TreeModel, TreeSettings, best_split
-from zonecast.sources.workspace import MAX_BROADCAST_BYTES, deal, materialize, ship_package
+from zonecast.models.passes import ManyBlocks, OneBlock, Problem
+from zonecast.models.tree_table import tree_pages
+from zonecast.models.trees import Bins, Growth, Nodes, Tree, TreeSettings
+from zonecast.sources.datasets import TREES
+from zonecast.sources.workspace import deal, materialize, new_folder, ship_package
 
 BLOCK_ROWS = 2**19
 
-_FITTED = "model int, trees binary"
-_TREES_PER_CHECKPOINT = 10
-_REDUCE_FAN_IN = 64
-
-
-class _Problem(NamedTuple):
-    """What is fixed about one model before it is fitted."""
-
-    bins: Bins
-    loss: Loss
-    settings: TreeSettings
-
-    def split(self, histogram: Sums) -> Split | None:
-        return best_split(histogram, self.bins, self.settings)
-
-    def step(self, summary: Sums) -> float:
-        return self.loss.step(summary, self.settings.smoothing) * self.settings.learning_rate
-
-    def start(self, summary: Sums) -> float:
-        return self.loss.step(summary)
+_FITTED = f"model int, {TREES}"
+_UNWRITTEN_BYTES = 2**20
 
 
 def fit_trees(
@@ -65,27 +42,34 @@ def fit_trees(
     settings: TreeSettings,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Fit one model per number in the column ``model``, and return each with its saved ``trees``.
+    """Fit one model per number in the column ``model``, and return the table of their trees.
 
     Models take the ``losses`` in turn. The table has no nulls and is read more than once. Negative
-    labels count as 0, and categories are whole numbers from 0.
+    labels count as 0, and categories are whole numbers from 0. Tree 0 is the constant start.
     """
     spark = rows.sparkSession
     ship_package(spark)
     numbers = (f"double({name}) AS {name}" for name in features)
     table = rows.selectExpr("int(model) AS model", *numbers, f"double(greatest({label}, 0)) AS label")
-    is_category = np.isin(features, categorical)
-    outlines = materialize(_outlines(table, features, is_category, settings.max_bins))
+    is_category, fields = np.isin(features, categorical), to_arrow_schema(StructType.fromDDL(_FITTED))
+    outlines = materialize(outline_models(table, features, is_category, settings.max_bins))
 
-    def problem(outline: dict) -> _Problem:
+    def problem(outline: dict) -> Problem:
         sizes = np.array([feature["size"] for feature in outline["features"]])
         cuts = [np.array(feature["cuts"]) for feature in outline["features"]]
-        return _Problem(Bins(sizes, is_category, cuts), losses[outline["model"] % len(losses)], settings)
+        return Problem(Bins(sizes, is_category, cuts), losses[outline["model"] % len(losses)], settings)
+
+    def boosted(problems: dict[int, Problem], blocks: OneBlock | ManyBlocks) -> Iterator[pa.Table]:
+        for number in range(settings.trees + 1):
+            for model, tree in _next_trees(problems, blocks, settings, first=not number).items():
+                head = {"model": model, "tree": number, "log_link": problems[model].loss.log_link}
+                pages = tree_pages(tree, problems[model].bins, features)
+                yield pa.Table.from_pylist([head | page for page in pages], fields)
 
     def fit_beside_block(own_rows: pa.Table, own_outline: pa.Table) -> pa.Table:
         own = problem(own_outline.to_pylist()[0])
         block = _block(own_rows, features, own.bins)
-        return _boost({block.model: own}, _OneBlock(block, own), settings)
+        return pa.concat_tables(boosted({block.model: own}, OneBlock(block, own))).combine_chunks()
 
     large = outlines.where(F.col("rows") > block_rows).collect()
     small, count = ~F.col("model").isin([outline.model for outline in large]), outlines.count()
@@ -93,39 +77,13 @@ def fit_trees(
     fitted = blocks.applyInArrow(fit_beside_block, _FITTED)
     if large:
         problems = {outline.model: problem(outline.asDict()) for outline in large}
-        with _ManyBlocks(_blocks(table, features, problems, large, block_rows), problems) as many:
-            fitted = fitted.union(spark.createDataFrame(_boost(problems, many, settings)))
+        counts = {outline.model: math.ceil(outline.rows / block_rows) for outline in large}
+        with ManyBlocks(_blocks(table, features, problems, counts), sum(counts.values()), problems) as many:
+            fitted = fitted.union(_written(spark, boosted(problems, many)))
     return materialize(fitted)
 
 
-def with_prediction(
-    rows: DataFrame, model: TreeModel, features: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Add a model's ``pred`` from the named columns.
-
-    A model grows with its categories, so one above ``max_bytes`` is broadcast and applied in portions.
-    """
-    context = rows.sparkSession.sparkContext
-    ship_package(rows.sparkSession)
-    *earlier, last = model.portions(max_bytes)
-    scored = rows.withColumn("pred", F.lit(0.0))
-    for portion in earlier:
-        shared = context.broadcast(portion)
-        scored = materialize(scored.withColumn("pred", F.col("pred") + _score(shared, features)))
-        shared.destroy()
-    total = F.col("pred") + _score(context.broadcast(last), features)
-    return scored.withColumn("pred", F.exp(total) if model.log_link else total)
-
-
-def _score(model: Broadcast, features: Sequence[str]) -> Column:
-    @F.pandas_udf("double")
-    def score(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series(model.value.scores(batch.to_numpy(float)))
-
-    return score(F.struct(*features))
-
-
-def _outlines(table: DataFrame, features: Sequence[str], is_category: np.ndarray, max_bins: int) -> DataFrame:
+def outline_models(table: DataFrame, features: Sequence[str], is_category: np.ndarray, max_bins: int) -> DataFrame:
     """Per ``model``: its ``rows``, and its ``features`` with their number of bins and their cuts.
 
     Numbers get a bin per value or, if there are too many, equally filled bins from exact counts.
@@ -155,116 +113,60 @@ def _block(rows: pa.Table, features: Sequence[str], bins: Bins) -> Block:
     return Block.of(rows["model"][0].as_py(), bins, columns, rows["label"].to_numpy())
 
 
-def _blocks(
-    table: DataFrame, features: Sequence[str], problems: dict[int, _Problem], outlines: list[Row], block_rows: int
-) -> RDD:
-    """Deal the models' rows by hash into blocks of even size, so that no zone makes a task heavier."""
-    cases, count = [], 0
-    for outline in outlines:
-        own, seed = math.ceil(outline.rows / block_rows), problems[outline.model].settings.seed
-        cases.append(f"WHEN {outline.model} THEN {count} + pmod(hash({seed}, *), {own})")
-        count += own
+def _blocks(table: DataFrame, features: Sequence[str], problems: dict[int, Problem], counts: dict[int, int]) -> RDD:
+    """Deal each model's rows by hash into its count of blocks, so that no zone makes a task heavier."""
+    cases, total = [], 0
+    for model, count in counts.items():
+        cases.append(f"WHEN {model} THEN {total} + pmod(hash({problems[model].settings.seed}, *), {count})")
+        total += count
 
     def pack(rows: pa.Table) -> pa.Table:
         block = _block(rows, features, problems[rows["model"][0].as_py()].bins)
         return pa.table({"block": [pickle.dumps(block)]})
 
     numbered = table.selectExpr("*", f"CASE model {' '.join(cases)} END AS block_no").dropna(subset="block_no")
-    packed = deal(numbered, "block_no", count).applyInArrow(pack, "block binary")
+    packed = deal(numbered, "block_no", total).applyInArrow(pack, "block binary")
     return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _boost(problems: dict[int, _Problem], blocks: "_OneBlock | _ManyBlocks", settings: TreeSettings) -> pa.Table:
-    """Fit the models in step. Each starts with a tree of one leaf, which takes its full step."""
-    finished = {model: [] for model in problems}
-    for number in range(settings.trees + 1):
-        growths = {model: Growth(settings) for model in problems}
-        while number:
-            asked = {model: growth.unsearched(blocks.look_ahead) for model, growth in growths.items()}
-            if not any(nodes.wanted for nodes in asked.values()):
-                break
-            for (model, node), split in blocks.ask(asked, NodeSums.histogram, _Problem.split):
-                growths[model].searched[node] = split
-
-        leaves = {model: growth.leaves() for model, growth in growths.items()}
-        trees = {model: Tree(nodes.splits, {}) for model, nodes in leaves.items()}
-        for (model, leaf), value in blocks.ask(leaves, NodeSums.summary, _Problem.step if number else _Problem.start):
+def _next_trees(
+    problems: dict[int, Problem], blocks: OneBlock | ManyBlocks, settings: TreeSettings, first: bool
+) -> dict[int, Tree]:
+    """Fit one more tree of every model. The ``first`` is a single leaf, which takes its full step."""
+    growths = {model: Growth(settings) for model in problems}
+    while not first:
+        asked = {model: growth.unsearched(blocks.look_ahead) for model, growth in growths.items()}
+        if not any(nodes.wanted for nodes in asked.values()):
+            break
+        for (model, node), split in blocks.search(asked):
+            growths[model].searched[node] = split
+
+    trees, unknown = {}, {}
+    for model, growth in growths.items():
+        (splits, leaves), own, values = growth.leaves(), problems[model], {}
+        for leaf in leaves if splits else ():
+            if summary := own.loss.summary_from(splits[leaf // 2].totals[leaf % 2]):
+                values[leaf] = own.step(summary)
+        trees[model] = Tree(splits, values)
+        unknown[model] = Nodes(splits, [leaf for leaf in leaves if leaf not in values])
+    if any(nodes.wanted for nodes in unknown.values()):
+        for (model, leaf), value in blocks.ask(unknown, NodeSums.summary, Problem.start if first else Problem.step):
             trees[model].leaf_values[leaf] = value
-        blocks.advance(trees)
-        for model, tree in trees.items():
-            finished[model].append(tree)
-
-    saved = [TreeModel.of(own.bins, own.loss.log_link, finished[model]).to_bytes() for model, own in problems.items()]
-    return pa.table({"model": pa.array(list(problems), pa.int32()), "trees": saved})
-
-
-class _OneBlock:
-    """A model's only block, asked within the task that holds it."""
-
-    look_ahead = False
-
-    def __init__(self, block: Block, problem: _Problem):
-        self._model, self._problem = block.model, problem
-        self._sums = NodeSums(block, problem.bins, problem.loss)
-
-    def ask(self, asked: dict[int, Nodes], measure: Callable, decide: Callable) -> list[tuple[tuple, Any]]:
-        """What ``decide`` makes of each wanted node's ``measure``, by model and node."""
-        splits, wanted = asked[self._model]
-        return [((self._model, node), decide(self._problem, measure(self._sums, node, splits))) for node in wanted]
-
-    def advance(self, trees: dict[int, Tree]) -> None:
-        """Add the finished tree to the scores."""
-        self._sums = NodeSums(self._sums.advanced(trees[self._model]), self._problem.bins, self._problem.loss)
-
-
-class _ManyBlocks:
-    """Blocks of any number of models, cached on the executors and asked by a Spark job."""
-
-    look_ahead = True
-
-    def __init__(self, blocks: RDD, problems: dict[int, _Problem]):
-        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-        self._problems = problems
-        self._trees = 0
-
-    def __enter__(self) -> "_ManyBlocks":
-        return self
-
-    def __exit__(self, *_) -> None:
-        for blocks in self._cached:
-            blocks.unpersist()
-
-    def ask(self, asked: dict[int, Nodes], measure: Callable, decide: Callable) -> list[tuple[tuple, Any]]:
-        """What ``decide`` makes of each wanted node's ``measure`` over all blocks, by model and node."""
-        problems, blocks = self._problems, self._cached[-1]
-
-        def measure_blocks(source: int, own: Iterator[Block]) -> Iterator[tuple]:
-            for block in own:
-                sums, (splits, wanted) = _node_sums(block, problems), asked[block.model]
-                yield from (((block.model, node, source), measure(sums, node, splits)) for node in wanted)
-
-        sums, sources = blocks.mapPartitionsWithIndex(measure_blocks), blocks.getNumPartitions()
-        while sources:
-            merged_sources = sums.map(lambda item: ((*item[0][:2], item[0][2] // _REDUCE_FAN_IN), item[1]))
-            sums = merged_sources.reduceByKey(Sums.merge, math.ceil(sources / 4))
-            sources = math.ceil(sources / _REDUCE_FAN_IN) if sources > _REDUCE_FAN_IN else 0
-        answers = sums.map(lambda item: (item[0][:2], decide(problems[item[0][0]], item[1]))).collect()
-        while len(self._cached) > 1:
-            self._cached.pop(0).unpersist()
-        return answers
-
-    def advance(self, trees: dict[int, Tree]) -> None:
-        """Add each model's finished tree to its scores, as part of the next pass."""
-        advanced = self._cached[-1].map(partial(_advanced, problems=self._problems, trees=trees))
-        self._cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
-        self._trees += 1
-        if self._trees % _TREES_PER_CHECKPOINT == 0:
-            advanced.checkpoint()
+    blocks.advance(trees)
+    return trees
 
 
-def _node_sums(block: Block, problems: dict[int, _Problem]) -> NodeSums:
-    return NodeSums(block, problems[block.model].bins, problems[block.model].loss)
+def _written(spark: SparkSession, trees: Iterable[pa.Table]) -> DataFrame:
+    """Write trees to the shared folder as they are finished, so that the driver holds only the latest few."""
+    folder, waiting = new_folder(spark, "trees"), []
 
+    def flush() -> None:
+        spark.createDataFrame(pa.concat_tables(waiting).combine_chunks()).coalesce(1).write.parquet(folder, "append")
+        waiting.clear()
 
-def _advanced(block: Block, problems: dict[int, _Problem], trees: dict[int, Tree]) -> Block:
-    return _node_sums(block, problems).advanced(trees[block.model])
+    for tree in trees:
+        if sum(earlier.get_total_buffer_size() for earlier in waiting) > _UNWRITTEN_BYTES:
+            flush()
+        waiting.append(tree)
+    flush()
+    return spark.read.schema(_FITTED).parquet(folder)

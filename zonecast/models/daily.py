@@ -12,14 +12,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from zonecast.functions.units import UNIT
 from zonecast.models.boosting import BLOCK_ROWS, fit_trees
 from zonecast.models.losses import Loss, PoissonLoss, QuantileLoss
-from zonecast.models.trees import NoTrainingRows, TreeModel, TreeSettings
+from zonecast.models.tree_table import TreeModel
+from zonecast.models.trees import NoTrainingRows, TreeSettings
 from zonecast.operators.features import (
     CALENDAR_FEATURES,
     CALIBRATION_DAYS,
@@ -52,7 +56,7 @@ BOUNDS = (Target("raw_lo", ("train",), QuantileLoss(0.1)), Target("raw_hi", ("tr
 
 @dataclass(frozen=True)
 class DailyModels:
-    """``pools`` gives each series its ``pool``; ``fitted`` has the ``trees`` per pool and ``output``."""
+    """``pools`` gives each series its ``pool``; ``fitted`` is the table of trees per pool and ``output``."""
 
     pools: DataFrame
     fitted: DataFrame
@@ -99,19 +103,20 @@ class DailyModels:
         schema = StructType(
             [rows.schema[name] for name in kept] + [StructField(name, DoubleType()) for name in self.outputs]
         )
+        fields, inputs, outputs = to_arrow_schema(schema), self.inputs, self.outputs
 
-        def score_pool(days: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
-            if days.empty:
-                return pd.DataFrame(columns=schema.names)
-            models = dict(zip(fitted["output"], map(TreeModel.from_bytes, fitted["trees"])))
-            return score(days, models)[schema.names]
+        def score_pool(days: pa.Table, fitted: pa.Table) -> pa.Table:
+            if not len(days):
+                return fields.empty_table()
+            models = {output: TreeModel(fitted.filter(pc.field("output") == output), inputs) for output in outputs}
+            return pa.Table.from_pandas(score(days.to_pandas(), models), fields, preserve_index=False)
 
         shares = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / self.pool_count)
         own = F.expr(f"pool * {shares} + pmod(hash(level, unit, {day}), {shares})")
         each = F.expr(f"explode(sequence(pool * {shares}, (pool + 1) * {shares} - 1))")
         days = deal(rows.join(self.pools, UNIT).withColumn("share", own), "share", shares * self.pool_count)
         fitted = deal(self.fitted.withColumn("share", each), "share", shares * self.pool_count)
-        return days.cogroup(fitted).applyInPandas(score_pool, schema)
+        return days.cogroup(fitted).applyInArrow(score_pool, schema)
 
 
 def fit_daily_models(
@@ -131,10 +136,11 @@ def fit_daily_models(
     )
     rows = features.join(pools, UNIT).withColumn("model", F.explode(F.array_compact(F.array(*learners))))
     outputs, losses = [target.output for target in targets], [target.loss for target in targets]
-    fitted = fit_trees(rows, "n", inputs, ["dow"], losses, settings, block_rows).select(
+    trees = fit_trees(rows, "n", inputs, ["dow"], losses, settings, block_rows)
+    fitted = trees.select(
         F.expr(f"int(model DIV {len(targets)}) AS pool"),
         F.get(F.lit(outputs), F.col("model") % len(targets)).alias("output"),
-        "trees",
+        *trees.drop("model").columns,
     )
     return DailyModels(pools, fitted, pool_count, inputs, outputs)
 

@@ -33,6 +33,11 @@ class PoissonLoss:
         """The observed and the predicted total."""
         return Sums(np.zeros(1), np.array([[labels.sum()], [in_grains(np.exp(scores)).sum()]]))
 
+    def summary_from(self, totals: list[float]) -> Sums:
+        """The same from a node's total rows, residuals and weights, which spares a pass over its rows."""
+        _, residual, weight = totals
+        return Sums(np.zeros(1), np.array([[residual + weight], [weight]]))
+
     def step(self, summary: Sums, smoothing: float = 1.0) -> float:
         """The change in log rate that brings the predicted total to the observed one."""
         observed, predicted = summary.values[:, 0]
@@ -56,6 +61,9 @@ class QuantileLoss:
         errors, counts = np.unique(labels - scores, return_counts=True)
         return Sums(errors, counts[None])
 
+    def summary_from(self, totals: list[float]) -> None:
+        """No quantile follows from totals."""
+
     def step(self, summary: Sums, smoothing: float = 1.0) -> float:
         """The quantile of the errors, which needs no smoothing."""
         ranks = summary.values[0].cumsum()

@@ -1,4 +1,4 @@
-"""Histogram trees: their settings, the choice of a split, best-first growth and the fitted model.
+"""Histogram trees: their settings, the choice of a split, and best-first growth.
 
 MLlib's boosted trees have neither a Poisson nor a quantile loss, hence these. The root is node 1 and
 the children of node ``i`` are ``2i`` and ``2i + 1``. The second child is always the smaller one, so a
@@ -6,11 +6,9 @@ category that a node has never seen follows the majority.
 """
 
 import heapq
-import io
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +16,6 @@ import numpy as np
 ROOT = 1
 
 _MIN_GAIN = 1e-9
-_LEAF = -1
-_PATHS_AT_ONCE = 2**16
 
 
 class NoTrainingRows(ValueError):
@@ -93,11 +89,19 @@ class Sums(NamedTuple):
 
 
 class Split(NamedTuple):
-    """``mask`` has a bit for each bin of the ``feature``, set if its rows go to the second child."""
+    """``mask`` has a bit for each bin of the ``feature``, set if its rows go to the second child.
+
+    ``totals`` holds each child's rows, residuals and weights.
+    """
 
     gain: float
     feature: int
-    mask: np.ndarray
+    mask: bytes
+    totals: tuple[list[float], list[float]]
+
+    def sides(self) -> np.ndarray:
+        """Whether each bin goes to the second child. Up to seven unused bins follow."""
+        return np.unpackbits(np.frombuffer(self.mask, np.uint8), bitorder="little").view(bool)
 
 
 class Nodes(NamedTuple):
@@ -146,12 +150,9 @@ def best_split(histogram: Sums, bins: Bins, settings: TreeSettings) -> Split | N
         second[codes[best + 1 : stop] if fewer_above else codes[first : best + 1]] = True
     else:
         second = (np.arange(bins.sizes[feature]) > codes[best]) == fewer_above
-    return Split(gain, feature, np.packbits(second, bitorder="little"))
-
-
-def is_set(mask: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Look up bits of a packed mask."""
-    return (mask.take(bits >> 3, mode="clip") >> (bits & 7) & 1).astype(bool)
+    larger, smaller = (below, above) if fewer_above else (above, below)
+    totals = larger[:, best].tolist(), smaller[:, best].tolist()
+    return Split(gain, feature, np.packbits(second, bitorder="little").tobytes(), totals)
 
 
 class Growth:
@@ -193,79 +194,3 @@ class Growth:
             _, node = heapq.heappop(waiting)
             yield node
             new = 2 * node, 2 * node + 1
-
-
-@dataclass(frozen=True)
-class TreeModel:
-    """A fitted model as flat arrays over the nodes of all trees. The first tree is the constant start."""
-
-    bins: Bins
-    log_link: bool
-    roots: np.ndarray
-    features: np.ndarray
-    first_children: np.ndarray
-    values: np.ndarray
-    mask_starts: np.ndarray
-    masks: np.ndarray
-
-    @classmethod
-    def of(cls, bins: Bins, log_link: bool, trees: Sequence[Tree]) -> "TreeModel":
-        """Lay out finished trees, each level by level."""
-        roots, nodes, masks = [], [], []
-        for splits, leaf_values in trees:
-            roots.append(len(nodes))
-            places = {node: place for place, node in enumerate(sorted([*splits, *leaf_values]), len(nodes))}
-            for node in places:
-                split = splits.get(node)
-                nodes.append((split.feature, places[2 * node], 0.0) if split else (_LEAF, 0, leaf_values[node]))
-                masks.append(split.mask if split else np.empty(0, np.uint8))
-        mask_starts = np.cumsum([0, *map(len, masks)])
-        return cls(bins, log_link, *map(np.array, (roots, *zip(*nodes))), mask_starts, np.concatenate(masks))
-
-    def leaves(self, codes: np.ndarray) -> np.ndarray:
-        """Every row's leaf in every tree, as ``[row, tree]``."""
-        nodes, flat_codes = np.tile(self.roots, len(codes)), codes.ravel()
-        moving = np.arange(len(nodes))
-        while len(moving := moving[self.features[nodes[moving]] != _LEAF]):
-            at = nodes[moving]
-            code = flat_codes[moving // len(self.roots) * codes.shape[1] + self.features[at]]
-            nodes[moving] = self.first_children[at] + is_set(self.masks, 8 * self.mask_starts[at] + code)
-        return nodes.reshape(len(codes), len(self.roots))
-
-    def scores(self, values: np.ndarray) -> np.ndarray:
-        """The summed leaf values for ``values[row, feature]``."""
-        parts = np.array_split(self.bins.encode(values.T), 1 + len(values) * len(self.roots) // _PATHS_AT_ONCE)
-        return np.concatenate([self.values[self.leaves(codes)].sum(axis=1) for codes in parts])
-
-    def predict(self, values: np.ndarray) -> np.ndarray:
-        """Predictions for ``values[row, feature]``."""
-        return np.exp(self.scores(values)) if self.log_link else self.scores(values)
-
-    def portions(self, mask_bytes: int) -> list["TreeModel"]:
-        """Runs of trees whose scores add up to this model's, each with about ``mask_bytes`` of masks."""
-        bounds = self.mask_starts[[*self.roots, -1]]
-        firsts = np.flatnonzero(np.diff(bounds[:-1] // mask_bytes, prepend=-1))
-        return [
-            replace(
-                self,
-                roots=self.roots[first:stop],
-                mask_starts=self.mask_starts - bounds[first],
-                masks=self.masks[bounds[first] : bounds[stop]],
-            )
-            for first, stop in pairwise([*firsts, len(self.roots)])
-        ]
-
-    def to_bytes(self) -> bytes:
-        """The model as a NumPy archive."""
-        content, bins = io.BytesIO(), self.bins
-        arrays = {field.name: getattr(self, field.name) for field in fields(self)[1:]}
-        np.savez_compressed(content, *bins.cuts, sizes=bins.sizes, categorical=bins.categorical, **arrays)
-        return content.getvalue()
-
-    @classmethod
-    def from_bytes(cls, content: bytes) -> "TreeModel":
-        """Load what ``to_bytes`` saved."""
-        with np.load(io.BytesIO(content)) as saved:
-            cuts = [saved[f"arr_{feature}"] for feature in range(len(saved["sizes"]))]
-            bins = Bins(saved["sizes"], saved["categorical"], cuts)
-            return cls(bins, bool(saved["log_link"]), *(saved[field.name] for field in fields(cls)[2:]))

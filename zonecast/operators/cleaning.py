@@ -28,6 +28,7 @@ _FAULTS = {
     "bad_hour": "(event_hour BETWEEN 0 AND 23) IS NOT TRUE",
 }
 _UNUSABLE = " OR ".join(_FAULTS.values())
+_VALID_HOUR = f"if({_FAULTS['bad_hour']}, NULL, event_hour)"
 _STREAM_SALTS = 16
 
 QUALITY_COUNTERS = ["total_rows", *_FAULTS, "kept_rows"]
@@ -123,11 +124,26 @@ def clean_incidents(reports: DataFrame, aliases: DataFrame, carry: Sequence[str]
 
 def typed_incidents(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     """All reports in the form of clean incidents. An unusable one has a null date, hour or zone."""
-    hour = F.expr(f"if({_FAULTS['bad_hour']}, NULL, event_hour)")
-    typed = add_time_slots(coerce_types(reports).withColumn("event_hour", hour))
+    typed = add_time_slots(coerce_types(reports).withColumn("event_hour", F.expr(_VALID_HOUR)))
     return name_reports(typed, aliases).select(*INCIDENT_COLUMNS)
 
 
+def summed_reports(reports: DataFrame) -> DataFrame:
+    """The ``qty`` and number of all ``reports``, usable or not, by spelling, date and the first hour of the band.
+
+    These sums can be filtered, placed in slots and checked for faults just as typed reports can.
+    """
+    hour = (calendar.band(_VALID_HOUR) * calendar.BAND_HOURS).alias("event_hour")
+    by_band = coerce_types(reports).groupBy("raw_zone", "event_date", hour)
+    return by_band.agg(F.expr("sum(qty) AS qty"), F.expr("count(*) AS reports"))
+
+
+def apply_download(reports: DataFrame, download: DataFrame) -> DataFrame:
+    """The reports after a newer download has replaced every source year that it holds."""
+    reissued = download.selectExpr("collect_set(source_year)").scalar()
+    return reports.where(~F.array_contains(reissued, F.col("source_year"))).unionByName(download)
+
+
 def located(incidents: DataFrame) -> DataFrame:
     """The incidents whose coordinates are both known and on the globe."""
     return incidents.where(LOCATED)
@@ -153,14 +169,21 @@ def quality_report(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return count_faults(coerce_types(reports, carry=by), by)
 
 
-def count_faults(typed: DataFrame, by: Sequence[str] = (), also_kept: int = 0) -> DataFrame:
-    """The counters of ``quality_report`` for typed reports, beside which ``also_kept`` usable ones came."""
+def count_faults(typed: DataFrame, by: Sequence[str] = (), also_kept: int = 0, weight: str = "1") -> DataFrame:
+    """The counters of ``quality_report`` for typed reports, beside which ``also_kept`` usable ones came.
+
+    ``weight`` is the number of reports that a row stands for, if they are already summed.
+    """
+
+    def reports(condition: str) -> str:
+        return f"coalesce(sum(if({condition}, {weight}, 0)), 0)"
+
     return (
         typed.groupBy(*by)
         .agg(
-            F.expr(f"count(*) + {also_kept} AS total_rows"),
-            *(F.expr(f"count_if({fault}) AS {name}") for name, fault in _FAULTS.items()),
-            F.expr(f"count_if(NOT ({_UNUSABLE})) + {also_kept} AS kept_rows"),
+            F.expr(f"{reports('true')} + {also_kept} AS total_rows"),
+            *(F.expr(f"{reports(fault)} AS {name}") for name, fault in _FAULTS.items()),
+            F.expr(f"{reports(f'NOT ({_UNUSABLE})')} + {also_kept} AS kept_rows"),
         )
         .withColumn("dropped_pct", dropped_pct())
     )

@@ -110,8 +110,7 @@ class DailyForecaster:
 
     def _forecast_from(self, origins: DataFrame, horizon: int) -> DataFrame:
         future = features.calendar_features(future_days(origins, horizon), self.holidays, self.span)
-        banded = self.calibrate(self.models.forecast(future))
-        return banded.withColumns({name: rounded(name, 1) for name in ("pred", "p10", "p90")})
+        return banded_forecast(self.models, self.offsets, future)
 
     def backtest(self, horizon: int = HORIZON_DAYS) -> DataFrame:
         """Error and coverage by days ahead, from every origin whose whole horizon lies in the test days.
@@ -150,6 +149,12 @@ class DailyForecaster:
         ).selectExpr("'daily' AS model", f"{days}L AS train_periods", "*")
 
 
+def banded_forecast(models: DailyModels, offsets: DataFrame, future: DataFrame) -> DataFrame:
+    """Add ``pred`` and the calibrated ``p10`` and ``p90``, to one decimal, to future days with calendar features."""
+    banded = evaluation.prediction_interval(models.forecast(future), offsets)
+    return banded.withColumns({name: rounded(name, 1) for name in ("pred", "p10", "p90")})
+
+
 def metrics_report(
     slot_metrics: DataFrame, city_metrics: DataFrame, alerts: DataFrame, summary: DataFrame
 ) -> DataFrame:

@@ -8,10 +8,11 @@ from zonecast.models import ensemble
 from zonecast.models.daily import BOUNDS, DAILY_SETTINGS, POINT, Target
 from zonecast.models.slots import SLOT_SETTINGS
 from zonecast.models.trees import TreeSettings
-from zonecast.operators import alerts, audit, cleaning, features, forecasting, risk, series
+from zonecast.operators import alerts, audit, features, forecasting, risk, series
 from zonecast.plans import forecasters
 from zonecast.plans.city import City
 from zonecast.plans.concurrency import together
+from zonecast.plans.counts import Counts
 from zonecast.plans.forecasters import DailyForecaster, SlotForecaster
 from zonecast.sources import datasets
 from zonecast.sources.workspace import materialize
@@ -97,13 +98,21 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasters.feature_ablation(_slots(city), _citywide(city, targets=[POINT]))
 
 
-def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_report(
+    spark: SparkSession,
+    data_dir: str,
+    slot_settings: TreeSettings = SLOT_SETTINGS,
+    daily_settings: TreeSettings = DAILY_SETTINGS,
+) -> DataFrame:
     """Write how both models did against their baselines, with interval coverage and alert counts."""
     city = City(spark, data_dir)
-    top_alerts = alerts.top_alerts(alerts.poisson_change_scores(city.slot_counts, city.span))
-    summary = audit.with_date_range(cleaning.quality_report(city.reports), city.span)
+    counts, quality = Counts.of_reports(city.reports, city.aliases)
+    top_alerts = alerts.top_alerts(alerts.poisson_change_scores(counts.slots, counts.span))
+    summary = audit.with_date_range(quality, counts.span)
     slot_metrics, city_metrics = together(
-        spark, lambda: _slots(city).metrics(), lambda: _citywide(city).metrics()
+        spark,
+        lambda: SlotForecaster(counts.slots, counts.span, slot_settings).metrics(),
+        lambda: DailyForecaster(counts.city(), city.holidays, counts.span, daily_settings).metrics(),
     )
     report = forecasters.metrics_report(slot_metrics, city_metrics, top_alerts, summary)
     return datasets.METRICS.stage(report).drop("data")

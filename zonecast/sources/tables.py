@@ -1,6 +1,6 @@
 """The input tables and their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from zonecast.sources.workspace import use_all_cores
@@ -47,3 +47,8 @@ def read_lookup(spark: SparkSession, path: str | None, schema: str) -> DataFrame
         text = spark.read.csv(path, header=True, escape='"')
         return text.select(*(text[field.name].cast(field.dataType) for field in StructType.fromDDL(schema)))
     return spark.read.schema(schema).parquet(*([path] if path else []))
+
+
+def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A table of a single row with the given constant columns."""
+    return spark.range(1, numPartitions=1).select(*(column.alias(name) for name, column in columns.items()))
