@@ -90,9 +90,13 @@ def fit(spark, table: pd.DataFrame, limits: TreeSettings, **options) -> list[Tre
     return [TreeModel(fitted.filter(pc.field("model") == model), FEATURES) for model in (0, 1)]
 
 
-@pytest.mark.parametrize("block_rows, collected_bins", [(boosting.BLOCK_ROWS, 0), (2000, 0), (2000, 1000)])
+@pytest.mark.parametrize(
+    "block_rows, collected_bins, task_rows",
+    [(5000, 0, 0), (2000, 0, 0), (2000, 1000, 0), (2000, 1000, 5000)],
+    ids=["one block", "reduced", "collected", "subtrees"],
+)
 def test_the_fit_equals_a_plain_booster_tree_for_tree_even_when_cached_blocks_are_lost(
-    spark, monkeypatch, block_rows, collected_bins
+    spark, monkeypatch, block_rows, collected_bins, task_rows
 ):
     advance, trees = passes.ManyBlocks.advance, itertools.count(1)
 
@@ -106,6 +110,7 @@ def test_the_fit_equals_a_plain_booster_tree_for_tree_even_when_cached_blocks_ar
     monkeypatch.setattr(passes, "_TREES_PER_CHECKPOINT", 3)
     monkeypatch.setattr(passes, "_REDUCE_FAN_IN", 2)
     monkeypatch.setattr(passes, "_COLLECTED_BINS", collected_bins)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", task_rows)
     monkeypatch.setattr(boosting, "_UNWRITTEN_BYTES", 2000)
     table = sample(0, 5000)
     for model, loss in zip(fit(spark, table, FEW, block_rows=block_rows), LOSSES, strict=True):

@@ -33,13 +33,21 @@ class Block(NamedTuple):
         cells = used.searchsorted(keys).astype(np.min_scalar_type(len(used)))
         return cls(model, used, cells, labels, np.zeros(len(labels)))
 
+    @classmethod
+    def joined(cls, parts: Sequence["Block"]) -> "Block":
+        """The rows of several blocks of one model."""
+        models, useds, _, labels, scores = zip(*parts)
+        used = np.unique(np.concatenate(useds))
+        cells = [used.searchsorted(part.used).astype(np.min_scalar_type(len(used))).take(part.cells) for part in parts]
+        return cls(models[0], used, *map(np.concatenate, (cells, labels, scores)))
+
 
 class NodeSums:
     """A block's part in the nodes of one tree. It remembers what it has worked out."""
 
-    def __init__(self, block: Block, bins: Bins, loss: Loss):
+    def __init__(self, block: Block, bins: Bins, loss: Loss, root: int = ROOT):
         self._block, self._bins, self._loss = block, bins, loss
-        self._rows = {ROOT: np.arange(len(block.labels))}
+        self._rows = {root: np.arange(len(block.labels))}
         self._histograms: dict[int, np.ndarray] = {}
 
     def histogram(self, node: int, splits: dict[int, Split]) -> Sums:
@@ -57,6 +65,11 @@ class NodeSums:
         rows = self._rows_in(node, splits)
         return self._loss.summarise(self._block.labels[rows], self._block.scores[rows])
 
+    def part(self, node: int, splits: dict[int, Split]) -> Block:
+        """The block's rows in a node."""
+        (model, used, *columns), rows = self._block, self._rows_in(node, splits)
+        return Block(model, used, *(column.take(rows, axis=0) for column in columns))
+
     def advanced(self, tree: Tree) -> Block:
         """The block with the finished tree added to its scores."""
         scores = self._block.scores.copy()

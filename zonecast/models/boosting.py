@@ -78,7 +78,7 @@ def fit_trees(
     if large:
         problems = {outline.model: problem(outline.asDict()) for outline in large}
         counts = {outline.model: math.ceil(outline.rows / block_rows) for outline in large}
-        with ManyBlocks(_blocks(table, features, problems, counts), sum(counts.values()), problems) as many:
+        with ManyBlocks(_blocks(table, features, problems, counts), sum(counts.values()), problems, BLOCK_ROWS) as many:
             fitted = fitted.union(_written(spark, boosted(problems, many)))
     return materialize(fitted)
 

@@ -5,15 +5,18 @@ The sums are exact, so the answers are the same however the rows are dealt. Only
 * A *pass* over several blocks is one Spark job. While all their histograms together stay small, it is a
   single stage that sums only the smaller of two siblings, since the other is the rest of their parent.
 * Beyond that, the executors reduce the histograms by model and node and choose, and only choices return.
+* Once every open node is small, one shuffle brings each node's rows together, and the subtrees are searched
+  side by side (Panda et al., 2009). That takes the place of a pass for each remaining level.
 * A single block has nothing to reduce, and is asked within the task that holds it.
 
 Blocks live in an RDD because they carry state from pass to pass, as MLlib's own trees do. A lost
 executor's blocks are rebuilt from the latest checkpoint.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -21,7 +24,7 @@ from pyspark import RDD, StorageLevel
 
 from zonecast.models.blocks import Block, NodeSums
 from zonecast.models.losses import Loss
-from zonecast.models.trees import Bins, Nodes, Split, Sums, Tree, TreeSettings, best_split
+from zonecast.models.trees import ROOT, Bins, Growth, Nodes, Split, Sums, Tree, TreeSettings, best_split
 
 _TREES_PER_CHECKPOINT = 10
 _REDUCE_FAN_IN = 64
@@ -52,13 +55,13 @@ class Problem(NamedTuple):
 
 
 class OneBlock:
-    """A model's only block, asked within the task that holds it."""
+    """All of a model's rows in the node ``root``, asked within the task that holds them."""
 
     look_ahead = False
 
-    def __init__(self, block: Block, problem: Problem):
+    def __init__(self, block: Block, problem: Problem, root: int = ROOT):
         self._model, self._problem = block.model, problem
-        self._sums = NodeSums(block, problem.bins, problem.loss)
+        self._sums = NodeSums(block, problem.bins, problem.loss, root)
 
     def search(self, asked: dict[int, Nodes]) -> Answers:
         """Each wanted node's best split, by model and node."""
@@ -75,13 +78,16 @@ class OneBlock:
 
 
 class ManyBlocks:
-    """``count`` blocks of any number of models, cached on the executors and asked by a Spark job."""
+    """``count`` blocks of any number of models, cached on the executors and asked by a Spark job.
+
+    A node is small if it has at most ``task_rows`` rows, and no more than half of its model's.
+    """
 
     look_ahead = True
 
-    def __init__(self, blocks: RDD, count: int, problems: dict[int, Problem]):
+    def __init__(self, blocks: RDD, count: int, problems: dict[int, Problem], task_rows: int):
         self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-        self._problems = problems
+        self._problems, self._task_rows = problems, task_rows
         self._collects = count * max(own.bins.sizes.sum() for own in problems.values()) <= _COLLECTED_BINS
         self._histograms: dict[tuple[int, int], np.ndarray] = {}
         self._trees = 0
@@ -94,7 +100,9 @@ class ManyBlocks:
             blocks.unpersist()
 
     def search(self, asked: dict[int, Nodes]) -> Answers:
-        """Each wanted node's best split, by model and node."""
+        """The best split of each wanted node, and perhaps of nodes below, by model and node."""
+        if all(self._is_small(node, own.splits) for own in asked.values() for node in own.wanted):
+            return self._search_subtrees(asked)
         if not self._collects:
             return self.ask(asked, NodeSums.histogram, Problem.split)
         known = self._histograms
@@ -131,6 +139,19 @@ class ManyBlocks:
         if self._trees % _TREES_PER_CHECKPOINT == 0:
             advanced.checkpoint()
 
+    def _is_small(self, node: int, splits: dict[int, Split]) -> bool:
+        if node == ROOT:
+            return False
+        all_rows = sum(rows for rows, *_ in splits[ROOT].totals)
+        return splits[node // 2].totals[node % 2][0] <= min(self._task_rows, all_rows / 2)
+
+    def _search_subtrees(self, asked: dict[int, Nodes]) -> Answers:
+        roots = [(model, node) for model, own in asked.items() for node in own.wanted]
+        parts = self._measured(asked, NodeSums.part).partitionBy(len(roots), lambda key: roots.index(key[:2]))
+        answers = self._collect(parts.mapPartitions(partial(_search_subtree, self._problems)))
+        parts.cleanShuffleDependencies()
+        return answers
+
     def _measured(self, asked: dict[int, Nodes], measure: Callable) -> RDD:
         return self._cached[-1].mapPartitionsWithIndex(partial(_measure_blocks, self._problems, asked, measure))
 
@@ -141,7 +162,14 @@ class ManyBlocks:
         return collected
 
 
+@cache
+def _settle_worker() -> None:
+    """Spark collects garbage after every task, which takes longer than a pass unless the libraries are left out."""
+    gc.freeze()
+
+
 def _node_sums(block: Block, problems: dict[int, Problem]) -> NodeSums:
+    _settle_worker()
     return NodeSums(block, problems[block.model].bins, problems[block.model].loss)
 
 
@@ -153,5 +181,14 @@ def _measure_blocks(
         yield from (((block.model, node, source), measure(sums, node, splits)) for node in wanted)
 
 
+def _search_subtree(problems: dict[int, Problem], parts: Iterator[tuple]) -> Answers:
+    keys, blocks = zip(*parts)
+    model, root, _ = keys[0]
+    block, growth = OneBlock(Block.joined(blocks), problems[model], root), Growth(problems[model].settings, root)
+    while (asked := growth.unsearched(block.look_ahead)).wanted:
+        growth.searched |= {node: split for (_, node), split in block.search({model: asked})}
+    return [((model, node), split) for node, split in growth.searched.items()]
+
+
 def _advanced(block: Block, problems: dict[int, Problem], trees: dict[int, Tree]) -> Block:
     return _node_sums(block, problems).advanced(trees[block.model])

@@ -156,10 +156,13 @@ def best_split(histogram: Sums, bins: Bins, settings: TreeSettings) -> Split | N
 
 
 class Growth:
-    """One tree as it grows best-first: the leaf that gains most always splits next."""
+    """One tree as it grows best-first: the leaf that gains most always splits next.
 
-    def __init__(self, settings: TreeSettings):
-        self.settings = settings
+    Grown from another ``root``, it searches every node below that which the whole tree could come to need.
+    """
+
+    def __init__(self, settings: TreeSettings, root: int = ROOT):
+        self.settings, self._root, self._max_splits = settings, root, settings.max_leaves - root.bit_length()
         self.searched: dict[int, Split | None] = {}
 
     def unsearched(self, look_ahead: bool) -> Nodes:
@@ -168,10 +171,10 @@ class Growth:
         With ``look_ahead`` these include all that may be needed as far as is known yet. That gives the
         same tree in one step per level instead of one per leaf.
         """
-        splits, wanted = {}, [] if self.searched else [ROOT]
+        splits, wanted = {}, [] if self.searched else [self._root]
         for node in self._split_order():
             splits[node] = self.searched[node]
-            if len(splits) + 1 < self.settings.max_leaves and node.bit_length() != self.settings.max_depth:
+            if len(splits) < self._max_splits and node.bit_length() != self.settings.max_depth:
                 wanted += [child for child in (2 * node + 1, 2 * node) if child not in self.searched]
             if wanted and not look_ahead:
                 break
@@ -180,12 +183,12 @@ class Growth:
     def leaves(self) -> Nodes:
         """The leaves of the settled tree."""
         splits = {node: self.searched[node] for node in self._split_order()}
-        nodes = [ROOT, *(2 * node + side for node in splits for side in (0, 1))]
+        nodes = [self._root, *(2 * node + side for node in splits for side in (0, 1))]
         return Nodes(splits, [node for node in nodes if node not in splits])
 
     def _split_order(self) -> Iterator[int]:
-        waiting, new = [], (ROOT,)
-        for _ in range(self.settings.max_leaves - 1):
+        waiting, new = [], (self._root,)
+        for _ in range(self._max_splits):
             for node in new:
                 if split := self.searched.get(node):
                     heapq.heappush(waiting, (-split.gain, node))
