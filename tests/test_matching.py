@@ -7,8 +7,9 @@ import random
 import duckdb
 
 from tests.builders import aliases, frame, report, reports, rows, square
+from tests.plans import physical_plan
 from zonecast.operators.locations import locate_reports, with_map_zone
-from zonecast.operators.spelling import suggest_aliases
+from zonecast.operators.spelling import candidate_pairs, suggest_aliases
 
 
 def zone_map(spark, shapes: dict[str, list]):
@@ -44,6 +45,28 @@ def test_points_fall_in_the_first_zone_that_contains_them(spark):
     assert rows(placed) == sorted((x, y, zone_of(x, y)) for x, y in points)
 
 
+def test_without_a_broadcast_unlocated_points_and_a_busy_corner_are_spread(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    degrees = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 1.5D ELSE id / 2000D END"
+    points = session.range(6000).selectExpr("id", f"{degrees} AS lat", f"{degrees} AS lon")
+    zones = zone_map(session, {"A": [[square(1, 1, 1)]]})
+    placed = with_map_zone(points, zones, max_bytes=0)
+    assert "salt" in physical_plan(placed)
+    assert rows(placed) == rows(with_map_zone(points, zones))
+    assert max(placed.rdd.glom().map(len).collect()) < 1500
+
+
+def test_names_with_a_common_first_word_are_not_all_paired(spark):
+    chance = random.Random(0)
+    mapped = ["BARRIO " + "".join(chance.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=14)) for _ in range(400)]
+    names, zones = ([(name[:size],) for name in mapped] for size in (-1, None))
+    pairs = rows(candidate_pairs(*(frame(spark, "zone_name string", own) for own in (names, zones))))
+    assert {(name[:-1], name) for name in mapped} <= set(pairs)
+    assert len(pairs) < 10 * len(mapped)
+
+
 def test_each_report_gets_the_first_status_that_applies(spark):
     cases = [("a", 0, 1.5), ("a", 91, 1.5), (None, 3, 3), ("S/D", 1.5, 1.5), ("old", 1.5, 1.5), ("b", 1.5, 1.5)]
     records = [report(report_id=n, barrio=zone, latitud=lat, longitud=lon) for n, (zone, lat, lon) in enumerate(cases)]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from zonecast.operators.boundaries import with_shape
 from zonecast.operators.cleaning import LOCATED, coerce_types, name_reports
-from zonecast.sources.workspace import broadcast_if_small, materialize
+from zonecast.operators.skew import join_salted
+from zonecast.sources.workspace import MAX_BROADCAST_BYTES, materialize, measured_bytes
 
 _SCALE_STEP = 4
 _FINEST_SCALE = -10
@@ -33,20 +34,27 @@ def locate_reports(reports: DataFrame, aliases: DataFrame, zones: DataFrame) ->
     return with_map_zone(points, zones).withColumn("status", F.expr(status))
 
 
-def with_map_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
+def with_map_zone(points: DataFrame, zones: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Add ``map_zone``: the first by name of the zones that contain ``lat`` and ``lon``, if any.
 
-    Open rings are closed, holes are left out, and the direction of a ring does not matter.
+    Open rings are closed, holes are left out, and the direction of a ring does not matter. A grid of up to
+    ``max_bytes`` is broadcast. Beyond that the points are counted by cell, and those of a busy cell, like those
+    without any, are dealt over as many tasks as they need.
     """
     polygons = materialize(_polygons(zones))
     placed = points.withColumn("map_zone", F.lit(None).cast("string"))
     for (scale,) in polygons.select("scale").distinct().collect():
         side = float(_SCALE_STEP) ** scale
-        cell = F.expr(f"CASE WHEN {LOCATED} THEN struct(floor(lon / {side}D) AS x, floor(lat / {side}D) AS y) END")
+        x, y = (f"if({LOCATED}, floor({degrees} / {side}D), NULL)" for degrees in ("lon", "lat"))
+        cell = F.expr(f"struct({x} AS x, {y} AS y) AS cell")
         found = F.expr(f"least(map_zone, array_min(filter(parts, part -> {_CONTAINS}).zone_name))")
-        grid = broadcast_if_small(_grid(polygons.where(F.col("scale") == scale), side))
-        placed = placed.withColumn("cell", cell).join(grid, "cell", "left").withColumn("map_zone", found)
-        placed = placed.select(*points.columns, "map_zone")
+        grid = materialize(_grid(polygons.where(F.col("scale") == scale), side))
+        if measured_bytes(grid) <= max_bytes:
+            joined = placed.select("*", cell).join(F.broadcast(grid), "cell", "left")
+        else:
+            sizes = materialize(points.groupBy(cell).agg(F.count("*").alias("n_rows")))
+            joined = join_salted(placed.select("*", cell), grid, "cell", F.struct(*points.columns), "left", sizes)
+        placed = joined.select(*points.columns, found.alias("map_zone"))
     return placed
 
 

@@ -2,14 +2,21 @@
 
 Cut a map name into ``k + 1`` segments, and ``k`` edits leave one of them intact and near its place
 (Li et al., 2011). Names are joined on those segments, and only the pairs that meet are measured.
+
+Many names share a first or last word, and segments within that would pair them all. But the segments need
+not cover a name. So each map name may leave out either end, and takes the cut that meets the fewest names.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.operators.skew import join_salted
+from zonecast.sources.workspace import materialize
+
 MAX_DISTANCE = 3
 
-_SEGMENT = ["size", "part", "segment"]
+# The stretches of a name that its segments may cover: from and to which sixth.
+_STRETCHES = ((0, 6), (2, 6), (3, 6), (0, 4), (0, 3))
 
 
 def suggest_aliases(unmatched: DataFrame, zones: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -17,31 +24,9 @@ def suggest_aliases(unmatched: DataFrame, zones: DataFrame, max_distance: int =
 
     The first name wins a tie, and ``equally_near`` counts the tied ones.
     """
-    parts = max_distance + 1
-    start = f"int(size * part DIV {parts})"
-    length = f"int(size * (part + 1) DIV {parts}) - {start}"
-    segments = zones.selectExpr(
-        "zone_name AS suggestion", "length(zone_name) AS size", f"explode(sequence(0, {max_distance})) AS part"
-    ).withColumn("segment", F.expr(f"substring(suggestion, {start} + 1, {length})"))
-
-    # Some intact segment has at most as many edits before and after it as it has segments there.
-    offsets = range(-max_distance, max_distance + 1)
-    placements = ", ".join(
-        f"struct({growth} AS growth, {part} AS part, {shift} AS shift)"
-        for growth in offsets
-        for part in range(parts)
-        for shift in offsets
-        if abs(shift) <= part and abs(growth - shift) <= max_distance - part
-    )
     names = unmatched.where("side = 'only_in_incidents'").select("zone_name", "incident_rows")
-    probes = (
-        names.selectExpr("zone_name", f"inline(array({placements}))")
-        .withColumn("size", F.expr("length(zone_name) - growth"))
-        .where(f"size >= 0 AND {start} + shift >= 0")
-        .withColumn("segment", F.expr(f"substring(zone_name, {start} + shift + 1, {length})"))
-    )
     nearest = (
-        probes.join(segments, _SEGMENT)
+        candidate_pairs(names, zones, max_distance)
         .select("zone_name", "suggestion", F.levenshtein("zone_name", "suggestion", max_distance).alias("distance"))
         .where("distance >= 0")
         .groupBy("zone_name", "distance")
@@ -52,3 +37,41 @@ def suggest_aliases(unmatched: DataFrame, zones: DataFrame, max_distance: int =
     return names.join(nearest, "zone_name", "left").selectExpr(
         *names.columns, "best.suggestion", "best.distance", "coalesce(best.equally_near, 0) AS equally_near"
     )
+
+
+def candidate_pairs(names: DataFrame, zones: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Pairs of a ``zone_name`` and a map name, its ``suggestion``, that include all within ``max_distance`` edits."""
+    parts, offsets = max_distance + 1, range(-max_distance, max_distance + 1)
+    cuts = ", ".join(
+        f"({number}, {first * parts + (last - first) * part}, {first * parts + (last - first) * (part + 1)})"
+        for number, (first, last) in enumerate(_STRETCHES)
+        for part in range(parts)
+    )
+    # The edits before an intact segment shift it, and those after it make up the rest of the growth.
+    placements = ", ".join(
+        f"({growth}, {shift})" for growth in offsets for shift in offsets if abs(shift) + abs(growth - shift) < parts
+    )
+
+    def with_segments(table: DataFrame, name: str) -> DataFrame:
+        start, stop = (f"int(size * {edge} DIV {6 * parts})" for edge in ("low", "high"))
+        segment = f"struct(size, {start} AS start, substring({name}, {start} + shift + 1, {stop} - {start}) AS text)"
+        cut = table.selectExpr("*", f"inline(array({cuts})) AS (stretch, low, high)")
+        return cut.where(f"size >= 0 AND {start} + shift >= 0").selectExpr(name, "stretch", f"{segment} AS segment")
+
+    mapped = zones.selectExpr("zone_name AS suggestion", "length(zone_name) AS size", "0 AS shift")
+    placed = names.selectExpr("zone_name", f"inline(array({placements})) AS (growth, shift)")
+    offered = with_segments(mapped, "suggestion")
+    probes = with_segments(placed.withColumn("size", F.expr("length(zone_name) - growth")), "zone_name")
+    probes = materialize(probes.drop("stretch").distinct())
+
+    both = probes.selectExpr("segment", "true AS asks").union(offered.selectExpr("segment", "false"))
+    demand = materialize(both.groupBy("segment").agg(F.expr("count_if(asks) AS asked"), F.expr("count(*) AS n_rows")))
+    chosen = (
+        join_salted(offered, demand, "segment", spread_by="suggestion")
+        .groupBy("suggestion", "stretch")
+        .agg(F.expr("struct(sum(asked) AS meetings, sort_array(collect_set(segment)) AS segments) AS cut"))
+        .groupBy("suggestion")
+        .agg(F.expr("min(cut).segments AS segments"))
+        .selectExpr("suggestion", "explode(segments) AS segment")
+    )
+    return join_salted(probes, chosen, "segment", spread_by="zone_name", sizes=demand).drop("segment")
