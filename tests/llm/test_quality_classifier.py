@@ -4,6 +4,7 @@ import functools
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import documents, odd_documents, prose, table
@@ -81,7 +82,7 @@ def test_each_language_has_its_own_threshold_and_odd_rows_get_a_verdict(spark):
     assert lost == Counter([300, 9001, 9002, 9003, None, 9009])
 
 
-@pytest.mark.parametrize("n_trusted, junk_texts", [(250, 1), (250, 150), (50, 1)])
+@pytest.mark.parametrize("n_trusted, junk_texts", [(250, 1), (250, 150), (50, 1), (50, 150)])
 def test_junk_in_a_third_of_the_rows_does_not_raise_the_threshold(spark, n_trusted, junk_texts):
     # The junk is made up for the test.
     junk = [(1000 + at, prose(1000 + at % junk_texts, 60).upper()) for at in range(150)]
@@ -92,6 +93,24 @@ def test_junk_in_a_third_of_the_rows_does_not_raise_the_threshold(spark, n_trust
     assert len(kept) >= 295
 
 
+def test_thresholds_match_exact_quantiles_and_barely_move_with_one_more_trusted_text(spark):
+    languages = ["en"] * 260 + ["fr"] * 40
+    docs = documents(spark, [(seed, prose(seed, 60, lang), lang, "web") for seed, lang in enumerate(languages)])
+    english = []
+    for count in (199, 200):
+        ids = [*range(count), *range(260, 268)]
+        verdicts = quality_classifier.classify_quality(docs, table(spark, "labels", [(id,) for id in ids])).toPandas()
+        trusted = verdicts[verdicts["doc_id"].isin(ids)].groupby("lang")
+        low, high, top = (
+            trusted["perplexity"].agg(np.quantile, rank, method="inverted_cdf") for rank in (0.25, 0.75, 0.995)
+        )
+        n, spread = trusted.size(), np.log(high / low)
+        blended = (n * spread + 10 * np.average(spread, weights=n)) / (n + 10)
+        assert trusted["threshold"].max().tolist() == pytest.approx((top * (1 + 200 / n) ** blended).tolist())
+        english.append(trusted["threshold"].max()["en"])
+    assert english[0] == pytest.approx(english[1], rel=0.01)
+
+
 def test_without_trusted_text_everything_ties_and_stays(spark):
     docs = documents(spark, [(seed, prose(seed, 5 + seed)) for seed in range(20)])
     verdicts = quality_classifier.classify_quality(docs, table(spark, "labels", []))

@@ -17,14 +17,18 @@ class PerplexityRules:
     """The model's shape, and where each language's threshold lies.
 
     The threshold is the ``trusted_quantile`` of the language's trusted texts, which limits how much good text
-    is lost. That takes enough of them for one to lie beyond the quantile: 200 at 0.995. With fewer, it is
-    raised to the upper quartile of all the language's texts plus ``spreads`` interquartile ranges, in log
-    perplexity. Copies of a text count once in both.
+    is lost. Few texts understate such a far quantile, so it is raised as an exponential tail would be: in log
+    perplexity by ``log(1 + 1 / (n (1 - quantile)))`` interquartile ranges for ``n`` texts. That range is blended
+    with the mean of all languages, which counts as ``pooled_texts`` texts. Both corrections fade smoothly.
+
+    Untrusted text has a say only in a language without any trusted text, whose threshold is its upper quartile
+    plus ``spreads`` interquartile ranges. Copies of a text count once.
     """
 
     order: int = kneser_ney.ORDER
     folds: int = kneser_ney.FOLDS
     trusted_quantile: float = 0.995
+    pooled_texts: int = 10
     spreads: float = 3.0
 
 
@@ -42,8 +46,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rules: PerplexityRules
 
     A perplexity equal to the threshold is kept. A null or empty text has no perplexity and is rejected.
     A null language is a language of its own, and a null id is never trusted. Without trusted text all
-    other documents tie and are kept. Repeated rows share their verdict. An empty table
-    gives no rows, and other columns are ignored.
+    other documents tie and are kept. Repeated rows share their verdict. A text of any length is scored
+    whole, per byte and in linear time. An empty table gives no rows, and other columns are ignored.
     """
     texts = keyed_texts(docs, "lang")
     ids = broadcast_if_small(trusted.select(trusted["doc_id"].cast("long").alias("trusted_id")).distinct())
@@ -74,12 +78,18 @@ def _thresholds(scored: DataFrame, trusted: DataFrame, rules: PerplexityRules) -
         return by_text.agg(F.min("perplexity").alias("perplexity"), F.count("*").alias("copies"))
 
     quartiles = F.percentile_approx("perplexity", [0.25, 0.75])
-    fence = quartiles[1] * F.pow(quartiles[1] / quartiles[0], rules.spreads)
+    spread = F.log(quartiles[1] / quartiles[0])
+    fence = quartiles[1] * F.exp(rules.spreads * spread)
     of_all = distinct_texts(scored).groupBy("language").agg(fence.alias("fence"), F.sum("copies").alias("n_rows"))
-    of_trusted = distinct_texts(trusted).groupBy("language").agg(
-        F.percentile_approx("perplexity", rules.trusted_quantile).alias("quantile"),
-        (F.round(F.count("perplexity") * (1 - rules.trusted_quantile), 9) >= 1).alias("enough"),
-    )
-    return of_all.join(of_trusted, "language", "left").selectExpr(
-        "language", "n_rows", "if(enough, quantile, greatest(fence, quantile)) AS threshold"
+    of_trusted = store(
+        distinct_texts(trusted).groupBy("language").agg(
+            F.percentile_approx("perplexity", rules.trusted_quantile).alias("quantile"),
+            spread.alias("spread"),
+            F.expr("nullif(count(perplexity), 0) AS n"),
+        )
     )
+    pooled = of_trusted.selectExpr("sum(n * spread) / sum(n)").scalar()
+    blended = (F.expr("n * spread") + rules.pooled_texts * pooled) / (F.col("n") + rules.pooled_texts)
+    beyond = F.col("n") * (1 - rules.trusted_quantile)
+    threshold = F.coalesce(F.col("quantile") * F.pow(1 + 1 / beyond, blended), "fence")
+    return of_all.join(of_trusted, "language", "left").select("language", "n_rows", threshold.alias("threshold"))
