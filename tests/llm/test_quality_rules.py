@@ -4,10 +4,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from tests.builders import rows
 from tests.llm.samples import data_folder, documents, odd_documents, prose
 from tests.plans import physical_plan
 from zonecast.llm import quality_rules, queries
+from zonecast.llm.corpus import read_table
 from zonecast.llm.stages import store
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -47,7 +50,7 @@ def test_the_same_text_is_judged_by_its_own_language_and_source(spark):
     docs = documents(spark, usual + [(1000 + at, tagged(99), *probe) for at, probe in enumerate(probes)])
     kept = quality_rules.filter_by_quality_rules(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [*range(460), 1001, 1003]
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(460), 1001]
 
 
 def test_signals_that_are_mostly_zero_follow_the_far_tail_of_their_group(spark):
@@ -63,6 +66,34 @@ def test_signals_that_are_mostly_zero_follow_the_far_tail_of_their_group(spark):
     assert failed == {1000: ["duplicate_lines"], 1002: ["repeated_words"]}
 
 
+def test_copies_of_junk_raise_no_cutoff_and_a_rare_language_borrows_those_of_the_corpus(spark):
+    # The junk is made up for the test.
+    junk = [(1000 + copy, prose(999, 80).upper(), "en", "web") for copy in range(150)]
+    rare = [(2000, prose(1, 80), "rare", "web"), (2001, prose(2, 80).upper(), "rare", "web")]
+    docs = documents(spark, [(seed, prose(seed, 80)) for seed in range(300)] + junk + rare)
+    assert rows(quality_rules.filter_by_quality_rules(docs), "doc_id") == [(id,) for id in (*range(300), 2000)]
+
+
+def test_verdicts_match_a_version_with_exact_quantiles(spark, data_root):
+    verdicts = quality_rules.apply_quality_rules(read_table(spark, f"{data_root}/sf0.01", "documents")).toPandas()
+    verdicts["text_hash"] = [key["text_hash"] for key in verdicts["doc_key"]]
+    sound = verdicts[~verdicts["base_failed"]].drop_duplicates(["lang", "source", "text_hash"])
+    for (lang, source), own in verdicts.groupby(["lang", "source"]):
+        language = sound[sound["lang"] == lang]
+        alike = language[language["source"] == source]
+        peers = next((texts for texts in (alike, language) if len(texts) >= 50), sound)
+        kept = ~own["base_failed"]
+        for signal in quality_rules.SIGNALS:
+            ratios = peers[signal.count] / peers[signal.per]
+            lower, median, upper, far = np.quantile(ratios, [0.2, 0.5, 0.8, 0.98], method="inverted_cdf")
+            low = (median - 6 * max(median - lower, signal.least_spread)) * signal.two_sided
+            high = median + 6 * max(upper - median, signal.least_spread)
+            high = max(high, 2.5 * far) if signal.mostly_zero else high
+            kept &= (own[signal.count] / own[signal.per]).between(low, high)
+        assert own["kept"].tolist() == kept.tolist()
+    assert 0.7 < verdicts["kept"].mean() < (~verdicts["base_failed"]).mean()
+
+
 def test_sketches_of_separate_crawls_merge_to_the_cutoffs_of_the_whole(spark):
     measured = store(quality_rules.measure(documents(spark, [(seed, prose(seed, 30)) for seed in range(80)])))
     halves = [quality_rules.sketch_signals(measured.where(side)) for side in ("doc_id < 40", "doc_id >= 40")]

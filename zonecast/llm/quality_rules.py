@@ -3,8 +3,8 @@
 A mean word length that is odd in English is normal in German, and a forum has more symbols than a
 newspaper. So every signal is summarised in a KLL quantile sketch per language and source, and a
 document fails if it lies far outside what is usual there. Unlike a fixed percentile, such a fence
-rejects nothing from a clean source. Sketches merge: a small source borrows its language's, and those
-of separate crawls can be combined without reading the texts again.
+rejects nothing from a clean source. Sketches merge: a small source borrows its language's, a rare language
+that of the whole corpus, and those of separate crawls can be combined without reading the texts again.
 
 Everything here is a built-in expression; no Python runs on the executors.
 """
@@ -33,8 +33,8 @@ class Signal:
     """The ratio of two counts of ``measure``, which is suspect when high or also when low.
 
     ``least_spread`` stands in for a group's spread where that is smaller, as when all values are equal.
-    A signal that is mostly zero has no spread near its median, so its far tail sets the cutoff. That tail
-    may itself be junk, and raises the cutoff no higher than ``far_limit``.
+    A signal that is ``mostly_zero`` has no spread near its median, so its far tail may set the cutoff. That
+    suits only repetition, of which the base rule has already taken the junk out of the tail.
     """
 
     name: str
@@ -42,7 +42,7 @@ class Signal:
     per: str
     least_spread: float
     two_sided: bool = False
-    far_limit: float = 0.0
+    mostly_zero: bool = False
 
     def ratio(self) -> Column:
         """The signal's value; null for a text without words."""
@@ -51,10 +51,10 @@ class Signal:
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.05, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.005, far_limit=0.12),
+    Signal("symbols", "n_symbols", "n_words", 0.005),
     Signal("capitals", "n_capitals", "word_chars", 0.002),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.03, far_limit=0.6),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.02, far_limit=0.3),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.03, mostly_zero=True),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.02, mostly_zero=True),
 )
 
 
@@ -63,8 +63,8 @@ class Fences:
     """A cutoff lies ``spreads`` times as far from the median as the quantile ``tail`` from that end does.
 
     For a signal that is mostly zero it is ``far_spreads`` times the quantile ``far_tail`` from the top, if higher.
-    A source with fewer than ``min_documents`` documents in a language uses the language's cutoffs, and
-    a language with fewer has none.
+    So what more than that share of a group's distinct texts do is usual there. A source with fewer than
+    ``min_documents`` such texts in a language uses the language's cutoffs, and a language with fewer the corpus's.
     """
 
     signals: tuple[Signal, ...] = SIGNALS
@@ -79,9 +79,10 @@ def apply_quality_rules(docs: DataFrame, fences: Fences = Fences()) -> DataFrame
     """The columns of ``measure``, the names of the ``failed_signals``, and whether the document is ``kept``.
 
     A null or wordless text has zero counts and fails the base rule. A null language or source is a
-    group of its own. A value exactly on a cutoff passes. Repeated rows each count and share their
-    verdict. An empty table gives no rows, and other columns are ignored. Sketches are randomised, so in
-    a large group a document very close to a cutoff may fall on either side from run to run.
+    group of its own. A value exactly on a cutoff passes. Copies of a text count once towards the
+    cutoffs and share their verdict. A text of any length is measured whole, in about linear time. An empty
+    table gives no rows, and other columns are ignored. Sketches are randomised, so in a large group a
+    document very close to a cutoff may fall on either side from run to run.
     """
     measured = store(measure(docs))
     limits = store(cutoffs(store(sketch_signals(measured, fences)), fences))
@@ -131,7 +132,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """Per ``lang`` and ``source``: a sketch of each signal over the documents that pass the base rule.
+    """Per ``lang`` and ``source``: a sketch of each signal over the distinct texts that pass the base rule.
 
     ``n_sketched`` counts those, and ``n_rows`` all documents.
     """
@@ -139,8 +140,9 @@ def sketch_signals(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
         F.kll_sketch_agg_double(F.when(~F.col("base_failed"), signal.ratio()), _SKETCH_SIZE)
         for signal in fences.signals
     ]
-    return measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n_rows"),
+    texts = measured.groupBy("doc_key.text_hash", *measured.drop("doc_id", "doc_key").columns).count()
+    return texts.groupBy("lang", "source").agg(
+        F.sum("count").alias("n_rows"),
         F.count_if(~F.col("base_failed")).alias("n_sketched"),
         *(sketch.alias(signal.name) for sketch, signal in zip(sketches, fences.signals)),
     )
@@ -158,14 +160,15 @@ def cutoffs(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
             *(F.sum(name).alias(name) for name in ("n_rows", "n_sketched")),
             *(F.kll_merge_agg_double(signal.name, _SKETCH_SIZE).alias(signal.name) for signal in fences.signals),
         )
-        enough = F.col("n_sketched") >= max(fences.min_documents, 1)
+        enough = F.col("n_sketched") >= max(fences.min_documents if keys else 1, 1)
         return totals.select(F.struct(*keys).alias("group"), "n_rows", F.when(enough, fence).alias("cutoffs"))
 
     languages = merged("lang").selectExpr("group.lang", "cutoffs AS borrowed")
     return (
         merged("lang", "source")
         .join(languages, F.col("group.lang").eqNullSafe(F.col("lang")))
-        .selectExpr("group", "n_rows", "coalesce(cutoffs, borrowed) AS cutoffs")
+        .withColumn("cutoffs", F.coalesce("cutoffs", "borrowed", merged().select("cutoffs").scalar()))
+        .select("group", "n_rows", "cutoffs")
     )
 
 
@@ -175,7 +178,7 @@ def _fence(signal: Signal, fences: Fences) -> Column:
     least = F.lit(signal.least_spread)
     low = median - fences.spreads * F.greatest(median - lower, least) if signal.two_sided else F.lit(0.0)
     high = median + fences.spreads * F.greatest(upper - median, least)
-    high = F.greatest(high, F.least(fences.far_spreads * far, F.lit(signal.far_limit)))
+    high = F.greatest(high, fences.far_spreads * far) if signal.mostly_zero else high
     return F.struct(low.alias("low"), high.alias("high"))
 
 
