@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 from collections import Counter
 
 from tests.llm.samples import data_folder, documents, odd_documents
@@ -63,6 +64,29 @@ def test_owners_and_not_copies_make_an_example(spark):
     assert LEAKED not in str(report)
 
 
+def test_ownership_matches_plain_counting_and_shared_tokens_of_every_kind_are_masked(spark):
+    chance = random.Random(0)
+    values = ["".join(chance.sample(string.ascii_letters, 30)) for _ in range(60)]
+    forms = ["ghp_{}", "Bearer {}", "://" + "user" * 20 + ":{0}{0}{0}{0}{0}@"]
+    tokens = [forms[at % 3].format(value) for at, value in enumerate(values)]
+    rows = [
+        (chance.randrange(40), token, "en", chance.choice(["a", "b", None][: 1 + at % 5]))
+        for at, token in enumerate(tokens) for _ in range(1 + at % 16)
+    ]
+
+    def judged(token: str) -> tuple:
+        holders = {(row[3], row[0]) for row in rows if row[1] == token}
+        owners = len({owner for owner, _ in holders})
+        real = owners == 1 or (owners == 2 and len(holders) < 10)
+        return ((len(holders), owners, "live" if owners == 1 else "shared"),) * real
+
+    docs = documents(spark, rows)
+    found = [(row.doc_id, tuple(own[-3:] for own in row.findings)) for row in secrets.scan_secrets(docs).collect()]
+    assert Counter(found) == Counter((row[0], judged(row[1])) for row in rows)
+    masked = Counter(row.text for row in secrets.redact_secrets(docs).collect())
+    assert masked == Counter("[SECRET]" if judged(row[1]) else row[1] for row in rows)
+
+
 def test_redaction_masks_live_credentials_only(spark):
     docs = documents(spark, [*PLANTED, (50, None)])
     redacted = secrets.redact_secrets(docs)

@@ -17,6 +17,7 @@ from zonecast.operators.skew import join_salted
 
 _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?"""
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|password|123456|(.)\1{7}"
+_REAL = ["live", "shared"]
 
 
 def _assigned_value(match: Column) -> Column:
@@ -29,11 +30,11 @@ BASE_DETECTORS = (
     Detector("access", "AKIA[A-Z0-9]{16,}"),
     Detector("hex", "[0-9a-f]{24,}"),
 )
-# Documentation is full of these, so they are reported only where the corpus says that they look live.
+# Documentation is full of these, so they are reported only where the corpus says that they are live or shared.
 FURTHER_DETECTORS = (
     Detector("service_token", r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,}"),
     Detector("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
-    Detector("url_login", r"://[^\s:/@]{1,64}+:[^\s:/@]{6,128}+@"),
+    Detector("url_login", r"://[^\s:/@]++:[^\s:/@]{6,}+@"),
     Detector("bearer", r"Bearer [A-Za-z0-9+/_.~=-]{20,}"),
     Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{64,}+"),
 )
@@ -62,7 +63,8 @@ def scan_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules()) -> D
     and a ``verdict``. Findings of different kinds may overlap.
 
     A null text has no findings. Null counts as one owner, and as one repository of an owner. Repeated
-    rows add neither and get the same findings. An empty table gives no rows, and other columns are ignored.
+    rows add neither and get the same findings. Texts and values of any length are scanned whole, in about
+    linear time. An empty table gives no rows, and other columns are ignored.
     """
     detectors = BASE_DETECTORS + FURTHER_DETECTORS
     texts = keyed_texts(docs, owner=rules.owner, repository=rules.repository)
@@ -82,7 +84,7 @@ def scan_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules()) -> D
     findings = (
         join_salted(candidates, ownership, "secret", spread_by="doc_key")
         .withColumn("verdict", _verdict(rules))
-        .where((F.col("rank") < len(BASE_DETECTORS)) | (F.col("verdict") == "live"))
+        .where((F.col("rank") < len(BASE_DETECTORS)) | F.col("verdict").isin(_REAL))
         .groupBy("doc_key")
         .agg(in_order.alias("findings"))
     )
@@ -93,7 +95,7 @@ def scan_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules()) -> D
 
 def redact_secrets(docs: DataFrame, rules: OwnershipRules = OwnershipRules()) -> DataFrame:
     """Every row of ``docs``, with its live and shared credentials masked. Examples and nulls stay."""
-    secret = F.filter("findings", lambda finding: finding.verdict.isin("live", "shared"))
+    secret = F.filter("findings", lambda finding: finding.verdict.isin(_REAL))
     masks = F.transform(secret, lambda span: span.withField("replacement", F.lit("[SECRET]")))
     report = scan_secrets(docs, rules).select("doc_key", masks.alias("masks"))
     report = store(report.where("size(masks) > 0").distinct())
