@@ -1,5 +1,7 @@
 """WARC archives: round trips, determinism, rolling and commits."""
 
+import base64
+import email
 import gzip
 import hashlib
 import re
@@ -66,6 +68,36 @@ def test_files_are_sorted_rolled_and_listed(archive):
     assert not list(folder.glob("*.tmp"))
 
 
+def test_a_plain_parser_finds_every_page_and_its_digests(archive):
+    def digest(content: bytes) -> str:
+        return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
+
+    records = []
+    for entry in archive[1]:
+        content = gzip.decompress((archive[0] / entry.file_name).read_bytes())
+        while content:
+            head, _, rest = content.partition(b"\r\n\r\n")
+            headers = email.message_from_bytes(head.removeprefix(b"WARC/1.1\r\n"))
+            size = int(headers["Content-Length"])
+            assert (headers["WARC-Block-Digest"], rest[size : size + 4]) == (digest(rest[:size]), b"\r\n\r\n")
+            records.append((headers, rest[:size].partition(b"\r\n\r\n")[2]))
+            content = rest[size + 4 :]
+    bodies = {headers["WARC-Record-ID"]: body for headers, body in records if headers["WARC-Type"] == "response"}
+    found = Counter(
+        (headers["Page-Id"], bodies[headers["WARC-Refers-To"] or headers["WARC-Record-ID"]], payload_digest)
+        for headers, _ in records if (payload_digest := headers["WARC-Payload-Digest"])
+    )
+    payloads = [(None if id is None else str(id), (html or "").encode()) for id, _, html in PAGES + ODD_PAGES]
+    assert found == Counter((id, payload, digest(payload)) for id, payload in payloads)
+
+
+def test_urls_with_a_long_common_prefix_spread_over_all_shards(spark, tmp_path):
+    pages = [(id, f"https://example.org/{'deep/' * 100}{id}", str(id)) for id in range(2000)]
+    manifest = warc.write_warc(table(spark, "pages", pages), str(tmp_path)).collect()
+    assert sorted(entry.shard for entry in manifest) == list(range(12))
+    assert max(entry.records for entry in manifest) < 300
+
+
 def test_a_stopped_run_commits_nothing_and_a_rerun_gives_the_same_bytes(spark, archive, tmp_path, stop_before_commit):
     pages = table(spark, "pages", (PAGES + ODD_PAGES)[::-1]).repartition(5)
     with stop_before_commit():

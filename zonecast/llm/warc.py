@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from zonecast.llm.batches import arrow_schema, slices
 from zonecast.llm.stages import store
 from zonecast.llm.warc_records import Capture, CorruptArchive, page_record, read_pages, warcinfo
+from zonecast.operators.ranking import with_position
 from zonecast.operators.skew import join_salted, shuffle_partitions
 from zonecast.sources.files import Files, open_location
 from zonecast.sources.workspace import ship_package
@@ -36,9 +37,7 @@ RECORD_SCHEMA = (
 )
 
 _HEADER_BYTES = 512
-_MAX_SHARDS = 2**14
 _SAMPLES_PER_SHARD = 32
-_BOUND_BYTES = 256
 _RECORDS_PER_BATCH = 256
 
 
@@ -64,8 +63,9 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
     Of pages with equal payloads, the one with the largest id is the response and the others revisit it.
     Rows that tie for that id are all responses, and a null id is smaller than any other. A null html is
     an empty payload, and a null or empty URL is written as ``about:blank``. Rows that repeat give
-    identical records. An empty table gives an empty manifest, and other columns are ignored. A folder
-    that already holds an archive is refused.
+    identical records. Pages and URLs of any length are written whole.
+    An empty table gives an empty manifest, and other columns are ignored. A folder that already holds an
+    archive is refused.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -162,15 +162,15 @@ def _shard_bounds(index: DataFrame, layout: ArchiveLayout) -> list[bytes]:
     """Keys that cut the pages into shards of about equal size.
 
     Spark's range partitioner samples by chance. Here a key's own hash decides whether it is a candidate,
-    so the bounds depend on the data alone. About 32 candidates are collected per shard.
+    so the bounds depend on the data alone. There are about 32 candidates per shard, and one is collected.
     """
     weight = F.col("size") + _HEADER_BYTES
     total = index.select(F.sum(weight)).first()[0] or 1
-    shards = min(max(math.ceil(total / layout.shard_bytes), layout.min_shards), _MAX_SHARDS)
+    shards = max(math.ceil(total / layout.shard_bytes), layout.min_shards)
     drawn = F.pmod(F.xxhash64("sort_key"), F.lit(2**52)) / 2**52 < weight * (shards * _SAMPLES_PER_SHARD / total)
-    sample = index.where(drawn).select(F.substring("sort_key", 1, _BOUND_BYTES)).distinct()
-    keys = sorted(bytes(row[0]) for row in sample.collect())
-    return sorted({keys[len(keys) * shard // shards] for shard in range(1, shards) if keys})
+    candidates = with_position(store(index.where(drawn).select("sort_key").distinct()), ["sort_key"])
+    opening = candidates.where(f"position > 0 AND position * {shards} % population < {shards}")
+    return sorted(bytes(row.sort_key) for row in opening.collect())
 
 
 def _count_below(bounds: list[bytes], key: Column) -> Column:
