@@ -90,7 +90,41 @@ def test_a_term_discloses_an_entity_from_the_other_end_of_a_document(spark):
     rows = [(number, f"letter {number}\n{body}") for number in range(40)]
     rows += [(100 + number, f"Quillon {number}\n{body}\nqz@example.org") for number in range(3)]
     found = pii.disclosing_terms(documents(spark, rows)).collect()
-    assert [row[:3] for row in found] == [("quillon", 3, pytest.approx(1))]
+    share = 1 + math.log(1 - (3 / 43) ** 2) / math.log(43 / 3)
+    assert [row[:3] for row in found] == [("quillon", 3, pytest.approx(share))]
+
+
+def test_disclosures_match_comparing_every_entity_with_every_term(spark):
+    chance = random.Random(0)
+    people = [(f"p{at}@example.org", f"{chr(97 + at % 26)}{chr(97 + at // 26)}name") for at in range(60)]
+    docs = [
+        {part for person in chance.sample(people, 2) for part in person if chance.random() < 0.8} | {f"n{at}"}
+        for at in range(90)
+    ]
+    docs += docs[:10]
+    holders = {part: [doc for doc in docs if part in doc] for part in set().union(*docs)}
+
+    def disclosure(entity: str, term: str) -> float:
+        both = [frozenset(doc) for doc in holders[entity] if term in doc]
+        likelihood = len(both) / len(holders[term]) * (1 - (len(holders[term]) / 100) ** (len(set(both)) - 1))
+        return likelihood and 1 + math.log(likelihood) / math.log(100 / len(holders[entity]))
+
+    entities = {part for part in holders if "@" in part}
+    shares = {term: max(disclosure(entity, term) for entity in entities) for term in holders.keys() - entities}
+    texts = documents(spark, [(at, " ".join(sorted(doc))) for at, doc in enumerate(docs)])
+    found = dict(pii.disclosing_terms(texts, pii.Policy(max_disclosure=0.85)).select("term", "disclosure").collect())
+    assert found == pytest.approx({term: share for term, share in shares.items() if share >= 0.85})
+    assert 10 < len(found) < 50
+
+
+def test_editions_of_a_long_contact_list_cost_one_pair_per_term(spark, monkeypatch):
+    stored, store = [], pii.store
+    monkeypatch.setattr(pii, "store", lambda table: stored.append(store(table)) or stored[-1])
+    contacts = "\n".join(f"name{at} p{at}@example.org" for at in range(5000))
+    rows = [(edition, f"edition {edition}\n{contacts}") for edition in range(3)]
+    docs = documents(spark, rows + [(at, f"edition {at % 3}") for at in range(3, 100)])
+    assert pii.disclosing_terms(docs).count() == 5000
+    assert max(table.count() for table in stored) < 11_000
 
 
 def test_an_empty_table(spark):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.corpus import keyed_texts
 from zonecast.llm.spans import Detector, bind, replace_spans
-from zonecast.llm.stages import store
+from zonecast.llm.stages import small_side, store
 from zonecast.operators.skew import join_salted
 
 REMOVED = "[REDACTED]"
@@ -67,14 +67,14 @@ def keep_initials(term: Column) -> Column:
 class Policy:
     """What is protected, and how much a term may tell about it.
 
-    A term occurs with an entity if it stands anywhere else in the same document. That must happen in
-    ``min_support`` different texts, since any word that occurs once would seem to reveal its neighbour.
+    A term occurs with an entity if it stands anywhere in the same document, outside all entities. Any word that
+    occurs once would seem to reveal its neighbour. So for a term that shares ``s`` different texts with an entity,
+    ``p(c, t)`` is discounted by ``p(t) ** (s - 1)``, the chance that it stands in all but one of them anyway.
     ``protected_terms`` are further entities, such as diagnoses, matched as whole words in any case.
     ``generalise`` maps a lower-case term to a broader one, which must not be a plain word itself.
     """
 
     max_disclosure: float = 0.95
-    min_support: int = 3
     protected_terms: tuple[str, ...] = ()
     generalise: Callable[[Column], Column] = keep_initials
 
@@ -95,15 +95,16 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``generalised`` or ``removed``.
 
     A null text is empty and has no spans. Null and repeated ids are carried along. Repeated rows each
-    count as a document, but once towards ``min_support``. An empty table gives no rows, and other
-    columns are ignored.
+    count as a document, but as one text. A text of any length is searched whole and split into terms once,
+    however many entities it lists. An empty table gives no rows, and other columns are ignored.
     """
     texts = keyed_texts(docs)
-    frequencies = _document_frequencies(texts, policy)
-    found = _terms_by_document(texts, _disclosing_terms(texts, frequencies, policy), frequencies)
+    frequencies, spans = _document_frequencies(texts, policy), _entity_spans(texts, policy)
+    found = _terms_by_document(texts, _disclosing_terms(texts, spans, frequencies, policy), frequencies)
+    marks = small_side(spans.drop("copies").join(found, "doc_key", "full"))
 
     def masked(span: Column) -> Column:
-        return span.dropFields("value").withField("replacement", F.format_string("[%s]", F.upper(span.kind)))
+        return span.dropFields("entity").withField("replacement", F.format_string("[%s]", F.upper(span.kind)))
 
     def replaced(span: Column) -> Column:
         replacement = F.col("replacements")[F.lower(span.value)]
@@ -113,9 +114,9 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     text = F.col("text")
     disclosing = Detector("term", _TERM, lambda word: F.col("replacements")[F.lower(word)].isNotNull())
     terms = F.when(F.isnotnull("replacements"), F.transform(disclosing.find(text), replaced))
-    marked = texts.join(found, "doc_key", "left").select(
+    marked = texts.join(marks, "doc_key", "left").select(
         "doc_key.doc_id",
-        F.transform(policy.entities(text), masked).alias("entities"),
+        F.coalesce(F.transform("spans", masked), F.array()).alias("entities"),
         F.coalesce(terms, F.array()).alias("terms"),
         "text",
     )
@@ -128,7 +129,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``disclosure`` is the largest share of an entity's information content that the term reveals.
     """
     texts = keyed_texts(docs)
-    return _disclosing_terms(texts, _document_frequencies(texts, policy), policy)
+    return _disclosing_terms(texts, _entity_spans(texts, policy), _document_frequencies(texts, policy), policy)
 
 
 def _terms(text: Column) -> Column:
@@ -150,51 +151,61 @@ def _commonest(frequencies: DataFrame) -> DataFrame:
     return frequencies.orderBy(F.desc("n_rows"), "term").limit(_COMMON_TERMS)
 
 
-def _entity(span: Column) -> Column:
-    return F.xxhash64(span.kind, F.lower(span.value))
+def _entity_spans(texts: DataFrame, policy: Policy) -> DataFrame:
+    """For each ``doc_key`` with entities: their ``spans``, each with a hash for its value, and the key's ``copies``."""
 
+    def hashed(span: Column) -> Column:
+        return span.withField("entity", F.xxhash64(span.kind, F.lower(span.value))).dropFields("value")
 
-def _supported_mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``doc_key``, its ``mentions`` of entities that enough different texts hold."""
-    own = F.array_distinct(F.transform(policy.entities(F.col("text")), _entity))
-    mentions = store(texts.select("doc_key", F.explode(own).alias("entity")))
-    counts = mentions.groupBy("entity").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("doc_key.text_hash").alias("support")
-    )
-    supported = store(counts.where(F.col("support") >= policy.min_support))
-    by_document = join_salted(mentions, supported, "entity", spread_by="doc_key").groupBy("doc_key")
-    return store(by_document.agg(F.expr("collect_set(struct(entity, n_rows AS mentioned)) AS mentions")))
+    # A plain filter would run the patterns a second time.
+    if_any = F.filter(F.array(F.transform(policy.entities(F.col("text")), hashed)), lambda spans: F.size(spans) > 0)
+    found = texts.select("doc_key", F.explode(if_any).alias("spans"))
+    return store(found.groupBy("doc_key", "spans").agg(F.count("*").alias("copies")))
 
 
-def _cooccurrences(texts: DataFrame, frequencies: DataFrame, total: float, policy: Policy) -> DataFrame:
-    """The documents in which a hashed ``entity`` is ``mentioned``, and those that hold it ``together`` with a term."""
-    text = F.col("text")
-    own = F.filter("spans", lambda span: _entity(span) == F.col("entity"))
-    rest = replace_spans(text, F.transform(own, lambda span: span.withField("replacement", F.lit(" "))))
-    pairs = (
-        texts.join(_supported_mentions(texts, policy), "doc_key")
-        .withColumn("spans", policy.entities(text))
-        .select("doc_key.text_hash", "text", "spans", F.inline("mentions"))
-        .withColumn("term", F.explode(_with_generalisations(_terms(rest), policy)))
+def _circles(spans: DataFrame) -> DataFrame:
+    """Per ``doc_key``, the ``circles`` of its entities that different texts hold.
+
+    A circle is a set of documents. Its entities are all disclosed alike, so a long list of them counts as one.
+    """
+    mentions = spans.select("doc_key", "copies", F.explode(F.array_distinct("spans.entity")).alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("struct(bit_xor(xxhash64(doc_key)) AS circle, sum(copies) AS mentioned) AS own"),
+        F.expr("min(doc_key.text_hash) < max(doc_key.text_hash) AS recurs"),
     )
-    # A commoner term would fall short even if it stood in all of the entity's documents.
+    by_document = join_salted(mentions, store(entities.where("recurs")), "entity", spread_by="doc_key")
+    return by_document.groupBy("doc_key").agg(F.collect_set("own").alias("circles"))
+
+
+def _cooccurrences(
+    texts: DataFrame, spans: DataFrame, frequencies: DataFrame, total: float, policy: Policy
+) -> DataFrame:
+    """Of a ``circle``'s ``mentioned`` documents, those ``together`` with a term, and their ``support`` in texts."""
+    blanks = F.transform("spans", lambda span: span.withField("replacement", F.lit(" ")))
+    terms = _with_generalisations(_terms(replace_spans(F.col("text"), blanks)), policy)
+    # A commoner term would fall short even if it stood in all of the circle's documents.
     ceiling = F.ceil(F.col("mentioned") * F.pow(total / F.col("mentioned"), 1 - policy.max_disclosure))
     return store(
-        pairs.join(F.broadcast(_commonest(frequencies)), "term", "left")
+        texts.join(small_side(spans.join(_circles(spans), "doc_key")), "doc_key")
+        .select("doc_key.text_hash", "circles", F.explode(terms).alias("term"))
+        .join(F.broadcast(_commonest(frequencies)), "term", "left")
+        .select("text_hash", "term", "n_rows", F.inline("circles"))
         .where(F.col("n_rows").isNull() | (F.col("n_rows") <= ceiling))
-        .groupBy("entity", "mentioned", "term")
+        .groupBy("circle", "mentioned", "term")
         .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("support"))
-        .where(F.col("support") >= policy.min_support)
+        .where("support > 1")
     )
 
 
-def _disclosing_terms(texts: DataFrame, frequencies: DataFrame, policy: Policy) -> DataFrame:
+def _disclosing_terms(texts: DataFrame, spans: DataFrame, frequencies: DataFrame, policy: Policy) -> DataFrame:
     total = float(texts.count())
-    pairs = _cooccurrences(texts, frequencies, total, policy)
-    # Entities with equal counts are disclosed alike, so a common term keeps few rows for the next join.
-    evidence = pairs.groupBy("term", "mentioned").agg(F.max("together").alias("together"))
+    pairs = _cooccurrences(texts, spans, frequencies, total, policy)
+    # Circles with equal counts are disclosed alike, so a common term keeps few rows for the next join.
+    evidence = pairs.groupBy("term", "mentioned", "support").agg(F.max("together").alias("together"))
+    by_chance = F.pow(F.col("n_rows") / total, F.col("support") - 1)
     information = F.log(total / F.col("mentioned"))
-    mutual = information + F.log(F.col("together") / F.col("n_rows"))
+    mutual = information + F.log((1 - by_chance) * F.col("together") / F.col("n_rows"))
     risky = store(
         evidence.join(frequencies, "term")
         .groupBy("term", "n_rows")
