@@ -49,6 +49,29 @@ def test_real_notices_get_their_most_specific_label(spark):
     assert [(row.labels, row.score) for row in found] == list(NOTICES.values())
 
 
+def test_detections_match_running_every_rule_without_the_prefilter(spark):
+    chance, rules = random.Random(0), builtin_rules()
+    words = " ".join(NOTICES).split()
+    texts = [" ".join(" ".join(words[at : at + 6]) for at in chance.sample(range(len(words)), 6)) for _ in range(150)]
+
+    def plain(text: str) -> list[tuple]:
+        line = " ".join(["", *re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode()), ""])
+        matches = sorted(
+            (-rule.confidence, number, line.count(" ", 0, match.start()), line.count(" ", 0, match.end()))
+            for number, rule in enumerate(rules) for match in re.finditer(f" (?:{rule.pattern})(?= )", line)
+        )
+        winners = []
+        for _, number, first, end in matches:
+            inside = any(low <= first and end <= high and high - low > end - first for *_, low, high in matches)
+            if not inside and all(end <= low or high <= first for low, high, _ in winners):
+                winners.append((first, end, number))
+        return sorted((first, end, number, (first, end, number) not in winners) for _, number, first, end in matches)
+
+    found = licenses.scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [[(*own[:3], own.suppressed) for own in row.detections] for row in found] == list(map(plain, texts))
+    assert sum(own.suppressed for row in found for own in row.detections) > 50
+
+
 def test_containment_goes_before_priority_and_priority_before_order(spark):
     rules = parse_rules("[weak 0.2]\nouter b a b c\nleft d d e\nfirst g g\nsecond g g\n"
                         "[strong 0.9]\ninner b b\nright f e f\ngated absent h")

@@ -49,7 +49,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     and from base rules, which always count. ``score`` is the highest confidence behind a label.
 
     A null or empty text has no words or labels and scores 0. Rows are independent, so null and repeated
-    ids and repeated rows are carried along. An empty table gives no rows; other columns are ignored.
+    ids and repeated rows are carried along. A text of any length is scanned whole, in about linear time. An
+    empty table gives no rows; other columns are ignored.
     """
     rules = builtin_rules() if rules is None else tuple(rules)
 

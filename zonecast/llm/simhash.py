@@ -36,8 +36,8 @@ def near_duplicate_groups(
 
     A text with too few words is one shingle. A null or wordless text has the fingerprint zero and
     links like any other. Null ids come last, so ``component_id`` is null only if all of a group's ids
-    are, and equal ids are ordered by the hash of their text. Repeated rows share a group, an empty
-    table gives no rows, and other columns are ignored.
+    are, and equal ids are ordered by the hash of their text. Repeated rows share a group. Every shingle
+    of a text votes, however long it is. An empty table gives no rows, and other columns are ignored.
     """
     fingerprint = partial(_fingerprints, shingle_words=shingle_words)
     prints = store(map_texts(keyed_texts(docs), fingerprint, f"{DOC_KEY}, fingerprint bigint"))
