@@ -40,6 +40,7 @@ def test_the_filter_loses_no_match(spark, stored_plans, rules):
     leaks = decontamination.find_leaks(documents(spark, docs), table(spark, "benchmark", list(enumerate(ITEMS))), rules)
     assert {(row.doc_key.doc_id, row.item_id): (row.passages, row.edits) for row in leaks.collect()} == expected
     assert 20 < len(expected) < len(docs)
+    assert sum(plan.count("MapInArrow") for plan in stored_plans) == 1
 
 
 def test_an_excerpt_is_found_at_every_offset(spark):
@@ -66,6 +67,18 @@ def test_leaks_are_located_in_the_original_text_and_odd_rows_stay_clean(spark):
     assert [(leak.item_id, docs[0][1][leak.start : leak.end]) for leak in leaks[1]] == [(None, restyled), (5, restyled)]
 
 
+def test_short_items_are_found_whole_and_contaminate_from_four_words(spark):
+    items = [(0, "What is the capital of Peru?"), (1, "yes"), (2, "?!"), (3, "what is the capital of peru")]
+    docs = [(1, "what is the capital of Peru"), (2, "Yes, what is the"), (3, "capital of Peru"), (4, "eyes")]
+    docs += [(5, "Somewhat is the capital of Peru."), (6, "😀 WHAT  is the capital of Peru? Lima")]
+    report = decontamination.contamination_report(documents(spark, docs).coalesce(1), table(spark, "benchmark", items))
+    found = {row.doc_id: (row.contaminated, [leak[:3] for leak in row.leaks if leak.short]) for row in report.collect()}
+    assert found == {
+        1: (True, [(0, 0, 27), (3, 0, 27)]), 2: (False, [(1, 0, 3)]), 3: (False, []), 4: (False, []), 5: (False, []),
+        6: (True, [(0, 2, 30), (3, 2, 30)]),
+    }
+
+
 def test_repetitive_text_is_searched_in_bounded_parts(spark):
     docs = documents(spark, [(1, "ab " * 30_000 + ITEMS[2]), (2, "ab " * 5)])
     benchmark = table(spark, "benchmark", [(0, "ab " * 33), (1, ITEMS[2])])

@@ -1,255 +1,118 @@
 """Finding benchmark text in a corpus, also where it was reformatted, edited or only partly copied.
 
 Both sides are folded (see ``folding``). A *passage* is a stretch of a benchmark item, and one starts at every
-character. A document leaks a passage if some stretch of it lies within the passage's edit budget.
+character. A document leaks a passage if some stretch of it lies within the passage's edit budget. The search,
+by q-gram counts in diagonal bands and banded alignment, is in ``passages``.
 
-The search is lossless (Rasmussen, Stoye and Myers, 2006). By the q-gram lemma, a passage of ``m``
-characters keeps at least ``m + 1 - q (k + 1)`` of its q-grams through ``k`` edits, all within ``k + 1``
-neighbouring diagonals. Shared q-grams are counted in a window that slides along overlapping bands of
-diagonals, and only the passages whose window reaches this bound are aligned.
-
-The benchmark is the query set. It is broadcast in blocks of bounded size, each of which is held against
-one scan of the corpus, so no text is shuffled.
+The benchmark is the query set. Tasks index it in blocks of bounded size, into the shared folder. The corpus is
+then scanned and folded once, however large the benchmark, and every task holds its texts against one block
+after another. No text is shuffled, broadcast or collected.
 """
 
 import functools
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+import pickle
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.batches import map_texts, ranges, slices
-from zonecast.llm.corpus import DOC_KEY, drop_documents, keyed_texts
+from zonecast.llm.batches import arrow_schema, slices
+from zonecast.llm.corpus import DOC_KEY, drop_documents, keyed_texts, valid_text
 from zonecast.llm.folding import Folded, fold
+from zonecast.llm.passages import LeakRules, PassageIndex
 from zonecast.llm.stages import store
+from zonecast.sources.files import Files, open_location
+from zonecast.sources.workspace import new_folder, ship_package
 
-_GRAM_BASE = np.uint32(0x9E3779B1)
-_HITS_AT_ONCE = 2**21
-_BANDS_AT_ONCE = 2**12
-_OUTSIDE = -1
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """What counts as a leak, in folded characters.
-
-    Every stretch of ``passage_chars`` is a passage, wherever in its item it starts. A shorter item
-    is one passage, and items under ``min_chars`` are ignored because they occur by chance. The edit
-    budget is ``edit_rate`` of a passage's length, but always leaves the lemma one q-gram to count on.
-    Every stretch of ``verbatim_chars`` in a longer item is a passage too, with no edits allowed.
-    """
-
-    passage_chars: int = 100
-    edit_rate: float = 0.1
-    q: int = 8
-    min_chars: int = 30
-    block_chars: int = 2**20
-    verbatim_chars: int = 52
-
-    def __post_init__(self):
-        if not 1 <= self.q <= self.min_chars <= self.passage_chars or not 0 <= self.edit_rate * self.q < 1:
-            raise ValueError("need q <= min_chars <= passage_chars, and an edit rate below 1 / q")
-        if self.verbatim_chars < self.q:
-            raise ValueError("need q <= verbatim_chars")
+_LEAK = ("item_id", "start", "end", "passages", "edits", "short", "decisive")
+_LEAKS = f"{DOC_KEY}, item_id bigint, start int, end int, passages bigint, edits int, short boolean, decisive boolean"
+# A task loads each block once for this much text.
+_TEXT_BYTES_AT_ONCE = 2**22
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """One row per ``doc_key`` and leaked ``item_id``.
+    """One row per ``doc_key`` and leaked item, with its ``item_id``.
 
     ``passages`` counts the item's passages that were found, and ``edits`` is the fewest that one needed.
-    ``start`` and ``end`` enclose their best matches, in code points of the unfolded text.
+    ``start`` and ``end`` enclose their best matches, in code points of the unfolded text. ``short`` marks a
+    short item, and ``decisive`` is false if that has too few words to contaminate.
     """
-    items = benchmark.select(benchmark["item_id"].cast("long"), "text").dropna(subset="text").distinct()
-    items = store(items)
-    blocks = math.ceil(items.selectExpr("coalesce(sum(length(text)), 0) + 1").first()[0] / rules.block_chars)
-    schema = f"{DOC_KEY}, item_id bigint, passage bigint, edits int, start int, end int"
-    texts, scans = keyed_texts(docs), []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_PassageIndex(own, rules))
-        found = map_texts(texts, functools.partial(_search, shared=index), schema)
-        best = found.groupBy("doc_key", "item_id", "passage").agg(F.expr("min(struct(edits, start, end)) AS best"))
-        scans.append(store(best.select("doc_key", "item_id", "best.*")))
-        index.unpersist()
-    return functools.reduce(DataFrame.union, scans).groupBy("doc_key", "item_id").agg(
-        F.count("*").alias("passages"), F.min("edits").alias("edits"),
-        F.min("start").alias("start"), F.max("end").alias("end"),
-    )
+    ship_package(docs.sparkSession)
+    search = functools.partial(_search, blocks=_indexed_blocks(benchmark, rules), fields=arrow_schema(_LEAKS))
+    return store(keyed_texts(docs).mapInArrow(search, _LEAKS).distinct())
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per document: ``doc_id``, whether it is ``contaminated``, and its ``leaks`` by item.
 
-    Null and empty texts match nothing on either side, and null ids are carried along. Repeated items
-    count once, while items that share a text are all reported. Of equally good matches the first wins.
-    Repeated documents share their result. An empty benchmark leaves every document clean, an empty
-    corpus gives no rows, and other columns are ignored.
+    Null and empty texts match nothing on either side, and null ids are carried along. A text of any length
+    is searched whole, in linear time. Repeated items count once, while items that share a text are all
+    reported. Of equally good matches the first wins. Repeated documents share their result. An empty
+    benchmark leaves every document clean, an empty corpus gives no rows, and other columns are ignored.
     """
-    leak = F.struct("item_id", "start", "end", "passages", "edits")
-    leaks = find_leaks(docs, benchmark, rules).groupBy("doc_key").agg(F.collect_list(leak).alias("leaks"))
-    return keyed_texts(docs).join(leaks, "doc_key", "left").selectExpr(
-        "doc_key.doc_id", "leaks IS NOT NULL AS contaminated", "sort_array(coalesce(leaks, array())) AS leaks"
+    leaks = find_leaks(docs, benchmark, rules).groupBy("doc_key").agg(F.collect_list(F.struct(*_LEAK)).alias("found"))
+    return (
+        keyed_texts(docs)
+        .join(leaks, "doc_key", "left")
+        .withColumn("leaks", F.expr("sort_array(coalesce(found, array()))"))
+        .selectExpr("doc_key.doc_id", "array_contains(leaks.decisive, true) AS contaminated", "leaks")
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows of ``docs`` that leak no passage, with all their columns."""
-    return drop_documents(docs, find_leaks(docs, benchmark, rules))
+    """The rows of ``docs`` that are not contaminated, with all their columns."""
+    return drop_documents(docs, find_leaks(docs, benchmark, rules).where("decisive"))
 
 
-class _Shape(NamedTuple):
-    """One kind of passage: by item, its length and edit budget. An item with a negative budget has none."""
+def _indexed_blocks(benchmark: DataFrame, rules: LeakRules) -> list[str]:
+    """Index the items in blocks, and return where each lies."""
 
-    lengths: np.ndarray
-    budgets: np.ndarray
-    size: int
-    stride: int
+    def index(items: pa.Table) -> pa.Table:
+        return pa.table({"block": items["block"][:1], "index": [pickle.dumps(PassageIndex(items, rules))]})
 
-    @classmethod
-    def of(cls, lengths: np.ndarray, budgets: np.ndarray) -> "_Shape":
-        return cls(lengths, budgets, int(lengths.max(initial=0)), int(budgets.max(initial=0)) + 1)
+    items = store(benchmark.select(benchmark["item_id"].cast("long"), valid_text(benchmark)).distinct())
+    count = math.ceil(items.selectExpr("coalesce(sum(length(text)), 0) + 1").first()[0] / rules.block_chars)
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count))).groupBy("block")
+    folder = new_folder(benchmark.sparkSession, "benchmark")
+    blocks.applyInArrow(index, "block bigint, index binary").write.parquet(folder, partitionBy="block")
+    files = Files(benchmark.sparkSession, folder)
+    return [files.uri(f"{folder}/{name}") for name in files.names(folder) if name.startswith("block=")]
 
 
-class _PassageIndex:
-    """One block of the benchmark: its items, and their q-grams in a hash table.
+@functools.lru_cache(maxsize=1)
+def _load_block(location: str) -> PassageIndex:
+    system, path = open_location(location)
+    return pickle.loads(pq.read_table(path, filesystem=system)["index"][0].as_buffer())
 
-    Grams that merely share a slot only add to the counts, which costs an alignment but loses no match.
-    """
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
-        folded = fold(items["text"].to_pylist())
-        kept = np.flatnonzero(folded.ends - folded.starts >= rules.min_chars)
-        self.q = rules.q
-        self.item_ids = items["item_id"].combine_chunks().take(kept)
-        self.codes, self.starts, self.ends = folded.codes.astype(np.int32), folded.starts[kept], folded.ends[kept]
-        self.owners = np.searchsorted(self.ends, np.arange(len(self.codes))).astype(np.int32)
-        sizes = self.ends - self.starts
-        lengths = np.minimum(sizes, rules.passage_chars)
-        self.shapes = (
-            _Shape.of(lengths, np.minimum((lengths * rules.edit_rate + 1e-9).astype(int), lengths // self.q - 1)),
-            _Shape.of(np.minimum(sizes, rules.verbatim_chars), np.where(sizes > rules.verbatim_chars, 0, -1)),
-        )
-
-        grams = sizes - self.q + 1
-        self.slot_bits = min(int(grams.sum()).bit_length() + 6, 28)
-        offsets = ranges(self.starts, grams)
-        slots = self._slots(folded.codes)[offsets]
-        order = np.argsort(slots, kind="stable")
-        self.offsets = offsets.astype(np.int32)[order]
-        used, self.firsts, self.counts = np.unique(slots[order], return_index=True, return_counts=True)
-        # A bit per slot, and the number of set bits before each word, find a slot's place among the used.
-        self.used = np.zeros(2**self.slot_bits // 32, np.uint32)
-        np.bitwise_or.at(self.used, used >> 5, np.uint32(1) << (used & 31))
-        self.used_before = np.cumsum(np.bitwise_count(self.used), dtype=np.int32) - np.bitwise_count(self.used)
-
-    def bands(self, codes: np.ndarray, shift: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The passages that pass the lemma somewhere in ``codes``: their kind, offsets and bands' first diagonals."""
-        reach = max(shape.size + shape.stride for shape in self.shapes)
-        slots = self._slots(codes)
-        words = self.used.take(slots >> 5)
-        places = np.flatnonzero(words >> (slots & 31) & 1)
-        slots, words = slots[places], words[places]
-        entries = self.used_before[slots >> 5] + np.bitwise_count(words & (np.uint32(1) << (slots & 31)) - 1)
-        counts = self.counts[entries]
-        if counts.sum() > _HITS_AT_ONCE and len(codes) > 4 * reach:
-            half = len(codes) // 2
-            yield from self.bands(codes[: half + reach], shift)
-            yield from self.bands(codes[half:], shift + half)
-            return
-
-        offsets = self.offsets[ranges(self.firsts[entries], counts)]
-        diagonals = np.repeat(places + shift, counts) - offsets
-        for kind, shape in enumerate(self.shapes):
-            yield from ((kind, *found) for found in self._windows(shape, offsets, diagonals))
-
-    def _windows(
-        self, shape: _Shape, offsets: np.ndarray, diagonals: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages that hold enough of one band's shared q-grams, each with its band's first diagonal.
-
-        A band is two strides wide and one starts at every stride, so one of them holds any alignment.
-        """
-        hits = diagonals // shape.stride << 32 | offsets
-        hits = np.sort(np.r_[hits, hits - 2**32] if shape.stride > 1 else hits)
-        items = self.owners[hits & 2**32 - 1]
-        lasts = np.arange(len(hits)) + (shape.lengths - self.q * (shape.budgets + 1))[items]
-        slack = (shape.lengths - self.q)[items] - (hits.take(lasts, mode="clip") - hits)
-        enough = np.flatnonzero((slack >= 0) & (lasts < len(hits)) & (shape.budgets >= 0)[items])
-
-        # A passage is listed by the first hit that it holds, so it starts after the hit before.
-        after = np.where(enough > 0, hits[enough] - hits[enough - 1] - 1, shape.size)
-        (strides, offsets), items = np.divmod(hits[enough], 2**32), items[enough]
-        firsts = np.maximum(offsets - np.minimum(slack[enough], after), self.starts[items])
-        counts = np.maximum(np.minimum(offsets, self.ends[items] - shape.lengths[items]) - firsts + 1, 0)
-        firsts, strides, counts = firsts[counts > 0], strides[counts > 0], counts[counts > 0]
-        for part in slices(counts, _BANDS_AT_ONCE):
-            passages = ranges(firsts[part], counts[part])
-            yield passages, passages + np.repeat(strides[part], counts[part]) * shape.stride
-
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(max(len(codes) - self.q + 1, 0), np.uint32)
-        for offset in range(self.q):
-            hashes += codes[offset : offset + len(hashes)]
-            hashes *= _GRAM_BASE
-        return hashes >> 32 - self.slot_bits
-
-
-def _search(batch: pa.RecordBatch, shared: Broadcast) -> dict:
-    index, folded = shared.value, fold(batch["text"].to_pylist())
-    found = [_verify(index, folded, *band) for band in index.bands(folded.codes)]
-    docs, passages, edits, starts, ends = np.concatenate([np.empty((5, 0), np.int64), *found], axis=1)
-    return {
-        "doc_key": batch["doc_key"].take(docs),
-        "item_id": index.item_ids.take(index.owners[passages // len(index.shapes)]),
-        "passage": passages,
-        "edits": edits,
-        "start": folded.origins[starts] - folded.raw_starts[docs],
-        "end": folded.origins[ends - 1] + 1 - folded.raw_starts[docs],
-    }
+def _search(batches: Iterable[pa.RecordBatch], blocks: list[str], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def cut(batch: pa.RecordBatch, *limit: int) -> list[pa.RecordBatch]:
+        return [batch[rows] for rows in slices(pc.binary_length(batch["text"]).to_numpy(), *limit)]
 
+    for chunk in (chunk for batch in batches for chunk in cut(batch, _TEXT_BYTES_AT_ONCE)):
+        folded = [(part["doc_key"], fold(part["text"].to_pylist())) for part in cut(chunk)]
+        for index in map(_load_block, blocks):
+            yield from (pa.RecordBatch.from_pydict(_leaks(index, *part), fields) for part in folded)
 
-def _verify(index: _PassageIndex, folded: Folded, kind: int, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-    """Align each band with each document that it touches: rows of document, passage, edits, start and end.
 
-    The band is widened by a stride on either side, since edits may precede or follow all shared q-grams.
-    """
-    shape = index.shapes[kind]
-    width, size = 4 * shape.stride, shape.size
-    lefts = diagonals - shape.stride
-    first_docs = np.searchsorted(folded.ends, lefts)
-    touched = np.searchsorted(folded.starts, lefts + width + size) - first_docs
-    docs, passages, lefts = ranges(first_docs, touched), np.repeat(passages, touched), np.repeat(lefts, touched)
-
-    places = lefts + np.arange(width + size)[:, None]
-    low, high = folded.starts[docs], folded.ends[docs]
-    windows = folded.codes.take(places, mode="clip").astype(np.int32)
-    windows[(places < low) | (places >= high)] = _OUTSIDE
-    items, numbers = index.owners[passages], passages * len(index.shapes) + kind
-    patterns = index.codes.take(passages + np.arange(size)[:, None], mode="clip")
-    edits, starts, ends = _align(patterns, shape.lengths[items], windows)
-    found = np.array([docs, numbers, edits, np.maximum(lefts + starts, low), np.minimum(lefts + ends, high)])
-    return found[:, edits <= shape.budgets[items]]
-
-
-def _align(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Banded alignment of each column's pattern with any stretch of its window: edits, start and end.
-
-    A cell holds ``edits * width + start``, so the minimum carries its starting point along.
-    """
-    width = len(windows) - len(patterns)
-    diagonals = np.arange(width, dtype=np.int32)[:, None]
-    cells = np.tile(diagonals, len(lengths))
-    final = cells.copy()
-    for row, characters in enumerate(patterns):
-        stepped = cells + (windows[row : row + width] != characters) * np.int32(width)
-        np.minimum(stepped[:-1], cells[1:] + width, out=stepped[:-1])
-        cells = np.minimum.accumulate(stepped - diagonals * width) + diagonals * width
-        np.copyto(final, cells, where=lengths == row + 1)
-    edits, starts = np.divmod(final.min(axis=0), width)
-    return edits, starts, final.argmin(axis=0) + lengths
+def _leaks(index: PassageIndex, keys: pa.Array, texts: Folded) -> dict:
+    """Sum up the matches by text and item."""
+    docs, passages, edits, starts, ends = index.search(texts)
+    items = index.owners[passages // 2]
+    firsts = np.flatnonzero(np.diff([docs, items], prepend=-1).any(axis=0))
+    docs, items = docs[firsts], items[firsts]
+    return {
+        "doc_key": keys.take(docs),
+        "item_id": index.item_ids.take(items),
+        "start": texts.origins[np.minimum.reduceat(starts, firsts)] - texts.raw_starts[docs],
+        "end": texts.origins[np.maximum.reduceat(ends, firsts) - 1] + 1 - texts.raw_starts[docs],
+        "passages": np.diff(firsts, append=len(passages)),
+        "edits": np.minimum.reduceat(edits, firsts),
+        "short": index.short[items],
+        "decisive": index.decisive[items],
+    }
