@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from zonecast.models.trees import ROOT, Bins, Tree
@@ -67,14 +68,16 @@ def with_prediction(rows: DataFrame, trees: DataFrame, features: Sequence[str],
 
     own = F.expr(f"int(page * {shares} + pmod(hash(row), {shares}))")
     each = F.expr(f"explode(sequence(page * {shares}, if(page = 0, {count}, (page + 1) * {shares}) - 1))")
+    schema = StructType([paged.schema["row"], StructField("score", DoubleType())]).toNullable()
+    fields = to_arrow_schema(schema)
 
     def score(share: pa.Table, pages: pa.Table) -> pa.Table:
         columns = [pc.struct_field(share["row"], name).cast(pa.float64()).to_numpy() for name in features]
-        return pa.table({"row": share["row"], "score": TreeModel(pages, features).scores(np.column_stack(columns))})
+        scores = TreeModel(pages, features).scores(np.column_stack(columns))
+        return pa.table([share["row"], scores], fields.names).cast(fields)
 
     dealt = deal(paged.withColumn("share", own), "share", count)
     copied = deal(trees.withColumn("share", each), "share", count)
-    schema = StructType([paged.schema["row"], StructField("score", DoubleType())]).toNullable()
     pred = F.exp("score") if log_link else F.col("score")
     return dealt.cogroup(copied).applyInArrow(score, schema).select("row.*", pred.alias("pred"))
 
