@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from tests.builders import rows
 from tests.llm import brute_force
+from tests.llm.samples import prose, with_typos
 from tests.plans import physical_plan
-from zonecast.llm import hamming
+from zonecast.llm import edits, hamming, line_prints
 from zonecast.llm.batches import slices
 from zonecast.llm.components import connected_components
 from zonecast.llm.edits import edit_distance, within_edits
@@ -42,6 +43,33 @@ def test_edit_bounds_agree_with_the_full_table(first, second, shared):
     assert not within_edits(first, second, distance - 1)
 
 
+@EXAMPLES
+@given(st.integers(0, 10**6), st.integers(0, 60), st.integers(0, 40), st.integers(0, 40))
+def test_a_sliding_band_finds_the_exact_distance(seed, typos, head, tail):
+    first = prose(seed, 40)
+    second = with_typos(first[head:] + first[:tail], typos, seed)
+    distance = brute_force.levenshtein(first, second)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(edits, "_COLUMNS_AT_ONCE", 7)
+        patch.setattr(edits, "_NARROW_BAND", 1)
+        assert within_edits(first, second, distance)
+        assert not within_edits(second, first, distance - 1)
+
+
+def test_a_line_has_the_same_fingerprints_alone_or_among_others_and_they_follow_shared_grams():
+    lines = [prose(seed, seed % 90) for seed in range(600)] + ["", "a", prose(0, 3000)]
+    together = line_prints.fingerprints(fold(lines).codes, fold(lines).ends)
+    alone = [line_prints.fingerprints(fold([line]).codes, fold([line]).ends)[0] for line in lines]
+    assert (together == alone).all()
+
+    pairs = [(prose(seed, 60), f"{prose(seed, 40)} {prose(-seed, 20, 'fr')}") for seed in range(1, 200)]
+    grams = [[{line[at : at + 4] for at in range(len(line) + 1)} for line in pair] for pair in pairs]
+    angles = [np.arccos(len(first & second) / np.sqrt(len(first) * len(second))) for first, second in grams]
+    folded = fold([line for pair in pairs for line in pair])
+    prints = line_prints.fingerprints(folded.codes, folded.ends)
+    assert np.bitwise_count(prints[::2] ^ prints[1::2]).mean() / 64 == pytest.approx(np.mean(angles) / np.pi, abs=0.01)
+
+
 @EXAMPLES
 @given(st.lists(st.integers(0, 700), max_size=5))
 def test_majority_bits_count_every_vote(sizes):

@@ -7,6 +7,8 @@ from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, prose, with_typos
 from zonecast.llm import line_dedup
 from zonecast.llm.corpus import keyed_texts
+from zonecast.llm.line_links import PRINTS, LineRules, candidate_clusters
+from zonecast.llm.stages import store
 
 PASSAGE = prose(1, 150)
 
@@ -18,30 +20,60 @@ def test_removed_lines_match_all_pairs(spark, stored_plans):
         for doc_id in range(30)
     }
     docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()])
-    prints = line_dedup.fingerprint_lines(keyed_texts(docs)).select("doc_key.doc_id", "line_no", "fingerprint")
+    prints = line_dedup.fingerprint_lines(keyed_texts(docs)).select("doc_key.doc_id", "line_no")
     lines = sorted(prints.collect())
 
     def linked(*pair: int) -> bool:
         first, second = (brute_force.fold(texts[lines[at].doc_id][lines[at].line_no]) for at in pair)
-        return 5 * brute_force.levenshtein(first, second) <= max(len(first), len(second))
+        budget = max(len(first), len(second)) // 5
+        return abs(len(first) - len(second)) <= budget and brute_force.levenshtein(first, second) <= budget
 
     labels = brute_force.groups(len(lines), linked)
-    removed = line_dedup.duplicate_lines(docs).select("doc_key.doc_id", "line_no").collect()
-    assert sorted(map(tuple, removed)) == [line[:2] for at, line in enumerate(lines) if labels[at] != at]
+    for rules in (LineRules(), LineRules(exhaustive=True, bucket_rows=1024)):
+        removed = line_dedup.duplicate_lines(docs, rules).select("doc_key.doc_id", "line_no").collect()
+        assert sorted(map(tuple, removed)) == [line[:2] for at, line in enumerate(lines) if labels[at] != at]
     assert len(set(labels)) < len({line for own in texts.values() for line in own}) / 2
 
 
-@pytest.mark.parametrize("words, least_recall", [(20, 0.55), (40, 0.8), (150, 0.97)])
-def test_a_typo_mostly_stays_within_the_distance_and_unrelated_lines_never_do(spark, words, least_recall):
+def are_candidates(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    differences = np.ascontiguousarray(first ^ second).view(np.uint8).reshape(*first.shape, 8)
+    return ((differences == 0).sum(-1) >= 3).any(-1) & (np.bitwise_count(differences).sum((-1, -2)) <= 64)
+
+
+@pytest.mark.parametrize("words, least_recall", [(10, 0.85), (20, 0.97), (40, 0.99), (150, 1)])
+def test_a_typo_mostly_leaves_a_candidate_and_unrelated_lines_never_are(spark, words, least_recall):
     lines = [prose(seed, words) for seed in range(501)]
     texts = [(at, f"{lines[at]}\n{with_typos(lines[at], 1, at)}\n{lines[at + 1]}") for at in range(500)]
-    prints = line_dedup.fingerprint_lines(keyed_texts(documents(spark, texts))).toPandas()
-    own, edited, other = prints["fingerprint"].to_numpy().view(np.uint64).reshape(-1, 3).T
-    assert (np.bitwise_count(own ^ edited) <= 5).mean() >= least_recall
-    assert np.bitwise_count(own ^ other).min() > 5
+    prints = line_dedup.fingerprint_lines(keyed_texts(documents(spark, texts))).toPandas()[PRINTS].to_numpy()
+    assert are_candidates(prints[::3], prints[1::3]).mean() >= least_recall
+    assert not are_candidates(prints[::3], prints[2::3]).any()
+
+
+@pytest.mark.parametrize("bucket_rows", [LineRules.bucket_rows, 40])
+def test_clusters_equal_those_of_all_candidate_pairs_however_bands_are_split(spark, bucket_rows):
+    texts = [(at, with_typos(prose(at % 25, 20 + at % 25)[at % 7 * 4 :], at % 9, at)) for at in range(300)]
+    variants = store(line_dedup.fingerprint_lines(keyed_texts(documents(spark, texts))))
+    variants = variants.selectExpr("doc_key.doc_id AS node", "length", *PRINTS)
+    table = variants.toPandas().sort_values("node")
+    lengths, prints = table["length"].to_numpy(), table[PRINTS].to_numpy()
+
+    def linked(*pair: int) -> bool:
+        return 5 * min(lengths[[*pair]]) >= 4 * max(lengths[[*pair]]) and are_candidates(*prints[[*pair]])
+
+    labels = brute_force.groups(len(texts), linked)
+    clusters = candidate_clusters(variants, LineRules(bucket_rows=bucket_rows)).select("node", "bucket")
+    assert dict(clusters.collect()) == {node: label for node, label in enumerate(labels) if labels.count(label) > 1}
+    assert 25 < len(set(labels)) < 200
+
+
+def test_two_similar_lines_of_a_megabyte_link_and_a_third_stays(spark):
+    # The words and their typos are made up for the test.
+    line = " ".join(f"{word}{number % 9973}" for number, word in enumerate(prose(1, 100_000).split()))
+    docs = documents(spark, [(1, line), (2, with_typos(line, 2000)), (3, prose(2, 170_000, "fr"))])
+    assert [row.doc_key.doc_id for row in line_dedup.duplicate_lines(docs).collect()] == [2]
 
 
-def test_lines_near_the_least_similarity_are_found_at_every_length(spark):
+def test_the_exhaustive_search_finds_lines_near_the_least_similarity_at_every_length(spark):
     # The typos and cuts are made up for the test.
     lines = [prose(seed, (3, 8, 15, 30, 60, 200)[seed % 6]) for seed in range(240)]
     copies = [with_typos(line, len(line) // 6, seed) for seed, line in enumerate(lines[:120])]
@@ -49,7 +81,8 @@ def test_lines_near_the_least_similarity_are_found_at_every_length(spark):
     pairs = [tuple(map(brute_force.fold, pair)) for pair in zip(lines, copies)]
     docs = documents(spark, [(at, "\n".join(pair)) for at, pair in enumerate(pairs)])
     expected = {(at, 1) for at, pair in enumerate(pairs) if 5 * brute_force.levenshtein(*pair) <= max(map(len, pair))}
-    assert set(map(tuple, line_dedup.duplicate_lines(docs).select("doc_key.doc_id", "line_no").collect())) == expected
+    removed = line_dedup.duplicate_lines(docs, LineRules(exhaustive=True))
+    assert set(map(tuple, removed.select("doc_key.doc_id", "line_no").collect())) == expected
     assert len(expected) > 220
 
 

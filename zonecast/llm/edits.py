@@ -1,34 +1,79 @@
-"""Deciding whether two strings lie within a number of edits of each other."""
+"""Deciding whether two strings lie within a number of edits of each other.
+
+A column of the edit table is held in two integers, with a bit for each row at which it rises or falls (Myers, 1999).
+"""
 
 from collections import defaultdict
 
 _ANCHOR = 8
 _DRIFT = 64
+_COLUMNS_AT_ONCE = 256
+_NARROW_BAND = 256
 
 
 def within_edits(first: str, second: str, budget: int) -> bool:
-    """Whether the Levenshtein distance is at most ``budget``. Cheap bounds settle most pairs."""
-    if abs(len(first) - len(second)) > budget:
+    """Whether the Levenshtein distance is at most ``budget``.
+
+    Any one alignment bounds the distance from above, so cheap ones are tried first and settle most similar
+    pairs in linear time. The last, in the widest band that the budget allows, is exact.
+    """
+    spare = budget - abs(len(first) - len(second))
+    if spare < 0:
         return False
-    first, second = _differing_parts(first, second)
-    if max(len(first), len(second)) <= budget:
+    second, first = sorted(_differing_parts(first, second), key=len)
+    if len(first) <= budget or _anchored_cost(first, second) <= budget:
         return True
-    return _anchored_cost(first, second) <= budget or edit_distance(first, second) <= budget
+    margin = _NARROW_BAND
+    while _banded_cost(first, second, min(margin, spare // 2), budget) > budget:
+        if margin >= spare // 2:
+            return False
+        margin *= 8
+    return True
 
 
 def edit_distance(first: str, second: str) -> int:
-    """The Levenshtein distance, with a column of the table held in two integers (Myers, 1999)."""
-    places = defaultdict(int)
-    for index, character in enumerate(first):
-        places[character] |= 1 << index
-    ones = (1 << len(first)) - 1
-    rises, falls = ones, 0
-    for character in second:
-        equal = places[character]
-        free = ((equal & rises) + rises ^ rises) | equal | falls
-        gains = (falls | ones & ~(free | rises)) << 1 | 1
-        rises, falls = ((free & rises) << 1 | ~(free | gains)) & ones, free & gains & ones
-    return len(second) + rises.bit_count() - falls.bit_count()
+    """The Levenshtein distance."""
+    second, first = sorted((first, second), key=len)
+    return _banded_cost(first, second, len(first), len(first))
+
+
+def _banded_cost(longer: str, shorter: str, margin: int, limit: int) -> int:
+    """The least cost of an alignment that strays at most ``margin`` beyond the diagonals of its start and its end.
+
+    Costs never fall along a diagonal, so the search gives up, with a cost above ``limit``, once the end's is there.
+    """
+    shift, places = len(longer) - len(shorter), defaultdict(int)
+    top = bottom = top_cost = rises = falls = 0
+    cost = shift
+    for start in range(0, len(shorter), _COLUMNS_AT_ONCE):
+        columns = shorter[start : start + _COLUMNS_AT_ONCE]
+        if passed := max(start - margin, 0) - top:
+            top, top_cost = top + passed, top_cost + _climb(rises, falls, passed)
+            rises, falls = rises >> passed, falls >> passed
+            places = defaultdict(int, {character: bits >> passed for character, bits in places.items() if bits})
+        entering, fresh = longer[bottom : start + len(columns) + shift + margin], defaultdict(int)
+        for row, character in enumerate(entering):
+            fresh[character] |= 1 << row
+        for character, bits in fresh.items():
+            places[character] |= bits << bottom - top
+        rises |= (1 << len(entering)) - 1 << bottom - top
+        bottom += len(entering)
+
+        ones = (1 << bottom - top) - 1
+        for equal in map(places.__getitem__, columns):
+            free = ((equal & rises) + rises ^ rises) | equal | falls
+            gains = (falls | ones ^ (free | rises)) << 1 | 1
+            rises, falls = ((free & rises) << 1 | ones ^ (free | gains)) & ones, free & gains & ones
+        top_cost += len(columns)
+        if (cost := top_cost + _climb(rises, falls, start + len(columns) + shift - top)) > limit:
+            break
+    return cost
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    """How much a column grows over its first ``rows``."""
+    first_rows = (1 << rows) - 1
+    return (rises & first_rows).bit_count() - (falls & first_rows).bit_count()
 
 
 def _differing_parts(first: str, second: str) -> tuple[str, str]:

@@ -83,36 +83,42 @@ def block_masks(max_distance: int, rows: int) -> list[int]:
     return np.array(list(masks), np.uint64).view(np.int64).tolist()
 
 
-def close_links(
-    rows: DataFrame,
-    node: str,
-    max_distance: int,
-    verify_by: tuple[str, Callable[[list], Verifier]] | None = None,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
+def close_links(rows: DataFrame, node: str, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links, ``left`` to ``right``, that connect the same nodes as all close pairs would.
 
-    ``rows`` are stored and distinct, with a ``fingerprint`` and a ``node`` column. ``verify_by`` adds a
-    further test: a column, and a function that turns its values into a test of two positions among them.
+    ``rows`` are stored and distinct, with a ``fingerprint`` and a ``node`` column.
     """
     if not 0 <= max_distance < BITS // 4:
         raise ValueError(f"max_distance must be from 0 to {BITS // 4 - 1}")
-    spark = rows.sparkSession
-    ship_package(spark)
     total = rows.count()
     masks = block_masks(max_distance, total)
-    carried = list(dict.fromkeys(["fingerprint", node, *(verify_by or ())[:1]]))
-    tiled, copies = tiles(rows, carried, masks, tile_rows)
+    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    bucketed = rows.select(*dict.fromkeys(["fingerprint", node]), F.explode(F.array(*buckets)).alias("bucket"))
+
+    def connect(cell: pa.Table) -> np.ndarray:
+        return _connect(*(cell[name].to_numpy().view(np.uint64) for name in ("fingerprint", "group")), max_distance)
+
+    return links_in_buckets(bucketed, node, connect, total * len(masks), tile_rows)
+
+
+def links_in_buckets(
+    bucketed: DataFrame, node: str, connect: Callable[[pa.Table], np.ndarray], total: int, tile_rows: int
+) -> DataFrame:
+    """Links, ``left`` to ``right``, among the rows that share a ``bucket``, of which there are about ``total``.
+
+    ``connect`` gets the rows of some whole ``group``s, and returns for each the row that it is linked to.
+    """
+    spark = bucketed.sparkSession
+    ship_package(spark)
+    tiled, copies = _tiles(bucketed, node, tile_rows)
 
     def link_cell(cell: pa.Table) -> pa.Table:
-        verify = verify_by[1](cell[verify_by[0]].to_pylist()) if verify_by else None
-        fingerprints, groups = (cell[name].to_numpy().view(np.uint64) for name in ("fingerprint", "group"))
-        roots = _connect(fingerprints, groups, max_distance, verify)
+        roots = connect(cell)
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"left": cell[node].take(roots[linked]), "right": cell[node].take(linked)})
 
-    cells = max(math.ceil((total * len(masks) + copies) / _CELL_ROWS), spark.sparkContext.defaultParallelism)
-    kind = rows.schema[node].dataType.simpleString()
+    cells = max(math.ceil((total + copies) / _CELL_ROWS), spark.sparkContext.defaultParallelism)
+    kind = bucketed.schema[node].dataType.simpleString()
     return (
         tiled.withColumn("cell", F.pmod("group", F.lit(cells)).cast("int"))
         .repartitionById(min(cells, shuffle_partitions(spark)), "cell")
@@ -121,33 +127,29 @@ def close_links(
     )
 
 
-def tiles(rows: DataFrame, carried: list[str], masks: list[int], tile_rows: int) -> tuple[DataFrame, int]:
+def _tiles(bucketed: DataFrame, node: str, tile_rows: int) -> tuple[DataFrame, int]:
     """Copy each row into its ``group``s, and count the copies that crowded buckets add.
 
     A group is a whole bucket, or two tiles of a crowded one.
     """
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    bucketed = rows.select(
-        *carried, F.xxhash64(*rows.columns).alias("row_hash"), F.explode(F.array(*buckets)).alias("bucket")
-    )
     sizes = bucketed.groupBy("bucket").count().where(F.col("count") > 2 * tile_rows)
     crowded = store(sizes.withColumn("tiles", F.ceil(F.col("count") / tile_rows)))
     copies = crowded.selectExpr("coalesce(sum(count * (tiles - 2)), 0)").first()[0]
     if not copies:
-        return bucketed.select(*carried, F.col("bucket").alias("group")), 0
+        return bucketed.withColumnRenamed("bucket", "group"), 0
     tiled = (
         bucketed.join(crowded, "bucket", "left")
         .fillna(2, ["tiles"])
-        .withColumn("own", F.pmod("row_hash", "tiles"))
+        .withColumn("own", F.pmod(F.xxhash64(node), "tiles"))
         .withColumn("other", F.expr("explode(array_remove(sequence(0, tiles - 1), own))"))
     )
     group = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    return tiled.select(*carried, group.alias("group")), copies
+    return tiled.select(*bucketed.drop("bucket").columns, group.alias("group")), copies
 
 
-def _connect(fingerprints: np.ndarray, groups: np.ndarray, distance: int, verify: Verifier | None) -> np.ndarray:
+def _connect(fingerprints: np.ndarray, groups: np.ndarray, distance: int) -> np.ndarray:
     """Each row's root, once the close rows of every group are joined."""
-    forest = Forest(fingerprints.view(np.int64), verify)
+    forest = Forest(fingerprints.view(np.int64))
     for block in range(distance + 1):
         mask = np.uint64(sum(1 << bit for bit in range(block, BITS, distance + 1)))
         runs = scramble(groups + (fingerprints & mask)) >> 24 << 24
@@ -187,20 +189,20 @@ def run_ends(keys: np.ndarray) -> np.ndarray:
 class Forest:
     """Disjoint sets of rows. The row of least ``rank`` is a set's root, so tasks tend to agree on it."""
 
-    def __init__(self, ranks: np.ndarray, verify: Verifier | None):
+    def __init__(self, ranks: np.ndarray, verify: Verifier | None = None):
         self._parents = np.arange(len(ranks))
         self._ranks = ranks
         self._verify = verify
 
-    def roots(self) -> np.ndarray:
-        """Every row's root."""
-        while not np.array_equal(grandparents := self._parents[self._parents], self._parents):
-            self._parents = grandparents
-        return self._parents
+    def roots(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The roots of some rows, by default of all."""
+        while not np.array_equal(grandparents := self._parents[self._parents[rows]], self._parents[rows]):
+            self._parents[rows] = grandparents
+        return grandparents
 
     def join(self, left: np.ndarray, right: np.ndarray) -> None:
         """Merge the sets of each pair that passes the verifier."""
-        apart = self._parents[left] != self._parents[right]
+        apart = self.roots(left) != self.roots(right)
         for pair in zip(left[apart].tolist(), right[apart].tolist()):
             low, high = sorted(map(self._root, pair), key=self._ranks.item)
             if low != high and (self._verify is None or self._verify(*sorted(pair))):

@@ -3,13 +3,11 @@
 Lines are folded (see ``folding``), and two link if their edit similarity is high enough. Of each connected
 group only the first occurrence stays, in the order of ``doc_id`` and line number.
 
-Equal lines collapse into one *variant*, and two searches propose pairs of variants. One joins SimHash
-fingerprints of the distinct character 4-grams, and finds lines with nearly the same grams wherever those
-stand. The other (see ``seeds``) reaches down to the least similarity, where fingerprints lie far apart.
+Equal lines collapse into one *variant*. The variants' SimHash fingerprints (see ``line_prints``) are joined on
+pigeonhole blocks, which gives clusters of candidates without moving any text. Only the members of those
+clusters have their text fetched, once, to be verified (see ``line_links``).
 """
 
-import functools
-from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -18,33 +16,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.batches import SLICE_BYTES, map_texts, ranges
+from zonecast.llm.batches import map_texts, ranges
 from zonecast.llm.components import connected_components
 from zonecast.llm.corpus import DOC_KEY, doc_key, keyed_texts
-from zonecast.llm.edits import within_edits
 from zonecast.llm.folding import fold
-from zonecast.llm.hamming import Verifier, close_links, majority_bits, scramble
-from zonecast.llm.seeds import seed_links
+from zonecast.llm.line_links import PRINTS, LineRules, candidate_clusters, verified_links
+from zonecast.llm.line_prints import fingerprints
 from zonecast.llm.spans import bind
-from zonecast.llm.stages import store
+from zonecast.llm.stages import small_side, store
 from zonecast.operators.skew import join_salted
 
-_GRAM_BASE = 0x9E3779B1
-
-
-@dataclass(frozen=True)
-class LineRules:
-    """When two folded lines count as the same.
-
-    Edit similarity is one minus the edit distance over the longer length. ``max_distance`` bounds only
-    the search by fingerprint; the search by seeds follows ``min_similarity``. Lines that fold to
-    fewer than ``min_chars`` characters, such as blank lines and rulers, always stay.
-    """
-
-    max_distance: int = 5
-    min_similarity: float = 0.8
-    min_chars: int = 1
-
 
 def remove_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Every row of ``docs`` with the duplicate lines cut from its ``text``. Lines end at line feeds.
@@ -53,10 +34,11 @@ def remove_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> D
     went. They replace columns of those names; all others pass through. A text that loses every line
     becomes empty, and a null text stays null with no lines. Null ids come first, and equal ids are
     ordered by the hash of their text. Rows equal in id and text are one document and are cut alike.
-    An empty table gives no rows.
+    Lines of any length are compared whole: in about linear time if they are similar, and else within the
+    band that the edit budget allows. An empty table gives no rows.
     """
     numbers = F.sort_array(F.collect_list("line_no")).alias("numbers")
-    cuts = store(duplicate_lines(docs, rules).groupBy("doc_key").agg(numbers))
+    cuts = small_side(duplicate_lines(docs, rules).groupBy("doc_key").agg(numbers))
     lines = F.split(docs["text"], "\n")
     results = {
         "text": F.when(cuts["numbers"].isNull(), docs["text"]).otherwise(_without(lines, cuts["numbers"])),
@@ -71,23 +53,22 @@ def remove_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> D
 def duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """``doc_key`` and ``line_no`` of every line that is not the first of its group."""
     texts = keyed_texts(docs)
-    all_lines = store(fingerprint_lines(texts, rules.min_chars))
-    lines = _lines_with_company(all_lines, rules.max_distance)
-    summary = "min(place) AS first", "count(*) AS n_rows", "any(suspect) AS suspect"
-    variants = store(lines.groupBy("variant").agg(*map(F.expr, summary)))
-    repeats = join_salted(lines, variants.where("n_rows > 1"), "variant", spread_by="place")
-
-    verifier = functools.partial(_edit_verifier, min_similarity=rules.min_similarity)
-    firsts = all_lines.groupBy("fingerprint", "line_hash").agg(F.expr("min(struct(doc_key, line_no)) AS first"))
-    distinct = _with_text(firsts, texts)
-    suspects = store(distinct.join(variants.where("suspect"), "first", "left_semi"))
-    links = close_links(suspects, "first", rules.max_distance, ("text", verifier))
-    near = connected_components(links.union(seed_links(distinct, "first", rules.min_similarity, verifier)))
+    lines = store(fingerprint_lines(texts, rules.min_chars)).withColumn("place", F.struct("doc_key", "line_no"))
+    variants = store(
+        lines.groupBy("line_hash", "length", *PRINTS)
+        .agg(F.min("place").alias("first"), F.count("*").alias("n_rows"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    variant = F.struct("line_hash", PRINTS[0]).alias("variant")
+    repeated = store(variants.where("n_rows > 1").select(variant, "first", "n_rows"))
+    repeats = join_salted(lines.select(variant, "place"), repeated, "variant", spread_by="place")
+
+    near = connected_components(verified_links(_with_text(candidate_clusters(variants, rules), texts), "first", rules))
     return repeats.where("place != first").select("place.*").union(near.select("node.*")).distinct()
 
 
 def fingerprint_lines(texts: DataFrame, min_chars: int = 1) -> DataFrame:
-    """For keyed texts: each line's ``doc_key``, ``line_no``, ``fingerprint`` and exact ``line_hash``."""
+    """For keyed texts: each line's ``doc_key``, ``line_no``, folded ``length``, exact ``line_hash`` and ``PRINTS``."""
 
     def fingerprint(batch: pa.RecordBatch) -> dict:
         by_text = [text.split("\n") for text in batch["text"].to_pylist()]
@@ -99,78 +80,30 @@ def fingerprint_lines(texts: DataFrame, min_chars: int = 1) -> DataFrame:
         return {
             "doc_key": batch["doc_key"].take(np.repeat(np.arange(len(counts)), counts)[kept]),
             "line_no": ranges(np.zeros_like(counts), counts)[kept],
-            "fingerprint": _simhash(codes, ends)[kept],
+            "length": (ends - starts)[kept],
             "line_hash": hashes.view(np.int64),
+            **dict(zip(PRINTS, fingerprints(codes, ends)[kept].view(np.int64).T)),
         }
 
-    # Votes take eight bytes a character, twice as much as code points do.
-    schema = f"{DOC_KEY}, line_no int, fingerprint bigint, line_hash bigint"
-    return map_texts(texts, fingerprint, schema, SLICE_BYTES // 2)
-
-
-def _simhash(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Each line's fingerprint. A gram votes once, or all long lines would tend to their language's mean."""
-    lines = np.arange(len(ends) + 1, dtype=np.uint64) << 32
-    grams = np.repeat(lines[:-1], np.diff(ends, prepend=-1))
-    grams |= _gram_hashes(codes, ends)
-    grams.sort()
-    distinct = grams[np.r_[True, grams[1:] != grams[:-1]]]
-    sizes = np.diff(distinct.searchsorted(lines))
-    distinct &= 2**32 - 1
-    return majority_bits(scramble(distinct), sizes)
-
-
-def _gram_hashes(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The hash of the 4-gram at each position, from those of its two halves. Grams stop at a line's end."""
-    pairs = codes * _GRAM_BASE
-    pairs[:-1] += codes[1:]
-    pairs[ends] = 0
-    second_halves = np.roll(pairs, -2)
-    second_halves[ends] = second_halves[ends - 1] = 0
-    pairs *= _GRAM_BASE**2 % 2**32
-    pairs += second_halves
-    return pairs
-
-
-def _lines_with_company(lines: DataFrame, max_distance: int) -> DataFrame:
-    """The lines whose fingerprint is close to another line's. They are ``suspect`` if that one differs."""
-    mixed = F.expr("min(line_hash) != max(line_hash) AS mixed")
-    prints = store(lines.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), mixed))
-    close = close_links(prints.select("fingerprint"), "fingerprint", max_distance)
-    neighboured = close.selectExpr("explode(array(left, right))", "0L", "true")
-    shared = (
-        prints.where("n_rows > 1")
-        .union(neighboured)
-        .groupBy("fingerprint")
-        .agg(F.expr("greatest(max(n_rows), 1) AS n_rows"), F.expr("any(mixed) AS suspect"))
-    )
-    return store(join_salted(lines, store(shared), "fingerprint", spread_by="doc_key")).selectExpr(
-        "struct(fingerprint, line_hash) AS variant", "struct(doc_key, line_no) AS place", "suspect"
-    )
+    schema = f"{DOC_KEY}, line_no int, length int, line_hash bigint, {' bigint, '.join(PRINTS)} bigint"
+    return map_texts(texts, fingerprint, schema)
 
 
-def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each variant's folded ``text`` from its first occurrence."""
-    by_document = variants.groupBy(F.col("first.doc_key").alias("doc_key"))
-    wanted = store(by_document.agg(F.collect_list(F.struct("fingerprint", "first")).alias("wanted")))
+def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch each clustered variant's folded ``text`` from its first occurrence."""
+    member = F.struct("bucket", "first.line_no")
+    by_document = members.groupBy(F.col("first.doc_key").alias("doc_key"))
+    wanted = small_side(by_document.agg(F.collect_list(member).alias("wanted")))
 
     def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda variant: variant.withField("text", lines[variant.first.line_no]))
+        return F.transform("wanted", lambda own: own.withField("text", lines[own.line_no]))
 
     def folded(batch: pa.RecordBatch) -> dict:
         return dict(zip(batch.column_names, batch.columns), text=fold(batch["text"].to_pylist()).texts())
 
-    raw = texts.join(wanted, "doc_key").select(F.inline(bind(F.split("text", "\n"), pick)))
-    return store(map_texts(raw, folded, raw.schema.toNullable().toDDL()))
-
-
-def _edit_verifier(lines: list[str], min_similarity: float) -> Verifier:
-    @functools.lru_cache(maxsize=2**16)
-    def similar(left: int, right: int) -> bool:
-        longer = max(len(lines[left]), len(lines[right]))
-        return within_edits(lines[left], lines[right], int(round((1 - min_similarity) * longer, 9)))
-
-    return similar
+    picked = texts.join(wanted, "doc_key").select("doc_key", F.inline(bind(F.split("text", "\n"), pick)))
+    raw = picked.selectExpr("bucket", "struct(doc_key, line_no) AS first", "text")
+    return store(map_texts(raw, folded, raw.schema.toNullable().toDDL()).distinct())
 
 
 def _count_lines(text: Column) -> Column:
