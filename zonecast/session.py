@@ -13,8 +13,6 @@ SETTINGS = {
     # The jobs run many short stages, so compiled code is worth keeping and sharing between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Over TCP, the last packet of a Python task's result can wait longer than a short task takes.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
