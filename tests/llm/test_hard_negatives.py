@@ -25,9 +25,11 @@ def all_scored(rows: list[tuple], anchor_every: int) -> Counter:
     triples = Counter()
     for anchor_id, anchor, own_label in (row for row in usable if row[0] % anchor_every == 0):
         ranked = sorted((-sum(a * b for a, b in zip(anchor, vector)), id, label) for id, vector, label in usable)
-        for high, positive_id in [(-low, id) for low, id, label in ranked if label == own_label and id != anchor_id][:5]:
-            window = [row for row in ranked if row[2] != own_label and 30 * high <= -100 * row[0] <= 90 * high]
-            triples.update((anchor_id, positive_id, at + 1, row[1], high, -row[0]) for at, row in enumerate(window[:10]))
+        positives = [(-low, id) for low, id, label in ranked if label == own_label and id != anchor_id]
+        others = [(id, -low) for low, id, label in ranked if label != own_label]
+        for high, positive_id in positives[:5]:
+            window = [(id, high, score) for id, score in others if 30 * high <= 100 * score <= 90 * high]
+            triples.update((anchor_id, positive_id, rank, *row) for rank, row in enumerate(window[:10], 1))
     return triples
 
 
@@ -58,7 +60,8 @@ def test_tied_scores_a_dominant_label_and_odd_rows_match_scoring_every_row(spark
 def test_the_sample_embeddings_match_scoring_every_row(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     triples = queries.hard_negatives(spark, data_dir)
-    assert Counter(map(tuple, triples.collect())) == all_scored(read_table(spark, data_dir, "embeddings").collect(), 100)
+    expected = all_scored(read_table(spark, data_dir, "embeddings").collect(), 100)
+    assert Counter(map(tuple, triples.collect())) == expected
     assert [kind for _, kind in triples.dtypes] == ["bigint", "bigint", "int", "bigint", "bigint", "bigint"]
 
 

@@ -24,7 +24,13 @@ def test_columns_that_hold_only_nulls_need_no_type(spark):
     assert rows(quality_rules.apply_quality_rules(docs), "doc_id", "n_words", "kept") == [(None, 0, False)] * 2
 
 
-@pytest.mark.parametrize("query", [queries.simhash_groups, queries.perplexity_verdicts, queries.archived_pages])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.simhash_groups, queries.perplexity_verdicts, queries.archived_pages,
+        queries.packed_tokens, queries.hard_negatives, queries.conversation_repairs,
+    ],
+)
 def test_results_survive_lost_executors(spark, data_root, query):
     undisturbed = rows(query(spark, f"{data_root}/sf0.001"))
     with losing_executors(spark):
