@@ -25,8 +25,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines and recount ``n_chars``. Every row stays, even if its text is null or emptied."""
-    cut = line_dedup.remove_duplicate_lines(docs.select(*COLUMNS))
+    """Cut repeated lines and recount ``n_chars``. Only a row that is left with nothing but white space goes."""
+    cut = line_dedup.remove_duplicate_lines(docs.select(*COLUMNS)).where(r"size(removed_lines) = 0 OR text RLIKE r'\S'")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

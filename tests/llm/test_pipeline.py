@@ -46,8 +46,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(stages):
     ids = [Counter(row.doc_id for row in rows) for rows in stages]
     assert [before - after for before, after in zip(ids, ids[1:])] == [
         Counter([100, 9001, 9002, 9003, 9009, None]),
-        Counter(),
-        Counter([104, 9005, 9101]),
+        Counter([9100, 9101]),
+        Counter([104, 9005]),
         Counter([106]),
         Counter(),
     ]
@@ -55,10 +55,25 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(stages):
 
 def test_cut_lines_are_gone_from_the_text_its_length_and_its_tokens(stages):
     texts = {row.doc_id: row.text for row in stages[2]}
-    assert (texts[101], texts[102], texts[9100]) == (PLANTED["first footer"][1], prose(7006, 50), "")
+    assert (texts[101], texts[102]) == (PLANTED["first footer"][1], prose(7006, 50))
     assert all(row.n_chars == len(row.text) for row in stages[2])
     tokens = {row.doc_id: row.n_tokens for row in stages[-1]}
-    assert tokens[9100] == 0 < tokens[102] < 0.6 * tokens[101]
+    assert 0 < min(tokens.values()) <= tokens[102] < 0.6 * tokens[101]
+
+
+@pytest.mark.parametrize(
+    "name, lost",
+    [
+        ("line_dedup", []),
+        ("simhash_near_dedup", [9002, 9003, None, 9005]),
+        ("benchmark_decontamination", []),
+        ("bpe_encoding", []),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_and_clashing_columns_directly(spark, tmp_path, name, lost):
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_documents()), folder(spark, tmp_path, []))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(row[0] for row in odd_documents()) - Counter(lost)
+    assert name == "bpe_encoding" or tuple(result.columns) == corpus_pipeline.COLUMNS
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
