@@ -50,7 +50,7 @@ def test_a_sliding_band_finds_the_exact_distance(seed, typos, head, tail):
     second = with_typos(first[head:] + first[:tail], typos, seed)
     distance = brute_force.levenshtein(first, second)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(edits, "_COLUMNS_AT_ONCE", 7)
+        patch.setattr(edits, "_COLUMNS_AT_ONCE", (2, 7))
         patch.setattr(edits, "_NARROW_BAND", 1)
         assert within_edits(first, second, distance)
         assert not within_edits(second, first, distance - 1)

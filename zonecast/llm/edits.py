@@ -7,7 +7,7 @@ from collections import defaultdict
 
 _ANCHOR = 8
 _DRIFT = 64
-_COLUMNS_AT_ONCE = 256
+_COLUMNS_AT_ONCE = 32, 512
 _NARROW_BAND = 256
 
 
@@ -21,7 +21,7 @@ def within_edits(first: str, second: str, budget: int) -> bool:
     if spare < 0:
         return False
     second, first = sorted(_differing_parts(first, second), key=len)
-    if len(first) <= budget or _anchored_cost(first, second) <= budget:
+    if len(first) <= budget or _anchored_cost(first, second, budget) <= budget:
         return True
     margin = _NARROW_BAND
     while _banded_cost(first, second, min(margin, spare // 2), budget) > budget:
@@ -38,16 +38,16 @@ def edit_distance(first: str, second: str) -> int:
 
 
 def _banded_cost(longer: str, shorter: str, margin: int, limit: int) -> int:
-    """The least cost of an alignment that strays at most ``margin`` beyond the diagonals of its start and its end.
+    """The cost of an alignment as good as any within ``margin`` of the diagonals of its start and its end.
 
     Costs never fall along a diagonal, so the search gives up, with a cost above ``limit``, once the end's is there.
+    It looks again about when unrelated text would have used up the rest.
     """
     shift, places = len(longer) - len(shorter), defaultdict(int)
-    top = bottom = top_cost = rises = falls = 0
-    cost = shift
-    for start in range(0, len(shorter), _COLUMNS_AT_ONCE):
-        columns = shorter[start : start + _COLUMNS_AT_ONCE]
-        if passed := max(start - margin, 0) - top:
+    start = top = bottom = top_cost = rises = falls = 0
+    cost, (fewest, most) = shift, _COLUMNS_AT_ONCE
+    while cost <= limit and (columns := shorter[start : start + min(fewest + 5 * (limit - cost) // 4, most)]):
+        if (passed := start - margin - top) >= most:
             top, top_cost = top + passed, top_cost + _climb(rises, falls, passed)
             rises, falls = rises >> passed, falls >> passed
             places = defaultdict(int, {character: bits >> passed for character, bits in places.items() if bits})
@@ -64,9 +64,8 @@ def _banded_cost(longer: str, shorter: str, margin: int, limit: int) -> int:
             free = ((equal & rises) + rises ^ rises) | equal | falls
             gains = (falls | ones ^ (free | rises)) << 1 | 1
             rises, falls = ((free & rises) << 1 | ones ^ (free | gains)) & ones, free & gains & ones
-        top_cost += len(columns)
-        if (cost := top_cost + _climb(rises, falls, start + len(columns) + shift - top)) > limit:
-            break
+        start, top_cost = start + len(columns), top_cost + len(columns)
+        cost = top_cost + _climb(rises, falls, start + shift - top)
     return cost
 
 
@@ -96,7 +95,7 @@ def _common_start(first: str, second: str) -> int:
     return low
 
 
-def _anchored_cost(first: str, second: str) -> int:
+def _anchored_cost(first: str, second: str, budget: int) -> int:
     """The cost of one alignment: pieces that reappear nearby are matched, and the rest is rewritten."""
     cost = done_first = done_second = 0
     for start in range(0, len(first) - _ANCHOR + 1, _ANCHOR):
@@ -104,4 +103,6 @@ def _anchored_cost(first: str, second: str) -> int:
         if (found := second.find(first[start : start + _ANCHOR], done_second, limit)) >= 0:
             cost += max(start - done_first, found - done_second)
             done_first, done_second = start + _ANCHOR, found + _ANCHOR
+        elif cost + start - done_first > budget:
+            break
     return cost + max(len(first) - done_first, len(second) - done_second)

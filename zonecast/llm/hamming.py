@@ -32,7 +32,7 @@ _CELL_ROWS = 2**16
 _DENSE_RUN = 128
 _EVERY_FOURTH_BIT = np.uint64(0x1111111111111111)
 _LOWER_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Verifier = Callable[[int, int], bool]
 
@@ -65,9 +65,9 @@ def _pieces(sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit values evenly over all bits."""
-    values = values * _ODD_MULTIPLIER
+    values = values * ODD_MULTIPLIER
     values ^= values >> 32
-    values *= _ODD_MULTIPLIER
+    values *= ODD_MULTIPLIER
     values ^= values >> 32
     return values
 

@@ -59,12 +59,12 @@ def duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
         .agg(F.min("place").alias("first"), F.count("*").alias("n_rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    variant = F.struct("line_hash", PRINTS[0]).alias("variant")
-    repeated = store(variants.where("n_rows > 1").select(variant, "first", "n_rows"))
-    repeats = join_salted(lines.select(variant, "place"), repeated, "variant", spread_by="place")
+    repeated = store(variants.where("n_rows > 1").selectExpr("line_hash", f"{PRINTS[0]} AS print", "first", "n_rows"))
+    repeats = join_salted(lines.select("line_hash", PRINTS[0], "place"), repeated, "line_hash", spread_by="place")
+    repeats = repeats.where(f"{PRINTS[0]} = print AND place != first")
 
     near = connected_components(verified_links(_with_text(candidate_clusters(variants, rules), texts), "first", rules))
-    return repeats.where("place != first").select("place.*").union(near.select("node.*")).distinct()
+    return repeats.select("place.*").union(near.select("node.*")).distinct()
 
 
 def fingerprint_lines(texts: DataFrame, min_chars: int = 1) -> DataFrame:
@@ -91,7 +91,8 @@ def fingerprint_lines(texts: DataFrame, min_chars: int = 1) -> DataFrame:
 
 def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each clustered variant's folded ``text`` from its first occurrence."""
-    member = F.struct("bucket", "first.line_no")
+    carried = "bucket", "length", *PRINTS
+    member = F.struct(*carried, "first.line_no")
     by_document = members.groupBy(F.col("first.doc_key").alias("doc_key"))
     wanted = small_side(by_document.agg(F.collect_list(member).alias("wanted")))
 
@@ -102,7 +103,7 @@ def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
         return dict(zip(batch.column_names, batch.columns), text=fold(batch["text"].to_pylist()).texts())
 
     picked = texts.join(wanted, "doc_key").select("doc_key", F.inline(bind(F.split("text", "\n"), pick)))
-    raw = picked.selectExpr("bucket", "struct(doc_key, line_no) AS first", "text")
+    raw = picked.selectExpr(*carried, "struct(doc_key, line_no) AS first", "text")
     return store(map_texts(raw, folded, raw.schema.toNullable().toDDL()).distinct())
 
 

@@ -11,7 +11,6 @@ Crowded buckets are tiled, and tasks return spanning forests, as in ``hamming``.
 
 import functools
 from collections import defaultdict
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations, groupby
 
@@ -23,9 +22,8 @@ from pyspark.sql import functions as F
 from zonecast.llm.batches import ranges, slices
 from zonecast.llm.components import connected_components
 from zonecast.llm.edits import within_edits
-from zonecast.llm.folding import fold
-from zonecast.llm.hamming import BITS, Forest, links_in_buckets, run_ends, scramble
-from zonecast.llm.line_prints import FINGERPRINTS, fingerprints
+from zonecast.llm.hamming import BITS, ODD_MULTIPLIER, Forest, Verifier, links_in_buckets, run_ends, scramble
+from zonecast.llm.line_prints import FINGERPRINTS
 from zonecast.llm.stages import store
 
 PRINTS = [f"print_{number}" for number in range(FINGERPRINTS)]
@@ -39,12 +37,12 @@ _CHOICES = [
     for blocks in combinations(range(BITS // _BLOCK_BITS), _SHARED_BLOCKS)
 ]
 _ROW_BITS = 24
+_ROW_MASK = 2**_ROW_BITS - 1
+_NEAREST_ROWS = 16
 _PAIRS_AT_ONCE = 2**16
 # A line of this many characters weighs as much as one row of fingerprints.
 _CHARS_PER_ROW = 64
 
-_PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class LineRules:
@@ -96,8 +94,8 @@ def candidate_clusters(variants: DataFrame, rules: LineRules) -> DataFrame:
 
 
 def verified_links(lines: DataFrame, node: str, rules: LineRules) -> DataFrame:
-    """Links, ``left`` to ``right``, that connect the similar candidates within each ``bucket`` of stored lines."""
-    total = lines.selectExpr(f"count(*) + coalesce(sum(octet_length(text)), 0) DIV {_CHARS_PER_ROW}").first()[0]
+    """Links, ``left`` to ``right``, between the similar candidates in each ``bucket`` of variants with ``text``."""
+    total = lines.selectExpr(f"count(*) + coalesce(sum(length), 0) DIV {_CHARS_PER_ROW}").first()[0]
     return links_in_buckets(lines, node, functools.partial(_verify, rules=rules), total, -(-rules.bucket_rows // 64))
 
 
@@ -115,15 +113,14 @@ def _block_links(banded: DataFrame, rows: int, prefixes: list[tuple], rules: Lin
         return F.xxhash64("band", F.lit(number), blocks)
 
     def connect(cell: pa.Table) -> np.ndarray:
-        prints = np.column_stack([cell[name].to_numpy() for name in PRINTS]).view(np.uint64)
-        forest, close = Forest(cell["node"].to_numpy()), _candidacy(cell["length"].to_numpy(), prints, rules)
-        groups, numbers = scramble(cell["group"].to_numpy().view(np.uint64)), cell["prefix"].to_numpy()
+        lines = _Lines(cell, rules)
+        numbers = lines.column("prefix")
         for number, prefix in enumerate(prefixes):
             own = np.flatnonzero(numbers == number)
-            own_groups, own_prints = groups[own], prints.T.take(own, axis=1)
+            groups, prints = lines.groups[own], lines.prints.T.take(own, axis=1)
             for choice in (choice for choice in _CHOICES if choice[: len(prefix)] == prefix and len(own)):
-                _join_equal_keys(forest, own, own_groups ^ own_prints[choice[0]] & _mask(choice), close)
-        return forest.roots()
+                lines.join_equal_keys(own, groups ^ prints[choice[0]] & _mask(choice))
+        return lines.roots()
 
     buckets = F.posexplode(F.array(*(bucket(*numbered) for numbered in enumerate(prefixes))))
     bucketed = banded.select("node", "length", *PRINTS, buckets.alias("prefix", "bucket"))
@@ -131,52 +128,75 @@ def _block_links(banded: DataFrame, rows: int, prefixes: list[tuple], rules: Lin
 
 
 def _verify(cell: pa.Table, rules: LineRules) -> np.ndarray:
-    lines = cell["text"].to_pylist()
-    lengths = np.fromiter(map(len, lines), np.int64)
-    budgets = rules.budgets(lengths).tolist()
+    texts, budgets = cell["text"].to_pylist(), rules.budgets(cell["length"].to_numpy()).tolist()
 
     def similar(left: int, right: int) -> bool:
-        return within_edits(lines[left], lines[right], max(budgets[left], budgets[right]))
-
-    folded = (fold(lines[rows]) for rows in slices(lengths))
-    prints = None if rules.exhaustive else np.concatenate([fingerprints(own.codes, own.ends) for own in folded])
-    forest, groups = Forest(lengths, similar), cell["group"].to_numpy().view(np.uint64)
-    _join_equal_keys(forest, np.arange(len(lines)), groups, _candidacy(lengths, prints, rules))
-    return forest.roots()
-
-
-def _candidacy(lengths: np.ndarray, prints: np.ndarray | None, rules: LineRules) -> _PairTest:
-    """A test that picks the candidates among pairs of rows. Without ``prints[row]``, only their lengths count."""
-    shortest_partners = lengths - rules.budgets(lengths)
-
-    def candidates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        near = np.flatnonzero((lengths[left] >= shortest_partners[right]) & (lengths[right] >= shortest_partners[left]))
-        if prints is None:
-            return near
-        differences = prints.take(left[near], axis=0) ^ prints.take(right[near], axis=0)
-        close = sum(np.bitwise_count(differences).astype(np.int16).T) <= rules.max_distance
-        equal_blocks = np.bitwise_count((differences[close].view(np.uint8) == 0).view(np.uint64))
-        return near[close][(equal_blocks >= _SHARED_BLOCKS).any(axis=1)]
-
-    return candidates
-
-
-def _join_equal_keys(forest: Forest, rows: np.ndarray, keys: np.ndarray, close: _PairTest) -> None:
-    """Offer the forest the candidates among rows of equal key, but none that it has already connected."""
-    packed = np.sort(scramble(keys).view(np.int64) >> _ROW_BITS << _ROW_BITS | rows)
-    same = np.diff(packed >> _ROW_BITS) == 0
-    runs, rows = np.divmod(packed[np.r_[same, False] | np.r_[False, same]], 2**_ROW_BITS)
-    # The nearest rows connect most of a dense run, which then needs no further comparing.
-    reach = 4
-    while len(rows):
-        trees = runs << _ROW_BITS | forest.roots(rows)
-        order = np.argsort(trees, kind="stable")
-        rows, first = rows[order], run_ends(trees[order])
-        following = run_ends(runs) - first
-        partners = np.minimum(following, reach)
-        for some in slices(partners, _PAIRS_AT_ONCE):
-            left, right = rows[some].repeat(partners[some]), rows[ranges(first[some], partners[some])]
-            pairs = close(left, right)
-            forest.join(left[pairs], right[pairs])
-        unfinished = np.isin(runs, runs[following > reach])
-        runs, rows, reach = runs[unfinished], rows[unfinished], 16 * reach
+        return within_edits(texts[left], texts[right], max(budgets[left], budgets[right]))
+
+    lines = _Lines(cell, rules, similar)
+    lines.join_equal_keys(np.arange(len(cell)), lines.groups)
+    return lines.roots()
+
+
+class _Lines:
+    """The lines of one task, numbered in order of length, and the forest that connects them."""
+
+    def __init__(self, cell: pa.Table, rules: LineRules, verify: Verifier | None = None):
+        self._cell, self._rules = cell, rules
+        self._order = np.argsort(cell["length"].to_numpy(), kind="stable")
+        self._forest = Forest(cell[PRINTS[0]].to_numpy(), verify)
+        self.groups = scramble(self.column("group").view(np.uint64))
+        self.prints = np.column_stack([self.column(name) for name in PRINTS]).view(np.uint64)
+        lengths = self.column("length")
+        # How many of the lines that follow each one are near enough in length.
+        self._windows = (lengths - rules.budgets(lengths)).searchsorted(lengths, "right") - 1 - np.arange(len(cell))
+
+    def column(self, name: str) -> np.ndarray:
+        """A column of the cell, in order of length."""
+        return self._cell[name].to_numpy()[self._order]
+
+    def roots(self) -> np.ndarray:
+        """For each row of the cell, the row that it is linked to."""
+        return self._forest.roots()
+
+    def join_equal_keys(self, rows: np.ndarray, keys: np.ndarray) -> None:
+        """Offer the forest all candidates among rows of equal key. Each row first meets the nearest in length."""
+        packed = (keys * ODD_MULTIPLIER).view(np.int64) & ~_ROW_MASK | rows
+        packed.sort()
+        at = np.flatnonzero((packed[1:] ^ packed[:-1]).view(np.uint64) <= _ROW_MASK)
+        limits = packed[at] + self._windows[packed[at] & _ROW_MASK]
+        for step in range(1, _NEAREST_ROWS + 1):
+            near = np.flatnonzero((packed.take(at + step, mode="clip") <= limits) & (at < len(packed) - step))
+            if not len(near):
+                return
+            at, limits = at[near], limits[near]
+            self._offer(packed[at] & _ROW_MASK, packed[at + step] & _ROW_MASK)
+        dense = np.unique(limits & ~_ROW_MASK)
+        firsts = packed.searchsorted(dense)
+        self._join_dense_runs(packed[ranges(firsts, packed.searchsorted(dense | _ROW_MASK, "right") - firsts)])
+
+    def _join_dense_runs(self, packed: np.ndarray) -> None:
+        """Neighbours have connected most of such a run, so only its different trees are compared, ever further."""
+        runs, rows, reach = packed & ~_ROW_MASK, packed & _ROW_MASK, _NEAREST_ROWS**2
+        while len(rows):
+            trees = runs | self._forest.roots(self._order[rows])
+            order = np.argsort(trees, kind="stable")
+            rows, first = rows[order], run_ends(trees[order])
+            following = run_ends(runs) - first
+            partners = np.minimum(following, reach)
+            for some in slices(partners, _PAIRS_AT_ONCE):
+                pairs = rows[some].repeat(partners[some]), rows[ranges(first[some], partners[some])]
+                left, right = np.minimum(*pairs), np.maximum(*pairs)
+                near = right - left <= self._windows[left]
+                self._offer(left[near], right[near])
+            unfinished = np.isin(runs, runs[following > reach])
+            runs, rows, reach = runs[unfinished], rows[unfinished], reach**2
+
+    def _offer(self, left: np.ndarray, right: np.ndarray) -> None:
+        if not self._rules.exhaustive:
+            differences = self.prints.take(left, axis=0) ^ self.prints.take(right, axis=0)
+            close = np.flatnonzero(sum(np.bitwise_count(differences).astype(np.int16).T) <= self._rules.max_distance)
+            equal_blocks = np.bitwise_count((differences[close].view(np.uint8) == 0).view(np.uint64))
+            close = close[(equal_blocks >= _SHARED_BLOCKS).any(axis=1)]
+            left, right = left[close], right[close]
+        self._forest.join(self._order[left], self._order[right])

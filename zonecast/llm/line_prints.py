@@ -15,9 +15,11 @@ _HALF_BITS = 12
 _GRAM_BITS = 2 * _HALF_BITS
 # So many lines are sorted together that their numbers fit beside a gram in 32 bits.
 _LINES_AT_ONCE = 2 ** (32 - _GRAM_BITS)
-_PIECES_AT_ONCE = 2**9
+_PIECES_AT_ONCE = 2**10
 _NIBBLE_VOTES = 15
-_EVERY_FOURTH_BIT = np.uint64(0x1111111111111111)
+_BYTE_PIECES = 17
+_EVEN_BITS = np.uint64(0x5555555555555555)
+_EVEN_PAIRS = np.uint64(0x3333333333333333)
 _LOWER_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
 _VOTES = scramble(np.arange(1, 1 + (FINGERPRINTS << _HALF_BITS + 1), dtype=np.uint64)).reshape(2, -1, FINGERPRINTS)
 # Gram 0 pads a line's last piece, and must set no bit.
@@ -32,24 +34,29 @@ def fingerprints(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     in_line = ranges(np.zeros_like(pieces), pieces)
     starts = stops - sizes.repeat(pieces) + _NIBBLE_VOTES * in_line
 
-    # Sixteen bits are counted at once, one in each nibble of a word, for a piece of up to 15 grams.
-    nibbles = np.empty((len(starts), FINGERPRINTS, 4), np.uint64)
+    # All bits of a word are counted at once: three grams in pairs of bits, then a piece of 15 in nibbles.
+    nibbles = np.empty((4, FINGERPRINTS, len(starts)), np.uint64)
     for first in range(0, len(starts), _PIECES_AT_ONCE):
         some = slice(first, first + _PIECES_AT_ONCE)
         places = starts[some] + np.arange(_NIBBLE_VOTES)[:, None]
         own = grams.take(places, mode="clip") * (places < stops[some])
         votes = _VOTES[0].take(own >> _HALF_BITS, axis=0)
         votes ^= _VOTES[1].take(own & 2**_HALF_BITS - 1, axis=0)
-        for bit in range(4):
-            nibbles[some, :, bit] = (votes & _EVERY_FOURTH_BIT).sum(axis=0)
-            votes >>= 1
+        for bit in (0, 1):
+            pairs = ((votes >> 1 if bit else votes) & _EVEN_BITS).reshape(3, 5, -1, FINGERPRINTS).sum(axis=0)
+            lower = (pairs & _EVEN_PAIRS).sum(axis=0)
+            nibbles[bit, :, some], nibbles[bit + 2, :, some] = lower.T, (pairs >> 2 & _EVEN_PAIRS).sum(axis=0).T
 
-    # The nibbles of up to 17 pieces are then summed in bytes, and only those sums are widened.
-    by_bytes = np.flatnonzero(in_line % 17 == 0)
-    sums = np.concatenate([np.add.reduceat(nibbles >> half & _LOWER_NIBBLES, by_bytes) for half in (0, 4)], axis=2)
-    totals = np.add.reduceat(sums.view(np.uint8), np.flatnonzero(in_line[by_bytes] == 0), dtype=np.uint32)
-    majority = totals.reshape(len(sizes), FINGERPRINTS * BITS) > (sizes[:, None] // 2).astype(np.uint32)
-    return np.packbits(majority, axis=1).view(np.uint64)
+    # The nibbles of up to 17 pieces are then summed in bytes, which is all that most lines need.
+    by_bytes = np.flatnonzero(in_line % _BYTE_PIECES == 0)
+    sums = np.concatenate([np.add.reduceat(own & _LOWER_NIBBLES, by_bytes, axis=2) for own in (nibbles, nibbles >> 4)])
+    sums = np.ascontiguousarray(sums.T).view(np.uint8).reshape(len(by_bytes), FINGERPRINTS * BITS)
+    later = in_line[by_bytes] > 0
+    totals = sums[~later].astype(np.uint32)
+    longer = np.flatnonzero(in_line[by_bytes[later]] == _BYTE_PIECES)
+    in_twos = sums[later].astype(np.uint32).view(np.uint64)
+    totals[pieces > _BYTE_PIECES] += np.add.reduceat(in_twos, longer).view(np.uint32)
+    return np.packbits(totals > (sizes[:, None] // 2).astype(np.uint32), axis=1).view(np.uint64)
 
 
 def _distinct_grams(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
