@@ -29,7 +29,7 @@ def test_removed_lines_match_all_pairs(spark, stored_plans):
         return abs(len(first) - len(second)) <= budget and brute_force.levenshtein(first, second) <= budget
 
     labels = brute_force.groups(len(lines), linked)
-    for rules in (LineRules(), LineRules(exhaustive=True, bucket_rows=1024)):
+    for rules in (LineRules(), LineRules(bucket_rows=128), LineRules(exhaustive=True, bucket_rows=1024)):
         removed = line_dedup.duplicate_lines(docs, rules).select("doc_key.doc_id", "line_no").collect()
         assert sorted(map(tuple, removed)) == [line[:2] for at, line in enumerate(lines) if labels[at] != at]
     assert len(set(labels)) < len({line for own in texts.values() for line in own}) / 2

@@ -63,7 +63,7 @@ def duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
     repeats = join_salted(lines.select("line_hash", PRINTS[0], "place"), repeated, "line_hash", spread_by="place")
     repeats = repeats.where(f"{PRINTS[0]} = print AND place != first")
 
-    near = connected_components(verified_links(_with_text(candidate_clusters(variants, rules), texts), "first", rules))
+    near = connected_components(verified_links(_with_text(candidate_clusters(variants, rules), texts), rules))
     return repeats.select("place.*").union(near.select("node.*")).distinct()
 
 
@@ -103,7 +103,7 @@ def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
         return dict(zip(batch.column_names, batch.columns), text=fold(batch["text"].to_pylist()).texts())
 
     picked = texts.join(wanted, "doc_key").select("doc_key", F.inline(bind(F.split("text", "\n"), pick)))
-    raw = picked.selectExpr(*carried, "struct(doc_key, line_no) AS first", "text")
+    raw = picked.selectExpr(*carried, "struct(doc_key, line_no) AS node", "text")
     return store(map_texts(raw, folded, raw.schema.toNullable().toDDL()).distinct())
 
 

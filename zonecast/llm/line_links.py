@@ -7,6 +7,9 @@ lengths are near enough, and all fingerprints together are close.
 Lines meet in overlapping *bands* of length. A band that is too large for one task is split by its first
 shared blocks, by as many as it takes and for one fingerprint at a time. That changes the plan but no link.
 Crowded buckets are tiled, and tasks return spanning forests, as in ``hamming``.
+
+A cluster of candidates is then verified in one task. In a large corpus, chance candidates can chain unrelated
+lines into one too large for that. Such a cluster goes through the blocks again, this time with its text.
 """
 
 import functools
@@ -24,7 +27,7 @@ from zonecast.llm.components import connected_components
 from zonecast.llm.edits import within_edits
 from zonecast.llm.hamming import BITS, ODD_MULTIPLIER, Forest, Verifier, links_in_buckets, run_ends, scramble
 from zonecast.llm.line_prints import FINGERPRINTS
-from zonecast.llm.stages import store
+from zonecast.llm.stages import small_side, store
 
 PRINTS = [f"print_{number}" for number in range(FINGERPRINTS)]
 
@@ -42,6 +45,8 @@ _NEAREST_ROWS = 16
 _PAIRS_AT_ONCE = 2**16
 # A line of this many characters weighs as much as one row of fingerprints.
 _CHARS_PER_ROW = 64
+# A task holds so many times fewer lines with text than without.
+_TEXT_WEIGHT = 32
 
 
 @dataclass(frozen=True)
@@ -73,37 +78,58 @@ class LineRules:
 
 def candidate_clusters(variants: DataFrame, rules: LineRules) -> DataFrame:
     """The stored variants that have a candidate, each with the ``bucket`` of all that candidates connect it to."""
+    if rules.exhaustive:
+        return _banded(variants, rules).withColumnRenamed("band", "bucket")
+    roots = connected_components(_block_links(variants.select("node", "length", *PRINTS), rules.bucket_rows, rules))
+    members = roots.union(roots.selectExpr("root AS node", "root").distinct())
+    return variants.join(members.withColumnRenamed("root", "bucket"), "node")
+
+
+def verified_links(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """Links, ``left`` to ``right``, between the similar candidates in each ``bucket`` of variants with ``text``."""
+    task_rows = -(-rules.bucket_rows // _TEXT_WEIGHT)
+    sizes = lines.groupBy("bucket").agg(F.count("*").alias("rows"), F.sum("length").alias("chars"))
+    largest, total = sizes.selectExpr("max(rows)", f"sum(rows) + sum(chars) DIV {_CHARS_PER_ROW}").fillna(0).first()
+
+    def connect(cell: pa.Table) -> np.ndarray:
+        own = _Lines(cell, rules)
+        own.join_equal_keys(np.arange(len(cell)), own.groups)
+        return own.roots()
+
+    if largest <= task_rows or rules.exhaustive:
+        return links_in_buckets(lines, "node", connect, total, -(-task_rows // 2))
+    crowded = small_side(sizes.where(F.col("rows") > task_rows))
+    whole, again = (lines.join(crowded, "bucket", how) for how in ("left_anti", "left_semi"))
+    return links_in_buckets(whole, "node", connect, total, task_rows).union(
+        _block_links(again.drop("bucket"), task_rows, rules)
+    )
+
+
+def _banded(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """Copy each line into its own ``band`` and that of its shortest possible partner."""
     ratio = max(rules.min_similarity**-2, 1.5)
     bands = (F.floor(F.log(ratio, F.col("length") * share)) for share in (rules.min_similarity - 1e-6, 1))
-    banded = variants.withColumn("band", F.explode(F.sequence(*bands)))
-    if rules.exhaustive:
-        return banded.withColumnRenamed("band", "bucket")
+    return lines.withColumn("band", F.explode(F.sequence(*bands)))
 
-    by_depth = defaultdict(dict, {0: {}})
+
+def _block_links(lines: DataFrame, task_rows: int, rules: LineRules) -> DataFrame:
+    """Links that connect all candidates, or only the similar ones if the lines come with their ``text``."""
+    banded, by_depth, links = _banded(lines, rules), defaultdict(dict, {0: {}}), []
     for band, rows in banded.groupBy("band").count().collect():
-        by_depth[sum(rows > rules.bucket_rows << _BLOCK_BITS * depth for depth in range(_SHARED_BLOCKS))][band] = rows
-    links = []
+        by_depth[sum(rows > task_rows << _BLOCK_BITS * depth for depth in range(_SHARED_BLOCKS))][band] = rows
     for depth, sizes in by_depth.items():
         own = banded.where(F.col("band").isin(list(sizes)))
         prefixes = sorted({choice[: depth and depth + 1] for choice in _CHOICES})
         for _, some in groupby(prefixes, lambda prefix: prefix[:1]):
-            links.append(store(_block_links(own, sum(sizes.values()), list(some), rules)))
-    roots = connected_components(functools.reduce(DataFrame.union, links))
-    members = roots.union(roots.selectExpr("root AS node", "root").distinct())
-    return variants.join(members.withColumnRenamed("root", "bucket"), "node")
-
-
-def verified_links(lines: DataFrame, node: str, rules: LineRules) -> DataFrame:
-    """Links, ``left`` to ``right``, between the similar candidates in each ``bucket`` of variants with ``text``."""
-    total = lines.selectExpr(f"count(*) + coalesce(sum(length), 0) DIV {_CHARS_PER_ROW}").first()[0]
-    return links_in_buckets(lines, node, functools.partial(_verify, rules=rules), total, -(-rules.bucket_rows // 64))
+            links.append(store(_prefix_links(own, sum(sizes.values()), list(some), task_rows, rules)))
+    return functools.reduce(DataFrame.union, links)
 
 
 def _mask(choice: tuple[int, ...]) -> np.uint64:
     return np.uint64(sum(2**_BLOCK_BITS - 1 << _BLOCK_BITS * block for block in choice[1:]))
 
 
-def _block_links(banded: DataFrame, rows: int, prefixes: list[tuple], rules: LineRules) -> DataFrame:
+def _prefix_links(banded: DataFrame, rows: int, prefixes: list[tuple], task_rows: int, rules: LineRules) -> DataFrame:
     """Shuffle the rows once by each of these beginnings of a choice. The tasks then try all its endings."""
 
     def bucket(number: int, prefix: tuple) -> Column:
@@ -123,27 +149,27 @@ def _block_links(banded: DataFrame, rows: int, prefixes: list[tuple], rules: Lin
         return lines.roots()
 
     buckets = F.posexplode(F.array(*(bucket(*numbered) for numbered in enumerate(prefixes))))
-    bucketed = banded.select("node", "length", *PRINTS, buckets.alias("prefix", "bucket"))
-    return links_in_buckets(bucketed, "node", connect, rows * len(prefixes), -(-rules.bucket_rows // 2))
+    bucketed = banded.select("*", buckets.alias("prefix", "bucket")).drop("band")
+    return links_in_buckets(bucketed, "node", connect, rows * len(prefixes), -(-task_rows // 2))
 
 
-def _verify(cell: pa.Table, rules: LineRules) -> np.ndarray:
+def _verifier(cell: pa.Table, rules: LineRules) -> Verifier:
     texts, budgets = cell["text"].to_pylist(), rules.budgets(cell["length"].to_numpy()).tolist()
 
+    @functools.lru_cache(maxsize=_PAIRS_AT_ONCE)
     def similar(left: int, right: int) -> bool:
         return within_edits(texts[left], texts[right], max(budgets[left], budgets[right]))
 
-    lines = _Lines(cell, rules, similar)
-    lines.join_equal_keys(np.arange(len(cell)), lines.groups)
-    return lines.roots()
+    return similar
 
 
 class _Lines:
     """The lines of one task, numbered in order of length, and the forest that connects them."""
 
-    def __init__(self, cell: pa.Table, rules: LineRules, verify: Verifier | None = None):
+    def __init__(self, cell: pa.Table, rules: LineRules):
         self._cell, self._rules = cell, rules
         self._order = np.argsort(cell["length"].to_numpy(), kind="stable")
+        verify = _verifier(cell, rules) if "text" in cell.column_names else None
         self._forest = Forest(cell[PRINTS[0]].to_numpy(), verify)
         self.groups = scramble(self.column("group").view(np.uint64))
         self.prints = np.column_stack([self.column(name) for name in PRINTS]).view(np.uint64)
