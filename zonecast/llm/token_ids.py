@@ -48,11 +48,15 @@ class WordEncoder:
         if not self._by_words:
             found = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum(list(map(len, found)))
-        words, words_so_far = _cut_words(texts)
-        coded = words.dictionary_encode()
+        data, bounds = _bytes_of(texts)
+        starts = _word_starts(data)
+        starts[bounds] = True
+        cuts = np.flatnonzero(starts)
+        coded = _strings(data, cuts).dictionary_encode()
         numbers = self._look_up(coded.dictionary)[coded.indices.to_numpy()]
         sizes = np.diff(self._bounds)[numbers]
-        return self._ids[ranges(self._bounds[numbers], sizes)], np.r_[0, np.cumsum(sizes)][words_so_far]
+        ends = np.r_[0, np.cumsum(sizes)][cuts.searchsorted(bounds[1:])]
+        return self._ids[ranges(self._bounds[numbers], sizes)], ends
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
@@ -70,11 +74,15 @@ class WordEncoder:
         return places
 
     def _learn(self, words: pa.Array) -> None:
-        calls = (words.slice(at, _WORDS_PER_CALL).to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
-        found = (self._tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False).ids for call in calls)
+        # Neighbours that the library would part anyway go to it together.
+        data, bounds = _bytes_of(words)
+        apart = ~_word_starts(data)[bounds]
+        apart[::_WORDS_PER_CALL] = True
+        calls = _strings(data, bounds[apart]).to_pylist()
+        found = (self._tokenizer.encode_batch_fast([call], add_special_tokens=False)[0].ids for call in calls)
         ids = np.fromiter(chain.from_iterable(found), np.uint32)
         # Every byte lies in exactly one token, so the lengths tell where one word's ids end.
-        ends = np.cumsum(self._token_bytes[ids]).searchsorted(np.cumsum(pc.binary_length(words).to_numpy()), "right")
+        ends = np.cumsum(self._token_bytes[ids]).searchsorted(bounds[1:], "right")
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._bounds = np.r_[self._ids, ids], np.r_[self._bounds, len(self._ids) + ends]
 
@@ -97,20 +105,23 @@ def _splits_before_spaces(settings: dict) -> bool:
     )
 
 
-def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, as a view of the texts' bytes, and how many of them lie before each text's end."""
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A view of all texts' bytes in a row, and the bounds between them."""
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = content.slice(bounds[0], bounds[-1] - bounds[0])
-    data, bounds = np.frombuffer(content, np.uint8), bounds - bounds[0]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset, the end included, whether text may be cut there. Neither end is marked."""
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     for size, leads in _SPACE_LEADS.items():
         starts[size:-1] &= (data[:-size] < leads[0]) | (data[:-size] > leads[-1])
     starts[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] - ord("a") < 26)
-    starts[bounds] = True
-    cuts = np.flatnonzero(starts)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return words, cuts.searchsorted(bounds[1:])
+    return starts
