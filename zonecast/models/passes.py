@@ -28,6 +28,7 @@ from zonecast.models.trees import ROOT, Bins, Growth, Nodes, Split, Sums, Tree,
 
 _TREES_PER_CHECKPOINT = 10
 _REDUCE_FAN_IN = 64
+_PROMISING_SHARE = 0.75
 # The most bins, over all blocks, that a pass may collect for one node.
 _COLLECTED_BINS = 2**16
 
@@ -90,6 +91,7 @@ class ManyBlocks:
         self._problems, self._task_rows = problems, task_rows
         self._collects = count * max(own.bins.sizes.sum() for own in problems.values()) <= _COLLECTED_BINS
         self._histograms: dict[tuple[int, int], np.ndarray] = {}
+        self._weakest_gains = dict.fromkeys(problems, 0.0)
         self._trees = 0
 
     def __enter__(self) -> "ManyBlocks":
@@ -135,6 +137,8 @@ class ManyBlocks:
         advanced = self._cached[-1].map(partial(_advanced, problems=self._problems, trees=trees))
         self._cached.append(advanced.persist(StorageLevel.MEMORY_AND_DISK))
         self._histograms.clear()
+        for model, tree in trees.items():
+            self._weakest_gains[model] = min((split.gain for split in tree.splits.values()), default=0.0)
         self._trees += 1
         if self._trees % _TREES_PER_CHECKPOINT == 0:
             advanced.checkpoint()
@@ -148,7 +152,7 @@ class ManyBlocks:
     def _search_subtrees(self, asked: dict[int, Nodes]) -> Answers:
         roots = [(model, node) for model, own in asked.items() for node in own.wanted]
         parts = self._measured(asked, NodeSums.part).partitionBy(len(roots), lambda key: roots.index(key[:2]))
-        answers = self._collect(parts.mapPartitions(partial(_search_subtree, self._problems)))
+        answers = self._collect(parts.mapPartitions(partial(_search_subtree, self._problems, self._weakest_gains)))
         parts.cleanShuffleDependencies()
         return answers
 
@@ -181,11 +185,14 @@ def _measure_blocks(
         yield from (((block.model, node, source), measure(sums, node, splits)) for node in wanted)
 
 
-def _search_subtree(problems: dict[int, Problem], parts: Iterator[tuple]) -> Answers:
+def _search_subtree(problems: dict[int, Problem], weakest_gains: dict[int, float], parts: Iterator[tuple]) -> Answers:
+    """Search until splits gain much less than any in the last tree. Should more be needed, it is asked again."""
     keys, blocks = zip(*parts)
     model, root, _ = keys[0]
     block, growth = OneBlock(Block.joined(blocks), problems[model], root), Growth(problems[model].settings, root)
     while (asked := growth.unsearched(block.look_ahead)).wanted:
+        if any(split.gain < _PROMISING_SHARE * weakest_gains[model] for split in asked.splits.values()):
+            break
         growth.searched |= {node: split for (_, node), split in block.search({model: asked})}
     return [((model, node), split) for node, split in growth.searched.items()]
 

@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,9 +18,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Over TCP, the end of a Python task's result can wait longer than a short task takes. Clusters may opt in too,
+# where the path of their executors' temporary folder is short enough for a socket.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under spark-submit, which supplies it."""
-    builder = SparkSession.builder.appName("zonecast").config(map=SETTINGS | (settings or {}))
+    local = LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("zonecast").config(map=SETTINGS | local | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
