@@ -11,7 +11,7 @@ from tests.builders import rows
 from tests.llm import brute_force
 from tests.llm.samples import table
 from tests.plans import assert_scalable
-from zonecast.llm import repair_search
+from zonecast.llm import conversation_repair, repair_search
 from zonecast.llm.conversation_repair import PART_TURNS, repair_conversations, repair_report, repaired_turns
 from zonecast.llm.repair_search import EditCosts
 
@@ -70,7 +70,8 @@ def test_reports_and_turns_match_the_exhaustive_version_however_long_ones_are_cu
     assert sorted(rows(repaired_turns(repairs).drop("old_turn")), key=repr) == sorted(sound, key=repr)
 
 
-def test_a_dominant_conversation_is_repaired_in_bounded_parts(spark):
+def test_a_dominant_conversation_is_repaired_in_bounded_parts_also_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(conversation_repair, "MAX_BROADCAST_BYTES", 0)
     turns = spark.range(6000).selectExpr(
         "if(id < 2000, -1, id DIV 4) AS conv_id", "id AS turn", "concat(id, '.') AS text",
         "if(id % 2 = 0 OR id = 1001, 'user', 'assistant') AS role",

@@ -31,7 +31,7 @@ from zonecast.llm.repair_search import BLANK, DELETE, DUPLICATE, FAULTS, INSERT,
 from zonecast.llm.stages import store
 from zonecast.operators.ranking import with_group_position
 from zonecast.operators.skew import join_salted
-from zonecast.sources.workspace import spread
+from zonecast.sources.workspace import MAX_BROADCAST_BYTES, measured_bytes, spread
 
 PART_TURNS = 64
 
@@ -78,7 +78,10 @@ def repair_conversations(
 
     if not longest:
         return repaired(_whole_parts(turns), True)
-    sized = join_salted(turns, long_ones, "conversation", F.struct("turn", F.spark_partition_id()), "left")
+    if measured_bytes(long_ones) <= MAX_BROADCAST_BYTES:
+        sized = turns.join(F.broadcast(long_ones), "conversation", "left")
+    else:
+        sized = join_salted(turns, long_ones, "conversation", F.struct("turn", F.spark_partition_id()), "left")
     parts = store(_cut_parts(sized.where("n_rows IS NOT NULL"), part_turns))
     reports = map_rows(spread(parts, "conversation", "part"), partial(_cross_parts, costs=costs), _CROSSINGS)
     states = _settle_states(reports, math.ceil(longest / part_turns), fan_in=part_turns)
