@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm.stages import store
+from zonecast.llm.stages import small_side
 from zonecast.sources.tables import table_path
 
 SCHEMAS = {
@@ -50,6 +50,6 @@ def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _match(docs: DataFrame, listed: DataFrame, also_by: tuple[str, ...], how: str) -> DataFrame:
-    keys = store(listed.select("doc_key", *also_by).distinct())
+    keys = small_side(listed.select("doc_key", *also_by).distinct())
     same = [doc_key(docs) == keys["doc_key"], *(docs[name].eqNullSafe(keys[name]) for name in also_by)]
     return docs.join(keys, same, how)
