@@ -174,3 +174,37 @@ def test_a_quantile_step_minimises_the_pinball_loss_of_its_leaf(seed, quantile):
         return np.maximum(quantile * errors, (quantile - 1) * errors).sum()
 
     assert pinball(labels - step) == pytest.approx(min(pinball(labels - other) for other in labels))
+
+
+def test_a_block_stores_a_row_once_per_bundle_of_features():
+    table = sample(0, 20_000)
+    block = Block.of(0, BINS, table[FEATURES].to_numpy().T, table["n"].to_numpy())
+    assert block.cells.nbytes + block.labels.nbytes == 2 * len(table)
+
+
+@pytest.mark.parametrize("count, scale", [(900, 0.5), (20_000, 1), (20_000, 300), (20_000, 70_000)])
+def test_one_sweep_finds_the_same_rows_as_going_down_from_the_root(count, scale):
+    random = np.random.default_rng(0)
+    bins = Bins(np.array([10, 10, 10]), np.array([True, False, True]), [np.empty(0), np.arange(9) + 0.5, np.empty(0)])
+    block = Block.of(0, bins, random.integers(10, size=(3, count)), random.poisson(1, count) * float(scale))
+    block = block._replace(scores=np.full(count, np.log(scale)))
+    descended, swept = (NodeSums(block, bins, PoissonLoss()) for _ in range(2))
+    growth = Growth(TreeSettings(1, 1, max_leaves=100, min_leaf_rows=1))
+    while (asked := growth.unsearched(False)).wanted:
+        for node in asked.wanted:
+            growth.searched[node] = best_split(descended.histogram(node, asked.splits), bins, growth.settings)
+    splits, leaves = growth.leaves()
+    assert len(leaves) == 100
+    swept.locate(growth.leaves())
+    numbered = descended.advanced(Tree(splits, {leaf: float(place) for place, leaf in enumerate(leaves)}))
+    places = np.rint(numbered.scores - block.scores)
+    for place, leaf in enumerate(leaves):
+        for sums in (swept, descended):
+            assert np.array_equal(sums.part(leaf, splits).cells, block.cells[:, places == place])
+
+
+def test_a_model_of_many_rows_is_fitted_without_a_shuffle_per_tree(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 2000)
+    monkeypatch.setattr(passes.ManyBlocks, "_search_subtrees", lambda *_: pytest.fail("rows were shuffled"))
+    models = fit(spark, sample(0, 5000), TreeSettings(1, 1, max_leaves=20, min_leaf_rows=20), block_rows=2000)
+    assert [len(model.roots) for model in models] == [2, 2]
