@@ -208,3 +208,16 @@ def test_a_model_of_many_rows_is_fitted_without_a_shuffle_per_tree(spark, monkey
     monkeypatch.setattr(passes.ManyBlocks, "_search_subtrees", lambda *_: pytest.fail("rows were shuffled"))
     models = fit(spark, sample(0, 5000), TreeSettings(1, 1, max_leaves=20, min_leaf_rows=20), block_rows=2000)
     assert [len(model.roots) for model in models] == [2, 2]
+
+
+def test_blocks_are_free_to_move_after_a_checkpoint(spark, monkeypatch):
+    advance, pinned = passes.ManyBlocks.advance, []
+
+    def note_whether_the_next_pass_is_pinned(blocks, finished):
+        advance(blocks, finished)
+        pinned.append(blocks._cached[-2].is_cached)
+
+    monkeypatch.setattr(passes.ManyBlocks, "advance", note_whether_the_next_pass_is_pinned)
+    monkeypatch.setattr(passes, "_TREES_PER_CHECKPOINT", 2)
+    fit(spark, sample(0, 500), TreeSettings(3, 1, max_leaves=2, min_leaf_rows=20), block_rows=250)
+    assert pinned == [True, True, False, True]
