@@ -1,18 +1,11 @@
 """Keeping the result of a step in shared storage."""
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from zonecast.sources.workspace import MAX_BROADCAST_BYTES, measured_bytes, new_folder
+from zonecast.sources.writing import held_setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SWITCHING = threading.Lock()
-_RUNNING_WRITES: Counter[SparkSession] = Counter()
-_SETTING_BEFORE: dict[SparkSession, str] = {}
 
 
 def store(table: DataFrame) -> DataFrame:
@@ -23,7 +16,7 @@ def store(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     path = new_folder(spark, "corpus")
-    with _releasing_shuffles(spark):
+    with held_setting(spark, _RELEASE_SHUFFLES, "true"):
         table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
@@ -32,20 +25,3 @@ def small_side(table: DataFrame) -> DataFrame:
     """Store the smaller side of a join with the corpus, and mark it for broadcast if its measured size allows."""
     stored = store(table)
     return stored.hint("broadcast" if measured_bytes(stored) <= MAX_BROADCAST_BYTES else "merge")
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """The setting is the whole session's, so the first of several concurrent writes sets it and the last resets it."""
-    with _SWITCHING:
-        _SETTING_BEFORE.setdefault(spark, spark.conf.get(_RELEASE_SHUFFLES))
-        _RUNNING_WRITES[spark] += 1
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        with _SWITCHING:
-            _RUNNING_WRITES[spark] -= 1
-            if not _RUNNING_WRITES[spark]:
-                del _RUNNING_WRITES[spark]
-                spark.conf.set(_RELEASE_SHUFFLES, _SETTING_BEFORE.pop(spark))

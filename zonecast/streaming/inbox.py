@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonecast.sources.deliveries import Delivery, as_text
 from zonecast.sources.files import Files
 from zonecast.sources.workspace import spread, use_all_cores
+from zonecast.sources.writing import write_folders
 
 # A backlog is worked off in batches of about this size, so a stop loses little work.
 MAX_BATCH_BYTES = 2**36
@@ -59,7 +60,7 @@ def replay(table: DataFrame, order: str, folder: str, waves: int) -> Iterator[st
     waiting = f"{folder}-waiting"
     wave = sum((F.col(order) >= cut).cast("int") for cut in cuts)
     numbered = use_all_cores(table, order).withColumn("wave", wave)
-    numbered.write.partitionBy("wave").parquet(waiting)
+    write_folders(numbered, waiting, ["wave"])
 
     files = Files(spark, folder)
     files.make_folder(folder)
