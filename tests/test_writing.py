@@ -55,3 +55,12 @@ def test_a_replay_does_not_sort_its_table(spark, tmp_path, unsorted_writes):
     assert len(list(replay(spark.range(30), "id", f"{tmp_path}/inbox", 3))) == 3
     assert rows(spark.read.parquet(f"{tmp_path}/inbox"), "id") == rows(spark.range(30))
     assert unsorted_writes == [["wave"]]
+
+
+def test_reports_are_set_aside_without_a_sort(spark, tmp_path, unsorted_writes):
+    typed = cleaning.typed_incidents(reports(spark, [report(), report(fecha=None)]), aliases(spark))
+    both = datasets.INCIDENTS, datasets.UNUSABLE_REPORTS
+    with Store(spark, str(tmp_path)).update() as update:
+        update.replace_either(typed, "event_date IS NOT NULL", *both)
+    assert [update.read(dataset).count() for dataset in both] == [1, 1]
+    assert unsorted_writes == [["part", "quarter"]]

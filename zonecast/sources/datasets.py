@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from zonecast.functions.calendar import date_literal
 from zonecast.sources.tables import REPORT_SCHEMA
 from zonecast.sources.workspace import materialize, new_folder
+from zonecast.sources.writing import write_folders
 
 PART = "part"
 QUARTER = "quarter"
@@ -48,7 +49,10 @@ class Dataset:
         folders = {name: F.expr(value) for name, value in divisions.items() if value}
         rows = table.select(*self.columns).withColumns(folders)
         rows = rows.hint("rebalance", PART) if self.part and self.compact else rows
-        rows.write.save(path, self.format, partitionBy=list(folders), **_FORMAT_OPTIONS[self.format])
+        if folders:
+            write_folders(rows, path, list(folders), self.format, **_FORMAT_OPTIONS[self.format])
+        else:
+            rows.write.save(path, self.format, **_FORMAT_OPTIONS[self.format])
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Read the dataset from its folders. With no folder it is empty."""
