@@ -64,3 +64,10 @@ def test_reports_are_set_aside_without_a_sort(spark, tmp_path, unsorted_writes):
         update.replace_either(typed, "event_date IS NOT NULL", *both)
     assert [update.read(dataset).count() for dataset in both] == [1, 1]
     assert unsorted_writes == [["part", "quarter"]]
+
+
+def test_years_are_replaced_without_a_sort(spark, tmp_path, unsorted_writes):
+    store, download = Store(spark, str(tmp_path)), reports(spark, [report(source_year=year) for year in (2024, 2023)])
+    replace_years(store, download, aliases(spark), "original")
+    assert rows(store.read(datasets.INCIDENTS_BY_YEAR), "source_year") == [(2023,), (2024,)]
+    assert unsorted_writes == [["part"]]
