@@ -71,3 +71,10 @@ def test_years_are_replaced_without_a_sort(spark, tmp_path, unsorted_writes):
     replace_years(store, download, aliases(spark), "original")
     assert rows(store.read(datasets.INCIDENTS_BY_YEAR), "source_year") == [(2023,), (2024,)]
     assert unsorted_writes == [["part"]]
+
+
+def test_incidents_reach_their_quarters_without_a_sort(spark, unsorted_writes):
+    days = [day(200), day(0), day(201)]
+    incidents = cleaning.clean_incidents(reports(spark, [report(fecha=own) for own in days]), aliases(spark))
+    assert rows(datasets.INCIDENTS.stage(incidents), "event_date") == [(own,) for own in sorted(days)]
+    assert unsorted_writes == [["quarter"]]
