@@ -50,17 +50,18 @@ def unit_daily_totals(incidents: DataFrame, levels: Sequence[str] = LEVELS) -> D
     return total_by(placed, *UNIT, "event_date")
 
 
-def fill_gaps(counts: DataFrame, keys: Sequence[str], step: str, length: int) -> DataFrame:
+def fill_gaps(counts: DataFrame, keys: Sequence[str], step: str, length: int, series_count: int = 0) -> DataFrame:
     """Give every series a count ``n`` at each ``step`` from 0 to ``length`` - 1, 0 where it had none.
 
     ``step`` is an expression that numbers a series' rows uniquely within that range, and
     ``reported`` marks those rows in the result. Each of them emits the zeros up to the next one.
     Only the sparse rows are shuffled, and the result stays partitioned by ``keys``, so windows
-    over it need no further shuffle.
+    over it need no further shuffle. With a ``series_count``, more series get more tasks instead
+    of larger ones, which bounds what those windows sort.
     """
     series = f"(PARTITION BY {', '.join(keys)} ORDER BY own_step)"
     return (
-        spread(counts.selectExpr(*keys, f"int({step}) AS own_step", "n"), *keys)
+        spread(counts.selectExpr(*keys, f"int({step}) AS own_step", "n"), *keys, rows=series_count * length)
         .selectExpr(
             "*",
             f"if(row_number() OVER {series} = 1, 0, own_step) AS first_step",
@@ -72,10 +73,13 @@ def fill_gaps(counts: DataFrame, keys: Sequence[str], step: str, length: int) ->
 
 
 def densify_slots(slot_counts: DataFrame, first_week: date | None, weeks: int) -> DataFrame:
-    """The full panel: ``weeks`` weeks from ``first_week`` for every slot of every counted zone."""
-    start = date_literal(first_week)
+    """The full panel: ``weeks`` weeks from ``first_week`` for every slot of every counted zone.
+
+    The counts are read twice.
+    """
+    start, zones = date_literal(first_week), slot_counts.select("zone_name").distinct().count()
     step = f"(datediff(week_start, {start}) + dow) * {BANDS} + band"
-    return fill_gaps(slot_counts, ["zone_name"], step, weeks * SLOTS_PER_WEEK).selectExpr(
+    return fill_gaps(slot_counts, ["zone_name"], step, weeks * SLOTS_PER_WEEK, zones).selectExpr(
         f"date_add({start}, 7 * int(step DIV {SLOTS_PER_WEEK})) AS week_start",
         "zone_name",
         f"int(step % {SLOTS_PER_WEEK} DIV {BANDS}) AS dow",
@@ -85,9 +89,9 @@ def densify_slots(slot_counts: DataFrame, first_week: date | None, weeks: int) -
 
 
 def densify_daily(unit_totals: DataFrame, span: DateSpan) -> DataFrame:
-    """Gap-free daily series: every day of the span for every unit."""
-    first_date = date_literal(span.first_date)
-    return fill_gaps(unit_totals, UNIT, f"datediff(event_date, {first_date})", span.days).selectExpr(
+    """Gap-free daily series: every day of the span for every unit. The totals are read twice."""
+    first_date, units = date_literal(span.first_date), unit_totals.select(*UNIT).distinct().count()
+    return fill_gaps(unit_totals, UNIT, f"datediff(event_date, {first_date})", span.days, units).selectExpr(
         *UNIT, f"date_add({first_date}, step) AS event_date", "n"
     )
 

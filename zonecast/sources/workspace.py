@@ -2,6 +2,7 @@
 
 import atexit
 import io
+import math
 import shutil
 import tempfile
 import threading
@@ -17,6 +18,7 @@ from zonecast.sources.files import Files
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _TASKS_PER_CORE = 4
+_ROWS_PER_TASK = 2**18
 _ARCHIVE = "zonecast-modules.zip"
 _SHIPPING = threading.Lock()
 
@@ -66,14 +68,16 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(stored) if measured_bytes(stored) <= max_bytes else stored.hint("merge")
 
 
-def spread(table: DataFrame, *keys: str) -> DataFrame:
+def spread(table: DataFrame, *keys: str, rows: int = 0) -> DataFrame:
     """Partition a table by ``keys`` ahead of a step that multiplies its rows or its work.
 
     Left alone, Spark merges partitions by their size before that step and so runs it in too few tasks.
+    Given the ``rows`` that the step will make, there are as many waves of tasks as keep each one small.
     """
     spark = table.sparkSession
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return table.repartition(int(partitions or spark.sparkContext.defaultParallelism), *keys)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    waves = max(math.ceil(rows / (partitions * _ROWS_PER_TASK)), 1)
+    return table.repartition(waves * partitions, *keys)
 
 
 def deal(table: DataFrame, number: str, groups: int) -> GroupedData:
