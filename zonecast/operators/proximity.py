@@ -15,12 +15,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.sources.workspace import materialize, spread
+from zonecast.sources.workspace import materialize
 
 # A cell's side in radii. Its diagonal is just under one radius, so points in a cell are neighbours,
 # and a circle reaches at most two cells away.
 _CELL_SIDE = 0.7
 _REACH = 2
+# Probes meet boxes by square tiles of 2^3 cells a side. A box is copied to the two or so tiles that it
+# can reach, rather than to its 25 cells.
+_TILE_BITS = 3
 _MAX_DEPTH = 10
 # Once no rim cell holds more points than this, they are checked one by one.
 _FEW_POINTS = 64
@@ -74,15 +77,15 @@ def reaching(probes: DataFrame, points: DataFrame, radius: float, per_cell: bool
     """
     keys = [column for column in probes.columns if column != "needed"]
     keys += ["reached_x", "reached_y"] if per_cell else []
-    surroundings = spread(_boxes(points, grid_cell(radius, "cell")), "zone_name", "cell_x", "cell_y")
+    surroundings, placed = _boxes(points, grid_cell(radius, "cell")), probes.select("*", *grid_cell(radius, "from"))
     for axis in "xy":
+        ends = ", ".join(f"shiftright(cell_{axis} {side} {_REACH}, {_TILE_BITS})" for side in "-+")
         surroundings = surroundings.selectExpr(
-            "*",
-            f"cell_{axis} AS reached_{axis}",
-            f"explode(sequence(cell_{axis} - {_REACH}, cell_{axis} + {_REACH})) AS from_{axis}",
+            "*", f"cell_{axis} AS reached_{axis}", f"explode(sequence({ends})) AS tile_{axis}"
         )
+        placed = placed.withColumn(f"tile_{axis}", F.shiftright(f"from_{axis}", _TILE_BITS))
     origin = ["zone_name", "from_x", "from_y"]
-    candidates = probes.select("*", *grid_cell(radius, "from")).join(surroundings, origin)
+    candidates = placed.join(surroundings, ["zone_name", "tile_x", "tile_y"])
 
     settled = []
     for depth in range(_MAX_DEPTH + 2):
