@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from zonecast.llm.worker_memory import release_unused
 from zonecast.sources.workspace import ship_package
 
 # Arrays with an entry per character of such a slice still fit a processor's cache.
@@ -34,6 +35,7 @@ def map_texts(
         for batch in batches:
             for rows in slices(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
                 yield pa.RecordBatch.from_pydict(transform(batch[rows]), fields)
+        release_unused()
 
     return table.mapInArrow(run, schema)
 

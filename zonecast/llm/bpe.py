@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.llm.batches import map_texts
 from zonecast.llm.bpe_words import quick_splitter, spell_bytes
 from zonecast.llm.corpus import valid_text
+from zonecast.llm.worker_memory import kept_while_used
 from zonecast.sources.files import Files
 from zonecast.sources.workspace import ship_package
 
@@ -198,7 +199,7 @@ def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@functools.lru_cache(maxsize=1)
+@kept_while_used
 def _codec(content: str) -> _Codec:
     return _Codec(content)
 

@@ -26,6 +26,7 @@ from zonecast.llm.corpus import DOC_KEY, drop_documents, keyed_texts, valid_text
 from zonecast.llm.folding import Folded, fold
 from zonecast.llm.passages import LeakRules, PassageIndex
 from zonecast.llm.stages import store
+from zonecast.llm.worker_memory import kept_while_used
 from zonecast.sources.files import Files, open_location
 from zonecast.sources.workspace import new_folder, ship_package
 
@@ -84,7 +85,7 @@ def _indexed_blocks(benchmark: DataFrame, rules: LeakRules) -> list[str]:
     return [files.uri(f"{folder}/{name}") for name in files.names(folder) if name.startswith("block=")]
 
 
-@functools.lru_cache(maxsize=1)
+@kept_while_used
 def _load_block(location: str) -> PassageIndex:
     system, path = open_location(location)
     return pickle.loads(pq.read_table(path, filesystem=system)["index"][0].as_buffer())
