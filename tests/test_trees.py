@@ -221,3 +221,15 @@ def test_blocks_are_free_to_move_after_a_checkpoint(spark, monkeypatch):
     monkeypatch.setattr(passes, "_TREES_PER_CHECKPOINT", 2)
     fit(spark, sample(0, 500), TreeSettings(3, 1, max_leaves=2, min_leaf_rows=20), block_rows=250)
     assert pinned == [True, True, False, True]
+
+
+def test_blocks_are_cached_unpacked(spark, monkeypatch):
+    advance, levels = passes.ManyBlocks.advance, []
+
+    def note_the_level(blocks, finished):
+        levels.append(blocks._cached[-1].getStorageLevel())
+        advance(blocks, finished)
+
+    monkeypatch.setattr(passes.ManyBlocks, "advance", note_the_level)
+    fit(spark, sample(0, 500), TreeSettings(1, 1, max_leaves=2, min_leaf_rows=20), block_rows=250)
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
