@@ -16,7 +16,7 @@ from zonecast.models import boosting, passes
 from zonecast.models.blocks import Block, NodeSums
 from zonecast.models.losses import PoissonLoss, QuantileLoss
 from zonecast.models.tree_table import TreeModel, tree_pages
-from zonecast.models.trees import ROOT, Bins, Growth, Tree, TreeSettings, best_split
+from zonecast.models.trees import ROOT, Bins, Growth, Nodes, Tree, TreeSettings, best_split, best_splits
 from zonecast.sources.datasets import TREES
 
 SEEDS = st.integers(0, 2**32 - 1)
@@ -233,3 +233,44 @@ def test_blocks_are_cached_unpacked(spark, monkeypatch):
     monkeypatch.setattr(passes.ManyBlocks, "advance", note_the_level)
     fit(spark, sample(0, 500), TreeSettings(1, 1, max_leaves=2, min_leaf_rows=20), block_rows=250)
     assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
+
+
+@pytest.mark.parametrize("loss", LOSSES, ids=["poisson", "quantile"])
+@pytest.mark.parametrize("scale", [0.5, 1, 2**26, 2**30], ids=["halves", "counts", "large counts", "huge counts"])
+@pytest.mark.parametrize("sweep", [True, False])
+def test_nodes_summed_together_have_the_sums_of_their_own_rows(loss, scale, sweep):
+    table = sample(0, 5000)
+    tree = grow(table, FEW, look_ahead=False)
+    leaves, columns = node_sums(table).advanced(tree).scores, table[FEATURES].to_numpy().T
+    labels, scores = table["n"].to_numpy() * scale, np.zeros(len(table))
+    expected, keys = np.zeros((FEW.max_leaves, 3, BINS.sizes.sum())), BINS.encode(columns) + BINS.starts
+    for leaf, own, pulls in zip(leaves, keys, zip(*loss.pulls(labels, scores))):
+        expected[list(tree.leaf_values).index(leaf), :, own] += [1, *pulls]
+
+    sums, block = np.zeros_like(expected), NodeSums(Block.of(0, BINS, columns, labels), BINS, loss)
+    block.add_histograms(sums, Nodes(tree.splits, list(tree.leaf_values)), sweep)
+    assert (sums == expected).all()
+
+
+def test_a_category_without_rows_in_a_node_follows_the_majority():
+    table = sample(0, 5000)
+    parts = [table[table["kind"] != kind].eval("n = 50 * (kind % 2)") for kind in range(5)]
+    sums = np.zeros((len(parts), 1, 3, BINS.sizes.sum()))
+    for own, part in zip(sums, parts):
+        node_sums(part).add_histograms(own, Nodes({}, [ROOT]), sweep=True)
+    for part, split in zip(parts, best_splits(sums[:, 0], BINS, FEW), strict=True):
+        smaller = min((side for _, side in part.groupby("n")), key=len)
+        assert set(np.flatnonzero(split.sides())) == set(smaller["kind"])
+
+
+def test_the_last_trees_weakest_gain_saves_searches_and_never_changes_the_tree():
+    table, limits = sample(0, 5000), TreeSettings(1, 1, max_leaves=12, min_leaf_rows=20)
+    tree, searches = grow(table, limits, look_ahead=False), []
+    for factor in (0, 1, 100):
+        sums, growth = node_sums(table), Growth(limits, weakest_gain=factor * tree.weakest_gain())
+        while (asked := growth.unsearched(True, passes.ManyBlocks.promising_share)).wanted:
+            for node in asked.wanted:
+                growth.searched[node] = best_split(sums.histogram(node, asked.splits), BINS, limits)
+        assert growth.leaves().splits == tree.splits
+        searches.append(len(growth.searched))
+    assert searches[1] < searches[0]
