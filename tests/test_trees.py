@@ -274,3 +274,18 @@ def test_the_last_trees_weakest_gain_saves_searches_and_never_changes_the_tree()
         assert growth.leaves().splits == tree.splits
         searches.append(len(growth.searched))
     assert searches[1] < searches[0]
+
+
+@pytest.mark.parametrize("loss", LOSSES, ids=["poisson", "quantile"])
+def test_a_tasks_sums_travel_in_few_bytes_and_arrive_unchanged(loss):
+    table = sample(0, 5000)
+    tree = grow(table, FEW, look_ahead=False)
+    block = Block.of(0, BINS, table[FEATURES].to_numpy().T, table["n"].to_numpy())
+    block = block._replace(scores=np.linspace(0, 3, len(table)))
+    sent, arrived = np.zeros((2, FEW.max_leaves, 3, BINS.sizes.sum()))
+    NodeSums(block, BINS, loss).add_histograms(sent, Nodes(tree.splits, list(tree.leaf_values)), sweep=True)
+    packed = passes._PackedSums.of(sent)
+    packed.add_to(arrived)
+    packed.add_to(arrived)
+    assert (arrived == 2 * sent).all()
+    assert sum(part.nbytes for part in packed) < sent.nbytes / 3
