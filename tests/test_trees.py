@@ -289,3 +289,19 @@ def test_a_tasks_sums_travel_in_few_bytes_and_arrive_unchanged(loss):
     packed.add_to(arrived)
     assert (arrived == 2 * sent).all()
     assert sum(part.nbytes for part in packed) < sent.nbytes / 3
+
+
+def test_the_passes_of_a_tree_share_one_plan_and_leave_no_property_behind(spark, monkeypatch):
+    collect, plans = passes.ManyBlocks._collect, []
+
+    def note_the_plan(blocks, results):
+        plans.append(results.id())
+        return collect(blocks, results)
+
+    monkeypatch.setattr(passes.ManyBlocks, "_collect", note_the_plan)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 0)
+    fit(spark, sample(0, 500), TreeSettings(1, 1, max_leaves=8, min_leaf_rows=20), block_rows=250)
+    _start, *searches, _quantiles = plans
+    assert len(searches) >= 3
+    assert len(set(searches)) == 1
+    assert spark.sparkContext.getLocalProperty(passes._WANTED) is None
