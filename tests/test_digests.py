@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from tests.test_trees import FEW, fit, sample
-from zonecast.models import boosting, digests, passes
-from zonecast.models.blocks import Block, NodeSums
+from zonecast.models import blocks, boosting, digests, passes
+from zonecast.models.blocks import Block, Layout, NodeSums
 from zonecast.models.digests import Digest, digested
 from zonecast.models.losses import PoissonLoss, QuantileLoss
 from zonecast.models.trees import ROOT, Bins, Growth, Nodes, TreeSettings, best_split
@@ -57,13 +57,29 @@ def test_rows_that_a_digest_cannot_hold_stay_in_their_block():
 def test_a_model_of_many_rows_is_searched_from_digests_that_are_released(spark, monkeypatch):
     search, used = passes.ManyBlocks.search, []
 
-    def note_the_digests(blocks, asked):
-        if blocks._digests and blocks._digests not in used:
-            assert Digest in blocks._digests.map(type).collect()
-            used.append(blocks._digests)
-        return search(blocks, asked)
+    def note_the_digests(many, asked):
+        if many._digests and many._digests not in used:
+            assert Digest in many._digests.map(type).collect()
+            used.append(many._digests)
+        return search(many, asked)
 
     monkeypatch.setattr(passes.ManyBlocks, "search", note_the_digests)
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 200)
     fit(spark, sample(0, 500), FEW, block_rows=250)
     assert [own.is_cached for own in used] == [False] * (FEW.trees - 1)
+
+
+def test_cells_are_looked_up_once_per_feature_however_many_splits_test_it(monkeypatch):
+    block, look_up, tables = scored_block(), blocks.look_up, []
+    (splits, leaves), descended = leaves_of(block, 60), NodeSums(block, BINS, PoissonLoss())
+    expected = [descended.part(leaf, splits).scores for leaf in leaves]
+
+    def noted_look_up(table, places):
+        tables.append(table)
+        return look_up(table, places)
+
+    monkeypatch.setattr(blocks, "look_up", noted_look_up)
+    allowed, _ = Layout(block.bundles, BINS).allowed(leaves, splits, ROOT)
+    assert len(tables) == len({split.feature for split in splits.values()})
+    bits = np.bitwise_and.reduce(allowed[block.cells])
+    assert all(np.array_equal(block.scores[bits == 1 << place], own) for place, own in enumerate(expected))
