@@ -305,3 +305,22 @@ def test_the_passes_of_a_tree_share_one_plan_and_leave_no_property_behind(spark,
     assert len(searches) >= 3
     assert len(set(searches)) == 1
     assert spark.sparkContext.getLocalProperty(passes._WANTED) is None
+
+
+@pytest.mark.parametrize("max_leaves", [2, 64, 65])
+def test_trees_of_up_to_64_leaves_find_the_same_leaves_without_being_walked(spark, monkeypatch, max_leaves):
+    random, cuts = np.random.default_rng(0), np.arange(19) + 0.5
+    bins, pages = Bins(np.full(3, 20), np.array([True, False, False]), [np.empty(0), cuts, cuts]), []
+    for number, size in enumerate((1, max_leaves, 7)):
+        block = Block.of(0, bins, random.integers(19, size=(3, 2000)), random.poisson(2, 2000).astype(float))
+        problem = passes.Problem(bins, PoissonLoss(), TreeSettings(1, 1, max(size, 2), min_leaf_rows=1))
+        tree = boosting._next_trees({0: problem}, passes.OneBlock(block, problem), problem.settings, size == 1)[0]
+        assert len(tree.leaf_values) == size
+        pages += [page | {"tree": number} for page in tree_pages(tree, bins, FEATURES)]
+    model = TreeModel(pa.Table.from_pylist(pages, to_arrow_schema(StructType.fromDDL(TREES))), FEATURES)
+    values = random.choice([*np.arange(-1, 22, 0.5), np.nan, np.inf, -np.inf], (30_000, 3))
+    expected = model._walk(np.where(np.isnan(values), np.inf, values))
+    if max_leaves <= 64:
+        monkeypatch.setattr(TreeModel, "_walk", lambda *_: pytest.fail("the trees were walked"))
+    assert (model.leaves(values) == expected).all()
+    assert (model.scores(values) == model.values[expected].sum(axis=1)).all()
