@@ -324,3 +324,39 @@ def test_trees_of_up_to_64_leaves_find_the_same_leaves_without_being_walked(spar
         monkeypatch.setattr(TreeModel, "_walk", lambda *_: pytest.fail("the trees were walked"))
     assert (model.leaves(values) == expected).all()
     assert (model.scores(values) == model.values[expected].sum(axis=1)).all()
+
+
+@pytest.mark.parametrize("loss", LOSSES, ids=["poisson", "quantile"])
+def test_the_root_is_brought_up_to_date_from_what_the_last_tree_changed(monkeypatch, loss):
+    table, total, summed = sample(0, 5000), NodeSums._total, []
+    block = Block.of(0, BINS, table[FEATURES].to_numpy().T, table["n"].to_numpy())
+    kept, (first, updated, expected) = NodeSums(block, BINS, loss), np.zeros((3, 1, 3, BINS.sizes.sum()))
+    kept.add_histograms(first, Nodes({}, [ROOT]), sweep=False)
+    kept.advance(Tree({}, {ROOT: 2.0}))
+    NodeSums(block._replace(scores=block.scores + 2), BINS, loss).add_histograms(expected, Nodes({}, [ROOT]), True)
+
+    def noted_total(sums, rows, places, nodes, values_of):
+        summed.append((len(rows), values_of(rows).dtype))
+        return total(sums, rows, places, nodes, values_of)
+
+    monkeypatch.setattr(NodeSums, "_total", noted_total)
+    kept.add_histograms(updated, Nodes({}, [ROOT]), sweep=False)
+    assert (updated == expected).all()
+    assert summed == [(len(table) if loss.log_link else (table["n"] <= 2).sum(), float)]
+
+
+@pytest.mark.parametrize("count", [1, 2**18 - 1, 2**18])
+@pytest.mark.parametrize("score", [-1.0, 1.0])
+def test_quantile_sums_stay_exact_when_all_rows_of_a_large_block_pull_one_way(count, score):
+    loss = QuantileLoss(0.5 - 0.4999 * score)
+    block = Block.of(0, BINS, np.zeros((3, count)), np.zeros(count))._replace(scores=np.full(count, score))
+    sums = NodeSums(block, BINS, loss).histogram(ROOT, {}).values
+    assert (sums.T == [count, loss.pulls(block.labels, block.scores)[0].sum(), count]).all()
+
+
+@settings(deadline=None, derandomize=True)
+@given(SEEDS, st.integers(1, 80), st.sampled_from([0.1, 0.5, 0.9]))
+def test_a_whole_leaf_takes_the_same_quantile_step_without_a_sort(seed, count, quantile):
+    random, loss = np.random.default_rng(seed), QuantileLoss(quantile)
+    rows = random.poisson(4, count), random.integers(8, size=count) / 4
+    assert loss.step(loss.summarise_whole(*rows)) == loss.step(loss.summarise(*rows))

@@ -3,7 +3,7 @@
 import operator
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import accumulate, batched
 from typing import NamedTuple
 
@@ -107,17 +107,15 @@ def _pick(values: np.ndarray, rows: Rows) -> np.ndarray:
 
 
 class Layout:
-    """How the cells of some bundles stand to the bins of their features."""
+    """How the cells of some bundles stand to the bins of their features.
+
+    ``codes`` gives each feature's bundle, that bundle's first cell, and the feature's own bin in each of its cells.
+    """
 
     def __init__(self, bundles: Sequence[np.ndarray], bins: Bins):
         *self.firsts, self.size = _first_cells(bundles)
         self._members, self._bins = _members(bundles), bins
-        self._codes = [(*place, keys - start) for (*place, keys), start in zip(self._members, bins.starts)]
-
-    def sides(self, split: Split) -> tuple[int, int, np.ndarray]:
-        """The bundle that a split tests, its first cell, and whether each of its cells goes to the second child."""
-        bundle, first, codes = self._codes[split.feature]
-        return bundle, first, look_up(split.sides(), codes)
+        self.codes = [(*place, keys - start) for (*place, keys), start in zip(self._members, bins.starts)]
 
     def allowed(self, wanted: Sequence[int], splits: dict[int, Split], root: int) -> tuple[np.ndarray, set[int]]:
         """Each cell with a bit per wanted node that no split bars it from, and the bundles that those splits test.
@@ -138,7 +136,7 @@ class Layout:
             children = np.array([[below[2 * parent], below[2 * parent + 1]] for parent in parents], allowed.dtype)
             # A bin is barred from the nodes below the child that it does not go to.
             barred = second * (children[:, :1] | children[:, 1:]) ^ children[:, 1:]
-            bundle, first, codes = self._codes[feature]
+            bundle, first, codes = self.codes[feature]
             allowed[first : first + len(codes)] &= look_up(~np.bitwise_or.reduce(barred), codes)
             tested.add(bundle)
         return allowed, tested
@@ -179,6 +177,8 @@ class NodeSums:
         self._layout, self._mark = Layout(block.bundles, bins), loss.mark(block.labels)
         self._rows: dict[int, np.ndarray] = {}
         self._all_tallies: np.ndarray | None = None
+        self._last_root: tuple[np.ndarray, np.ndarray] | None = None
+        self._codes: dict[int, np.ndarray] = {}
         self._swept = False
 
     def locate(self, nodes: Nodes) -> None:
@@ -200,14 +200,20 @@ class NodeSums:
         """
         for first in range(0, len(nodes.wanted), NODES_AT_ONCE):
             wanted = nodes.wanted[first : first + NODES_AT_ONCE]
-            rows, places = (self._sweep if sweep else self._descend)(wanted, nodes.splits)
-            sums = self._count(rows, places, len(wanted))
+            if self._root in wanted and self._mark and not sweep:
+                sums = self._measures(self._root_tallies())
+            else:
+                sums = self._count(*(self._sweep if sweep else self._descend)(wanted, nodes.splits), len(wanted))
             totals[first : first + len(wanted)] += sums.take(self._layout.columns, axis=2)
 
     def summary(self, node: int, splits: dict[int, Split]) -> Sums:
         """What the loss needs to find a leaf's step."""
         return self._loss.summarise(*self._labels_and_scores(self._rows_in(node, splits)))
 
+    def whole_summary(self, node: int, splits: dict[int, Split]) -> Sums:
+        """The same for a block that holds all of the leaf's rows."""
+        return self._loss.summarise_whole(*self._labels_and_scores(self._rows_in(node, splits)))
+
     def part(self, node: int, splits: dict[int, Split]) -> Block:
         """The block's rows in a node."""
         (model, bundles, *columns), rows = self._block, self._rows_in(node, splits)
@@ -217,8 +223,10 @@ class NodeSums:
         """The block with the finished tree added to its scores."""
         scores = self._block.scores.copy()
         if self._rows:
-            for leaf, value in tree.leaf_values.items():
-                scores[self._rows_in(leaf, tree.splits)] += value
+            places = np.zeros(len(scores), np.min_scalar_type(len(tree.leaf_values)))
+            for place, leaf in enumerate(tree.leaf_values):
+                places[self._rows_in(leaf, tree.splits)] = place
+            scores += look_up(np.array(list(tree.leaf_values.values())), places)
             return self._block._replace(scores=scores)
         for leaves in batched(tree.leaf_values, NODES_AT_ONCE):
             bits, values = self._node_bits(leaves, tree.splits), np.zeros(NODES_AT_ONCE + 1)
@@ -232,6 +240,23 @@ class NodeSums:
         """Go on to the next tree, keeping what does not depend on the scores."""
         self._block, self._rows, self._all_tallies = self.advanced(tree), {}, None
 
+    def _root_tallies(self) -> np.ndarray:
+        """The summed tallies of all rows: those of the last tree, and what has changed since.
+
+        Labels never change, and under a quantile loss only the few rows that a tree has stepped across do.
+        """
+        tallies, everywhere = self._tallies(slice(None)), self._rows_in(self._root, {})
+        if self._last_root is None:
+            sums = self._total(everywhere, None, 1, self._tallies)
+        else:
+            before, sums = self._last_root
+            change = tallies.real - before.real
+            changed = change != 0
+            rows = everywhere if 2 * np.count_nonzero(changed) > len(change) else changed.nonzero()[0]
+            sums = sums + self._total(rows, None, 1, partial(_pick, change))
+        self._last_root = tallies, sums
+        return sums
+
     def _tallies(self, rows: Rows) -> np.ndarray:
         """Going down from the root meets a row again on every level, whereas a sweep meets it once at most."""
         if self._swept:
@@ -277,31 +302,48 @@ class NodeSums:
         if node == self._root:
             self._rows[node] = np.arange(len(self._block.labels))
         else:
-            parent, by_cell = node // 2, np.zeros(self._layout.size, bool)
-            rows, (bundle, first, sides) = self._rows_in(parent, splits), self._layout.sides(splits[parent])
-            by_cell[first : first + len(sides)] = sides
-            second = look_up(by_cell, self._block.cells[bundle].take(rows))
-            self._rows[2 * parent], self._rows[2 * parent + 1] = rows.compress(~second), rows.compress(second)
+            parent = node // 2
+            rows, codes = self._rows_in(parent, splits), self._codes_of(splits[parent].feature)
+            second = splits[parent].sends(codes if parent == self._root else look_up(codes, rows), self._bins)
+            for child, own in enumerate(((~second).nonzero()[0], second.nonzero()[0]), 2 * parent):
+                self._rows[child] = own if parent == self._root else look_up(rows, own)
         return self._rows[node]
 
+    def _codes_of(self, feature: int) -> np.ndarray:
+        """Each row's bin in a feature."""
+        if feature not in self._codes:
+            bundle, first, codes = self._layout.codes[feature]
+            narrow = codes.astype(np.min_scalar_type(self._bins.sizes[feature]))
+            self._codes[feature] = look_up(narrow, self._block.cells[bundle] - first)
+        return self._codes[feature]
+
     def _count(self, rows: np.ndarray, places: np.ndarray | None, nodes: int) -> np.ndarray:
         """Rows, residuals and weights as ``[node, measure, bin]``, in the bins that occur and an empty one."""
-        size = np.intp(self._layout.size + 1)
-        all_in_order = nodes == 1 and len(rows) == len(self._block.labels)
-
-        def total(values_of: Callable[[Rows], np.ndarray | complex]) -> np.ndarray:
-            sums = np.zeros(nodes * size, complex)
-            for first in range(0, len(rows), _ROWS_AT_ONCE):
-                part = slice(first, first + _ROWS_AT_ONCE)
-                own = part if all_in_order else rows[part]
-                cells, values = _pick(self._block.cells, own).astype(np.intp), values_of(own)
-                if nodes > 1:
-                    cells += places[part] * size
-                for bundle in cells:
-                    np.add.at(sums, bundle, values)
-            return self._layout.by_bin(sums.reshape(nodes, size))
-
+        total = partial(self._total, rows, places, nodes)
         if self._mark:
-            return np.stack(self._loss.measures(total(self._tallies), self._mark), axis=1)
+            return self._measures(total(self._tallies))
         pulls = total(lambda own: paired(*self._loss.pulls(*self._labels_and_scores(own))))
-        return np.stack([total(lambda _: 1 + 0j).real, pulls.real, pulls.imag], axis=1)
+        counts = total(lambda own: np.ones_like(_pick(self._block.labels, own), float))
+        return np.stack([counts, pulls.real, pulls.imag], axis=1)
+
+    def _measures(self, tallies: np.ndarray) -> np.ndarray:
+        return np.array(self._loss.measures(tallies, self._mark)).swapaxes(0, 1)
+
+    def _total(
+        self, rows: np.ndarray, places: np.ndarray | None, nodes: int, values_of: Callable[[Rows], np.ndarray]
+    ) -> np.ndarray:
+        """The sums ``[node, bin]`` of one real or complex value per row."""
+        size, all_in_order = np.intp(self._layout.size + 1), nodes == 1 and len(rows) == len(self._block.labels)
+        sums = np.zeros(nodes * size, values_of(slice(0)).dtype)
+        for first in range(0, len(rows), _ROWS_AT_ONCE):
+            part = slice(first, first + _ROWS_AT_ONCE)
+            own = part if all_in_order else rows[part]
+            cells, values = _pick(self._block.cells, own).astype(np.intp), values_of(own)
+            if nodes > 1:
+                cells += places[part] * size
+            for bundle in cells:
+                if sums.dtype == complex:
+                    np.add.at(sums, bundle, values)
+                else:
+                    sums += np.bincount(bundle, values, len(sums))
+        return self._layout.by_bin(sums.reshape(nodes, size))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zonecast.models.blocks import Block, NodeSums
+from zonecast.models.blocks import Block
 from zonecast.models.losses import Loss
 from zonecast.models.passes import ManyBlocks, OneBlock, Problem
 from zonecast.models.tree_table import tree_pages
@@ -166,7 +166,7 @@ def _next_trees(
         trees[model] = Tree(splits, values)
         unknown[model] = Nodes(splits, [leaf for leaf in leaves if leaf not in values])
     if any(nodes.wanted for nodes in unknown.values()):
-        for (model, leaf), value in blocks.ask(unknown, NodeSums.summary, Problem.start if first else Problem.step):
+        for (model, leaf), value in blocks.ask(unknown, blocks.summary, Problem.start if first else Problem.step):
             trees[model].leaf_values[leaf] = value
     blocks.advance(trees)
     return trees

@@ -15,6 +15,7 @@ GRAIN = 2.0**-16
 PER_GRAIN = 1 / GRAIN
 
 _EXACT_BITS = 53
+_ONCE = np.ones((1, 1), int)
 
 
 def in_grains(values: np.ndarray) -> np.ndarray:
@@ -58,6 +59,8 @@ class PoissonLoss:
         """The observed and the predicted total."""
         return Sums(np.zeros(1), np.array([[labels.sum()], [in_grains(np.exp(scores)).sum()]]))
 
+    summarise_whole = summarise
+
     def summary_from(self, totals: list[float]) -> Sums:
         """The same from a node's total rows, residuals and weights, which spares a pass over its rows."""
         _, residual, weight = totals
@@ -78,26 +81,34 @@ class QuantileLoss:
 
     def pulls(self, labels: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's residual; all weigh the same. A tie pulls neither way, so zeros cannot stall a fit."""
-        residuals = self.quantile * (labels > scores) - (1 - self.quantile) * (labels < scores)
-        return in_grains(residuals), np.ones(len(labels))
+        errors, by_side = labels - scores, in_grains(np.array([self.quantile - 1, 0, self.quantile]))
+        return by_side.take((errors >= 0).view(np.uint8) + (errors > 0), mode="wrap"), np.ones(len(labels))
 
     def mark(self, labels: np.ndarray) -> float | None:
-        """A row's weight."""
-        return 1.0
+        """A number above twice all residuals together that can be added to each with exact sums, if there is one."""
+        mark = 2.0 ** (len(labels).bit_length() + 1)
+        return mark if len(labels) * (mark + 1) * PER_GRAIN < 2**_EXACT_BITS else None
 
     def tallies(self, labels: np.ndarray, scores: np.ndarray, mark: float) -> np.ndarray:
-        """Each row's pulls. Its weight counts the row, so it needs no mark."""
-        return paired(*self.pulls(labels, scores))
+        """Each row's residual, with the ``mark`` that counts the row."""
+        return self.pulls(labels, scores)[0] + mark
 
     def measures(self, sums: np.ndarray, mark: float) -> tuple[np.ndarray, ...]:
         """The rows, residuals and weights that summed ``tallies`` stand for."""
-        return sums.imag, sums.real, sums.imag
+        rows = np.rint(sums / mark)
+        return rows, sums - rows * mark, rows
 
     def summarise(self, labels: np.ndarray, scores: np.ndarray) -> Sums:
         """How often each error occurs."""
         errors, counts = np.unique(labels - scores, return_counts=True)
         return Sums(errors, counts[None])
 
+    def summarise_whole(self, labels: np.ndarray, scores: np.ndarray) -> Sums:
+        """Of all of a leaf's rows, only the error at the quantile is needed, and finding it takes no sort."""
+        errors, place = labels - scores, int(self.quantile * len(labels))
+        errors.partition(place)
+        return Sums(errors[place : place + 1], _ONCE)
+
     def summary_from(self, totals: list[float]) -> None:
         """No quantile follows from totals."""
 

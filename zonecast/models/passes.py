@@ -121,6 +121,7 @@ class OneBlock:
 
     # Asking again costs little here, so few nodes are searched on the chance that they are needed.
     promising_share = 0.95
+    summary = staticmethod(NodeSums.whole_summary)
 
     def __init__(self, block: Block, problem: Problem, root: int = ROOT):
         self._model, self._problem = block.model, problem
@@ -154,6 +155,7 @@ class ManyBlocks:
     """
 
     promising_share = 0.75
+    summary = staticmethod(NodeSums.summary)
 
     def __init__(self, blocks: RDD, problems: dict[int, Problem], task_rows: int):
         self._cached = [blocks.persist(_CACHE_LEVEL)]

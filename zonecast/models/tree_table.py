@@ -41,14 +41,14 @@ def tree_pages(tree: Tree, bins: Bins, features: Sequence[str]) -> list[dict]:
         if not (split := tree.splits.get(node)):
             nodes.append({"value": tree.leaf_values[node]})
             continue
-        sides, children, cut = split.sides(), [2 * node, 2 * node + 1], None
+        children, cut = [2 * node, 2 * node + 1], None
         if bins.categorical[split.feature]:
-            codes = np.flatnonzero(sides)
-            for own in np.split(codes, np.flatnonzero(np.diff(codes // PAGE_CODES)) + 1):
-                sets[own.item(0) // PAGE_CODES].append({"node": place, "codes": own.tolist()})
+            for page, first in enumerate(range(0, len(sides := split.sides()), PAGE_CODES)):
+                if len(codes := sides[first : first + PAGE_CODES].nonzero()[0]):
+                    sets[page].append({"node": place, "codes": (codes + first).tolist()})
         else:
-            cut = bins.cuts[split.feature][np.argmax(sides != sides[0]) - 1]
-            children = children[::-1] if sides[0] else children
+            last, lower_second = split.cut()
+            cut, children = bins.cuts[split.feature][last], children[::-1] if lower_second else children
         nodes.append({"feature": features[split.feature], "cut": cut, "first_child": len(order)})
         order += children
     return [{"page": page, "nodes": [] if page else nodes, "sets": own} for page, own in sets.items()]

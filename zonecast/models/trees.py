@@ -66,6 +66,11 @@ class Bins:
         """Where each feature's bins start when all are numbered through."""
         return np.cumsum(self.sizes) - self.sizes
 
+    @cached_property
+    def features(self) -> np.ndarray:
+        """The feature that each bin belongs to."""
+        return np.arange(len(self.sizes), dtype=np.min_scalar_type(len(self.sizes))).repeat(self.sizes)
+
     def encode(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """Turn one array of values per feature into ``codes[row, feature]``."""
         codes = np.empty((len(columns[0]), len(self.sizes)), np.int32)
@@ -105,6 +110,19 @@ class Split(NamedTuple):
         """Whether each bin goes to the second child. Up to seven unused bins follow."""
         return np.unpackbits(np.frombuffer(self.mask, np.uint8), bitorder="little").view(bool)
 
+    def cut(self) -> tuple[int, bool]:
+        """For a number: the last bin below the cut, and whether the lower bins are those of the second child."""
+        bits = int.from_bytes(self.mask, "little")
+        turns = bits ^ bits >> 1
+        return (turns & -turns).bit_length() - 1, bool(bits & 1)
+
+    def sends(self, codes: np.ndarray, bins: Bins) -> np.ndarray:
+        """Whether each of some of the feature's bins goes to the second child."""
+        if bins.categorical[self.feature]:
+            return self.sides().take(codes, mode="wrap")
+        last, lower_second = self.cut()
+        return codes <= last if lower_second else codes > last
+
 
 class Nodes(NamedTuple):
     """Some ``wanted`` nodes of a tree, and the ``splits`` that lead rows to them."""
@@ -143,40 +161,46 @@ def _choose(sums: np.ndarray, bins: Bins, settings: TreeSettings) -> Iterator[Sp
     Categories are sorted by mean residual, so that the best subset of them is a cut (Fisher, 1958).
     """
 
-    def merit(part: np.ndarray) -> np.ndarray:
+    def merit(residuals: np.ndarray | float, weights: np.ndarray | float) -> np.ndarray | float:
         """How much one step for these rows would lower the loss, to second order."""
-        return part[1] * part[1] / (part[2] + settings.smoothing)
+        squares = residuals * residuals
+        squares /= weights + settings.smoothing
+        return squares
 
-    nodes, features = np.arange(sums.shape[1]), np.arange(len(bins.sizes), dtype=float).repeat(bins.sizes)
+    nodes, features = np.arange(sums.shape[1]), bins.features
     starts, sizes, orders = bins.starts.tolist(), bins.sizes.tolist(), {}
     for feature in bins.categorical.nonzero()[0].tolist():
         own = sums[:, :, starts[feature] : starts[feature] + sizes[feature]]
         orders[feature] = (own[1] / (own[2] + settings.smoothing)).argsort(kind="stable")
         own[:] = own.reshape(len(own), -1).take(orders[feature] + nodes[:, None] * sizes[feature], axis=1)
+    # Every feature's bins add up to the whole node, so taking that off restarts the running sums.
+    whole = sums[:, :, : sizes[0]].sum(axis=2, keepdims=True)
+    filled = sums[0] > 0
+    sums[:, :, bins.starts[1:]] -= whole
     below = sums.cumsum(axis=2)
-    # Every feature's bins add up to the whole node.
-    whole = below[:, :, -1:] / len(sizes)
-    below -= features * whole
-    above = whole - below
-    merits = (merit(below) + merit(above)) * (np.minimum(below[0], above[0]) >= max(settings.min_leaf_rows, 1))
-    # An empty bin ties with the one before it, so the first of the best is a filled one.
-    bests = merits.argmax(axis=1)
-    choices = bests, merits[nodes, bests] - merit(whole)[:, 0], below[:, nodes, bests].T, above[:, nodes, bests].T
+    above = np.subtract(whole, below, out=sums)
+    merits = merit(below[1], below[2])
+    merits += merit(above[1], above[2])
+    np.copyto(merits, 0, where=np.minimum(below[0], above[0]) < max(settings.min_leaf_rows, 1))
 
-    for node, (best, gain, lower, upper) in enumerate(zip(*(column.tolist() for column in choices))):
+    # An empty bin ties with the one before it, so the first of the best is a filled one.
+    for node, best in enumerate(merits.argmax(axis=1).tolist()):
+        lower, upper = below[:, node, best].tolist(), above[:, node, best].tolist()
+        gain = merits.item(node, best) - merit(whole.item(1, node, 0), whole.item(2, node, 0))
         if gain <= _MIN_GAIN:
             yield None
             continue
-        feature, fewer_above = int(features.item(best)), upper[0] <= lower[0]
-        first, stop = starts[feature], starts[feature] + sizes[feature]
-        smaller = slice(best + 1 - first, None) if fewer_above else slice(best + 1 - first)
-        second = np.zeros(sizes[feature], bool)
+        feature, fewer_above = features.item(best), upper[0] <= lower[0]
+        first, size = starts[feature], sizes[feature]
         if feature in orders:
-            second[orders[feature][node, smaller]] = sums[0, node, first:stop][smaller] > 0
+            smaller = slice(best + 1 - first, None) if fewer_above else slice(best + 1 - first)
+            second = np.zeros(size, bool)
+            second[orders[feature][node, smaller]] = filled[node, first : first + size][smaller]
+            mask = np.packbits(second, bitorder="little").tobytes()
         else:
-            second[smaller] = True
-        totals = (lower, upper) if fewer_above else (upper, lower)
-        yield Split(gain, feature, np.packbits(second, bitorder="little").tobytes(), totals)
+            lower_bins = 2 ** (best + 1 - first) - 1
+            mask = (2**size - 1 - lower_bins if fewer_above else lower_bins).to_bytes((size + 7) // 8, "little")
+        yield Split(gain, feature, mask, (lower, upper) if fewer_above else (upper, lower))
 
 
 class Growth:
