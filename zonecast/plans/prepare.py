@@ -14,6 +14,7 @@ from zonecast.sources.report_csv import read_incident_csv
 from zonecast.sources.store import Snapshot, Store, Update
 from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import materialize, use_all_cores
+from zonecast.sources.writing import small_tasks
 
 _USABLE = "event_date IS NOT NULL AND event_hour IS NOT NULL AND zone_name IS NOT NULL"
 
@@ -105,7 +106,8 @@ def list_prepared(prepared: Snapshot) -> DataFrame:
 def write_count_series(update: Update, incidents: DataFrame) -> DateSpan:
     """Replace the daily totals and the weekly slot counts, and return the dates that they cover."""
     span = DateSpan.of(update.replace(datasets.DAILY_TOTALS, series.daily_totals(incidents)))
-    update.replace(datasets.SLOT_COUNTS, series.weekly_slot_counts(incidents, span))
+    with small_tasks(incidents):
+        update.replace(datasets.SLOT_COUNTS, series.weekly_slot_counts(incidents, span))
     return span
 
 
@@ -118,7 +120,8 @@ def _write_incident_datasets(update: Update, typed: DataFrame) -> tuple[DataFram
     update.replace_either(typed, _USABLE, datasets.INCIDENTS, datasets.UNUSABLE_REPORTS)
     incidents = update.read(datasets.INCIDENTS)
     sums = F.expr("sum(qty) AS qty"), F.expr("count(*) AS incident_rows")
-    counts = materialize(incidents.groupBy("event_date", "week_start", *SLOT).agg(*sums))
+    with small_tasks(incidents):
+        counts = materialize(incidents.groupBy("event_date", "week_start", *SLOT).agg(*sums))
     span = write_count_series(update, counts)
     recent = update.read_dates(datasets.INCIDENTS, span.first_of_last(profiles.PROFILE_DAYS), span.last_date)
     tallies = materialize(profiles.tally(recent, span))

@@ -74,10 +74,14 @@ def spread(table: DataFrame, *keys: str, rows: int = 0) -> DataFrame:
     Left alone, Spark merges partitions by their size before that step and so runs it in too few tasks.
     Given the ``rows`` that the step will make, there are as many waves of tasks as keep each one small.
     """
-    spark = table.sparkSession
+    return table.repartition(partitions_for(table.sparkSession, rows), *keys)
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle partitions, in as many waves as keep each one's share of the ``rows`` small."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
     waves = max(math.ceil(rows / (partitions * _ROWS_PER_TASK)), 1)
-    return table.repartition(waves * partitions, *keys)
+    return waves * partitions
 
 
 def deal(table: DataFrame, number: str, groups: int) -> GroupedData:

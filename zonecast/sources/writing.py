@@ -1,5 +1,6 @@
 """Writes that need a setting of the whole session while they run."""
 
+import math
 import threading
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -7,14 +8,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.sources.workspace import partitions_for
+
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _OPEN_FILES = 32
 _ROW_GROUP_BYTES = 16 * 2**20
+_ROW_GROUP_ROWS = 2**18
+_MIN_SPLIT_BYTES = 2**18
+_MERGED_SHUFFLE_BYTES = 8 * 2**20
 
 _SWITCHING = threading.Lock()
 _HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
-_VALUES_BEFORE: dict[tuple[SparkSession, str], str] = {}
+_VALUES_BEFORE: dict[tuple[SparkSession, str], str | None] = {}
 
 
 def write_folders(table: DataFrame, path: str, by: Sequence[str], kind: str = "parquet", **options) -> None:
@@ -23,8 +29,28 @@ def write_folders(table: DataFrame, path: str, by: Sequence[str], kind: str = "p
     Left alone, Spark first sorts all of a task's rows by folder. Here a task holds one row group per open file
     instead, and falls back to that sort, which can spill, only if it meets more folders than it may keep open.
     """
+    row_groups = {"parquet.block.size": _ROW_GROUP_BYTES, "parquet.block.row.count.limit": _ROW_GROUP_ROWS}
     with held_setting(table.sparkSession, OPEN_FILES_SETTING, str(_OPEN_FILES)):
-        table.write.option("parquet.block.size", _ROW_GROUP_BYTES).save(path, kind, partitionBy=list(by), **options)
+        table.write.options(**row_groups).save(path, kind, partitionBy=list(by), **options)
+
+
+@contextmanager
+def small_tasks(stored: DataFrame) -> Iterator[None]:
+    """A block in which to write sums of a stored table that have nearly as many groups as it has rows.
+
+    A task keeps all its groups in memory, on either side of the shuffle. So the table is counted, and more rows get
+    more tasks instead of larger ones: each reads about one row group of ``write_folders``, however well that is
+    compressed. Unlike with a repartition, the rows of a busy key are still combined before they move.
+    """
+    spark, rows = stored.sparkSession, stored.count()
+    splits = max(math.ceil(rows / _ROW_GROUP_ROWS), spark.sparkContext.defaultParallelism)
+    with (
+        held_setting(spark, "spark.sql.files.minPartitionNum", str(splits)),
+        held_setting(spark, "spark.sql.files.openCostInBytes", str(_MIN_SPLIT_BYTES)),
+        held_setting(spark, "spark.sql.shuffle.partitions", str(partitions_for(spark, rows))),
+        held_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(_MERGED_SHUFFLE_BYTES)),
+    ):
+        yield
 
 
 @contextmanager
@@ -32,7 +58,7 @@ def held_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """The setting is the whole session's, so the first of several concurrent writes sets it and the last resets it."""
     key = spark, name
     with _SWITCHING:
-        _VALUES_BEFORE.setdefault(key, spark.conf.get(name))
+        _VALUES_BEFORE.setdefault(key, spark.conf.get(name, None))
         _HOLDERS[key] += 1
         spark.conf.set(name, value)
     try:
@@ -42,4 +68,7 @@ def held_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             _HOLDERS[key] -= 1
             if not _HOLDERS[key]:
                 del _HOLDERS[key]
-                spark.conf.set(name, _VALUES_BEFORE.pop(key))
+                if (before := _VALUES_BEFORE.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
